@@ -21,7 +21,9 @@ def name_of(path: Column | str) -> Column:
 
 
 def folder_of(path: Column | str) -> Column:
-    return F.left(as_column(path), F.length(path) - F.length(name_of(path)) - 1)
+    """Cuts by bytes, which unlike characters need no counting."""
+    length = F.octet_length(path) - F.octet_length(name_of(path)) - 1
+    return F.left(as_column(path).cast("binary"), length).cast("string")
 
 
 def relative_path(path: Column | str) -> Column:
@@ -33,13 +35,6 @@ def segments(path: Column | str) -> Column:
     return F.split(path, "/")
 
 
-def folder_chain(folder: Column | str) -> Column:
-    """A folder and all folders above it, from the library down."""
-    parts = segments(folder)
-    depths = F.sequence(F.lit(1), F.size(parts))
-    return F.transform(depths, lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
-
-
 def has_hidden_segment(path: Column) -> Column:
     """Whether a folder on the path, or the name, starts with ``.`` or ``_``."""
     return path.contains("/.") | path.contains("/_") | path.startswith(".") | path.startswith("_")

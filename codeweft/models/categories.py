@@ -2,21 +2,21 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.functions.text import or_blank, words
+from codeweft.functions.text import words
 
-# Words are hashed, so the model has this many weights per category whatever the vocabulary.
-WORD_BUCKETS = 1 << 16
+# The model knows the commonest words, so its size is bounded whatever the dictionary's.
+VOCABULARY_SIZE = 1 << 18
 
 
 def train(entries: DataFrame) -> PipelineModel:
     """Learn from at least one row of ``term`` and ``known_category``."""
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(),
     ]
     return Pipeline(stages=stages).fit(_with_words(entries))
@@ -28,12 +28,14 @@ def categories(model: PipelineModel) -> list[str]:
 
 
 def predict(model: PipelineModel, entries: DataFrame) -> DataFrame:
-    """Add ``predicted_category``. A term without words gets the commonest category."""
-    _, hasher, classifier = model.stages
-    scored = classifier.transform(hasher.transform(_with_words(entries)))
+    """Add ``predicted_category``. A term without a known word gets the commonest category."""
+    _, counter, classifier = model.stages
+    scored = classifier.transform(counter.transform(_with_words(entries)))
     category = F.get(F.lit(categories(model)), F.col("prediction").cast("int"))
     return scored.select(*entries.columns, category.alias("predicted_category"))
 
 
 def _with_words(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("words", words(or_blank("term")))
+    """Having no words counts as a word, so the vocabulary is never empty."""
+    found = words("term")
+    return entries.withColumn("words", F.when(F.size(found) > 0, found).otherwise(F.lit([""])))

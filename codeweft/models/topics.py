@@ -1,7 +1,7 @@
 """Find the condition that each list is about, whatever its coding system.
 
 Codes are mapped to SNOMED, whose hierarchy offers names at every level of detail. The library
-itself shows which level is a condition: the lists about a condition hold a good part of the
+itself shows which level is a condition: some lists about a condition hold a good part of the
 concepts below it, while no list holds much of a whole chapter.
 """
 
@@ -25,9 +25,11 @@ CODINGS = {
     "opcs4": "OPCS4",
 }
 # A list can be about a concept if this share of its concepts lies at or below it.
-MIN_FOCUS = 0.3
-# A concept is a topic if such lists hold, on average, this share of the listed concepts below it.
-MIN_BREADTH = 0.3
+MIN_FOCUS = 0.2
+# Such a list is thorough if it holds this share of all the listed concepts below that concept.
+MIN_BREADTH = 0.4
+# A concept is a topic if this share of the lists that can be about it are thorough.
+MIN_THOROUGH = 0.1
 
 
 def list_concepts(
@@ -63,8 +65,9 @@ def assign_topics(members: DataFrame, concept: DataFrame, relationships: DataFra
         .withColumn("focus", F.expr("covered / size"))
     )
     options = materialize(covered.where(F.col("focus") >= MIN_FOCUS))
-    breadth = options.groupBy("topic_id").agg(F.avg(F.expr("covered / below")).alias("breadth"))
-    fitting = skew_join(options, breadth.where(F.col("breadth") >= MIN_BREADTH), "topic_id")
+    thorough = (F.expr("covered / below") >= MIN_BREADTH).cast("int")
+    shares = options.groupBy("topic_id").agg(F.avg(thorough).alias("thorough"))
+    fitting = skew_join(options, shares.where(F.col("thorough") >= MIN_THOROUGH), "topic_id")
     best = latest(fitting, "list_path", ["covered", "below", "topic_id"])
     return best.select("list_path", "topic_id", "focus")
 

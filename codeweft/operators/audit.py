@@ -43,11 +43,9 @@ def entries_per_read_code(aurum_medcode: DataFrame) -> DataFrame:
     )
 
 
-def code_matches(lines: DataFrame, match_counts: DataFrame) -> DataFrame:
-    """Each list's distinct codes with their ``line_count`` and ``match_count``, zero included."""
-    codes = select_keys(lines, code="code").groupBy("list_path", "code")
-    counted = codes.agg(F.count("*").alias("line_count"))
-    return skew_join(counted, match_counts, "code", "left").fillna(0, "match_count")
+def code_matches(codes: DataFrame, match_counts: DataFrame) -> DataFrame:
+    """Add to ``counted_codes`` their ``match_count``, zero included."""
+    return skew_join(codes, match_counts, "code", "left").fillna(0, "match_count")
 
 
 def conversion_audit(lists: DataFrame, matches: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from codeweft.libraries import CatalogScope
 from codeweft.operators.audit import dangling_values
 from codeweft.operators.deliveries import VERSION_ORDER
 from codeweft.operators.joins import skew_join, stack
-from codeweft.operators.lists import filter_lists
+from codeweft.operators.lists import filter_lists, up_the_tree
 from codeweft.operators.ordering import assign_ids
 
 TREE_COLUMNS = ("library", "node_kind", "node_id", "node_name", "list_path", "parent_id")
@@ -64,13 +64,8 @@ def admitted_entries(entries: DataFrame, scope: CatalogScope) -> DataFrame:
 def catalog_nodes(entries: DataFrame) -> DataFrame:
     """Files as lists; folders, and all folders above any entry, as groups. Not yet numbered."""
     own_folder = F.when(F.col("is_folder"), F.col("list_path"))
-    groups = (
-        entries.select(own_folder.otherwise(paths.folder_of("list_path")).alias("folder"))
-        .distinct()
-        .select(F.explode(paths.folder_chain("folder")).alias("list_path"))
-        .where(F.col("list_path").contains("/"))
-        .distinct()
-    )
+    folders = entries.select(own_folder.otherwise(paths.folder_of("list_path")).alias("folder"))
+    groups = up_the_tree(folders.distinct(), "list_path", top_depth=2).distinct()
     lists = entries.where(~F.col("is_folder")).select("list_path")
     return stack(
         groups.withColumn("node_kind", F.lit("group")), lists.withColumn("node_kind", F.lit("list"))
@@ -160,17 +155,14 @@ def rollup(nodes: DataFrame, lines: DataFrame) -> DataFrame:
     folder = paths.folder_of("list_path").alias("folder")
     lists, groups = nodes.where("node_kind = 'list'"), nodes.where("node_kind = 'group'")
 
-    def upwards(rows: DataFrame) -> DataFrame:
-        chain = rows.withColumn("group_path", F.explode(paths.folder_chain("folder")))
-        return chain.where(F.col("group_path").contains("/"))
-
     in_folders = skew_join(lines, lists, "list_path", "left_semi").groupBy(folder, "code").count()
-    codes = upwards(in_folders).groupBy("group_path", "code").agg(F.sum("count").alias("lines"))
+    codes = up_the_tree(in_folders, "group_path", top_depth=2).groupBy("group_path", "code")
+    codes = codes.agg(F.sum("count").alias("lines"))
     below = stack(
         lists.select(folder, "node_kind"), groups.selectExpr("list_path AS folder", "node_kind")
     )
     return (
-        stack(upwards(below), codes)
+        stack(up_the_tree(below, "group_path", top_depth=2), codes)
         .groupBy("group_path")
         .agg(
             (F.size(paths.segments("group_path")) - 1).cast("long").alias("depth"),

@@ -54,12 +54,10 @@ def version_differences(parsed: DataFrame) -> DataFrame:
     return bag_difference(new, old).withColumnRenamed("surplus", "count_change")
 
 
-def list_changes(parsed: DataFrame, raw_files: DataFrame) -> DataFrame:
-    """Per path, the newest readable delivery or removal notice, and whether it is ``removed``."""
-    columns = ["file_path", *VERSION_ORDER]
-    delivered = parsed.where(is_readable_file()).select(*columns, F.lit(False).alias("removed"))
-    notices = raw_files.where("file_kind = 'removal'")
-    return newest_changes(stack(delivered, notices.select(*columns, F.lit(True).alias("removed"))))
+def list_changes(parsed: DataFrame) -> DataFrame:
+    """Per path, the newest readable delivery or removal notice among ``parse_list_changes``."""
+    changes = parsed.where(is_readable_file() | F.col("removed"))
+    return newest_changes(changes.select("file_path", *VERSION_ORDER, "removed"))
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:

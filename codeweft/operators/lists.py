@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.functions.paths import below_hidden_folder, library_of, relative_path
+from codeweft.functions.paths import below_hidden_folder, library_of, relative_path, segments
 from codeweft.functions.text import non_empty
 from codeweft.layouts import AURUM_MEDICAL, Layout
 from codeweft.libraries import ListScope
@@ -26,6 +26,20 @@ def in_library(rows: DataFrame, library: str) -> DataFrame:
     return rows.withColumn("list_path", F.concat(F.lit(f"{library}/"), relative_path("list_path")))
 
 
+def up_the_tree(rows: DataFrame, name: str, top_depth: int = 1) -> DataFrame:
+    """Copy each row to its ``folder`` and to every folder above it, given as ``name``.
+
+    Depth 1 is the library. Folders above ``top_depth`` are left out.
+    """
+    depths = F.sequence(F.lit(1), F.size(segments("folder")))
+    return (
+        rows.withColumn("_depth", F.explode(depths))
+        .where(F.col("_depth") >= top_depth)
+        .withColumn(name, F.expr("substring_index(folder, '/', _depth)"))
+        .drop("folder", "_depth")
+    )
+
+
 def drop_blank_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows in which no key is null or ``''``."""
     for key in keys:
@@ -42,6 +56,12 @@ def select_keys(lines: DataFrame, **columns: str) -> DataFrame:
     return drop_blank_keys(keys, *columns)
 
 
+def counted_codes(lines: DataFrame) -> DataFrame:
+    """Each list's distinct non-empty codes, with their ``line_count``."""
+    codes = select_keys(lines, code="code").groupBy("list_path", "code")
+    return codes.agg(F.count("*").alias("line_count"))
+
+
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct combinations of non-empty keys."""
     return drop_blank_keys(rows, *keys).select(*keys).distinct()

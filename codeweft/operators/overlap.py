@@ -132,5 +132,5 @@ def _similar_keepers(lines: DataFrame, threshold: float) -> tuple[DataFrame, Dat
     """All lists with the keeper among their copies, and the similar pairs of keepers."""
     members = materialize(_code_sets(lines))
     sets = materialize(identical_sets(members))
-    distinct = skew_join(members, sets.where("set_id != keeper"), "set_id", "left_anti")
-    return sets, similar_sets(distinct, threshold)
+    keepers = sets.where("set_id = keeper").select("set_id", "size")
+    return sets, similar_sets(skew_join(members, keepers, "set_id"), threshold)

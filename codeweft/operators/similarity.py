@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.joins import skew_join, with_group_size
-from codeweft.operators.ordering import assign_ids
 from codeweft.storage.scratch import materialize
 
 ITEMS_PER_CHUNK = 4096
@@ -35,87 +34,104 @@ def identical_sets(members: DataFrame) -> DataFrame:
 def similar_sets(
     members: DataFrame, threshold: float, partner_pool: Column | None = None
 ) -> DataFrame:
-    """Every pair ``set_a``, ``set_b`` with a ``similarity`` of at least ``threshold``, once.
+    """Every pair ``set_a < set_b`` with a ``similarity`` of at least ``threshold``.
 
-    A set is compared with those of its own pool, or of ``partner_pool``, an expression over
-    ``pool``. Collapse equal sets first: they would all pair with one another.
+    ``members`` also carry their set's ``size``. A set is compared with those of its own pool,
+    or of ``partner_pool``, an expression over ``pool``. Collapse equal sets first: they would
+    all pair with one another.
 
-    Uses the prefix, size and position filters of Xiao et al., "Efficient Similarity Joins for
-    Near Duplicate Detection" (2008). With items ranked from rare to common, similar sets must
-    share one of their first few, so common items produce no candidates.
+    Large sets are cut into chunks by the hash of their items. If two sets are similar, so is at
+    least one pair of corresponding chunks, so candidates are sought among chunks alone.
     """
     ratio = Fraction(str(threshold))
     if not 0 < ratio <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    weighed = with_group_size(with_group_size(members, "item", "frequency"), "set_id", "size")
-    ranked = assign_ids(weighed, ["frequency", "item"], "rank", within=["set_id"])
-    shareable = materialize(ranked.where("frequency > 1"))
-
-    partners = F.col("pool") if partner_pool is None else partner_pool
-    overlaps = _overlaps(_candidates(shareable, ratio, partners), shareable)
-    union = F.expr("size_a + size_b - shared")
-    return overlaps.where(_at_least(F.col("shared"), ratio, union)).select(
-        "set_a", "set_b", (F.col("shared") / union).alias("similarity")
+    chunks = materialize(_chunks(members, ratio))
+    pairs = _candidates(chunks, ratio, F.col("pool") if partner_pool is None else partner_pool)
+    union = F.expr("both_sizes - shared")
+    return (
+        _overlaps(pairs, chunks)
+        .where(_at_least(F.col("shared"), ratio, union))
+        .select("set_a", "set_b", (F.col("shared") / union).alias("similarity"))
     )
 
 
 def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
     """``part >= ratio * whole`` in whole numbers, so that a pair right on the threshold is in."""
-    return part * ratio.denominator >= whole * ratio.numerator
+    return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
 
 
-def _candidates(ranked: DataFrame, ratio: Fraction, partner_pool: Column) -> DataFrame:
-    """Pairs that may be similar; ``set_a`` is the smaller."""
-    size, remaining = F.col("size"), F.expr("size - rank + 1")
-    overlap_ratio = ratio / (1 + ratio)
+def _halvings(size: Column) -> Column:
+    """How often a set of this size is halved to give its chunks."""
+    return F.ceil(F.log2(F.ceil(size / ITEMS_PER_CHUNK))).cast("int")
 
-    def size_class(of: Column) -> Column:
-        return F.floor(F.log2(of) * 2)
 
-    def side(letter: str) -> list[Column]:
-        return [
-            F.col("set_id").alias(f"set_{letter}"),
-            size.alias(f"size_{letter}"),
-            remaining.alias(f"remaining_{letter}"),
-        ]
-
-    largest_partner = F.ceil(size / float(ratio))
-    smaller = ranked.where(_at_least(remaining, overlap_ratio, size * 2)).select(
-        partner_pool.alias("pool"),
-        "item",
-        F.explode(F.sequence(size_class(size), size_class(largest_partner))).alias("size_class"),
-        *side("a"),
-    )
-    larger = ranked.where(_at_least(remaining, ratio, size)).select(
-        "pool", "item", size_class(size).alias("size_class"), *side("b")
-    )
-    most_shared = F.least("remaining_a", "remaining_b")
+def _chunks(members: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each chunk's ``items`` from rare to common.
+
+    A set is cut in its own way, and also in that of any larger set that could resemble it.
+    """
+    size = F.col("size")
+    ways = F.sequence(_halvings(size), _halvings(F.ceil(size / float(ratio))))
     return (
-        skew_join(smaller, larger, ["pool", "item", "size_class"])
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(_at_least(most_shared, overlap_ratio, F.expr("size_a + size_b")))
-        .select("set_a", "set_b", "size_a", "size_b")
-        .distinct()
+        with_group_size(members, "item", "frequency")
+        .withColumn("halvings", F.explode(ways))
+        .withColumn("chunk", F.expr("pmod(xxhash64(item), 1L << halvings)"))
+        .groupBy("set_id", "pool", "size", "halvings", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("items"))
     )
 
 
-def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the number of ``shared`` items, by intersecting the sets chunk by chunk.
+def _candidates(chunks: DataFrame, ratio: Fraction, partner_pool: Column) -> DataFrame:
+    """Pairs of sets that have chunks which may be similar.
 
-    Items fall into chunks by hash. The number of chunks is a power of two, so each chunk of
-    the larger set corresponds to exactly one of the smaller.
+    Uses the prefix, size and position filters of Xiao et al., "Efficient Similarity Joins for
+    Near Duplicate Detection" (2008). Similar chunks must share one of their rarest few items,
+    so common items produce no candidates.
     """
+    length, overlap_ratio = F.size("items"), ratio / (1 + ratio)
+
+    def length_class(of: Column) -> Column:
+        return F.floor(F.log2(of) * 2)
+
+    def prefixes(side: str, pool: Column, least_shared: Fraction, longest: Column) -> DataFrame:
+        spare = (1 - least_shared).as_integer_ratio()
+        prefix = F.slice("items", 1, (length * spare[0] / spare[1]).cast("int") + 1)
+        described = F.struct(
+            "set_id", "size", length.alias("length"), (length - F.col("index")).alias("remaining")
+        )
+        classes = F.sequence(length_class(length), length_class(longest))
+        return chunks.select("*", F.posexplode(prefix).alias("index", "item")).select(
+            pool.alias("pool"),
+            "halvings",
+            "item",
+            described.alias(side),
+            F.explode(classes).alias("length_class"),
+        )
+
+    shorter = prefixes("a", partner_pool, 2 * overlap_ratio, F.ceil(length / float(ratio)))
+    longer = prefixes("b", F.col("pool"), ratio, length)
+    most_shared = F.least("a.remaining", "b.remaining")
+    return (
+        skew_join(shorter, longer, ["pool", "halvings", "item", "length_class"])
+        .where("a.length < b.length OR (a.length = b.length AND a.set_id < b.set_id)")
+        .where(_at_least(most_shared, overlap_ratio, F.expr("a.length + b.length")))
+        .where(F.col("halvings") == _halvings(F.greatest("a.size", "b.size")))
+        .selectExpr(
+            "least(a.set_id, b.set_id) AS set_a",
+            "greatest(a.set_id, b.set_id) AS set_b",
+            "a.size + b.size AS both_sizes",
+            "halvings",
+        )
+        .distinct()
+    )
+
 
-    def chunk_count(size: str) -> Column:
-        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / ITEMS_PER_CHUNK)))).cast("long")
-
-    chunk = F.pmod(F.xxhash64("item"), chunk_count("size"))
-    chunks = members.groupBy("set_id", chunk).agg(F.collect_list("item"))
-    aligned = pairs.withColumn(
-        "chunk_b", F.explode(F.sequence(F.lit(0), chunk_count("size_b") - 1))
-    ).withColumn("chunk_a", F.col("chunk_b") % chunk_count("size_a"))
-    for letter in "ab":
-        keys = [f"set_{letter}", f"chunk_{letter}"]
-        aligned = skew_join(aligned, chunks.toDF(*keys, f"items_{letter}"), keys)
-    shared = F.sum(F.size(F.array_intersect("items_a", "items_b")))
+def _overlaps(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add the number of ``shared`` items, by intersecting the sets chunk by chunk."""
+    aligned = pairs.withColumn("chunk", F.expr("explode(sequence(0L, (1L << halvings) - 1))"))
+    for side in "ab":
+        items = chunks.selectExpr(f"set_id AS set_{side}", "halvings", "chunk", f"items AS {side}")
+        aligned = skew_join(aligned, items, [f"set_{side}", "halvings", "chunk"])
+    shared = F.sum(F.size(F.array_intersect("a", "b")))
     return aligned.groupBy(*pairs.columns).agg(shared.alias("shared"))

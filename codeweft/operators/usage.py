@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.functions.paths import folder_chain, folder_of
+from codeweft.functions.paths import folder_of
 from codeweft.functions.text import non_empty
+from codeweft.operators.lists import up_the_tree
 
 # 2**13 registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -45,11 +46,13 @@ def folder_code_estimates(lines: DataFrame) -> DataFrame:
 
     Lines are read once, into a sketch per folder; only sketches travel up the tree.
     """
-    return (
+    in_folders = (
         lines.where(F.col("list_path").contains("/"))
         .groupBy(folder_of("list_path").alias("folder"))
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("code", SKETCH_BITS).alias("codes"))
-        .withColumn("folder_path", F.explode(folder_chain("folder")))
+    )
+    return (
+        up_the_tree(in_folders, "folder_path")
         .groupBy("folder_path")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -12,7 +12,7 @@ from codeweft.operators import catalog, deliveries
 from codeweft.operators.catalog import CatalogProfile
 from codeweft.operators.joins import skew_join, stack
 from codeweft.sources.delimited import is_record
-from codeweft.sources.deliveries import parse_list_deliveries
+from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
 from codeweft.storage.scratch import materialize, materialize_measuring
 from codeweft.storage.store import TableStore
@@ -103,11 +103,11 @@ def catalog_sync(
     if store.read("readcode_tree") is None:
         _append_read_lists(inputs, store)
 
-    parsed = materialize(parse_list_deliveries(raw_files))
+    parsed = materialize(parse_list_changes(raw_files))
     lists, change_count = materialize_measuring(
         catalog.sync_plan(
             catalog.list_ids(store.read("readcode_tree")),
-            deliveries.list_changes(parsed, raw_files),
+            deliveries.list_changes(parsed),
             store.read(APPLIED_CHANGES),
         ),
         F.count("file_id"),
@@ -202,7 +202,7 @@ def _apply_changes(store: TableStore, plan: DataFrame, parsed: DataFrame) -> Dat
     removed = plan.where("status = 'removed'").select("list_path", F.lit("list").alias("node_kind"))
     tree = stack(store.read("readcode_tree").join(removed, removed.columns, "left_anti"), added)
     stored_codes = store.read("readcode_code")
-    delivered = skew_join(parsed.where(is_record()), changed, "file_id")
+    delivered = skew_join(parsed.where(is_record() & ~F.col("removed")), changed, "file_id")
     codes = stack(
         skew_join(stored_codes, changed, "list_id", "left_anti"),
         delivered.select("list_id", F.col("record_no").alias("line_no"), *catalog.READ.columns),

@@ -8,9 +8,15 @@ from codeweft import libraries
 from codeweft.layouts import Layout
 from codeweft.operators import audit, comparison, translation, vocabulary
 from codeweft.operators.joins import skew_join
-from codeweft.operators.lists import drop_blank_keys, for_every_list, in_library, list_sizes
+from codeweft.operators.lists import (
+    counted_codes,
+    drop_blank_keys,
+    for_every_list,
+    in_library,
+    list_sizes,
+)
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize, materialize_all
 
 
 def read_ambiguous_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -75,9 +81,8 @@ def compare_codelists(
         in_library(counterparts, "readcode").selectExpr("list_path", "line_no", "alt_code AS code"),
     )
     lists = inputs.files(read_scope)
-    findings = comparison.compare_codelists(
-        *[skew_join(side, lists, "list_path", "left_semi") for side in sides]
-    )
+    sides = materialize_all(*[skew_join(side, lists, "list_path", "left_semi") for side in sides])
+    findings = comparison.compare_codelists(*sides)
     findings = materialize(
         findings.replace({"left_only": "read_only", "right_only": "aurum_only"}, subset="finding")
     )
@@ -110,4 +115,4 @@ def product_strategy_comparison(
 
 def _read_matches(inputs: Inputs) -> DataFrame:
     per_code = audit.entries_per_read_code(inputs.table("aurum_medcode"))
-    return audit.code_matches(inputs.lines(libraries.READ_LISTS), per_code)
+    return audit.code_matches(counted_codes(inputs.lines(libraries.READ_LISTS)), per_code)

@@ -8,7 +8,7 @@ from codeweft.concurrency import run_together
 from codeweft.functions.paths import relative_path
 from codeweft.layouts import Layout
 from codeweft.operators import audit, crosswalks, translation
-from codeweft.operators.lists import drop_blank_keys
+from codeweft.operators.lists import counted_codes, drop_blank_keys
 from codeweft.sources.inputs import Inputs, SourceLike, open_job
 from codeweft.storage.output import Output
 from codeweft.storage.scratch import materialize, materialize_all
@@ -23,9 +23,9 @@ def read_to_aurum(
     of :func:`read_conversion_audit`; returns one row per list and entry.
     """
     inputs, output = open_job(spark, source, output_root)
-    lines = inputs.lines(libraries.READ_LISTS)
+    codes = materialize(counted_codes(inputs.lines(libraries.READ_LISTS)))
     converted, report = materialize_all(
-        translation.read_to_aurum(lines, inputs.table("aurum_medcode")), _read_audit(inputs, lines)
+        translation.read_to_aurum(codes, inputs.table("aurum_medcode")), _read_audit(inputs, codes)
     )
     _publish(output, "read_to_aurum", converted, layouts.AURUM_MEDICAL, report, layouts.AUDIT_REPORT)
     return converted
@@ -40,7 +40,7 @@ def read_conversion_audit(
     number of codes that are lost.
     """
     inputs, output = open_job(spark, source, output_root)
-    report = materialize(_read_audit(inputs, inputs.lines(libraries.READ_LISTS)))
+    report = materialize(_read_audit(inputs, counted_codes(inputs.lines(libraries.READ_LISTS))))
     _write_report(output, "read_to_aurum", report, layouts.AUDIT_REPORT)
     return report
 
@@ -54,9 +54,9 @@ def snomed_to_gold(
     report of :func:`snomed_conversion_report`.
     """
     inputs, output = open_job(spark, source, output_root)
-    lines = inputs.lines(libraries.CONCEPT_LISTS)
+    codes, bridge = materialize_all(_concept_codes(inputs), _bridge(inputs))
     converted, report = materialize_all(
-        translation.snomed_to_gold(lines, _bridge(inputs)), _snomed_report(inputs, lines)
+        translation.snomed_to_gold(codes, bridge), _snomed_report(inputs, codes, bridge)
     )
     _publish(
         output, "snomed_to_gold", converted, layouts.GOLD_MEDICAL, report, layouts.CONVERSION_REPORT
@@ -69,7 +69,7 @@ def snomed_conversion_report(
 ) -> DataFrame:
     """Report how much of each SNOMED concept list reaches the GOLD dictionary."""
     inputs, output = open_job(spark, source, output_root)
-    report = materialize(_snomed_report(inputs, inputs.lines(libraries.CONCEPT_LISTS)))
+    report = materialize(_snomed_report(inputs, _concept_codes(inputs), _bridge(inputs)))
     _write_report(output, "snomed_to_gold", report, layouts.CONVERSION_REPORT)
     return report
 
@@ -145,20 +145,24 @@ def write_mirrored(
     output.write_codelists(name, rows, layout, path, order, even_if_empty)
 
 
-def _read_audit(inputs: Inputs, lines: DataFrame) -> DataFrame:
-    matches = audit.code_matches(lines, audit.entries_per_read_code(inputs.table("aurum_medcode")))
+def _read_audit(inputs: Inputs, codes: DataFrame) -> DataFrame:
+    matches = audit.code_matches(codes, audit.entries_per_read_code(inputs.table("aurum_medcode")))
     return audit.conversion_audit(inputs.files(libraries.READ_LISTS), matches).withColumnsRenamed(
         {"missing_codes": "missing_readcodes", "ambiguous_codes": "duplicated_readcodes"}
     )
 
 
+def _concept_codes(inputs: Inputs) -> DataFrame:
+    return counted_codes(inputs.lines(libraries.CONCEPT_LISTS))
+
+
 def _bridge(inputs: Inputs) -> DataFrame:
     return crosswalks.bridge_crosswalk(*inputs.tables("aurum_medcode", "gold_medcode"))
 
 
-def _snomed_report(inputs: Inputs, lines: DataFrame) -> DataFrame:
-    per_concept = _bridge(inputs).groupBy(F.col("snomedctconceptid").alias("code"))
-    matches = audit.code_matches(lines, per_concept.agg(F.count("*").alias("match_count")))
+def _snomed_report(inputs: Inputs, codes: DataFrame, bridge: DataFrame) -> DataFrame:
+    per_concept = bridge.groupBy(F.col("snomedctconceptid").alias("code"))
+    matches = audit.code_matches(codes, per_concept.agg(F.count("*").alias("match_count")))
     report = audit.conversion_audit(inputs.files(libraries.CONCEPT_LISTS), matches)
     return report.drop("missing_codes", "ambiguous_codes")
 

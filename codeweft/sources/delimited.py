@@ -46,6 +46,7 @@ def parse_files(files: DataFrame, form: FileFormat) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "file_bytes"]
     records = F.when(F.col("status") == READABLE, F.col("_records"))
+    fields = form.using_separator(delimited.split_fields, F.col("_record"))
     overlong = F.size("_fields") > F.col("_width")
     has_values = (F.col("_number") > 0) & ~overlong
     raw_values = {
@@ -55,7 +56,9 @@ def parse_files(files: DataFrame, form: FileFormat) -> DataFrame:
     return (
         _open(files, form)
         .select("*", F.posexplode_outer(records).alias("_number", "_record"))
-        .withColumn("_fields", form.using_separator(delimited.split_fields, F.col("_record")))
+        # Exploding a single value stops later filters from being pushed down with a copy of
+        # the splitting for every field that they mention.
+        .withColumn("_fields", F.explode_outer(F.array(fields)))
         .withColumns(raw_values)
         .select(
             *carried,

@@ -14,16 +14,17 @@ PRODUCT_EXTRACT = FileFormat(
 )
 
 
-def files_of_kind(raw_files: DataFrame, kind: str) -> DataFrame:
-    """The deliveries of one kind.
+def files_of_kind(raw_files: DataFrame, *kinds: str) -> DataFrame:
+    """The deliveries of some kinds.
 
-    Parsing costs far more than scanning, so if the scan has fewer splits than the cluster has
-    cores, the files are dealt out by size.
+    Parsing costs far more than scanning, so if the table has fewer files than the cluster has
+    cores, the deliveries are first dealt out by size.
     """
-    files = raw_files.where(F.col("file_kind") == kind)
-    files = files.select("file_id", "file_path", "modified_at", "file_bytes")
+    files = raw_files.where(F.col("file_kind").isin(*kinds)).drop("received_at")
     cores = raw_files.sparkSession.sparkContext.defaultParallelism
-    return files.hint("rebalance") if len(raw_files.inputFiles()) < cores else files
+    if raw_files.isStreaming or len(raw_files.inputFiles()) >= cores:
+        return files
+    return files.hint("rebalance")
 
 
 def parse_list_deliveries(raw_files: DataFrame) -> DataFrame:
@@ -31,6 +32,12 @@ def parse_list_deliveries(raw_files: DataFrame) -> DataFrame:
     return parse_files(files_of_kind(raw_files, "list"), LIST_DELIVERY)
 
 
+def parse_list_changes(raw_files: DataFrame) -> DataFrame:
+    """Like :func:`parse_list_deliveries`, plus a row marked ``removed`` for each removal notice."""
+    parsed = parse_files(files_of_kind(raw_files, "list", "removal"), LIST_DELIVERY)
+    return parsed.withColumn("removed", F.col("file_kind") == "removal")
+
+
 def parse_product_extract(raw_files: DataFrame) -> DataFrame:
     """The product extract as the rows of :func:`~codeweft.sources.delimited.parse_files`."""
     return parse_files(files_of_kind(raw_files, "atc"), PRODUCT_EXTRACT)

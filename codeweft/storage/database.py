@@ -44,7 +44,8 @@ class DatabaseStore:
             self._database.url,
             _checked(table),
             predicates=list(splits) if splits else None,
-            properties=self._properties,
+            # Many databases compare text without regard to case or padding, so Spark filters.
+            properties={"pushDownPredicate": "false"} | self._properties,
         )
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:

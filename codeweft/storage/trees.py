@@ -54,16 +54,12 @@ class TreeWriter:
         self, rows: DataFrame, path: Column, line: Column, order: Sequence[Column | str]
     ) -> DataFrame:
         """A query that writes the files and returns the refused ``path`` with a ``reason``."""
-        keys = {f"order_{index}": as_column(key) for index, key in enumerate(order)}
+        keys = {f"_key_{index}": as_column(key) for index, key in enumerate([path, *order])}
         return (
-            rows.select(
-                path.alias("path"),
-                line.alias("line"),
-                *[key.alias(name) for name, key in keys.items()],
-            )
-            .repartitionByRange("path", *keys)
-            .sortWithinPartitions("path", *keys)
-            .select("path", "line")
+            rows.withColumns(keys)
+            .repartitionByRange(*keys)
+            .sortWithinPartitions(*keys)
+            .select(F.col("_key_0").alias("path"), line.alias("line"))
             .mapInArrow(self._write_partition, "path string, draft string")
             .select("path", F.struct(F.spark_partition_id().alias("part"), "draft").alias("piece"))
             .groupBy("path")

@@ -14,7 +14,7 @@ from codeweft.operators.audit import entries_per_read_code
 from codeweft.operators.joins import skew_join
 from codeweft.operators.lists import filter_lists, lookup_codes, select_keys
 from codeweft.sources.delimited import rejections
-from codeweft.sources.deliveries import parse_list_deliveries
+from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import Tables
@@ -91,16 +91,15 @@ def stream_list_deliveries(
     A removal notice withdraws a list. An unreadable file is quarantined and changes nothing.
     """
     inputs, output = open_job(spark, source, output_root)
-    relevant = F.col("file_kind").isin("list", "removal")
-    feed = feed or replay(output, "stream_list_deliveries", inputs.table("raw_files").where(relevant))
+    feed = feed or replay(output, "stream_list_deliveries", inputs.table("raw_files"))
     dictionary = inputs.table("aurum_medcode")
 
-    def translate(raw_files: DataFrame) -> Tables:
-        parsed = parse_list_deliveries(raw_files)
+    def translate(changes: DataFrame) -> Tables:
+        parsed = changes.where(~F.col("removed"))
         codes = parsed.selectExpr("file_path", "file_id", "readcode AS cleansedreadcode")
         entries = lookup_codes(codes, dictionary, "cleansedreadcode")
         return {
-            "versions": deliveries.list_changes(parsed, raw_files),
+            "versions": deliveries.list_changes(changes),
             "entries": entries.select("file_path", "file_id", *AURUM_MEDICAL.columns),
             "quarantine": rejections(parsed, "file_id", "file_path"),
         }
@@ -115,5 +114,5 @@ def stream_list_deliveries(
         "quarantine": as_appended,
     }
     live = LiveTables(output, "stream_list_deliveries", folds)
-    live.follow(feed.read(spark, "raw_files").where(relevant), feed, translate)
+    live.follow(parse_list_changes(feed.read(spark, "raw_files")), feed, translate)
     return live.read("entries")

@@ -141,13 +141,14 @@ def _dictionaries(dice: Dice) -> dict:
             "drugsubstancename": dice.maybe(WORDS),
         }
 
+    aurum = [entry(medcodeid) for medcodeid in MEDCODE_IDS[1:]]
     gold = [
         {
             "medcode": str(number),
             "readcode": dice.maybe(READ_CODES[1:]),
             "clinicalevents": dice.choice([None, 0, 5, -5, 10**12]),
             "testevents": dice.choice([None, 0, 1]),
-            "readterm": dice.term(),
+            "readterm": dice.maybe([f"{aurum[number]['term']} {dice.choice(WORDS)}"]),
         }
         for number in range(20)
     ]
@@ -163,7 +164,7 @@ def _dictionaries(dice: Dice) -> dict:
     ]
     aurum_products = [product("prodcodeid", "dmdid", f"p{number}") for number in range(14)]
     return {
-        "aurum_medcode": dice.with_copies([entry(medcodeid) for medcodeid in MEDCODE_IDS[1:]]),
+        "aurum_medcode": dice.with_copies(aurum),
         "gold_medcode": dice.with_copies(gold),
         "aurum_prodcode": dice.with_copies(aurum_products),
         "gold_prodcode": dice.with_copies([product("prodcode", "dmdcode", p) for p in PRODCODES[1:]]),

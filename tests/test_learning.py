@@ -149,10 +149,25 @@ def test_lists_in_different_codings_share_a_topic(spark, make_tables):
 
 
 def test_topics_agree_with_file_names(spark, sample):
-    """Names play no part in the clustering, so they serve as held-out labels."""
-    placed = rows(learning.cluster_lists_by_topic(spark, sample), "list_path", "topic_name")
-    named_after_topic = sum(bool(topic) and topic.lower() in path.lower() for path, topic in placed)
-    assert named_after_topic >= 0.7 * len(placed)
+    """Names and terms play no part in the clustering, so they serve as held-out labels.
+
+    Many lists are named after a condition that makes up little of them. A name counts as a
+    label where most of the list's terms mention it.
+    """
+    labels = """
+        SELECT list_path, word FROM (
+            SELECT list_path, count(*) OVER (PARTITION BY list_path) AS lines,
+                   unnest(list_distinct(regexp_extract_all(lower(term), '[a-z]{7,}'))) AS word
+            FROM list_rows
+        ) WHERE contains(lower(split_part(list_path, '/', -1)), word)
+        GROUP BY list_path, word, lines HAVING 2 * count(*) > lines"""
+    topic_of = dict(rows(learning.cluster_lists_by_topic(spark, sample), "list_path", "topic_name"))
+    outcomes = [
+        (topic_of[path] or "").lower() == condition
+        for path, condition in bag(run_sql(sample, labels))
+        if path in topic_of
+    ]
+    assert sum(outcomes) >= 0.8 * len(outcomes) > 100
 
 
 def test_topics_survive_cycles_and_blanks(spark, awkward):

@@ -29,14 +29,14 @@ def edited_sets(seed: int) -> dict[str, set[str]]:
 def test_similar_sets_equal_all_pairs(spark, many_partitions, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "ITEMS_PER_CHUNK", 4)
     sets = edited_sets(seed=5)
-    members = [("p", name, item) for name, items in sets.items() for item in items]
-    found = similarity.similar_sets(spark.createDataFrame(members, ["pool", "set_id", "item"]), threshold)
+    members = [("p", name, len(items), item) for name, items in sets.items() for item in items]
+    members = spark.createDataFrame(members, ["pool", "set_id", "size", "item"])
 
     expected = Counter()
     for a, b in combinations(sorted(sets), 2):
         share = Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         expected[a, b, round(float(share), 9)] += share >= Fraction(str(threshold))
-    assert bag(found.selectExpr("least(set_a, set_b)", "greatest(set_a, set_b)", "similarity")) == expected
+    assert bag(similarity.similar_sets(members, threshold)) == expected
 
 
 def test_companions_equal_all_pairs_beside_a_giant_list(spark, many_partitions):
