@@ -16,6 +16,8 @@ from codeweft.functions.text import as_column, or_blank
 ENCODINGS = ("utf-8", "windows-1252")
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_EMPTY_LINES = r"(?:\r?\n)*+"
+_LINE_END = r"(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The only bytes on which windows-1252 and Latin-1 disagree.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
@@ -26,17 +28,29 @@ def _field(separator: str) -> str:
     return rf'(?:"{_INSIDE_QUOTES}"|(?!")){plain}'
 
 
-def decode_text(content: Column, encoding: str) -> Column:
-    """Bytes as text; null if they are not valid in the encoding."""
+def _record(separator: str) -> str:
+    return rf"{_field(separator)}(?:{re.escape(separator)}{_field(separator)})*+"
+
+
+def decode_structure(content: Column, encoding: str) -> Column:
+    """Bytes as text that is right in its separators and quotes; null if they are not valid.
+
+    :func:`finish_decoding` puts the remaining characters right. That is the slow part, and it
+    can wait until a large text has been cut up.
+    """
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
     if encoding == "utf-8":
         return F.try_validate_utf8(content.cast("string"))
-    return F.translate(
-        F.decode(content, "ISO-8859-1"),
-        _WINDOWS_BYTES.decode("latin-1"),
-        _WINDOWS_BYTES.decode(encoding, errors="replace"),
-    )
+    return F.decode(content, "ISO-8859-1")
+
+
+def finish_decoding(text: Column, encoding: str) -> Column:
+    """Undefined bytes become U+FFFD."""
+    if encoding == "utf-8":
+        return text
+    wrong, right = (_WINDOWS_BYTES.decode(name, "replace") for name in ("latin-1", encoding))
+    return F.translate(text, wrong, right)
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -44,15 +58,23 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def ends_inside_quotes(text: Column, separator: str) -> Column:
-    field = _field(separator)
-    complete = rf"\A{field}(?:(?:{re.escape(separator)}|\r?\n){field})*+\z"
+    complete = rf"\A(?:{_record(separator)}{_LINE_END})*+\z"
     return text.contains('"') & ~text.rlike(complete)
 
 
+def split_pieces(text: Column, separator: str, records: int) -> Column:
+    """The text in consecutive pieces of that many records, up to a quote that stays open."""
+    piece = rf"\G(?:{_EMPTY_LINES}{_record(separator)}{_LINE_END}){{1,{records}}}+"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(piece), 0), "")
+
+
+def first_record(text: Column, separator: str) -> Column:
+    return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_record(separator)})", 1)
+
+
 def split_records(text: Column, separator: str) -> Column:
     """The records of a text, still quoted, without line ends and without empty lines."""
-    field = _field(separator)
-    record = rf"\G({field}(?:{re.escape(separator)}{field})*+)(?:\r?\n|\z)"
+    record = rf"\G({_record(separator)}){_LINE_END}"
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 

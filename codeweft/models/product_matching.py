@@ -43,25 +43,26 @@ def describe_aurum(aurum_prodcode: DataFrame) -> DataFrame:
 def candidate_pairs(gold: DataFrame, aurum: DataFrame) -> DataFrame:
     """Pairs worth scoring, with their ``features``.
 
-    Their names are a few typing errors apart, or agree when abbreviated, or have the same
-    initials and numbers under the same substance. Products without a name pair by attributes.
+    Products pair by :func:`_related_names`. One whose name relates to nothing pairs by its
+    *kind*: its substance, strength and formulation.
     """
-    near = names_within(gold.select("gold.name"), aurum.select("aurum.name"), TYPING_ERRORS)
-    near = skew_join(gold.withColumn("source_name", F.col("gold.name")), near, "source_name")
-    by_name = skew_join(near, aurum.withColumn("target_name", F.col("aurum.name")), "target_name")
-
-    def keyed(side: DataFrame, described: str) -> DataFrame:
-        keys = F.array(F.col(described)["stems"], F.col(described)["initials"])
-        return side.withColumn("key", F.explode(keys))
-
-    by_key = skew_join(keyed(gold, "gold"), keyed(aurum, "aurum"), "key")
-
-    # Against a product without a name, products with equal attributes all score the same.
-    plainest = F.min_by(F.struct(*aurum.columns), F.struct(F.length("aurum.name"), "prodcodeid"))
-    kinds = aurum.groupBy("aurum.kind").agg(plainest.alias("product")).select("kind", "product.*")
-    nameless = gold.where("gold.name IS NULL").withColumn("kind", F.col("gold.kind"))
-
-    pairs = stack(by_name, by_key, skew_join(nameless, kinds, "kind"))
+    # Under one name, the best partner is the one of the same kind, or else any. A blank key
+    # stands for "any", so that a common name or kind never pairs all its products.
+    plainest = F.min_by(
+        F.struct(*aurum.columns), F.struct("uncoded", F.length("aurum.name"), "prodcodeid")
+    )
+    partners = (
+        aurum.withColumn("target_name", _or_any("aurum.name"))
+        .withColumn("kind", _or_any("aurum.kind"))
+        .where("target_name != '' OR kind != ''")
+        .groupBy("target_name", "kind")
+        .agg(plainest.alias("product"))
+        .select("target_name", "kind", "product.*")
+    )
+    named = gold.withColumn("source_name", F.col("gold.name"))
+    wanted = skew_join(named, _related_names(gold, aurum), "source_name", "left")
+    wanted = wanted.fillna("", "target_name").withColumn("kind", _or_any("gold.kind"))
+    pairs = skew_join(wanted, partners, ["target_name", "kind"])
     return (
         pairs.select(*gold.columns, *aurum.columns)
         .distinct()
@@ -94,6 +95,26 @@ def best_matches(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _or_any(key: str) -> Column:
+    return F.explode(F.array(F.col(key), F.lit("")))
+
+
+def _related_names(gold: DataFrame, aurum: DataFrame) -> DataFrame:
+    """Names a few typing errors apart, alike when abbreviated, or of one substance and initials."""
+
+    def keyed(products: DataFrame, side: str) -> DataFrame:
+        keys = F.explode(F.array(f"{side}.stems", f"{side}.initials"))
+        return products.select(f"{side}.name", keys).distinct()
+
+    by_key = skew_join(
+        keyed(gold, "gold").toDF("source_name", "key"),
+        keyed(aurum, "aurum").toDF("target_name", "key"),
+        "key",
+    )
+    near = names_within(gold.select("gold.name"), aurum.select("aurum.name"), TYPING_ERRORS)
+    return stack(near, by_key).select("source_name", "target_name").distinct()
+
+
 def _description(name: str) -> Column:
     """The forms of a product's name and attributes that are compared; null where blank."""
     tokens = F.regexp_extract_all(F.lower(name), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)

@@ -31,7 +31,10 @@ def new_alerts(
     with n concepts ignores at most n destinations, its first and last move are among the n + 1
     earliest and latest. ``most_concepts`` is the highest n in ``watched``.
     """
-    period = [F.min("issued_at").alias("first_issued_at"), F.max("issued_at").alias("last_issued_at")]
+    period = [
+        F.min("issued_at").alias("first_issued_at"),
+        F.max("issued_at").alias("last_issued_at"),
+    ]
     deletes = changes.where("deleted").groupBy("medcodeid")
     moves = (
         changes.where(~F.col("deleted") & non_empty("snomedctconceptid"))

@@ -1,11 +1,12 @@
 """Measure what translations keep, lose and make ambiguous."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import name_of
 from codeweft.functions.text import or_blank, sorted_text
 from codeweft.layouts import AURUM_MEDICAL
+from codeweft.operators.crosswalks import concept_read_codes
 from codeweft.operators.joins import membership, skew_join, stack, with_group_size
 from codeweft.operators.lists import (
     distinct_keys,
@@ -43,6 +44,16 @@ def entries_per_read_code(aurum_medcode: DataFrame) -> DataFrame:
     )
 
 
+def gold_entries_per_concept(aurum_medcode: DataFrame, gold_medcode: DataFrame) -> DataFrame:
+    """Each SNOMED ``code`` that reaches GOLD, with its number of entries as ``match_count``."""
+    per_read_code = gold_medcode.groupBy("readcode").agg(F.count_distinct("medcode").alias("n"))
+    return (
+        skew_join(concept_read_codes(aurum_medcode), per_read_code, "readcode")
+        .groupBy(F.col("snomedctconceptid").alias("code"))
+        .agg(F.sum("n").alias("match_count"))
+    )
+
+
 def code_matches(codes: DataFrame, match_counts: DataFrame) -> DataFrame:
     """Add to ``counted_codes`` their ``match_count``, zero included."""
     return skew_join(codes, match_counts, "code", "left").fillna(0, "match_count")
@@ -147,13 +158,13 @@ def compare_strategies(key: str, **results: DataFrame) -> DataFrame:
 
 
 def stale_lines(lines: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
-    """Lines of Aurum lists with no id, an unknown id, or a field that the dictionary contradicts."""
+    """Lines of Aurum lists with no id, an unknown id, or a field unlike the dictionary's."""
     entries = aurum_medcode.select(
         F.col("medcodeid").alias("code"),
         F.struct("snomedctconceptid", "cleansedreadcode", "term").alias("entry"),
     ).distinct()
 
-    def finding(name: str, listed: str | None = None, stored: str | None = None):
+    def finding(name: str, listed: str | None = None, stored: str | None = None) -> Column:
         values = [F.col(c) if c else F.lit(None).cast("string") for c in (listed, stored)]
         return F.struct(
             F.lit(name).alias("finding"),

@@ -31,8 +31,11 @@ def similar_terms(gold_medcode: DataFrame, aurum_medcode: DataFrame, threshold:
             worded(aurum_medcode, "aurum", "medcodeid", "term"),
         ).withColumn("set_id", digest)
     )
-    wordings = entries.drop("id").distinct()
-    wordings = wordings.selectExpr("pool", "set_id", "size(words) AS size", "explode(words) AS item")
+    wordings = (
+        entries.drop("id")
+        .distinct()
+        .selectExpr("pool", "set_id", "size(words) AS size", "explode(words) AS item")
+    )
     other_pool = F.when(F.col("pool") == "gold", "aurum").otherwise("gold")
     pairs = materialize(similar_sets(wordings, threshold, other_pool)).selectExpr(
         "stack(2, set_a, set_b, set_b, set_a) AS (gold_set, aurum_set)", "similarity"

@@ -16,7 +16,7 @@ from codeweft.libraries import CatalogScope
 from codeweft.operators.audit import dangling_values
 from codeweft.operators.deliveries import VERSION_ORDER
 from codeweft.operators.joins import skew_join, stack
-from codeweft.operators.lists import filter_lists, up_the_tree
+from codeweft.operators.lists import up_the_tree
 from codeweft.operators.ordering import assign_ids
 
 TREE_COLUMNS = ("library", "node_kind", "node_id", "node_name", "list_path", "parent_id")
@@ -116,15 +116,15 @@ def catalog_codes(lines: DataFrame, tree: DataFrame, profile: CatalogProfile) ->
 
 
 def sync_plan(lists: DataFrame, changes: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Catalogued Read lists and their unapplied changes, side by side, with a ``status``.
+    """Catalogued lists and their unapplied changes, side by side, with a ``status``.
 
     The removal of an unknown path has no status. It is kept so that it can be recorded, which
     stops an older delivery of that path from being added later.
     """
-    changes = filter_lists(changes.withColumnRenamed("file_path", "list_path"), READ.scope)
     if applied is not None:
         version = F.struct(*VERSION_ORDER)
-        changes = changes.join(applied.select("list_path", version.alias("last")), "list_path", "left")
+        last_applied = applied.select("list_path", version.alias("last"))
+        changes = changes.join(last_applied, "list_path", "left")
         changes = changes.where(F.col("last").isNull() | (version > F.col("last")))
     catalogued, removed = F.col("list_id").isNotNull(), F.col("removed")
     status = (
@@ -175,6 +175,6 @@ def rollup(nodes: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def consolidate_lists(lists: DataFrame, lines: DataFrame) -> DataFrame:
-    """All lines of the lists, with the ``filename`` and an ``id`` that numbers the files by name."""
+    """The lists' lines, with the ``filename`` and an ``id`` that numbers the files by name."""
     named = lists.withColumn("filename", paths.name_of("list_path"))
     return skew_join(lines, assign_ids(named, ["filename", "list_path"], "id"), "list_path")

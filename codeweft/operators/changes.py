@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.layouts import AURUM_MEDICAL
-from codeweft.operators.joins import latest, skew_join, stack
+from codeweft.operators.joins import latest, skew_join
 from codeweft.operators.lists import select_keys
 from codeweft.operators.ordering import blocks_by_range, last_seen, running_sum
 
@@ -63,7 +63,8 @@ def history(versions: DataFrame) -> DataFrame:
     """The periods for which each entry kept one Read code and concept."""
     key, order = ["medcodeid"], ["issued_at"]
     present = ~F.col("deleted")
-    state = F.struct(present.alias("present"), *[F.when(present, F.col(c)).alias(c) for c in _STATE])
+    codes = [F.when(present, F.col(name)).alias(name) for name in _STATE]
+    state = F.struct(present.alias("present"), *codes)
     moments = versions.select(*key, *order, "update_id", state.alias("state"))
     blocks = blocks_by_range(latest(moments, key + order, ["update_id"]), key, order)
 

@@ -19,7 +19,9 @@ def positional_mismatches(left: DataFrame, right: DataFrame) -> DataFrame:
 
     A line's place is its rank by ``line_no``. An absent right line reads as ``''``.
     """
-    sides = stack(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    sides = stack(
+        left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))
+    )
     placed = number_rows(
         blocks_by_position(sides, "line_no"), ["list_path", "is_left"], ["line_no"], "place"
     )

@@ -7,17 +7,18 @@ from codeweft.operators.joins import skew_join, stack, tiled_join
 from codeweft.operators.lists import distinct_keys, drop_blank_keys
 
 
-def bridge_crosswalk(aurum_medcode: DataFrame, gold_medcode: DataFrame) -> DataFrame:
-    """SNOMED concepts with the GOLD rows that their Aurum entries' Read codes lead to.
-
-    ``entry_count`` is the number of Aurum entries behind a pair.
-    """
-    links = (
+def concept_read_codes(aurum_medcode: DataFrame) -> DataFrame:
+    """SNOMED concepts with each ``readcode`` of their Aurum entries, and its ``entry_count``."""
+    return (
         drop_blank_keys(aurum_medcode, "snomedctconceptid", "cleansedreadcode")
         .groupBy("snomedctconceptid", F.col("cleansedreadcode").alias("readcode"))
         .agg(F.count_distinct("medcodeid").alias("entry_count"))
     )
-    return skew_join(links, gold_medcode.distinct(), "readcode")
+
+
+def bridge_crosswalk(aurum_medcode: DataFrame, gold_medcode: DataFrame) -> DataFrame:
+    """SNOMED concepts with the GOLD rows that :func:`concept_read_codes` lead to."""
+    return skew_join(concept_read_codes(aurum_medcode), gold_medcode.distinct(), "readcode")
 
 
 def either_key_crosswalk(gold_prodcode: DataFrame, aurum_prodcode: DataFrame) -> DataFrame:

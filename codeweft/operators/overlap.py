@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import folder_of, library_of
-from codeweft.operators.graph import connected_components
 from codeweft.operators.joins import skew_join, stack, tiled_join, with_group_size
 from codeweft.operators.lists import select_keys
 from codeweft.operators.ordering import assign_ids
-from codeweft.operators.similarity import identical_sets, similar_sets
+from codeweft.operators.similarity import identical_sets, similar_sets, similarity_components
 from codeweft.storage.scratch import materialize
 
 
@@ -25,7 +24,8 @@ def duplicate_lists(lines: DataFrame) -> DataFrame:
 
 def near_duplicate_lists(lines: DataFrame, threshold: float) -> DataFrame:
     """Every pair of lists in one library whose Jaccard similarity reaches ``threshold``."""
-    sets, links = _similar_keepers(lines, threshold)
+    sets, distinct = _without_copies(lines)
+    links = similar_sets(distinct, threshold)
     among_copies = sets.where("set_id = keeper AND copies > 1").selectExpr(
         "keeper AS set_a", "keeper AS set_b", "1D AS similarity"
     )
@@ -40,8 +40,8 @@ def near_duplicate_lists(lines: DataFrame, threshold: float) -> DataFrame:
 
 def list_families(lines: DataFrame, threshold: float) -> DataFrame:
     """Each list's family: all the lists that chains of similar pairs link it to."""
-    sets, links = _similar_keepers(lines, threshold)
-    families = connected_components(links.selectExpr("set_a AS a", "set_b AS b"))
+    sets, distinct = _without_copies(lines)
+    families = similarity_components(distinct, threshold)
     placed = skew_join(sets, families.withColumnRenamed("node", "keeper"), "keeper", "left")
     placed = placed.selectExpr("set_id AS list_path", "coalesce(component, keeper) AS family_path")
     sized = with_group_size(placed, "family_path", "family_size")
@@ -86,7 +86,8 @@ def companion_codes(lines: DataFrame, min_lists: int, min_confidence: float) ->
     share = Fraction(str(min_confidence))
     confident = f"(lists * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
     codes = with_group_size(select_keys(lines, code="code").distinct(), "code", "lists")
-    frequent = with_group_size(materialize(codes.where(F.col("lists") >= min_lists)), "list_path", "size")
+    frequent = materialize(codes.where(F.col("lists") >= min_lists))
+    frequent = with_group_size(frequent, "list_path", "size")
     members = materialize(
         assign_ids(frequent, ["size", "list_path"], "rank", within=["code"]).select(
             "list_path",
@@ -121,6 +122,23 @@ def companion_codes(lines: DataFrame, min_lists: int, min_confidence: float) ->
     )
 
 
+def omissions(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The companions that a list lacks, with how many of its codes call for them and how surely."""
+    codes = select_keys(lines, code="code").distinct()
+    strongest = F.min(F.struct(-F.col("confidence"), "code"))["code"]
+    called_for = (
+        skew_join(codes, rules, "code")
+        .groupBy("list_path", "companion")
+        .agg(
+            F.count("*").alias("rule_count"),
+            F.max("confidence").alias("confidence"),
+            strongest.alias("because_of"),
+        )
+        .withColumnRenamed("companion", "code")
+    )
+    return called_for.join(codes, codes.columns, "left_anti")
+
+
 def _code_sets(lines: DataFrame) -> DataFrame:
     members = select_keys(lines, item="code").distinct()
     return members.select(
@@ -128,9 +146,9 @@ def _code_sets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _similar_keepers(lines: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """All lists with the keeper among their copies, and the similar pairs of keepers."""
+def _without_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lists with the keeper among their copies, and the members of the keepers."""
     members = materialize(_code_sets(lines))
     sets = materialize(identical_sets(members))
     keepers = sets.where("set_id = keeper").select("set_id", "size")
-    return sets, similar_sets(skew_join(members, keepers, "set_id"), threshold)
+    return sets, skew_join(members, keepers, "set_id")

@@ -4,15 +4,22 @@ A set is given as its distinct ``members``: rows of ``pool``, ``set_id`` and ``i
 is ever gathered into one row or one task, so sets may be of any size.
 """
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.operators.joins import skew_join, with_group_size
-from codeweft.storage.scratch import materialize
+from codeweft.operators.graph import connected_components
+from codeweft.operators.joins import skew_join, stack, with_group_size
+from codeweft.storage.scratch import materialize, materialize_measuring
 
 ITEMS_PER_CHUNK = 4096
+FAMILIES_PER_BUCKET = 200
+
+_BUCKET = ["pool", "halvings", "item", "length_class"]
+_SHORTER_FIRST = "a.length < b.length OR (a.length = b.length AND a.set_id < b.set_id)"
 
 
 def identical_sets(members: DataFrame) -> DataFrame:
@@ -43,17 +50,57 @@ def similar_sets(
     Large sets are cut into chunks by the hash of their items. If two sets are similar, so is at
     least one pair of corresponding chunks, so candidates are sought among chunks alone.
     """
-    ratio = Fraction(str(threshold))
-    if not 0 < ratio <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    ratio = _as_ratio(threshold)
     chunks = materialize(_chunks(members, ratio))
-    pairs = _candidates(chunks, ratio, F.col("pool") if partner_pool is None else partner_pool)
-    union = F.expr("both_sizes - shared")
-    return (
-        _overlaps(pairs, chunks)
-        .where(_at_least(F.col("shared"), ratio, union))
-        .select("set_a", "set_b", (F.col("shared") / union).alias("similarity"))
-    )
+    partners = F.col("pool") if partner_pool is None else partner_pool
+    meetings = skew_join(*_prefixes(chunks, ratio, partners), _BUCKET)
+    return _verified(meetings.where(_SHORTER_FIRST), chunks, ratio)
+
+
+def similarity_components(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``connected_components`` of :func:`similar_sets`, without forming all their pairs.
+
+    A large family of edited copies fills its buckets with sets that are all alike. In such a
+    bucket every set is first compared with just one, and what that links is merged; this is
+    repeated while it thins the crowds. Then only sets of different families are compared.
+    """
+    ratio = _as_ratio(threshold)
+    chunks = materialize(_chunks(members, ratio))
+    prefixes = _prefixes(chunks, ratio, F.col("pool"))
+    families = chunks.selectExpr("set_id AS node", "set_id AS component").limit(0)
+
+    def with_family(prefix: DataFrame, side: str) -> DataFrame:
+        family = F.coalesce("component", "node").alias(f"family_{side}")
+        nodes = prefix.withColumn("node", F.col(f"{side}.set_id"))
+        return skew_join(nodes, families, "node", "left").select(*_BUCKET, side, family)
+
+    def merged(meetings: DataFrame) -> DataFrame:
+        links = _verified(meetings, chunks, ratio).selectExpr("set_a AS a", "set_b AS b")
+        return connected_components(stack(links, families.toDF("a", "b")))
+
+    crowd_before = math.inf
+    for attempt in itertools.count():
+        shorter, longer = map(with_family, prefixes, "ab")
+        drawn = F.min_by("a", F.xxhash64("a.set_id", "item", F.lit(attempt))).alias("a")
+        delegates = shorter.groupBy(*_BUCKET, "family_a").agg(drawn)
+        buckets = delegates.groupBy(*_BUCKET).agg(drawn, F.count("*").alias("families"))
+        anchors, crowd = materialize_measuring(
+            buckets.where(F.col("families") > FAMILIES_PER_BUCKET), F.sum("families")
+        )
+        if not crowd or crowd > 0.9 * crowd_before:
+            break
+        families, crowd_before = merged(skew_join(anchors, longer, _BUCKET)), crowd
+
+    others = longer.select(*_BUCKET, "family_b").distinct()
+    strangers = skew_join(delegates.drop("a"), others, _BUCKET).where("family_a != family_b")
+    meetings = skew_join(shorter, strangers, [*_BUCKET, "family_a"])
+    return merged(skew_join(meetings, longer, [*_BUCKET, "family_b"]).where(_SHORTER_FIRST))
+
+
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(str(threshold))
 
 
 def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
@@ -82,12 +129,14 @@ def _chunks(members: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _candidates(chunks: DataFrame, ratio: Fraction, partner_pool: Column) -> DataFrame:
-    """Pairs of sets that have chunks which may be similar.
+def _prefixes(
+    chunks: DataFrame, ratio: Fraction, partner_pool: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The buckets of each chunk: as ``a``, the shorter of a pair, and as ``b``, the longer.
 
     Uses the prefix, size and position filters of Xiao et al., "Efficient Similarity Joins for
     Near Duplicate Detection" (2008). Similar chunks must share one of their rarest few items,
-    so common items produce no candidates.
+    so common items bring no chunks together.
     """
     length, overlap_ratio = F.size("items"), ratio / (1 + ratio)
 
@@ -111,11 +160,14 @@ def _candidates(chunks: DataFrame, ratio: Fraction, partner_pool: Column) -> Dat
 
     shorter = prefixes("a", partner_pool, 2 * overlap_ratio, F.ceil(length / float(ratio)))
     longer = prefixes("b", F.col("pool"), ratio, length)
+    return shorter, longer
+
+
+def _verified(meetings: DataFrame, chunks: DataFrame, ratio: Fraction) -> DataFrame:
+    """Of the sets whose chunks met in a bucket, those that are similar over all their chunks."""
     most_shared = F.least("a.remaining", "b.remaining")
-    return (
-        skew_join(shorter, longer, ["pool", "halvings", "item", "length_class"])
-        .where("a.length < b.length OR (a.length = b.length AND a.set_id < b.set_id)")
-        .where(_at_least(most_shared, overlap_ratio, F.expr("a.length + b.length")))
+    pairs = (
+        meetings.where(_at_least(most_shared, ratio / (1 + ratio), F.expr("a.length + b.length")))
         .where(F.col("halvings") == _halvings(F.greatest("a.size", "b.size")))
         .selectExpr(
             "least(a.set_id, b.set_id) AS set_a",
@@ -125,13 +177,15 @@ def _candidates(chunks: DataFrame, ratio: Fraction, partner_pool: Column) -> Dat
         )
         .distinct()
     )
-
-
-def _overlaps(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add the number of ``shared`` items, by intersecting the sets chunk by chunk."""
     aligned = pairs.withColumn("chunk", F.expr("explode(sequence(0L, (1L << halvings) - 1))"))
     for side in "ab":
         items = chunks.selectExpr(f"set_id AS set_{side}", "halvings", "chunk", f"items AS {side}")
         aligned = skew_join(aligned, items, [f"set_{side}", "halvings", "chunk"])
-    shared = F.sum(F.size(F.array_intersect("a", "b")))
-    return aligned.groupBy(*pairs.columns).agg(shared.alias("shared"))
+
+    shared, union = F.col("shared"), F.expr("both_sizes - shared")
+    return (
+        aligned.groupBy(*pairs.columns)
+        .agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("shared"))
+        .where(_at_least(shared, ratio, union))
+        .select("set_a", "set_b", (shared / union).alias("similarity"))
+    )

@@ -26,13 +26,23 @@ def snomed_to_aurum(lines: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
     return to_layout(lookup_codes(members, aurum_medcode, "snomedctconceptid"), AURUM_MEDICAL)
 
 
-def snomed_to_gold(lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Each list's GOLD entries by ``bridge_crosswalk``, once for each concept that leads there."""
+def snomed_to_gold(
+    lines: DataFrame, aurum_medcode: DataFrame, gold_medcode: DataFrame
+) -> DataFrame:
+    """Each list's GOLD entries through Aurum's Read codes, once for each concept leading there."""
     members = select_keys(lines, snomedctconceptid="code").distinct()
-    reached = skew_join(members, crosswalk, "snomedctconceptid")
+    coded = skew_join(members, crosswalks.concept_read_codes(aurum_medcode), "snomedctconceptid")
+    reached = skew_join(coded, gold_medcode.distinct(), "readcode")
     return to_layout(reached, GOLD_MEDICAL, "snomedctconceptid")
 
 
+def aurum_to_gold(lines: DataFrame, aurum_medcode: DataFrame, gold_medcode: DataFrame) -> DataFrame:
+    """Each list's GOLD entries: all those with the dictionary's Read code for one of its ids."""
+    read_codes = aurum_medcode.selectExpr("medcodeid", "cleansedreadcode AS code")
+    coded = lookup_codes(select_keys(lines, medcodeid="code"), read_codes, "medcodeid")
+    return read_to_gold(coded, gold_medcode)
+
+
 def products_by_code(lines: DataFrame, aurum_prodcode: DataFrame) -> DataFrame:
     """Each list's Aurum products, by the dm+d codes written in the list itself."""
     members = select_keys(lines, dmdid="alt_code")
@@ -50,6 +60,25 @@ def products_by_code_or_name(
     return to_layout(products, AURUM_PRODUCT, "prodcode")
 
 
+def product_ids_by_code_or_name(
+    lines: DataFrame, gold_prodcode: DataFrame, aurum_prodcode: DataFrame
+) -> DataFrame:
+    """Just the ``prodcodeid`` values that :func:`products_by_code_or_name` gives each list.
+
+    A name counts once per list, however many of its products bear it, so an id comes at most
+    twice.
+    """
+
+    def keyed(products: DataFrame, identifier: str, code: str) -> DataFrame:
+        keys = f"explode(array('code ' || {code}, 'name ' || lower(productname))) AS key"
+        return products.selectExpr(identifier, keys)
+
+    gold = keyed(gold_prodcode, "prodcode", "dmdcode")
+    aurum = keyed(drop_blank_keys(aurum_prodcode, "dmdid"), "prodcodeid", "dmdid")
+    members = lookup_codes(select_keys(lines, prodcode="code"), gold, "prodcode")
+    return lookup_codes(members.select("list_path", "key"), aurum, "key").drop("key")
+
+
 def products_by_hierarchy(
     lines: DataFrame, gold_prodcode: DataFrame, aurum_prodcode: DataFrame, dmd_products: DataFrame
 ) -> DataFrame:

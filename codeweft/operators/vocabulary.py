@@ -184,7 +184,7 @@ def compare_routes(
     aurum_medcode: DataFrame,
     gold_medcode: DataFrame,
 ) -> DataFrame:
-    """Each list's GOLD codes, and whether the ``vocabulary``, the ``dictionary`` or both gave them."""
+    """Each list's GOLD codes, and their ``route``: the vocabulary, the dictionary or both."""
     icd = prefer_vocabulary(concept, ICD_VOCABULARIES)
     snomed, read = in_vocabulary(concept, "SNOMED"), in_vocabulary(concept, "Read")
     matched = match_code_patterns(patterns, icd).select("list_path", "concept_id")
@@ -226,14 +226,11 @@ def recover_missing_codes(
     mapped = skew_join(mapped, coded(lacking, "source", "readcode"), "source")
     mapped = skew_join(mapped, coded(snomed, "target", "snomedctconceptid"), "target")
 
-    proposals = lookup_codes(
-        mapped.select("readcode", "snomedctconceptid"),
-        aurum_medcode.select("medcodeid", "term", "snomedctconceptid"),
-        "snomedctconceptid",
-    )
-    return skew_join(select_keys(lines, readcode="code").distinct(), proposals, "readcode").select(
-        "list_path", "readcode", "medcodeid", "term", "snomedctconceptid"
-    )
+    members = select_keys(lines, readcode="code")
+    members = lookup_codes(members, mapped.select("readcode", "snomedctconceptid"), "readcode")
+    entries = aurum_medcode.select("medcodeid", "term", "snomedctconceptid")
+    proposals = lookup_codes(members, entries, "snomedctconceptid")
+    return proposals.select("list_path", "readcode", *entries.columns)
 
 
 def _under_match_keys(concepts: DataFrame) -> DataFrame:

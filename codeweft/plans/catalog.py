@@ -1,25 +1,23 @@
 """Load folder trees into the relational catalog, and keep it up to date.
 
-Each library has the tables ``<library>_group``, ``<library>_list`` and ``<library>_code``, and
-``<library>_tree``, which ties ids to paths. They live in a folder below the output root unless
-another ``store``, such as a database, is given, and always change together.
+The tables, described in :mod:`codeweft.storage.catalog`, live in a folder below the output root
+unless another ``store``, such as a database, is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweft.operators import catalog, deliveries
+from codeweft.operators import catalog
 from codeweft.operators.catalog import CatalogProfile
-from codeweft.operators.joins import skew_join, stack
+from codeweft.operators.deliveries import list_changes
+from codeweft.operators.joins import stack
 from codeweft.sources.delimited import is_record
 from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
-from codeweft.storage.scratch import materialize, materialize_measuring
+from codeweft.storage.catalog import Catalog
+from codeweft.storage.scratch import materialize
 from codeweft.storage.store import TableStore
 
-# The last delivery or removal applied to each path of the Read catalog, and the id it concerned.
-APPLIED_CHANGES = "readcode_change"
-
 
 def catalog_tree(
     spark: SparkSession, source: SourceLike, output_root: str | None = None
@@ -29,7 +27,8 @@ def catalog_tree(
     Publishes each library's group and list table, without codes and apart from the catalog.
     """
     inputs, output = open_job(spark, source, output_root)
-    tree = _build_tree(_nodes(inputs, *catalog.PROFILES))
+    numbered = catalog.number_nodes(_nodes(inputs, *catalog.PROFILES))
+    tree = materialize(catalog.link_parents(numbered))
     tables = {}
     for library in (profile.scope.library for profile in catalog.PROFILES):
         own = tree.where(F.col("library") == library)
@@ -80,9 +79,9 @@ def catalog_load_read(
     Paths that the catalog already has are left as they are, so a restart adds nothing twice.
     """
     inputs, output = open_job(spark, source, output_root)
-    store = store or output.store("catalog")
-    _append_read_lists(inputs, store)
-    return _loaded_codes(store, catalog.READ)
+    stored = Catalog(store or output.store("catalog"), catalog.READ)
+    stored.append(_nodes(inputs, catalog.READ), inputs.lines(catalog.READ.scope))
+    return stored.codes_with_paths()
 
 
 def catalog_sync(
@@ -98,29 +97,13 @@ def catalog_sync(
     did to each list: ``kept``, ``replaced``, ``removed`` or ``added``.
     """
     inputs, output = open_job(spark, source, output_root)
-    store = store or output.store("catalog")
-    raw_files = inputs.table("raw_files")
-    if store.read("readcode_tree") is None:
-        _append_read_lists(inputs, store)
-
-    parsed = materialize(parse_list_changes(raw_files))
-    lists, change_count = materialize_measuring(
-        catalog.sync_plan(
-            catalog.list_ids(store.read("readcode_tree")),
-            deliveries.list_changes(parsed),
-            store.read(APPLIED_CHANGES),
-        ),
-        F.count("file_id"),
-    )
-    if change_count:
-        lists = _apply_changes(store, lists, parsed)
-
-    sizes = store.read("readcode_code").groupBy("list_id").agg(F.count("*").alias("code_count"))
-    return (
-        lists.dropna(subset="status")
-        .join(sizes, "list_id", "left")
-        .fillna(0, "code_count")
-        .select("list_path", "list_id", "status", "file_id", "code_count")
+    stored = Catalog(store or output.store("catalog"), catalog.READ)
+    parsed = materialize(parse_list_changes(inputs.table("raw_files")))
+    if stored.read("tree") is None:
+        stored.append(_nodes(inputs, catalog.READ), inputs.lines(catalog.READ.scope))
+    return stored.sync(
+        list_changes(parsed).withColumnRenamed("file_path", "list_path"),
+        parsed.where(is_record()).withColumnRenamed("record_no", "line_no"),
     )
 
 
@@ -137,34 +120,6 @@ def _nodes(inputs: Inputs, *profiles: CatalogProfile) -> DataFrame:
     return catalog.catalog_nodes(stack(*entries))
 
 
-def _build_tree(nodes: DataFrame) -> DataFrame:
-    return materialize(catalog.link_parents(catalog.number_nodes(nodes)))
-
-
-def _extend_read_tree(store: TableStore, nodes: DataFrame) -> DataFrame:
-    """Tree rows for the nodes that the Read catalog lacks, with ids that it has never used."""
-    stored, applied = store.read("readcode_tree"), store.read(APPLIED_CHANGES)
-    last_group = _highest(store.read("readcode_group"), "group_id")
-    last_list = max(_highest(store.read("readcode_list"), "list_id"), _highest(applied, "list_id"))
-    if stored is not None:
-        nodes = nodes.join(stored, ["node_kind", "list_path"], "left_anti")
-    numbered = catalog.number_nodes(nodes, last_group, last_list)
-    return materialize(catalog.link_parents(numbered, stored))
-
-
-def _highest(table: DataFrame | None, column: str) -> int:
-    return 0 if table is None else table.agg(F.max(column)).first()[0] or 0
-
-
-def _tables(library: str, tree: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
-    return {
-        f"{library}_tree": tree,
-        f"{library}_group": catalog.group_table(tree),
-        f"{library}_list": catalog.list_table(tree),
-        f"{library}_code": codes,
-    }
-
-
 def _reload(
     spark: SparkSession,
     source: SourceLike,
@@ -173,50 +128,6 @@ def _reload(
     profile: CatalogProfile,
 ) -> DataFrame:
     inputs, output = open_job(spark, source, output_root)
-    store = store or output.store("catalog")
-    tree = _build_tree(_nodes(inputs, profile))
-    codes = catalog.catalog_codes(inputs.lines(profile.scope), tree, profile)
-    if orphan := catalog.orphans(catalog.group_table(tree), catalog.list_table(tree), codes).first():
-        raise ValueError(f"catalog not loaded: {orphan.check_name} for id {orphan.bad_value}")
-    store.commit(replace=_tables(profile.scope.library, tree, codes))
-    return _loaded_codes(store, profile)
-
-
-def _append_read_lists(inputs: Inputs, store: TableStore) -> None:
-    added = _extend_read_tree(store, _nodes(inputs, catalog.READ))
-    codes = catalog.catalog_codes(inputs.lines(catalog.READ.scope), added, catalog.READ)
-    store.commit(append=_tables("readcode", added, codes))
-
-
-def _apply_changes(store: TableStore, plan: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Commit a ``sync_plan`` and return it with the ids of the added lists filled in."""
-    new_files = plan.where("status = 'added'").select("list_path", F.lit(False).alias("is_folder"))
-    added = _extend_read_tree(store, catalog.catalog_nodes(new_files))
-    plan = materialize(
-        plan.join(catalog.list_ids(added).toDF("new_id", "list_path"), "list_path", "left")
-        .withColumn("list_id", F.coalesce("list_id", "new_id"))
-        .drop("new_id")
-    )
-    changed = plan.dropna(subset="file_id").select("list_path", "list_id", *deliveries.VERSION_ORDER)
-
-    removed = plan.where("status = 'removed'").select("list_path", F.lit("list").alias("node_kind"))
-    tree = stack(store.read("readcode_tree").join(removed, removed.columns, "left_anti"), added)
-    stored_codes = store.read("readcode_code")
-    delivered = skew_join(parsed.where(is_record() & ~F.col("removed")), changed, "file_id")
-    codes = stack(
-        skew_join(stored_codes, changed, "list_id", "left_anti"),
-        delivered.select("list_id", F.col("record_no").alias("line_no"), *catalog.READ.columns),
-    )
-    applied = store.read(APPLIED_CHANGES)
-    if applied is not None:
-        changed = stack(changed, applied.join(changed, "list_path", "left_anti"))
-    tables = _tables("readcode", tree.select(*catalog.TREE_COLUMNS), codes)
-    store.commit(replace=tables | {APPLIED_CHANGES: changed})
-    return plan
-
-
-def _loaded_codes(store: TableStore, profile: CatalogProfile) -> DataFrame:
-    library = profile.scope.library
-    paths = catalog.list_ids(store.read(f"{library}_tree"))
-    codes = skew_join(store.read(f"{library}_code"), paths, "list_id")
-    return codes.select("list_id", "list_path", "line_no", *profile.columns)
+    stored = Catalog(store or output.store("catalog"), profile)
+    stored.reload(_nodes(inputs, profile), inputs.lines(profile.scope))
+    return stored.codes_with_paths()

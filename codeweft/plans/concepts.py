@@ -40,7 +40,7 @@ def resolve_retired_concepts(
     inputs, output = open_job(spark, source, output_root)
     graph = inputs.tables("concept", "concept_relationship")
     resolved = materialize(concepts.resolve_retired(inputs.lines(libraries.CONCEPT_LISTS), *graph))
-    stranded = resolved.where("current_id IS NULL").select("list_path", "retired_id", "retired_code")
+    stranded = resolved.where("current_id IS NULL").drop("current_id", "current_code", "distance")
     output.write_table("retired_without_successor", stranded)
     return resolved.dropna(subset="current_id")
 

@@ -21,7 +21,7 @@ walk(origin, node, distance) USING KEY (origin, node) AS (
     UNION ALL
     SELECT DISTINCT w.origin, e.{onto}, w.distance + 1
     FROM walk w JOIN edges e ON e.{off} = w.node AND {usable}
-    WHERE NOT EXISTS (FROM recurring.walk seen WHERE seen.origin = w.origin AND seen.node = e.{onto})
+    WHERE NOT EXISTS (FROM recurring.walk r WHERE r.origin = w.origin AND r.node = e.{onto})
 )"""
 
 _UP = _SEARCH.format(

@@ -38,7 +38,8 @@ def product_tiered_crosswalk(
     """Publish the GOLD to Aurum product mapping, each pair direct or by parent or child."""
     inputs, output = open_job(spark, source, output_root)
     dictionaries = inputs.tables("gold_prodcode", "aurum_prodcode", "dmd_products")
-    return output.write_table("product_tiered_crosswalk", crosswalks.tiered_crosswalk(*dictionaries))
+    pairs = crosswalks.tiered_crosswalk(*dictionaries)
+    return output.write_table("product_tiered_crosswalk", pairs)
 
 
 def similar_term_candidates(

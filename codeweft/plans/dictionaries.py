@@ -101,7 +101,7 @@ def dictionary_change_impact(
 def dictionary_integrity(
     spark: SparkSession, source: SourceLike, output_root: str | None = None
 ) -> DataFrame:
-    """Find the codes that one dictionary uses and another lacks, which translations drop silently."""
+    """Find codes that one dictionary uses and another lacks, which translations drop silently."""
     inputs, output = open_job(spark, source, output_root)
     aurum, gold, drugs = inputs.tables("aurum_medcode", "gold_medcode", "dmd_products")
     concept, edges = inputs.tables("concept", "concept_relationship")

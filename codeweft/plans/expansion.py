@@ -10,9 +10,10 @@ from codeweft.layouts import AURUM_MEDICAL, EXPANSION_REPORT
 from codeweft.libraries import EXTRA_SUFFIX, ListScope
 from codeweft.operators import expansion, translation
 from codeweft.operators.audit import REPORT_ORDER
-from codeweft.operators.joins import stack
+from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import (
     as_aurum_entries,
+    claim_output_paths,
     for_every_list,
     list_sizes,
     select_keys,
@@ -56,7 +57,11 @@ def expansion_report(
 def convert_and_expand(
     spark: SparkSession, source: SourceLike, output_root: str | None = None
 ) -> DataFrame:
-    """Translate Read lists to Aurum and add all other entries of the same concepts, in one run."""
+    """Translate Read lists to Aurum and add all other entries of the same concepts, in one run.
+
+    The extras are written beside each list as ``<stem>_extra.txt``. If a list already has that
+    name it keeps its file, and the clash goes to ``convert_and_expand_collisions``.
+    """
     inputs, output = open_job(spark, source, output_root)
     lines, dictionary = inputs.lines(libraries.READ_LISTS), inputs.table("aurum_medcode")
     converted = materialize(translation.read_to_aurum(lines, dictionary))
@@ -67,7 +72,11 @@ def convert_and_expand(
     )
     path = relative_path("list_path")
     path = F.when(F.col("origin") == "extra", with_suffix(path, EXTRA_SUFFIX)).otherwise(path)
-    output.write_codelists("convert_and_expand", entries, AURUM_MEDICAL, path, ["medcodeid"])
+    claims = claim_output_paths(entries.select("list_path", "origin").distinct(), path)
+    collisions = output.write_table("convert_and_expand_collisions", claims.where("collides"))
+    displaced = collisions.where("list_path != written_from")
+    written = skew_join(entries, displaced, ["list_path", "origin"], "left_anti")
+    output.write_codelists("convert_and_expand", written, AURUM_MEDICAL, path, ["medcodeid"])
     return entries
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import layouts, libraries
@@ -16,7 +16,7 @@ from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import claim_output_paths
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
 from codeweft.storage.output import Output
-from codeweft.storage.scratch import materialize, materialize_all
+from codeweft.storage.scratch import materialize
 from codeweft.storage.store import TableStore
 
 CODE_COLUMNS = {"SNOMED": "snomedctconceptid", "Read": "readcode"}
@@ -60,21 +60,57 @@ class PatternSettings:
         return Layout([*columns, "preferences"], [*headers, self.vocabularies[1]])
 
 
+class _Publisher:
+    """Writes the files made from pattern lists.
+
+    Output names are lower-cased, so ``Asthma.csv`` and ``asthma.txt`` ask for the same file. The
+    last by path gets it, and the clash is published as ``icd_name_collisions``.
+    """
+
+    def __init__(self, inputs: Inputs, output: Output, settings: PatternSettings):
+        self._inputs, self._output, self._settings = inputs, output, settings
+        lists = settings.patterns(inputs).select("list_path").distinct()
+        claims = claim_output_paths(lists, pattern_list_path("list_path")).where("collides")
+        self._collisions = output.write_table("icd_name_collisions", claims.drop("collides"))
+
+    def links(self, target: str, prefix: str = "icd") -> DataFrame:
+        """Trace the links to a target, and write them as ``<prefix>_links_<target>``."""
+        links = materialize(self._settings.links(self._inputs, target))
+        name, layout = f"{prefix}_links_{target}".lower(), self._settings.link_layout(target)
+        self._write(name, links, layout, link_file_path("list_path"), "concept_code")
+        return links
+
+    def codelists(self, name: str, converted: DataFrame, layout: Layout) -> DataFrame:
+        converted = materialize(converted)
+        self._write(name, converted, layout, pattern_list_path("list_path"), layout.columns[0])
+        return converted
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, path: Column, order: str) -> None:
+        displaced = self._collisions.where("list_path != written_from")
+        written = skew_join(rows, displaced, "list_path", "left_anti")
+        self._output.write_codelists(name, written, layout, path, [order])
+
+
 def icd_links_snomed(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
     """Map ICD-10 patterns to SNOMED concepts, and record where each concept came from.
 
-    ``icd10cm`` holds 0 if the preferred vocabulary led there and 1 if the fallback did.
+    ``icd10cm`` holds 0 if the preferred vocabulary led there and 1 if the fallback did. Takes
+    the keywords of :class:`PatternSettings`, as do the other jobs that map patterns.
     """
-    return _link_job(spark, source, output_root, PatternSettings(**settings), "SNOMED")
+    publisher = _Publisher(*open_job(spark, source, output_root), PatternSettings(**settings))
+    names = {"concept_code": CODE_COLUMNS["SNOMED"], "preferences": "icd10cm"}
+    return publisher.links("SNOMED").withColumnsRenamed(names)
 
 
 def icd_links_read(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
     """Map ICD-10 patterns to Read codes by way of SNOMED, and record where each came from."""
-    return _link_job(spark, source, output_root, PatternSettings(**settings), "Read")
+    publisher = _Publisher(*open_job(spark, source, output_root), PatternSettings(**settings))
+    names = {"concept_code": CODE_COLUMNS["Read"], "preferences": "icd10cm"}
+    return publisher.links("Read").withColumnsRenamed(names)
 
 
 def icd_links_one_vocabulary(
@@ -88,31 +124,34 @@ def icd_links_one_vocabulary(
     """Map ICD-10 patterns to each of the targets from one vocabulary, without a fallback."""
     if not targets or not set(targets) <= set(CODE_COLUMNS):
         raise ValueError(f"targets must be out of {list(CODE_COLUMNS)}, not {targets!r}")
-    inputs, output = open_job(spark, source, output_root)
     mapping = PatternSettings(vocabularies=[source_vocabulary], **settings)
-    collisions, *links = materialize_all(
-        _collisions(mapping.patterns(inputs)), *[mapping.links(inputs, to) for to in targets]
-    )
-    writes = [
-        partial(_write_links, output, f"{source_vocabulary}_links_{to}", rows, mapping, to, collisions)
-        for to, rows in zip(targets, links)
-    ]
-    run_together(spark, partial(output.write_table, "icd_name_collisions", collisions), *writes)
-    return stack(*links).drop("preferences")
+    publisher = _Publisher(*open_job(spark, source, output_root), mapping)
+    traces = [partial(publisher.links, target, source_vocabulary) for target in set(targets)]
+    return stack(*run_together(spark, *traces)).drop("preferences")
 
 
 def icd_to_aurum(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
     """Build Aurum medical lists from lists of ICD-10 patterns, with link files for checking."""
-    return _codelist_job(spark, source, output_root, PatternSettings(**settings), "SNOMED")
+    inputs, output = open_job(spark, source, output_root)
+    dictionary = inputs.table("aurum_medcode")
+    publisher = _Publisher(inputs, output, PatternSettings(**settings))
+    codes = publisher.links("SNOMED").withColumnRenamed("concept_code", "code")
+    converted = translation.snomed_to_aurum(codes, dictionary)
+    return publisher.codelists("icd_to_aurum", converted, layouts.AURUM_MEDICAL)
 
 
 def icd_to_gold(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
     """Build GOLD medical lists from lists of ICD-10 patterns, with link files for checking."""
-    return _codelist_job(spark, source, output_root, PatternSettings(**settings), "Read")
+    inputs, output = open_job(spark, source, output_root)
+    dictionary = inputs.table("gold_medcode")
+    publisher = _Publisher(inputs, output, PatternSettings(**settings))
+    codes = publisher.links("Read").withColumnRenamed("concept_code", "code")
+    converted = translation.read_to_gold(codes, dictionary)
+    return publisher.codelists("icd_to_gold", converted, layouts.GOLD_MEDICAL)
 
 
 def icd_pattern_matches(spark: SparkSession, source: SourceLike, **settings) -> DataFrame:
@@ -166,87 +205,7 @@ def consolidate_icd_lists(
     """
     inputs, output = open_job(spark, source, output_root)
     scope = libraries.ListScope(libraries.PATTERN_LISTS.library, subfolders=False)
-    gathered = catalog.consolidate_lists(inputs.files(scope), inputs.lines(scope))
-    gathered = materialize(gathered.selectExpr("id", "filename", "line_no", "term", "code AS icd10"))
-    (store or output.store("vocabulary")).commit(append={"icd10_codes": gathered.drop("line_no")})
-    return gathered
-
-
-def _link_job(
-    spark: SparkSession,
-    source: SourceLike,
-    output_root: str | None,
-    mapping: PatternSettings,
-    target: str,
-) -> DataFrame:
-    inputs, output = open_job(spark, source, output_root)
-    links, collisions = _trace(inputs, mapping, target)
-    _publish_links(output, links, mapping, target, collisions)
-    return links.withColumnsRenamed({"concept_code": CODE_COLUMNS[target], "preferences": "icd10cm"})
-
-
-def _codelist_job(
-    spark: SparkSession,
-    source: SourceLike,
-    output_root: str | None,
-    mapping: PatternSettings,
-    target: str,
-) -> DataFrame:
-    inputs, output = open_job(spark, source, output_root)
-    if target == "SNOMED":
-        name, layout, translate = "icd_to_aurum", layouts.AURUM_MEDICAL, translation.snomed_to_aurum
-        dictionary = inputs.table("aurum_medcode")
-    else:
-        name, layout, translate = "icd_to_gold", layouts.GOLD_MEDICAL, translation.read_to_gold
-        dictionary = inputs.table("gold_medcode")
-    links, collisions = _trace(inputs, mapping, target)
-
-    def publish_lists() -> DataFrame:
-        codes = links.selectExpr("list_path", "concept_code AS code")
-        converted = materialize(translate(codes, dictionary))
-        written, path = _winners(converted, collisions), pattern_list_path("list_path")
-        output.write_codelists(name, written, layout, path, layout.columns[:1])
-        return converted
-
-    converted, _ = run_together(
-        spark, publish_lists, partial(_publish_links, output, links, mapping, target, collisions)
-    )
-    return converted
-
-
-def _trace(inputs: Inputs, mapping: PatternSettings, target: str) -> list[DataFrame]:
-    return materialize_all(mapping.links(inputs, target), _collisions(mapping.patterns(inputs)))
-
-
-def _collisions(patterns: DataFrame) -> DataFrame:
-    """Lists such as ``Asthma.csv`` and ``asthma.txt``, whose outputs get the same name."""
-    lists = patterns.select("list_path").distinct()
-    claims = claim_output_paths(lists, pattern_list_path("list_path"))
-    return claims.where("collides").drop("collides")
-
-
-def _winners(rows: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Leave out lists that lost their output name, so that no file mixes two lists."""
-    return skew_join(rows, collisions.where("list_path != written_from"), "list_path", "left_anti")
-
-
-def _publish_links(
-    output: Output, links: DataFrame, mapping: PatternSettings, target: str, collisions: DataFrame
-) -> None:
-    run_together(
-        links.sparkSession,
-        partial(_write_links, output, f"icd_links_{target}", links, mapping, target, collisions),
-        partial(output.write_table, "icd_name_collisions", collisions),
-    )
-
-
-def _write_links(
-    output: Output,
-    name: str,
-    links: DataFrame,
-    mapping: PatternSettings,
-    target: str,
-    collisions: DataFrame,
-) -> None:
-    written, path = _winners(links, collisions), link_file_path("list_path")
-    output.write_codelists(name.lower(), written, mapping.link_layout(target), path, ["concept_code"])
+    lines = catalog.consolidate_lists(inputs.files(scope), inputs.lines(scope))
+    lines = materialize(lines.selectExpr("id", "filename", "line_no", "term", "code AS icd10"))
+    (store or output.store("vocabulary")).commit(append={"icd10_codes": lines.drop("line_no")})
+    return lines

@@ -61,5 +61,16 @@ def companion_codes(
     return overlap.companion_codes(lines, min_lists, min_confidence)
 
 
+def list_omissions(
+    spark: SparkSession, source: SourceLike, min_lists: int = 5, min_confidence: float = 0.8
+) -> DataFrame:
+    """Apply the rules of :func:`companion_codes` to find the codes that each Aurum list omits.
+
+    ``because_of`` is the listed code whose rule is surest.
+    """
+    lines = open_inputs(spark, source).lines(libraries.AURUM_LISTS)
+    return overlap.omissions(lines, overlap.companion_codes(lines, min_lists, min_confidence))
+
+
 def _all_lines(spark: SparkSession, source: SourceLike) -> DataFrame:
     return visible_coded_lines(open_inputs(spark, source).table("list_rows"))

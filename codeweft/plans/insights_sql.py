@@ -74,3 +74,12 @@ SELECT a.code, b.code AS companion, a.lists AS code_lists, b.lists AS companion_
 FROM members a JOIN members b ON a.list_path = b.list_path AND a.code <> b.code
 GROUP BY a.code, b.code, a.lists, b.lists HAVING count(*) >= 5 AND 5 * count(*) >= 4 * a.lists
 """
+
+LIST_OMISSIONS = f"""
+WITH members AS (SELECT DISTINCT list_path, code FROM list_rows WHERE {AURUM_LIST})
+SELECT list_path, companion AS code, count(*) AS rule_count, max(r.confidence) AS confidence,
+       first(r.code ORDER BY r.confidence DESC, r.code) AS because_of
+FROM members m JOIN ({COMPANION_CODES}) r ON r.code = m.code
+WHERE NOT EXISTS (FROM members o WHERE o.list_path = m.list_path AND o.code = companion)
+GROUP BY list_path, companion
+"""

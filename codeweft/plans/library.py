@@ -108,9 +108,10 @@ def preview_conversion(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     taken, has_patterns = F.col("decision") == "taken", in_library(libraries.PATTERN_LISTS)
     relative = paths.relative_path(path)
+    extra = paths.with_suffix(relative, libraries.EXTRA_SUFFIX)
     output_path = (
         F.when(has_patterns, paths.pattern_list_path(path))
-        .when(in_library(libraries.AURUM_LISTS), paths.with_suffix(relative, libraries.EXTRA_SUFFIX))
+        .when(in_library(libraries.AURUM_LISTS), extra)
         .otherwise(relative)
     )
     link_path = F.when(taken & has_patterns, paths.link_file_path(path)).alias("link_path")

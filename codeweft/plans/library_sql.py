@@ -1,7 +1,7 @@
 """The results of the whole-library jobs, in DuckDB SQL."""
 
 from codeweft.plans import scopes_sql as scopes
-from codeweft.plans import translation_sql as translations
+from codeweft.plans import translation_sql as results
 
 _MANIFEST_OF_JOB = """
 SELECT list_path, '{job}' AS job, coalesce(n, 0) AS row_count,
@@ -14,10 +14,10 @@ WHERE NOT is_folder AND {scope}
 CONVERT_LIBRARY = "UNION ALL".join(
     _MANIFEST_OF_JOB.format(job=job, result=result, scope=scope)
     for job, result, scope in [
-        ("read_to_aurum", translations.READ_TO_AURUM, scopes.READ_LIST),
-        ("snomed_to_gold", translations.SNOMED_TO_GOLD, scopes.CONCEPT_LIST),
-        ("read_to_gold", translations.READ_TO_GOLD, scopes.READ_EXPORT),
-        ("products_by_hierarchy", translations.PRODUCTS_BY_HIERARCHY, scopes.HIERARCHY_PRODUCT_LIST),
+        ("read_to_aurum", results.READ_TO_AURUM, scopes.READ_LIST),
+        ("snomed_to_gold", results.SNOMED_TO_GOLD, scopes.CONCEPT_LIST),
+        ("read_to_gold", results.READ_TO_GOLD, scopes.READ_EXPORT),
+        ("products_by_hierarchy", results.PRODUCTS_BY_HIERARCHY, scopes.HIERARCHY_PRODUCT_LIST),
     ]
 )
 

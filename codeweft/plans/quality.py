@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeweft import libraries
 from codeweft.layouts import Layout
-from codeweft.operators import audit, comparison, translation, vocabulary
+from codeweft.operators import audit, comparison, repair, translation, vocabulary
 from codeweft.operators.joins import skew_join
 from codeweft.operators.lists import (
     counted_codes,
@@ -28,9 +28,8 @@ def read_ambiguous_rows(spark: SparkSession, source: SourceLike) -> DataFrame:
 def missing_code_ranking(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Rank the Read codes that Aurum lacks by lists affected and recorded use, as a work queue."""
     inputs = open_inputs(spark, source)
-    return audit.missing_code_ranking(_read_matches(inputs), inputs.table("gold_medcode")).selectExpr(
-        "code AS readcode", "list_count", "line_count", "event_count", "priority"
-    )
+    ranked = audit.missing_code_ranking(_read_matches(inputs), inputs.table("gold_medcode"))
+    return ranked.withColumnRenamed("code", "readcode")
 
 
 def event_weighted_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -65,6 +64,26 @@ def stale_list_lines(spark: SparkSession, source: SourceLike) -> DataFrame:
     return audit.stale_lines(inputs.lines(libraries.AURUM_LISTS), inputs.table("aurum_medcode"))
 
 
+def repair_read_codes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Propose the intended code for lines of Read lists that are blank, padded, cut or recased.
+
+    ``clue`` says what gave it away. A clue that fits several codes proposes none.
+    """
+    inputs = open_inputs(spark, source)
+    lines = inputs.lines(libraries.READ_LISTS)
+    return repair.repair_read_codes(lines, inputs.table("gold_medcode"))
+
+
+def repair_aurum_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Recover Aurum ids that are lost, or that a spreadsheet turned into ``9.00101E+17``.
+
+    The line's description id, or else its concept and term, must point to exactly one entry.
+    """
+    inputs = open_inputs(spark, source)
+    lines = inputs.lines(libraries.AURUM_LISTS)
+    return repair.repair_aurum_ids(lines, inputs.table("aurum_medcode"))
+
+
 def compare_codelists(
     spark: SparkSession, source: SourceLike, output_root: str | None = None
 ) -> DataFrame:
@@ -102,7 +121,7 @@ def product_strategy_comparison(
     figures = audit.compare_strategies(
         "prodcodeid",
         by_code=translation.products_by_code(lines, aurum),
-        by_code_or_name=translation.products_by_code_or_name(lines, gold, aurum),
+        by_code_or_name=translation.product_ids_by_code_or_name(lines, gold, aurum),
         by_hierarchy=translation.products_by_hierarchy(lines, gold, aurum, hierarchy),
     )
     lists = list_sizes(inputs.files(scope), drop_blank_keys(lines, "code"), "original_count")

@@ -1,6 +1,6 @@
 """The results of the quality jobs, in DuckDB SQL."""
 
-from codeweft.plans.scopes_sql import AURUM_LIST, HIERARCHY_PRODUCT_LIST, READ_CODES
+from codeweft.plans.scopes_sql import AURUM_LIST, HIERARCHY_PRODUCT_LIST, READ_CODES, READ_LIST
 from codeweft.plans.translation_sql import (
     PRODUCTS_BY_CODE,
     PRODUCTS_BY_CODE_OR_NAME,
@@ -85,6 +85,51 @@ SELECT * FROM (
 ) WHERE finding IS NOT NULL
 """
 
+_CLUE = """
+SELECT list_path, line_no, l.code, min(d.code) AS repaired_code, '{1}' AS clue, {0} AS rank
+FROM damaged l JOIN dictionary d ON {2}
+GROUP BY list_path, line_no, l.code HAVING count(DISTINCT d.code) = 1
+"""
+_REPAIRS = """
+WITH dictionary AS (SELECT *, {code} AS code FROM {table} WHERE {code} <> ''),
+damaged AS (FROM list_rows ANTI JOIN dictionary USING (code) WHERE {scope})
+SELECT * EXCLUDE (rank) FROM ({clues})
+QUALIFY rank = min(rank) OVER (PARTITION BY list_path, line_no)
+"""
+
+REPAIR_READ_CODES = _REPAIRS.format(
+    code="readcode",
+    table="gold_medcode",
+    scope=READ_LIST,
+    clues="UNION ALL".join(
+        [
+            _CLUE.format(1, "padding", "d.code = trim(l.code, ' ')"),
+            _CLUE.format(2, "medcode", "d.medcode = nullif(l.alt_code, '')"),
+            _CLUE.format(3, "term_suffix", "d.code = trim(l.code, ' ') || '00'"),
+            _CLUE.format(4, "case", "lower(d.code) = lower(trim(l.code, ' '))"),
+        ]
+    ),
+)
+
+REPAIR_AURUM_IDS = _REPAIRS.format(
+    code="medcodeid",
+    table="aurum_medcode",
+    scope=AURUM_LIST,
+    clues="UNION ALL".join(
+        [
+            _CLUE.format(
+                1, "description_id", "d.snomedctdescriptionid = nullif(l.snomedctdescriptionid, '')"
+            ),
+            _CLUE.format(
+                2,
+                "concept_and_term",
+                "d.snomedctconceptid = nullif(l.snomedctconceptid, '') "
+                "AND d.term = nullif(l.term, '')",
+            ),
+        ]
+    ),
+)
+
 COMPARE_CODELISTS = """
 WITH files AS (
     SELECT list_path FROM list_files WHERE NOT is_folder AND list_path LIKE 'readcode/%.txt'

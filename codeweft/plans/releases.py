@@ -49,7 +49,8 @@ def hierarchy_release_merge(
     inputs, output = open_job(spark, source, output_root)
     store = store or output.store("hierarchy")
     documents = files_of_kind(inputs.table("raw_files"), "xml")
-    parsed = materialize(xml.read_records(documents.withColumn("tables", releases.product_tables())))
+    wanted = documents.withColumn("tables", releases.product_tables())
+    parsed = materialize(xml.read_records(wanted))
     checked = xml.with_outcomes(documents.drop("file_bytes"), parsed)
     records = releases.product_records(xml.usable_records(parsed, checked))
 

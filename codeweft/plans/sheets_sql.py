@@ -32,7 +32,8 @@ FROM runs WHERE medcodeid IS NOT NULL AND NOT overwritten
 
 OUTLINE_PATHS = r"""
 WITH stripped AS (
-    SELECT sheet, row_no, regexp_replace(COLUMNS('^c\d$'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
+    SELECT sheet, row_no,
+           regexp_replace(COLUMNS('^c\d$'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
     FROM sheet_rows WHERE sheet_kind = 'outline'
 ), labelled AS (
     SELECT *, replace(c0, chr(10), '') AS top_label,
@@ -48,6 +49,7 @@ WITH stripped AS (
 )
 SELECT sheet, row_no, c3 AS atc,
        last_value(own_folder IGNORE NULLS) OVER (PARTITION BY sheet ORDER BY row_no) AS folder,
-       left(lower(regexp_replace(leaf_label, ' - |, |-[^>-]| ', '_', 'g')), 51) || '.txt' AS file_name
+       left(lower(regexp_replace(leaf_label, ' - |, |-[^>-]| ', '_', 'g')), 51) || '.txt'
+           AS file_name
 FROM named QUALIFY atc IS NOT NULL AND folder IS NOT NULL
 """

@@ -1,13 +1,12 @@
 """Translate whole libraries of lists, and publish each as a mirrored folder tree."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from codeweft import layouts, libraries
 from codeweft.concurrency import run_together
 from codeweft.functions.paths import relative_path
 from codeweft.layouts import Layout
-from codeweft.operators import audit, crosswalks, translation
+from codeweft.operators import audit, translation
 from codeweft.operators.lists import counted_codes, drop_blank_keys
 from codeweft.sources.inputs import Inputs, SourceLike, open_job
 from codeweft.storage.output import Output
@@ -27,7 +26,9 @@ def read_to_aurum(
     converted, report = materialize_all(
         translation.read_to_aurum(codes, inputs.table("aurum_medcode")), _read_audit(inputs, codes)
     )
-    _publish(output, "read_to_aurum", converted, layouts.AURUM_MEDICAL, report, layouts.AUDIT_REPORT)
+    _publish(
+        output, "read_to_aurum", converted, layouts.AURUM_MEDICAL, report, layouts.AUDIT_REPORT
+    )
     return converted
 
 
@@ -54,9 +55,10 @@ def snomed_to_gold(
     report of :func:`snomed_conversion_report`.
     """
     inputs, output = open_job(spark, source, output_root)
-    codes, bridge = materialize_all(_concept_codes(inputs), _bridge(inputs))
+    codes = materialize(counted_codes(inputs.lines(libraries.CONCEPT_LISTS)))
     converted, report = materialize_all(
-        translation.snomed_to_gold(codes, bridge), _snomed_report(inputs, codes, bridge)
+        translation.snomed_to_gold(codes, *inputs.tables("aurum_medcode", "gold_medcode")),
+        _snomed_report(inputs, codes),
     )
     _publish(
         output, "snomed_to_gold", converted, layouts.GOLD_MEDICAL, report, layouts.CONVERSION_REPORT
@@ -69,7 +71,8 @@ def snomed_conversion_report(
 ) -> DataFrame:
     """Report how much of each SNOMED concept list reaches the GOLD dictionary."""
     inputs, output = open_job(spark, source, output_root)
-    report = materialize(_snomed_report(inputs, _concept_codes(inputs), _bridge(inputs)))
+    codes = counted_codes(inputs.lines(libraries.CONCEPT_LISTS))
+    report = materialize(_snomed_report(inputs, codes))
     _write_report(output, "snomed_to_gold", report, layouts.CONVERSION_REPORT)
     return report
 
@@ -85,6 +88,32 @@ def read_to_gold(
     return converted
 
 
+def snomed_to_aurum(
+    spark: SparkSession, source: SourceLike, output_root: str | None = None
+) -> DataFrame:
+    """Turn SNOMED concept lists into Aurum medical lists, with every entry of each concept."""
+    inputs, output = open_job(spark, source, output_root)
+    lines = inputs.lines(libraries.CONCEPT_LISTS)
+    converted = materialize(translation.snomed_to_aurum(lines, inputs.table("aurum_medcode")))
+    write_mirrored(output, "snomed_to_aurum", converted, layouts.AURUM_MEDICAL)
+    return converted
+
+
+def aurum_to_gold(
+    spark: SparkSession, source: SourceLike, output_root: str | None = None
+) -> DataFrame:
+    """Translate Aurum medical lists back into GOLD lists, for studies that use both databases.
+
+    The Read codes come from the dictionary, not from the lists' own, possibly outdated, copies.
+    """
+    inputs, output = open_job(spark, source, output_root)
+    dictionaries = inputs.tables("aurum_medcode", "gold_medcode")
+    lines = inputs.lines(libraries.AURUM_LISTS)
+    converted = materialize(translation.aurum_to_gold(lines, *dictionaries))
+    write_mirrored(output, "aurum_to_gold", converted, layouts.GOLD_MEDICAL)
+    return converted
+
+
 def products_by_code(
     spark: SparkSession, source: SourceLike, output_root: str | None = None
 ) -> DataFrame:
@@ -152,17 +181,9 @@ def _read_audit(inputs: Inputs, codes: DataFrame) -> DataFrame:
     )
 
 
-def _concept_codes(inputs: Inputs) -> DataFrame:
-    return counted_codes(inputs.lines(libraries.CONCEPT_LISTS))
-
-
-def _bridge(inputs: Inputs) -> DataFrame:
-    return crosswalks.bridge_crosswalk(*inputs.tables("aurum_medcode", "gold_medcode"))
-
-
-def _snomed_report(inputs: Inputs, codes: DataFrame, bridge: DataFrame) -> DataFrame:
-    per_concept = bridge.groupBy(F.col("snomedctconceptid").alias("code"))
-    matches = audit.code_matches(codes, per_concept.agg(F.count("*").alias("match_count")))
+def _snomed_report(inputs: Inputs, codes: DataFrame) -> DataFrame:
+    per_concept = audit.gold_entries_per_concept(*inputs.tables("aurum_medcode", "gold_medcode"))
+    matches = audit.code_matches(codes, per_concept)
     report = audit.conversion_audit(inputs.files(libraries.CONCEPT_LISTS), matches)
     return report.drop("missing_codes", "ambiguous_codes")
 

@@ -2,6 +2,7 @@
 
 from codeweft.plans.crosswalks_sql import PRODUCT_NAME_CROSSWALK, PRODUCT_TIERED_CROSSWALK
 from codeweft.plans.scopes_sql import (
+    AURUM_LIST,
     CONCEPT_LIST,
     HIERARCHY_PRODUCT_LIST,
     NAME,
@@ -64,6 +65,20 @@ FROM list_rows l JOIN gold_medcode g ON g.readcode = l.code
 WHERE {READ_EXPORT} AND l.code <> ''
 """
 
+SNOMED_TO_AURUM = f"""
+SELECT DISTINCT l.list_path, a.*
+FROM list_rows l JOIN aurum_medcode a ON a.snomedctconceptid = l.code
+WHERE {CONCEPT_LIST} AND l.code <> ''
+"""
+
+AURUM_TO_GOLD = f"""
+SELECT DISTINCT l.list_path, g.*
+FROM list_rows l
+JOIN aurum_medcode a ON a.medcodeid = l.code
+JOIN gold_medcode g ON g.readcode = a.cleansedreadcode
+WHERE {AURUM_LIST} AND l.code <> '' AND g.readcode <> ''
+"""
+
 PRODUCTS_BY_CODE = f"""
 SELECT DISTINCT l.list_path, a.*
 FROM list_rows l JOIN aurum_prodcode a ON a.dmdid = l.alt_code

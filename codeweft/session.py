@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression makes plan building four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs have many stages: describe re-planned queries briefly, and keep their compiled code.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

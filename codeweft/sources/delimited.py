@@ -6,6 +6,7 @@ files are taken apart with string expressions instead.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from codeweft.functions import delimited
 from codeweft.functions.text import or_null
 
 READABLE = "readable"
+RECORDS_PER_PIECE = 2000
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,23 @@ def parse_files(files: DataFrame, form: FileFormat) -> DataFrame:
     fields than the header has no values, and keeps its text in ``overlong_record``.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    records = F.when(F.col("status") == READABLE, F.col("_records"))
+    pieces = F.when(F.col("status") == READABLE, F.col("_pieces"))
+    piece = delimited.finish_decoding(F.col("_piece"), form.encoding)
+    records = form.using_separator(delimited.split_records, piece)
+    record_no = F.col("_piece_no").cast("long") * RECORDS_PER_PIECE + F.col("_number")
     fields = form.using_separator(delimited.split_fields, F.col("_record"))
     overlong = F.size("_fields") > F.col("_width")
-    has_values = (F.col("_number") > 0) & ~overlong
+    has_values = (record_no > 0) & ~overlong
     raw_values = {
         name: F.when(has_values, F.get("_fields", F.col("_positions")[index]))
         for index, name in enumerate(form.fields)
     }
     return (
         _open(files, form)
+        .select("*", F.posexplode_outer(pieces).alias("_piece_no", "_piece"))
+        .select(*carried, "status", "_width", "_positions", "_piece_no", "_piece")
+        # Parsing costs far more than a shuffle, and one file may hold much of the data.
+        .hint("rebalance")
         .select("*", F.posexplode_outer(records).alias("_number", "_record"))
         # Exploding a single value stops later filters from being pushed down with a copy of
         # the splitting for every field that they mention.
@@ -63,7 +72,7 @@ def parse_files(files: DataFrame, form: FileFormat) -> DataFrame:
         .select(
             *carried,
             "status",
-            F.coalesce("_number", F.lit(0)).cast("long").alias("record_no"),
+            F.coalesce(record_no, F.lit(0)).alias("record_no"),
             F.when(overlong, F.col("_record")).alias("overlong_record"),
             *[or_null(delimited.unquote(F.col(name))).alias(name) for name in form.fields],
         )
@@ -97,12 +106,13 @@ def rejections(parsed: DataFrame, *identity: str) -> DataFrame:
 
 
 def _open(files: DataFrame, form: FileFormat) -> DataFrame:
-    """Add what is worked out once per file: its status, records, width and field positions."""
+    """Add what is worked out once per file: its status, pieces, width and field positions."""
     text, header = F.col("_text"), F.col("_header")
+    bytes_in_pieces = F.aggregate("_pieces", F.lit(0), lambda n, piece: n + F.octet_length(piece))
     damage = (
         F.when(F.coalesce(F.length("file_bytes"), F.lit(0)) == 0, "no_bytes")
         .when(text.isNull(), "bad_encoding")
-        .when(form.using_separator(delimited.ends_inside_quotes, text), "open_quote")
+        .when(bytes_in_pieces < F.octet_length(text), "open_quote")
     )
     if form.required_header:
         has_header = F.array_contains(header, form.required_header).eqNullSafe(True)
@@ -111,11 +121,14 @@ def _open(files: DataFrame, form: FileFormat) -> DataFrame:
         F.lit(field) if isinstance(field, int) else F.array_position(header, field).cast("int") - 1
         for field in form.fields.values()
     ]
-    header_fields = form.using_separator(delimited.split_fields, F.get("_records", 0))
+    split_pieces = partial(delimited.split_pieces, records=RECORDS_PER_PIECE)
+    first = form.using_separator(delimited.first_record, F.get("_pieces", 0))
+    header_fields = form.using_separator(delimited.split_fields, F.col("_first"))
     return (
-        files.withColumn("_text", delimited.decode_text(F.col("file_bytes"), form.encoding))
+        files.withColumn("_text", delimited.decode_structure(F.col("file_bytes"), form.encoding))
         .withColumn("_text", delimited.without_byte_order_mark(text))
-        .withColumn("_records", form.using_separator(delimited.split_records, text))
+        .withColumn("_pieces", form.using_separator(split_pieces, text))
+        .withColumn("_first", delimited.finish_decoding(first, form.encoding))
         .withColumn("_header", F.transform(header_fields, delimited.unquote))
         .withColumns(
             {

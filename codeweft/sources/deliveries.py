@@ -15,16 +15,7 @@ PRODUCT_EXTRACT = FileFormat(
 
 
 def files_of_kind(raw_files: DataFrame, *kinds: str) -> DataFrame:
-    """The deliveries of some kinds.
-
-    Parsing costs far more than scanning, so if the table has fewer files than the cluster has
-    cores, the deliveries are first dealt out by size.
-    """
-    files = raw_files.where(F.col("file_kind").isin(*kinds)).drop("received_at")
-    cores = raw_files.sparkSession.sparkContext.defaultParallelism
-    if raw_files.isStreaming or len(raw_files.inputFiles()) >= cores:
-        return files
-    return files.hint("rebalance")
+    return raw_files.where(F.col("file_kind").isin(*kinds)).drop("received_at")
 
 
 def parse_list_deliveries(raw_files: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _cut_at_records(files: DataFrame, root: str, form: FileFormat, piece_bytes:
 
     # Latin-1 keeps one character per byte, whatever the real encoding.
     text = F.regexp_replace(F.decode("file_bytes", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
-    first_record = F.get(form.using_separator(delimited.split_records, text), 0)
+    first_record = form.using_separator(delimited.first_record, text)
     scan = F.struct(
         "start",
         form.using_separator(delimited.ends_inside_quotes, text).alias("opens"),

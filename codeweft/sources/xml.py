@@ -71,7 +71,7 @@ def read_records(documents: DataFrame) -> DataFrame:
     Records are passed on as they are read. Each document ends with a row that has only
     ``well_formed``; where that is false, the records before it must not be used.
     """
-    wanted = documents.select("file_id", "file_bytes", "tables")
+    wanted = documents.select("file_id", "file_bytes", "tables").hint("rebalance")
     return wanted.mapInArrow(_read_documents, from_arrow_schema(_RECORDS))
 
 

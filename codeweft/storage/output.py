@@ -8,7 +8,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.ml.util import MLWritable
@@ -49,9 +49,13 @@ class Output:
     @contextmanager
     def replacing(self, name: str) -> Iterator[SharedPath]:
         """Yield an unused path. If the block succeeds, what it wrote there becomes ``name``."""
-        staged = self._staging_folder() / "output"
-        yield staged
-        self._publish(staged, name)
+        with self._staging_folder() as folder:
+            yield folder / "output"
+            target = self.root / name
+            if target.exists():
+                target.move_to(self.root / f"_replaced/{_unique_name()}/{name}")
+            (folder / "output").move_to(target)
+        log.info("wrote %s", target)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a Parquet table and return a scan of it."""
@@ -105,8 +109,8 @@ class Output:
         Paths that would leave the folder, or that no file system takes, are not written but
         listed in the table ``<name>_refused``.
         """
-        tree, refused, count = self._stage_files(rows, path, line, order, encoding, header)
-        self._publish(tree, name)
+        with self.replacing(name) as tree:
+            refused, count = self._write_files(tree, rows, path, line, order, encoding, header)
         if count:
             log.warning("%d files were refused; see %s/%s_refused", count, self.root, name)
         if count or (self.root / f"{name}_refused").exists():
@@ -114,30 +118,29 @@ class Output:
 
     def write_report(self, name: str, rows: DataFrame, layout: Layout, order: Order) -> None:
         """Publish one headed tab-separated file, even if there are no rows."""
-        line, header = tab_separated_line(layout.columns), layout.header
-        tree, _, _ = self._stage_files(rows, F.lit("report"), line, order, layout.encoding, header)
-        report = tree / "report"
-        if not report.exists():
-            report.create_text(header)
-        self._publish(report, name)
-
-    def _stage_files(
-        self, rows: DataFrame, path: Column, line: Column, order: Order, encoding: str, header: str
-    ) -> tuple[SharedPath, DataFrame, int]:
-        staging = self._staging_folder()
-        tree, drafts = staging / "output", staging / "drafts"
+        path, line = F.lit("report"), tab_separated_line(layout.columns)
+        with self.replacing(name) as staged, self._staging_folder() as tree:
+            self._write_files(tree, rows, path, line, order, layout.encoding, layout.header)
+            if (tree / "report").exists():
+                (tree / "report").move_to(staged)
+            else:
+                staged.create_text(layout.header)
+
+    def _write_files(
+        self,
+        tree: SharedPath,
+        rows: DataFrame,
+        path: Column,
+        line: Column,
+        order: Order,
+        encoding: str,
+        header: str,
+    ) -> tuple[DataFrame, int]:
+        """Returns the refused paths and their number."""
         tree.make_folder()
-        writer = TreeWriter(tree.for_tasks(), drafts.for_tasks(), header, encoding)
-        return tree, *materialize_measuring(writer.plan(rows, path, line, order), F.count("*"))
-
-    def _staging_folder(self) -> SharedPath:
-        folder = self.root / f"_staging/{_unique_name()}"
-        folder.make_transient_folder()
-        return folder
-
-    def _publish(self, staged: SharedPath, name: str) -> None:
-        target = self.root / name
-        if target.exists():
-            target.move_to(self.root / f"_replaced/{_unique_name()}/{name}")
-        staged.move_to(target)
-        log.info("wrote %s", target)
+        with self._staging_folder() as drafts:
+            writer = TreeWriter(tree.for_tasks(), drafts.for_tasks(), header, encoding)
+            return materialize_measuring(writer.plan(rows, path, line, order), F.count("*"))
+
+    def _staging_folder(self) -> AbstractContextManager[SharedPath]:
+        return (self.root / f"_staging/{_unique_name()}").temporary_folder()

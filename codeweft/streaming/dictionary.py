@@ -12,7 +12,7 @@ from codeweft.operators import alerts, changes
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize, materialize_measuring
 from codeweft.storage.store import Tables
-from codeweft.streaming.feeds import Feed, LiveTables, as_appended, replay
+from codeweft.streaming.feeds import Feed, LiveTables, as_appended, first_sightings, replay
 
 
 def stream_dictionary_upsert(
@@ -55,16 +55,16 @@ def stream_list_alerts(
     inputs, output = open_job(spark, source, output_root)
     feed = feed or replay(output, "stream_list_alerts", inputs.table("medcode_updates"))
     listed = materialize(alerts.listed_entries(inputs.lines(AURUM_LISTS)))
-    watched, most_concepts = materialize_measuring(alerts.watched_entries(listed), F.max("concepts"))
-    distinct_changes = (
-        changes.changed_versions(feed.read(spark, "medcode_updates"))
-        .select("update_id", "medcodeid", "snomedctconceptid", "issued_at", "deleted")
-        .dropDuplicates(["update_id"])
+    watched, most_concepts = materialize_measuring(
+        alerts.watched_entries(listed), F.max("concepts")
+    )
+    arriving = changes.changed_versions(feed.read(spark, "medcode_updates")).select(
+        "update_id", "medcodeid", "snomedctconceptid", "issued_at", "deleted"
     )
 
     live = LiveTables(output, "stream_list_alerts", {"alerts": alerts.combine_alerts})
     live.follow(
-        distinct_changes,
+        first_sightings(arriving),
         feed,
         lambda batch: {"alerts": alerts.new_alerts(batch, listed, watched, most_concepts or 0)},
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeweft.schemas import SCHEMAS
 from codeweft.storage.output import Output
@@ -28,8 +29,9 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        # By default Spark ignores a file dated a week before the newest; here none is too old.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(self.folder)
 
 
 def replay(output: Output, name: str, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Feed:
@@ -45,6 +47,23 @@ def replay(output: Output, name: str, rows: DataFrame, batches: int = REPLAY_BAT
     return Feed(str(folder), max(1, folder.file_count() // (batches + 1)))
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives, however late.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate reduces them
+    before the shuffle. A batch keeps its timestamp when it is repeated, so that tells batches
+    apart.
+    """
+    one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(one_batch.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class LiveTables:
     """The tables that one stream keeps current, in a folder with the stream's checkpoint.
 
@@ -80,7 +99,7 @@ class LiveTables:
 
         trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self._checkpoint)
-        query = writer.trigger(**trigger).foreachBatch(on_batch).start()
+        query = writer.outputMode("update").trigger(**trigger).foreachBatch(on_batch).start()
         try:
             query.awaitTermination()
         finally:

@@ -18,7 +18,7 @@ from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import Tables
-from codeweft.streaming.feeds import Feed, LiveTables, as_appended, replay
+from codeweft.streaming.feeds import Feed, LiveTables, as_appended, first_sightings, replay
 
 # The kinds of line in the running report, by the number of Aurum entries for the line's code.
 LINE_KINDS = {
@@ -48,7 +48,7 @@ def stream_read_to_aurum(
 
     live = LiveTables(output, "stream_read_to_aurum", {"entries": as_appended})
     live.follow(
-        select_keys(lines, code="code").dropDuplicates(),
+        first_sightings(select_keys(lines, code="code")),
         feed,
         lambda new_codes: {"entries": translation.read_to_aurum(new_codes, dictionary)},
     )
@@ -68,8 +68,12 @@ def stream_conversion_counts(
     lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS).select("list_path", "code")
 
     def count_lines(batch: DataFrame) -> Tables:
-        matched = skew_join(batch.fillna(""), per_code, "code", "left").fillna(0)
-        counts = [F.count_if(F.expr(holds)).alias(kind) for kind, holds in LINE_KINDS.items()]
+        codes = batch.fillna("").groupBy("list_path", "code").agg(F.count("*").alias("lines"))
+        matched = skew_join(codes, per_code, "code", "left").fillna(0)
+        counts = [
+            F.sum(F.when(F.expr(holds), F.col("lines")).otherwise(0)).alias(kind)
+            for kind, holds in LINE_KINDS.items()
+        ]
         return {"report": matched.groupBy("list_path").agg(*counts)}
 
     def add_up(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ STREAM_READ_TO_AURUM = READ_TO_AURUM
 
 STREAM_CONVERSION_COUNTS = f"""
 SELECT list_path, count(*) AS line_count, count(*) FILTER (entries IS NULL) AS empty_lines,
-       count(*) FILTER (entries = 0) AS missing_lines, count(*) FILTER (entries = 1) AS single_lines,
+       count(*) FILTER (entries = 0) AS missing_lines,
+       count(*) FILTER (entries = 1) AS single_lines,
        count(*) FILTER (entries > 1) AS ambiguous_lines
 FROM (
     SELECT list_path, CASE WHEN code <> '' THEN

@@ -15,11 +15,11 @@ CONCEPTS = [f"{number}" for number in range(100, 114)]
 MEDCODE_IDS = [f"9001010000000000{number:02}" for number in range(40)]
 DRUGS = [f"7{number}" for number in range(16)]
 PRODCODES = [f"{number:02}" for number in range(25)]
-ICD_CODES = ["I2", "I21", "I21.0", "i21.0", "I21.9", "I21.X1", "X60", "X60.1", "60", "A_1", "A%", ""]
+ICD_CODES = [*"I2 I21 I21.0 i21.0 I21.9 I21.X1 X60 X60.1 60 A_1 A%".split(), ""]
 PATTERNS = [*ICD_CODES, "X", "x", "I21.X", "i2x", "I210", "IX21", "A", " I21", "I21.0000000"]
 WORDS = ["acute", "Acute", "asthma", "severe", "état", "type 2", "left", "NOS", "β-form", "x"]
 TERM_ENDS = ["", "", "", ' "quoted"', "\ttab", "\nline", "\r", " \\ it's", " 日本"]
-NAMES = ["Alfa 5mg tablets", "alfa 5 mg tablets", "Alfa 50mg tablet", "Béta", "BÉTA", "ab", "b", " "]
+NAMES = ["Alfa 5mg tabs", "alfa 5 mg tabs", "Alfa 50mg tab", "Béta", "BÉTA", "ab", "b", " "]
 FOLDERS = ["", "a/", "a/", "a/", "a/b/", "a b/", "a-b/é+%/", "_old/", "a/.git/", "p.zip/", "B/"]
 STEMS = ["x", "X", "y", "x_extra", "x_extra_extra", "y_extra", "_z", ".h", "x.y", "it's"]
 ENDINGS = [".txt", ".txt", ".txt", ".txt", ".csv", ".csv", ".TXT", ".zip", ""]
@@ -110,6 +110,7 @@ def _lists(dice: Dice) -> dict:
                     "alt_code": dice.maybe(alt_codes),
                     "term": dice.term(),
                     "snomedctconceptid": dice.maybe(CONCEPTS[:5]),
+                    "snomedctdescriptionid": dice.maybe(PRODCODES),
                     "formulation": dice.maybe(WORDS),
                 }
             )
@@ -130,6 +131,7 @@ def _dictionaries(dice: Dice) -> dict:
             "term": dice.term(),
             "cleansedreadcode": dice.maybe(READ_CODES[:8], 0.4),
             "snomedctconceptid": dice.maybe(CONCEPTS[: dice.choice([3, 12])]),
+            "snomedctdescriptionid": dice.maybe(PRODCODES),
             "emiscodecategoryid": dice.maybe(["1", "2"]),
         }
 
@@ -162,12 +164,13 @@ def _dictionaries(dice: Dice) -> dict:
         }
         for number in range(200)
     ]
+    gold_products = [product("prodcode", "dmdcode", code) for code in PRODCODES[1:]]
     aurum_products = [product("prodcodeid", "dmdid", f"p{number}") for number in range(14)]
     return {
         "aurum_medcode": dice.with_copies(aurum),
         "gold_medcode": dice.with_copies(gold),
         "aurum_prodcode": dice.with_copies(aurum_products),
-        "gold_prodcode": dice.with_copies([product("prodcode", "dmdcode", p) for p in PRODCODES[1:]]),
+        "gold_prodcode": dice.with_copies(gold_products),
         "medcode_updates": dice.with_copies(updates),
         "dmd_products": [
             {

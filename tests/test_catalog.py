@@ -48,7 +48,8 @@ def test_read_lists_are_appended_once(spark, make_tables, out):
 
 
 def test_read_lists_by_position(spark, tmp_path, out):
-    tree = write_tree(tmp_path / "in", {"a/x.txt": "a\tb\tc\td\te\tf\tg\n007\t\t\t\t\tH33\tAsthma\n"})
+    text = "a\tb\tc\td\te\tf\tg\n007\t\t\t\t\tH33\tAsthma\n"
+    tree = write_tree(tmp_path / "in", {"a/x.txt": text})
     source = Source(lists={"readcode": tree}, list_formats={"readcode": READ_BY_POSITION})
     assert rows(catalog.catalog_load_read(spark, source, out)) == [
         (1, "readcode/a/x.txt", 1, "H33", "Asthma", "007")
@@ -81,8 +82,8 @@ def test_sync_by_brute_force(spark, library, out):
 def test_sync_never_reuses_an_id_or_applies_a_change_twice(spark, make_tables, out, store):
     def sync(*files: dict) -> list[tuple]:
         lists = lists_of({"readcode/a/x.txt": ["X"], "readcode/a/y.txt": ["Y"]})
-        result = catalog.catalog_sync(spark, make_tables(**lists, raw_files=list(files)), out, store)
-        return rows(result, "list_id", "status")
+        folder = make_tables(**lists, raw_files=list(files))
+        return rows(catalog.catalog_sync(spark, folder, out, store), "list_id", "status")
 
     def tables() -> list[list[tuple]]:
         return [rows(store.read(f"readcode_{name}")) for name in ("group", "list", "code")]
@@ -97,6 +98,7 @@ def test_sync_never_reuses_an_id_or_applies_a_change_twice(spark, make_tables, o
     outdated = delivery(3, "list", "readcode/a/y.txt", b"readcode\nY0\n", on=1)
     assert sync(*first, outdated) == [(1, "kept")]
     assert tables() == after_first
+    assert sync(delivery(5, "removal", "readcode/a/y.txt", None, on=6)) == [(1, "kept")]
 
     assert sync(delivery(4, "list", "readcode/a/b/z.txt", b"readcode\nZ\n")) == [
         (1, "kept"),

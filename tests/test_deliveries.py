@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 from codeweft import Source
 from codeweft.layouts import GOLD_PRODUCT
@@ -49,10 +50,12 @@ def test_scan_agrees_on_random_noise(spark, make_tables, out):
 def test_scan_takes_long_fields_and_long_files(spark, make_tables, out):
     term = 'a "b"\n' * 100_000
     long_field = 'readcode\treadterm\nH33\t"' + term.replace('"', '""') + '"\n'
-    long_file = "readcode\treadterm\n" + 'G20\t"x"\n' * 200_000
-    files = [delivery(n, "list", "x.txt", t.encode()) for n, t in enumerate([long_field, long_file])]
+    long_file = "readcode\treadterm\n" + 'G20\t"x"\n\r\n' * 200_000
+    texts = enumerate([long_field, long_file])
+    files = [delivery(number, "list", "x.txt", text.encode()) for number, text in texts]
     result = deliveries.scan_codelists(spark, make_tables(raw_files=files), out)
-    assert rows(result.groupBy("readterm").count()) == [(term, 1), ("x", 200_000)]
+    expected = [(term, 1)] + [("x", number) for number in range(1, 200_001)]
+    assert rows(result, "readterm", "record_no") == expected
 
 
 def test_scan_takes_a_folder_with_odd_names(spark, tmp_path, out):
@@ -120,7 +123,7 @@ def test_product_extract_is_windows_1252(spark, make_tables, out):
 
 def class_members(folder: str) -> dict[tuple[str, int], dict[str, dict]]:
     members = defaultdict(dict)
-    for product in sorted(plain.product_extract(folder), key=lambda p: (p["file_id"], p["record_no"])):
+    for product in sorted(plain.product_extract(folder), key=itemgetter("file_id", "record_no")):
         for level, length in enumerate([1, 3, 4, 5, 7], 1):
             if product["prodcode"] and len(product["atc"] or "") >= length:
                 members[product["atc"][:length], level][product["prodcode"]] = product

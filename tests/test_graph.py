@@ -35,7 +35,9 @@ def test_shortest_paths_equal_breadth_first_search(spark, many_partitions):
         spark.createDataFrame(edges, "source long, target long"),
     )
     assert bag(found) == Counter(
-        (origin, *reached) for origin in set(origins) for reached in breadth_first(edges, origin).items()
+        (origin, *reached)
+        for origin in set(origins)
+        for reached in breadth_first(edges, origin).items()
     )
 
 
@@ -61,15 +63,17 @@ def edges_of(kind: str, *pairs: tuple[int, int]) -> list[dict]:
 
 def test_cycles_are_reported(spark, make_tables, out):
     edges = edges_of("Is a", (1, 2), (2, 3), (3, 4), (4, 2), (4, 5), (6, 6))
-    concepts.concept_ancestors(spark, make_tables(concept=snomed(), concept_relationship=edges), out)
+    folder = make_tables(concept=snomed(), concept_relationship=edges)
+    concepts.concept_ancestors(spark, folder, out)
     assert rows(spark.read.parquet(f"{out}/concept_cycles")) == [(2,), (3,), (4,)]
 
 
 def test_replacement_stops_at_the_first_current_concept(spark, make_tables, out):
+    edges = edges_of("Concept replaced by", (1, 2), (2, 3), (3, 4), (5, 6), (6, 5))
     folder = make_tables(
         **lists_of({"snomed_export/a.csv": ["c1", "c3", "c5"]}),
         concept=snomed(1, 2, 5, 6),
-        concept_relationship=edges_of("Concept replaced by", (1, 2), (2, 3), (3, 4), (5, 6), (6, 5)),
+        concept_relationship=edges,
     )
     resolved = concepts.resolve_retired_concepts(spark, folder, out)
     assert rows(resolved, "retired_code", "current_code", "distance") == [("c1", "c3", 2)]

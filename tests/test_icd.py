@@ -80,7 +80,8 @@ def test_pattern_files_in_subfolders(spark, make_tables, tmp_path, out):
     source = Source(make_tables(**VOCABULARY), lists={"icd_patterns": tree})
     icd.icd_to_gold(spark, source, out, subfolders=True)
     assert first_fields(out / "icd_to_gold") == {"top.txt": ["9"], "Sub/inner.txt": ["9"]}
-    assert set(read_tree(out / "icd_links_read")) == {"link/top_link.txt", "Sub/link/inner_link.txt"}
+    link_files = read_tree(out / "icd_links_read")
+    assert set(link_files) == {"link/top_link.txt", "Sub/link/inner_link.txt"}
 
 
 def test_one_vocabulary_and_its_targets_are_settings(spark, make_tables, out):

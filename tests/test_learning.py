@@ -23,7 +23,8 @@ def test_categories_beat_the_commonest_guess(spark, sample, out):
 
     entries = spark.read.parquet(f"{sample}/aurum_medcode.parquet")
     again = categories.predict(PipelineModel.load(f"{out}/category_model"), entries)
-    assert {(row[0], row[2]) for row in predicted} <= set(bag(again, "medcodeid", "predicted_category"))
+    scored = dict(rows(again, "medcodeid", "predicted_category"))
+    assert all(scored[medcodeid] == guess for medcodeid, _, guess in predicted)
 
 
 def test_every_unlabelled_or_held_out_entry_gets_a_category(spark, awkward, out):
@@ -55,7 +56,8 @@ def test_every_target_product_gets_one_row(spark, awkward, out):
     wanted = """SELECT DISTINCT prodcode, coalesce(dmdcode, '') <> '' AS coded
                 FROM gold_prodcode WHERE NOT coded OR right(prodcode, 1) IN ('0', '5')"""
     assert [row[:2] for row in proposals] == sorted(bag(run_sql(awkward, wanted)))
-    assert all(score is None if match is None else 0 <= score <= 1 for *_, match, score in proposals)
+    for *_, match, score in proposals:
+        assert score is None if match is None else 0 <= score <= 1
 
 
 def test_suggestions_find_withheld_codes(spark, library, out):
@@ -121,6 +123,7 @@ def test_lists_in_different_codings_share_a_topic(spark, make_tables):
     parents = {child: top for top in conditions for child in range(top + 1, top + 4)}
     snomed |= {child: f"Detail {child}" for child in parents}
     concept = [(number, "SNOMED", f"s{number}", name) for number, name in snomed.items()]
+    concept.append((9, "ICD10", "J45", None))
     edges = [("Is a", *pair) for pair in (parents | dict.fromkeys(conditions, 1)).items()]
     lists = {f"snomed_export/{top}.csv": [f"s{top + n}" for n in range(4)] for top in conditions}
     lists |= {
@@ -131,17 +134,18 @@ def test_lists_in_different_codings_share_a_topic(spark, make_tables):
     }
     folder = make_tables(
         **lists_of(lists),
-        concept=records(
-            "concept_id vocabulary_id concept_code concept_name", *concept, (9, "ICD10", "J45", None)
-        ),
+        concept=records("concept_id vocabulary_id concept_code concept_name", *concept),
         concept_relationship=records(
             "relationship_id concept_id_1 concept_id_2", *edges, ("Maps to", 9, 202)
         ),
         aurum_medcode=records(
-            "medcodeid cleansedreadcode snomedctconceptid", ("m1", "H33", "s101"), ("m2", "", "s102")
+            "medcodeid cleansedreadcode snomedctconceptid",
+            ("m1", "H33", "s101"),
+            ("m2", "", "s102"),
         ),
     )
-    groups = dict(rows(learning.cluster_lists_by_topic(spark, folder), "list_path", "proposed_group"))
+    clustered = learning.cluster_lists_by_topic(spark, folder)
+    groups = dict(rows(clustered, "list_path", "proposed_group"))
     assert groups.keys() == lists.keys()
     assert groups["readcode/x/narrow.txt"] == groups["snomed/y/pair.txt"] == "condition_1_s100"
     assert groups["icd_patterns/other.csv"] == groups["snomed_export/200.csv"] == "condition_2_s200"

@@ -1,6 +1,7 @@
 """XML releases, against a DOM parser."""
 
 from collections import Counter
+from operator import itemgetter
 
 from codeweft import FolderStore, Source
 from codeweft.plans import releases
@@ -17,7 +18,7 @@ def cells(folder: str) -> Counter:
     """Every cell of every release; the section is None in single-table documents."""
     schemas = {
         file["file_path"][:-4]: xml_root(file["file_bytes"])
-        for file in sorted(files_of_kind(folder, "xsd"), key=lambda file: file["file_id"])
+        for file in sorted(files_of_kind(folder, "xsd"), key=itemgetter("file_id"))
     }
     found = Counter()
     for file in files_of_kind(folder, "xml"):
@@ -85,7 +86,7 @@ def test_an_empty_section_gets_a_file(spark, tmp_path, out):
 def test_merged_hierarchy(spark, library, out):
     before = {row["dmd_id"]: tuple(row.values()) for row in read_table(library, "dmd_products")}
     after = dict(before)
-    for file in sorted(files_of_kind(library, "xml"), key=lambda f: (f["modified_at"], f["file_id"])):
+    for file in sorted(files_of_kind(library, "xml"), key=itemgetter("modified_at", "file_id")):
         root = xml_root(file["file_bytes"])
         for section in children(root) if root else []:
             level = {"VMPS": "VMP", "AMPS": "AMP"}.get(section.localName)
@@ -95,7 +96,7 @@ def test_merged_hierarchy(spark, library, out):
                 if row[0] and vpid:
                     after[row[0]] = row
     expected = Counter(
-        (*row, "inserted" if key not in before else "unchanged" if row == before[key] else "updated")
+        (*row, {None: "inserted", row: "unchanged"}.get(before.get(key), "updated"))
         for key, row in after.items()
     )
     assert bag(releases.hierarchy_release_merge(spark, library, out)) == expected

@@ -1,4 +1,5 @@
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -30,9 +31,8 @@ def test_a_category_that_comes_back(spark, make_tables, out, rule, written):
 
 def test_sheets_saved_as_text(spark, make_tables, tmp_path, out):
     files = {"frailty.csv": "category,term,old,concept\nFalls / trips - A/B x-y,t,,c1\n"}
-    source = Source(
-        make_tables(aurum_medcode=DICTIONARY), sheets={"category": write_tree(tmp_path / "in", files)}
-    )
+    tree = write_tree(tmp_path / "in", files)
+    source = Source(make_tables(aurum_medcode=DICTIONARY), sheets={"category": tree})
     assert rows(sheets.category_report(spark, source, out)) == [
         ("frailty", 1, "falls_trips_a_b_x-y", 3, False)
     ]
@@ -70,8 +70,10 @@ def test_outline_files_stay_inside_the_root(spark, make_tables, out):
     )
     extract = delivery(1, "atc", "x", b"ATC,prodcode\nB01,9\nB01,10\nB01AA,11\n")
     sheets.outline_codelists(spark, make_tables(sheet_rows=outline, raw_files=[extract]), out)
-    assert first_fields(out / "outline_codelists") == {"s/under_review/blood/b_/b01_.txt": ["9", "10"]}
-    assert rows(spark.read.parquet(f"{out}/outline_codelists_refused"), "reason") == [("leaves_root",)]
+    written = first_fields(out / "outline_codelists")
+    assert written == {"s/under_review/blood/b_/b01_.txt": ["9", "10"]}
+    refused = spark.read.parquet(f"{out}/outline_codelists_refused")
+    assert rows(refused, "reason") == [("leaves_root",)]
     assert read_tree(out / "outline_report") == {
         "s.txt": "filename\tcode count\nb01_.txt\t2\nb02_.txt\t0\nb01_.txt\t2\n"
     }
@@ -79,7 +81,7 @@ def test_outline_files_stay_inside_the_root(spark, make_tables, out):
 
 def test_outline_codelists_by_brute_force(spark, library, out):
     products, kept = product_extract(library), {}
-    for leaf in sorted(run_sql(library, OUTLINE_PATHS).to_pylist(), key=lambda leaf: leaf["row_no"]):
+    for leaf in sorted(run_sql(library, OUTLINE_PATHS).to_pylist(), key=itemgetter("row_no")):
         matches = [product for product in products if product["atc"] == leaf["atc"]]
         if any(product["prodcode"] for product in matches):
             kept[leaf["sheet"], f"{leaf['folder']}/{leaf['file_name']}"] = leaf["row_no"], matches

@@ -39,6 +39,22 @@ def test_similar_sets_equal_all_pairs(spark, many_partitions, monkeypatch, thres
     assert bag(similarity.similar_sets(members, threshold)) == expected
 
 
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_families_equal_those_of_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "FAMILIES_PER_BUCKET", crowd)
+    dice = random.Random(8)
+    sets = edited_sets(seed=8)
+    sets |= {f"copy {n}": set(map(str, dice.sample(range(200, 230), 25))) for n in range(120)}
+    family = {name: {name} for name in sets}
+    for a, b in combinations(sets, 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            family |= dict.fromkeys(family[a] | family[b], family[a] | family[b])
+
+    lines = [(f"l/{name}", code) for name, codes in sets.items() for code in codes]
+    found = overlap.list_families(spark.createDataFrame(lines, ["list_path", "code"]), 0.8)
+    assert rows(found) == sorted((f"l/{n}", f"l/{min(kin)}", len(kin)) for n, kin in family.items())
+
+
 def test_companions_equal_all_pairs_beside_a_giant_list(spark, many_partitions):
     sets = edited_sets(seed=6) | {"everything": set(map(str, range(3000)))}
     holders = defaultdict(set)
@@ -75,11 +91,8 @@ def test_names_within_equal_all_pairs(spark, edits, pairs_per_name):
         return stem + dice.choice(["", "5mgtablets", "5mgtablets", "5mgtablts"])
 
     sources, targets = ({name() for _ in range(220)} for _ in range(2))
-    found = names_within(
-        *[spark.createDataFrame([(n,) for n in [*side, "", None]], ["name"]) for side in (sources, targets)],
-        edits,
-        pairs_per_name,
-    )
+    sides = [spark.createDataFrame(zip([*side, "", None]), ["name"]) for side in (sources, targets)]
+    found = names_within(*sides, edits, pairs_per_name)
     distances = ((a, b, edits_between(a, b)) for a in sources for b in targets)
     assert rows(found) == sorted(row for row in distances if row[2] <= edits)
 
@@ -110,7 +123,8 @@ def assert_frequent(found: list[tuple], counts: dict[tuple, int]) -> None:
 
 
 def test_frequent_codes_of_a_library(spark, library):
-    lines = run_sql(library, f"SELECT {LIBRARY}, code FROM list_rows WHERE {VISIBLE} AND code <> ''")
+    coded = f"SELECT {LIBRARY}, code FROM list_rows WHERE {VISIBLE} AND code <> ''"
+    lines = run_sql(library, coded)
     assert_frequent(rows(insights.approx_frequent_codes(spark, library)), bag(lines))
 
 

@@ -28,7 +28,7 @@ def test_a_file_that_spans_tasks_comes_out_whole_and_in_order(spark, out, many_p
 
 def test_written_fields_read_back_unchanged(spark, out):
     values = ["plain", " padded ", 'a"b', '"', "a\tb", "a\r\nb", "back\\slash", "日本"]
-    lines = spark.createDataFrame([(n, value, None) for n, value in enumerate(values)], "n int, a string, b string")
+    lines = spark.createDataFrame(enumerate(values), ["n", "a"]).withColumn("b", F.lit(None))
     Output(spark, out).write_report("r.txt", lines, Layout.plain(["a", "b"]), ["n"])
     table = split_text((out / "r.txt").read_bytes().decode(), "\t")
     assert table == [["a", "b"], *[[value, ""] for value in values]]
@@ -48,7 +48,7 @@ def test_unsafe_paths_are_refused(spark, tmp_path, out):
         "nul\0.txt": "invalid_path",
         "é" * 128: "name_too_long",
     }
-    lines = spark.createDataFrame([(path, 1) for path in [*reasons, "a..b.txt"]], "path string, value int")
+    lines = spark.createDataFrame([(path, 1) for path in [*reasons, "a..b.txt"]], ["path", "value"])
     Output(spark, out).write_codelists("tree", lines, VALUE, "path", ["value"])
     assert read_tree(out / "tree") == {"a..b.txt": "value\n1\n"}
     assert dict(rows(spark.read.parquet(f"{out}/tree_refused"))) == reasons
@@ -57,7 +57,7 @@ def test_unsafe_paths_are_refused(spark, tmp_path, out):
 
 def test_a_failed_write_leaves_the_earlier_output(spark, out):
     output, path = Output(spark, out), F.expr("id || '.txt'")
-    output.write_codelists("tree", spark.range(1).withColumn("value", F.lit("old")), VALUE, path, [])
+    output.write_codelists("tree", spark.sql("SELECT 0 AS id, 'old' AS value"), VALUE, path, [])
     failing = spark.range(9).withColumn("value", F.expr("if(id = 5, raise_error('lost'), 'new')"))
     with pytest.raises(PySparkException, match="lost"):
         output.write_codelists("tree", failing, VALUE, path, [])

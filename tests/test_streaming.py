@@ -37,8 +37,9 @@ def translated_deliveries(folder: str) -> Counter:
 
 
 def test_a_replay_runs_in_several_batches_and_only_once(spark, sample, out):
+    expected = translated_deliveries(sample)
     for _ in range(2):
-        assert bag(lists.stream_list_deliveries(spark, sample, out)) == translated_deliveries(sample)
+        assert bag(lists.stream_list_deliveries(spark, sample, out)) == expected
         assert FolderStore(spark, out / "stream_list_deliveries").mark("batch") == 2
     assert not FolderStore(spark, out / "stream_list_deliveries").read("quarantine").isEmpty()
 

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from codeweft import Source
@@ -19,7 +21,11 @@ AURUM = records(
 )
 GOLD = records("medcode readcode clinicalevents", ("10", "H33", 7))
 GOLD_PRODUCTS = records(
-    "prodcode dmdcode productname", ("1", "10", "a"), ("2", "", "B"), ("3", "30", "c"), ("4", "9", "a")
+    "prodcode dmdcode productname",
+    ("1", "10", "a"),
+    ("2", "", "B"),
+    ("3", "30", "c"),
+    ("4", "99", "a"),
 )
 AURUM_PRODUCTS = records(
     "prodcodeid dmdid productname", ("A", "10", "a"), ("B", "20", "b"), ("C", "", "c")
@@ -75,9 +81,11 @@ def test_lists_from_a_folder_tree(spark, make_tables, tmp_path, out):
         "_old/skipped.txt": "no such header\n",
         "notes.docx": b"\xff\xfe",
     }
-    source = Source(make_tables(**DICTIONARIES), lists={"readcode": write_tree(tmp_path / "in", files)})
+    tree = write_tree(tmp_path / "in", files)
+    source = Source(make_tables(**DICTIONARIES), lists={"readcode": tree})
     translation.read_to_aurum(spark, source, out)
-    assert first_fields(out / "read_to_aurum") == {"a b+c.txt": ["3"], "deep/er/_kept.txt": ["1", "2"]}
+    written = first_fields(out / "read_to_aurum")
+    assert written == {"a b+c.txt": ["3"], "deep/er/_kept.txt": ["1", "2"]}
     with pytest.raises(ValueError, match="overlaps"):
         translation.read_to_aurum(spark, source, tmp_path / "in/converted")
 
@@ -111,7 +119,8 @@ def test_products_by_code_or_name(spark, make_tables, out):
 
 def test_products_by_code_need_only_that_header(spark, make_tables, tmp_path, out):
     tree = write_tree(tmp_path / "in", {"p.txt": "dmdcode\tx\n10\t\n10\t\n\ty\n77\t\n"})
-    translation.products_by_code(spark, Source(make_tables(**DICTIONARIES), lists={"prodcode": tree}), out)
+    source = Source(make_tables(**DICTIONARIES), lists={"prodcode": tree})
+    translation.products_by_code(spark, source, out)
     assert first_fields(out / "products_by_code") == {"p.txt": ["A"]}
     assert (out / "products_by_code_report.txt").read_text().endswith("p.txt\t1\t2\n")
 
@@ -158,6 +167,14 @@ def test_extras_are_written_beside_their_lists(spark, make_tables, out):
     assert first_fields(out / "convert_and_expand") == {"r.txt": ["3"], "r_extra.txt": ["1"]}
 
 
+def test_extras_never_mix_into_a_list_of_that_name(spark, make_tables, out):
+    lists = lists_of({"readcode/r.txt": ["H33"], "readcode/r_extra.txt": ["H33"]})
+    expansion.convert_and_expand(spark, make_tables(**lists, **DICTIONARIES), out)
+    assert first_fields(out / "convert_and_expand")["r_extra.txt"] == ["1", "2"]
+    collisions = spark.read.parquet(f"{out}/convert_and_expand_collisions")
+    assert rows(collisions, "output_path") == [("r_extra.txt",)] * 2
+
+
 def test_exclusion_keeps_order_repeats_and_headers(spark, make_tables, out):
     lists = {
         "snomed/a_extra.txt": ["3", "1", "1", "2", None],
@@ -166,7 +183,8 @@ def test_exclusion_keeps_order_repeats_and_headers(spark, make_tables, out):
         "snomed/b.txt": ["5"],
     }
     expansion.exclude_codes(spark, make_tables(**lists_of(lists)), out)
-    assert first_fields(out / "exclude_codes") == {"a_extra.txt": ["3", "1", "1"], "b_extra.txt": []}
+    written = first_fields(out / "exclude_codes")
+    assert written == {"a_extra.txt": ["3", "1", "1"], "b_extra.txt": []}
     assert (out / "exclude_codes/b_extra.txt").read_text() == AURUM_MEDICAL.header
 
 
@@ -232,7 +250,7 @@ def test_an_interrupted_conversion_resumes(spark, small_library, out, monkeypatc
 def test_conversion_checks_before_it_writes(spark, small_library, out):
     with pytest.raises(ValueError, match="jobs must be"):
         library.convert_library(spark, small_library, out, ["read_to_mars"])
-    spark.sql("SELECT '1' AS medcode").toPandas().to_parquet(f"{small_library}/gold_medcode.parquet")
+    pq.write_table(pa.table({"medcode": ["1"]}), f"{small_library}/gold_medcode.parquet")
     with pytest.raises(ValueError, match="gold_medcode lacks the required columns: readcode"):
         library.convert_library(spark, small_library, out)
     assert not out.exists()
