@@ -11,8 +11,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeweft.functions.text import as_column, or_blank
-
 ENCODINGS = ("utf-8", "windows-1252")
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -21,6 +19,11 @@ _LINE_END = r"(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The only bytes on which windows-1252 and Latin-1 disagree.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
+# A value as a field of a tab-separated file: quoted only if it must be, and null as nothing.
+_AS_FIELD = r"""
+    if(contains({0}, '\t') OR contains({0}, '"') OR contains({0}, '\r') OR contains({0}, '\n'),
+       '"' || replace({0}, '"', '""') || '"', coalesce({0}, ''))
+"""
 
 
 def _field(separator: str) -> str:
@@ -95,19 +98,13 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def quote(value: Column | str) -> Column:
-    """A value as a field of a tab-separated file: quoted only if it must be, null as nothing."""
-    text = or_blank(as_column(value).cast("string"))
-    special = text.contains("\t") | text.contains('"') | text.contains("\r") | text.contains("\n")
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(special, quoted).otherwise(text)
-
-
-def tab_separated_line(values: Iterable[Column | str]) -> Column:
-    """One record with its line feed."""
-    return F.concat(F.concat_ws("\t", *map(quote, values)), F.lit("\n"))
+def tab_separated_line(columns: Iterable[str]) -> Column:
+    """The named columns as one record with its line feed."""
+    fields = ", ".join(_AS_FIELD.format(f"string(`{name}`)") for name in columns)
+    return F.expr(rf"concat_ws('\t', {fields}) || '\n'")
 
 
-def tab_separated_array(values: Column | str) -> Column:
-    """The values of an array as one record with its line feed."""
-    return F.concat(F.array_join(F.transform(values, quote), "\t"), F.lit("\n"))
+def tab_separated_array(column: str) -> Column:
+    """The values of an array of text as one record with its line feed."""
+    fields = f"transform(`{column}`, value -> {_AS_FIELD.format('value')})"
+    return F.expr(rf"concat_ws('\t', {fields}) || '\n'")

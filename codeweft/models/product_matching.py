@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from codeweft.functions.text import compact_name, or_null
 from codeweft.operators.edit_distance import names_within
 from codeweft.operators.joins import skew_join, stack
+from codeweft.operators.lists import drop_blank_keys
 
 ATTRIBUTES = ("drugsubstancename", "substancestrength", "formulation", "routeofadministration")
 TYPING_ERRORS = 2
@@ -28,11 +29,10 @@ def describe_gold(gold_prodcode: DataFrame) -> DataFrame:
 def describe_aurum(aurum_prodcode: DataFrame) -> DataFrame:
     """Distinct descriptions ``aurum``, under either of a product's names, each with one product.
 
-    Products that are described alike cannot be told apart, so the first with a dm+d code
-    stands for all.
+    Products that are described alike cannot be told apart, so the first stands for all.
     """
     named = aurum_prodcode.withColumn("name", F.explode(F.array("productname", "termfromemis")))
-    product = F.struct(or_null("dmdid").isNull().alias("uncoded"), "prodcodeid", "dmdid")
+    product = F.struct("prodcodeid", "dmdid")
     return (
         named.groupBy(_description("name").alias("aurum"))
         .agg(F.min(product).alias("product"))
@@ -48,9 +48,7 @@ def candidate_pairs(gold: DataFrame, aurum: DataFrame) -> DataFrame:
     """
     # Under one name, the best partner is the one of the same kind, or else any. A blank key
     # stands for "any", so that a common name or kind never pairs all its products.
-    plainest = F.min_by(
-        F.struct(*aurum.columns), F.struct("uncoded", F.length("aurum.name"), "prodcodeid")
-    )
+    plainest = F.min_by(F.struct(*aurum.columns), F.struct(F.length("aurum.name"), "prodcodeid"))
     partners = (
         aurum.withColumn("target_name", _or_any("aurum.name"))
         .withColumn("kind", _or_any("aurum.kind"))
@@ -72,8 +70,9 @@ def candidate_pairs(gold: DataFrame, aurum: DataFrame) -> DataFrame:
 
 
 def train(pairs: DataFrame) -> LogisticRegressionModel:
-    """Learn from candidate pairs whose GOLD product has a dm+d code."""
-    examples = pairs.select("features", F.expr("double(dmdcode <=> dmdid)").alias("label"))
+    """Learn from the candidate pairs in which both products have a dm+d code."""
+    coded = drop_blank_keys(pairs, "dmdcode", "dmdid")
+    examples = coded.selectExpr("features", "double(dmdcode = dmdid) AS label")
     # A prior that full agreement matches and none does not, for data with one class or none.
     width = len(_agreements(F.col("gold"), F.col("aurum")))
     prior = pairs.sparkSession.range(2, numPartitions=1).selectExpr(
@@ -90,7 +89,7 @@ def best_matches(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return pairs.groupBy("prodcode").agg(
-        F.min_by("prodcodeid", F.struct(-score, "uncoded", "prodcodeid")).alias("prodcodeid"),
+        F.min_by("prodcodeid", F.struct(-score, "prodcodeid")).alias("prodcodeid"),
         F.max(score).alias("score"),
     )
 

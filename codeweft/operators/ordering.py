@@ -65,6 +65,8 @@ def last_seen(
 
 def assign_ids(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps, overall or ``within`` groups. ``order`` has no ties."""
+    if not within:
+        return assign_ids(rows.withColumn("_all", F.lit(0)), order, name, ["_all"]).drop("_all")
     return number_rows(blocks_by_range(rows, within, order), within, order, name).drop(BLOCK)
 
 

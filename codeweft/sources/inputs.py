@@ -18,6 +18,7 @@ from codeweft.operators.ordering import assign_ids
 from codeweft.schemas import SCHEMAS, conform
 from codeweft.sources import folders
 from codeweft.sources.delimited import FileFormat, is_record, is_rejected, rejections
+from codeweft.sources.workbooks import parse_workbooks
 from codeweft.storage.database import Database, DatabaseStore
 from codeweft.storage.filesystem import SharedPath
 from codeweft.storage.output import Output
@@ -40,7 +41,7 @@ class Source:
         lists: library name to the folder tree of its list files.
         list_formats: library name to a format other than its usual one.
         deliveries: ``list``, ``atc`` or ``xml`` to the folder of such delivered files.
-        sheets: ``category`` or ``outline`` to a folder of sheets saved as delimited text.
+        sheets: ``category`` or ``outline`` to a folder of Excel workbooks or delimited files.
         skip_unreadable: warn about unreadable lists, sheets and records instead of failing.
     """
 
@@ -114,8 +115,8 @@ class Inputs:
         if isinstance(form.fields[key], str):
             form = replace(form, required_header=form.fields[key])
         files = filter_lists(_with_list_path(self._files_below(root), scope.library), scope)
-        lines = _with_list_path(self._records(files, root, form), scope.library)
-        lines = lines.withColumnRenamed("record_no", "line_no")
+        records = self._records(folders.read_delimited(files, root, form), root)
+        lines = _with_list_path(records, scope.library).withColumnRenamed("record_no", "line_no")
         absent = [name for name in SCHEMAS["list_rows"].names if name not in lines.columns]
         return conform(lines.withColumns({name: F.lit(None) for name in absent}), "list_rows")
 
@@ -160,7 +161,12 @@ class Inputs:
         return materialize(stack(*contents))
 
     def _sheets(self, kind: str, root: str) -> DataFrame:
-        return self._records(self._files_below(root), root, SHEET_FORMAT).withColumns(
+        files, is_workbook = self._files_below(root), F.col("file_path").endswith(".xlsx")
+        parsed = stack(
+            folders.read_delimited(files.where(~is_workbook), root, SHEET_FORMAT),
+            parse_workbooks(folders.read_whole_files(files.where(is_workbook), root)),
+        )
+        return self._records(parsed, root).withColumns(
             {
                 "sheet": without_extension("file_path"),
                 "sheet_kind": F.lit(kind),
@@ -168,9 +174,10 @@ class Inputs:
             }
         )
 
-    def _records(self, files: DataFrame, root: str, form: FileFormat) -> DataFrame:
+    def _records(self, parsed: DataFrame, root: str) -> DataFrame:
+        """The records of parsed files. An empty file is just a file without records."""
         parsed, rejected = materialize_measuring(
-            folders.read_delimited(files, root, form), F.count_if(is_rejected())
+            parsed.where("status != 'no_bytes'"), F.count_if(is_rejected())
         )
         if rejected:
             examples = rejections(parsed, "file_path").drop("record").head(_EXAMPLES_IN_MESSAGE)

@@ -1,0 +1,68 @@
+"""Read the first worksheet of Excel workbooks. Each task reads whole workbooks, cell by cell."""
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from codeweft.sources.delimited import READABLE
+
+_CELLS = {letter: f"c{position}" for position, letter in enumerate("ABCDE")}
+_ROWS = pa.schema(
+    [("record_no", pa.int64())]
+    + [(name, pa.string()) for name in ("file_path", "status", *_CELLS.values())]
+)
+_SHEET_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``file_bytes`` as the rows of ``parse_files``, with cells ``c0`` to ``c4``.
+
+    The first row with any value is the header. Numbers are given as stored, never as floats.
+    """
+    contents = files.select("file_path", "file_bytes")
+    return contents.mapInArrow(_read_workbooks, from_arrow_schema(_ROWS))
+
+
+def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            status, rows = READABLE, list(_filled_rows(file["file_bytes"]))
+        except (zipfile.BadZipFile, ElementTree.ParseError, LookupError):
+            status, rows = "bad_workbook", []
+        place = {"file_path": file["file_path"], "status": status}
+        numbered = [row | place | {"record_no": n} for n, row in enumerate([{}, *rows[1:]])]
+        yield pa.RecordBatch.from_pylist(numbered, _ROWS)
+
+
+def _filled_rows(content: bytes) -> Iterator[dict]:
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def part(name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(archive.read(posixpath.join("/xl", name).lstrip("/")))
+
+    targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
+    first_sheet = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
+    has_shared_texts = "xl/sharedStrings.xml" in archive.namelist()
+    shared = [_text(item) for item in part("sharedStrings.xml")] if has_shared_texts else []
+
+    for row in part(targets[first_sheet.get(_SHEET_ID)]).iterfind("{*}sheetData/{*}row"):
+        values = {}
+        for cell in row.iterfind("{*}c"):
+            value = cell.findtext("{*}v") or "".join(map(_text, cell.iterfind("{*}is")))
+            if value:
+                letters = re.sub(r"\d", "", cell.attrib["r"])
+                values[letters] = shared[int(value)] if cell.get("t") == "s" else value
+        if values:
+            yield {name: values.get(letter) or None for letter, name in _CELLS.items()}
+
+
+def _text(item: ElementTree.Element) -> str:
+    """A text that may be split into runs of different formatting."""
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))

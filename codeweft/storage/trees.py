@@ -62,6 +62,8 @@ class TreeWriter:
             .select(F.col("_key_0").alias("path"), line.alias("line"))
             .mapInArrow(self._write_partition, "path string, draft string")
             .select("path", F.struct(F.spark_partition_id().alias("part"), "draft").alias("piece"))
+            # These rows are tiny but stand for much copying, so they must not be coalesced.
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
             .groupBy("path")
             .agg(F.sort_array(F.collect_list("piece"))["draft"].alias("drafts"))
             .mapInArrow(self._join_pieces, "path string, reason string")

@@ -101,7 +101,8 @@ def _lists(dice: Dice) -> dict:
         codes, alt_codes = LIBRARY_CODES[path.split("/")[0]]
         if dice.random() < 0.9:
             files.append({"list_path": path, "is_folder": False, "modified_at": day(0)})
-        for line_no in dice.positions(dice.choice([0, 1, 2, 3, 3, 3, 12, 25])):
+        length = 25 if path in SPECIAL_FILES else dice.choice([0, 1, 2, 3, 3, 3, 12, 25])
+        for line_no in dice.positions(length):
             lines.append(
                 {
                     "list_path": path,

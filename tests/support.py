@@ -3,19 +3,23 @@
 import inspect
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from codeweft.jobs import JOBS
 from codeweft.schemas import SCHEMAS
 
+JOBS_AT_A_TIME = 5
 UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
@@ -87,6 +91,21 @@ def run_job(spark: SparkSession, name: str, folder: str, output_root: Path) -> D
     return JOBS[name](spark, folder, output_root) if writes else JOBS[name](spark, folder)
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``work`` for each selected case of a test module, keyed by the case's parameters.
+
+    Jobs on small data mostly wait for the scheduler, so several at a time finish much sooner.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    try:
+        yield {tuple(case.values()): pool.submit(work, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET timezone = 'UTC'")

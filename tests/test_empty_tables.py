@@ -1,14 +1,20 @@
 import pytest
 
 from codeweft.jobs import JOBS
-from tests.support import run_job, write_tables
+from tests.support import run_job, running_ahead, write_tables
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    empty, root = write_tables(tmp_path_factory.mktemp("empty")), tmp_path_factory.mktemp("outputs")
+
+    def run(job: str) -> list:
+        return run_job(spark, job, empty, root / job).collect()
+
+    with running_ahead(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_an_empty_library(spark, empty, out, job):
-    assert run_job(spark, job, empty, out).collect() == []
+def test_job_runs_on_an_empty_library(results, job):
+    assert results[(job,)].result() == []

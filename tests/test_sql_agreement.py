@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from itertools import product
 
 import pytest
 
 from codeweft.jobs import MODULES, jobs_of
-from tests.support import assert_scalable, bag, run_job, run_sql
+from tests.support import assert_scalable, bag, run_job, run_sql, running_ahead
 
 
 def _statements() -> dict[str, str]:
@@ -22,11 +23,22 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, library, out, job):
-    result = run_job(spark, job, library, out)
-    expected = run_sql(library, STATEMENTS[job])
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, awkward, tmp_path_factory):
+    folders, root = {"sample": sample, "awkward": awkward}, tmp_path_factory.mktemp("outputs")
+
+    def run(tables: str, job: str) -> tuple:
+        result = run_job(spark, job, folders[tables], root / tables / job)
+        assert_scalable(result)
+        return result.toArrow(), run_sql(folders[tables], STATEMENTS[job])
+
+    with running_ahead(request, run) as started:
+        yield started
+
+
+@pytest.mark.parametrize(("tables", "job"), list(product(["sample", "awkward"], STATEMENTS)))
+def test_job_agrees_with_its_sql(outcomes, tables, job):
+    result, expected = outcomes[tables, job].result()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_scalable(result)
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)

@@ -79,6 +79,7 @@ def test_lists_from_a_folder_tree(spark, make_tables, tmp_path, out):
         "a b+c.txt": "readcode\tmedcode\nh33\t5\n",
         "deep/er/_kept.txt": "\N{BYTE ORDER MARK}note\treadcode\r\n\"x\ty\"\tH33\r\n",
         "_old/skipped.txt": "no such header\n",
+        "empty.txt": "",
         "notes.docx": b"\xff\xfe",
     }
     tree = write_tree(tmp_path / "in", files)
