@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     signature = inspect.signature(job)
     writes = "output_root" in signature.parameters
-    if writes and not options.output:
+    if (writes or options.save_as) and not options.output:
         parser.error(f"{options.job} writes its results, so it needs --output")
     settings = {name: _value(text) for name, text in options.set}
     if writes:
@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.store_database:
         settings["store"] = DatabaseStore(spark, options.store_database)
     result = job(spark, _source(options), **settings)
-    if options.output and not writes:
-        result = Output(spark, options.output).write_table(options.job, result)
+    if options.output and (options.save_as or not writes):
+        result = Output(spark, options.output).write_table(options.save_as or options.job, result)
     if options.show or not options.output:
         result.show(options.show or 20, truncate=40)
 
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     given.add_argument("--database", type=_database, metavar="JSON", help="database with tables")
     add_pairs(given, "--lists", "LIBRARY=FOLDER", "folder tree of a library's list files")
     add_pairs(given, "--deliveries", "KIND=FOLDER", "delivered list, atc or xml files")
-    add_pairs(given, "--sheets", "KIND=FOLDER", "category or outline sheets as delimited text")
+    add_pairs(given, "--sheets", "KIND=FOLDER", "category or outline spreadsheets")
     given.add_argument("--read-by-position", action="store_true", help="ignore Read list headers")
     given.add_argument("--skip-unreadable", action="store_true", help="warn instead of failing")
     given.add_argument("--feed", metavar="FOLDER", help="arriving Parquet files, for a stream")
@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     made.add_argument(
         "--store-database", type=_database, metavar="JSON", help="database for stored tables"
     )
+    made.add_argument("--save-as", metavar="NAME", help="publish the result as a Parquet table")
     made.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
 
     cluster = parser.add_argument_group("Spark")

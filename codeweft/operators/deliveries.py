@@ -1,4 +1,4 @@
-"""Check and compare delivered Read lists. All take the rows of ``parse_list_deliveries``."""
+"""Check and compare delivered Read lists. All take them as the rows of ``parse_files``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

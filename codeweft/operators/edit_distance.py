@@ -16,7 +16,7 @@ from codeweft.operators.joins import skew_join, stack
 from codeweft.storage.scratch import materialize, materialize_measuring
 
 # Splitting a bucket costs about as much per name as checking this many pairs.
-PAIRS_PER_NAME = 64
+PAIRS_PER_NAME = 20
 
 
 def names_within(

@@ -83,7 +83,7 @@ def companion_codes(lines: DataFrame, min_lists: int, min_confidence: float) ->
     the code's smallest few. Only those are searched for candidates. The larger lists are just
     asked whether they hold a candidate, so no list is ever paired with itself in full.
     """
-    share = Fraction(str(min_confidence))
+    share = Fraction(min_confidence).limit_denominator(10_000)
     confident = f"(lists * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
     codes = with_group_size(select_keys(lines, code="code").distinct(), "code", "lists")
     frequent = materialize(codes.where(F.col("lists") >= min_lists))

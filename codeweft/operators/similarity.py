@@ -16,6 +16,7 @@ from codeweft.operators.joins import skew_join, stack, with_group_size
 from codeweft.storage.scratch import materialize, materialize_measuring
 
 ITEMS_PER_CHUNK = 4096
+# A bucket with more families than this is crowded.
 FAMILIES_PER_BUCKET = 200
 
 _BUCKET = ["pool", "halvings", "item", "length_class"]
@@ -100,7 +101,7 @@ def similarity_components(members: DataFrame, threshold: float) -> DataFrame:
 def _as_ratio(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    return Fraction(str(threshold))
+    return Fraction(threshold).limit_denominator(10_000)
 
 
 def _at_least(part: Column, ratio: Fraction, whole: Column) -> Column:
@@ -114,16 +115,17 @@ def _halvings(size: Column) -> Column:
 
 
 def _chunks(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each chunk's ``items`` from rare to common.
+    """Each chunk's ``items`` from rare to common, as 64-bit hashes, which intersect much faster.
 
     A set is cut in its own way, and also in that of any larger set that could resemble it.
+    Two items of a pair of full chunks collide with a probability of about 1e-12.
     """
     size = F.col("size")
     ways = F.sequence(_halvings(size), _halvings(F.ceil(size / float(ratio))))
     return (
-        with_group_size(members, "item", "frequency")
+        with_group_size(members.withColumn("item", F.xxhash64("item")), "item", "frequency")
         .withColumn("halvings", F.explode(ways))
-        .withColumn("chunk", F.expr("pmod(xxhash64(item), 1L << halvings)"))
+        .withColumn("chunk", F.expr("pmod(item, 1L << halvings)"))
         .groupBy("set_id", "pool", "size", "halvings", "chunk")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("items"))
     )
@@ -144,8 +146,9 @@ def _prefixes(
         return F.floor(F.log2(of) * 2)
 
     def prefixes(side: str, pool: Column, least_shared: Fraction, longest: Column) -> DataFrame:
-        spare = (1 - least_shared).as_integer_ratio()
-        prefix = F.slice("items", 1, (length * spare[0] / spare[1]).cast("int") + 1)
+        spare = 1 - least_shared
+        spare_items = F.expr(f"int(size(items) * {spare.numerator}L div {spare.denominator})")
+        prefix = F.slice("items", 1, spare_items + 1)
         described = F.struct(
             "set_id", "size", length.alias("length"), (length - F.col("index")).alias("remaining")
         )

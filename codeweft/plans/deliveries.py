@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from codeweft.operators import deliveries
 from codeweft.sources.delimited import READABLE, is_record, rejections
-from codeweft.sources.deliveries import LIST_DELIVERY, parse_list_deliveries
+from codeweft.sources.deliveries import LIST_DELIVERY
 from codeweft.sources.inputs import SourceLike, open_inputs, open_job
 from codeweft.storage.scratch import materialize
 
@@ -18,7 +18,7 @@ def scan_codelists(
     Unreadable files and records with too many fields go to ``scan_quarantine`` with a reason.
     """
     inputs, output = open_job(spark, source, output_root)
-    parsed = materialize(parse_list_deliveries(inputs.table("raw_files")))
+    parsed = materialize(inputs.parsed_deliveries("list"))
     output.write_table("scan_quarantine", rejections(parsed, "file_id", "file_path"))
     records = parsed.where(is_record())
     return records.select("file_id", "file_path", "record_no", *LIST_DELIVERY.fields)
@@ -32,7 +32,7 @@ def validate_deliveries(
     Unreadable files also go to ``delivery_quarantine``.
     """
     inputs, output = open_job(spark, source, output_root)
-    parsed = parse_list_deliveries(inputs.table("raw_files"))
+    parsed = inputs.parsed_deliveries("list")
     findings = deliveries.validate(parsed, inputs.table("gold_medcode"))
     findings = output.write_table("delivery_findings", findings)
     unreadable = findings.where(F.col("status") != READABLE)
@@ -42,5 +42,5 @@ def validate_deliveries(
 
 def list_version_diff(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show the codes that each delivered version of a list added or dropped."""
-    parsed = parse_list_deliveries(open_inputs(spark, source).table("raw_files"))
+    parsed = open_inputs(spark, source).parsed_deliveries("list")
     return deliveries.version_differences(materialize(parsed.drop("readterm", "medcode")))

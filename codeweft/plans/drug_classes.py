@@ -7,7 +7,7 @@ from codeweft.layouts import GOLD_PRODUCT
 from codeweft.operators import drug_classes
 from codeweft.operators.crosswalks import tiered_routes
 from codeweft.sources.delimited import rejections
-from codeweft.sources.deliveries import parse_product_extract, product_records
+from codeweft.sources.deliveries import product_records
 from codeweft.sources.inputs import SourceLike, open_inputs, open_job
 from codeweft.storage.scratch import materialize
 
@@ -20,7 +20,7 @@ def read_atc_extract(
     Unreadable files and records with too many fields go to ``atc_extract_quarantine``.
     """
     inputs, output = open_job(spark, source, output_root)
-    parsed = materialize(parse_product_extract(inputs.table("raw_files")))
+    parsed = materialize(inputs.parsed_deliveries("atc"))
     tables = {
         "atc_extract": product_records(parsed),
         "atc_extract_quarantine": rejections(parsed, "file_id", "file_path"),
@@ -33,7 +33,7 @@ def atc_class_codelists(
 ) -> DataFrame:
     """Write a GOLD product list for every drug class, subclasses included, without an outline."""
     inputs, output = open_job(spark, source, output_root)
-    products = product_records(parse_product_extract(inputs.table("raw_files")))
+    products = product_records(inputs.parsed_deliveries("atc"))
     members = materialize(drug_classes.class_codelists(products))
     path = F.concat("atc_class", F.lit(".txt"))
     output.write_codelists("atc_class_codelists", members, GOLD_PRODUCT, path, ["prodcode"])
@@ -43,6 +43,6 @@ def atc_class_codelists(
 def atc_class_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show for every drug class how many of its GOLD products can be translated to Aurum."""
     inputs = open_inputs(spark, source)
-    products = product_records(parse_product_extract(inputs.table("raw_files")))
+    products = product_records(inputs.parsed_deliveries("atc"))
     routes = tiered_routes(*inputs.tables("aurum_prodcode", "dmd_products"))
     return drug_classes.class_coverage(products, inputs.table("gold_prodcode"), routes)

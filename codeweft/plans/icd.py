@@ -1,6 +1,6 @@
 """Build codelists from lists of ICD-10 patterns, and check the way there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +16,7 @@ from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import claim_output_paths
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
 from codeweft.storage.output import Output
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize, materialize_all
 from codeweft.storage.store import TableStore
 
 CODE_COLUMNS = {"SNOMED": "snomedctconceptid", "Read": "readcode"}
@@ -60,35 +60,49 @@ class PatternSettings:
         return Layout([*columns, "preferences"], [*headers, self.vocabularies[1]])
 
 
-class _Publisher:
-    """Writes the files made from pattern lists.
+class _Mapping:
+    """The ``links`` from all pattern lists to each target, and the files made from them.
 
     Output names are lower-cased, so ``Asthma.csv`` and ``asthma.txt`` ask for the same file. The
     last by path gets it, and the clash is published as ``icd_name_collisions``.
     """
 
-    def __init__(self, inputs: Inputs, output: Output, settings: PatternSettings):
-        self._inputs, self._output, self._settings = inputs, output, settings
+    def __init__(self, inputs: Inputs, output: Output, settings: PatternSettings, *targets: str):
+        self._output, self._settings = output, settings
         lists = settings.patterns(inputs).select("list_path").distinct()
-        claims = claim_output_paths(lists, pattern_list_path("list_path")).where("collides")
-        self._collisions = output.write_table("icd_name_collisions", claims.drop("collides"))
-
-    def links(self, target: str, prefix: str = "icd") -> DataFrame:
-        """Trace the links to a target, and write them as ``<prefix>_links_<target>``."""
-        links = materialize(self._settings.links(self._inputs, target))
-        name, layout = f"{prefix}_links_{target}".lower(), self._settings.link_layout(target)
-        self._write(name, links, layout, link_file_path("list_path"), "concept_code")
-        return links
-
-    def codelists(self, name: str, converted: DataFrame, layout: Layout) -> DataFrame:
-        converted = materialize(converted)
-        self._write(name, converted, layout, pattern_list_path("list_path"), layout.columns[0])
-        return converted
-
-    def _write(self, name: str, rows: DataFrame, layout: Layout, path: Column, order: str) -> None:
+        claims = claim_output_paths(lists, pattern_list_path("list_path"))
+        self._collisions, *links = materialize_all(
+            claims.where("collides").drop("collides"),
+            *[settings.links(inputs, target) for target in targets],
+        )
+        self.links = dict(zip(targets, links))
+
+    def write_links(self, prefix: str = "icd") -> None:
+        """Write each target's link files below ``<prefix>_links_<target>``."""
+
+        def write(target: str) -> None:
+            name, layout = f"{prefix}_links_{target}".lower(), self._settings.link_layout(target)
+            self._write(name, self.links[target], layout, link_file_path, "concept_code")
+
+        run_together(
+            self._collisions.sparkSession,
+            partial(self._output.write_table, "icd_name_collisions", self._collisions),
+            *[partial(write, target) for target in self.links],
+        )
+
+    def write_lists_and_links(self, name: str, converted: DataFrame, layout: Layout) -> None:
+        run_together(
+            converted.sparkSession,
+            partial(self._write, name, converted, layout, pattern_list_path, layout.columns[0]),
+            self.write_links,
+        )
+
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout, path: Callable[[str], Column], order: str
+    ) -> None:
         displaced = self._collisions.where("list_path != written_from")
         written = skew_join(rows, displaced, "list_path", "left_anti")
-        self._output.write_codelists(name, written, layout, path, [order])
+        self._output.write_codelists(name, written, layout, path("list_path"), [order])
 
 
 def icd_links_snomed(
@@ -99,18 +113,14 @@ def icd_links_snomed(
     ``icd10cm`` holds 0 if the preferred vocabulary led there and 1 if the fallback did. Takes
     the keywords of :class:`PatternSettings`, as do the other jobs that map patterns.
     """
-    publisher = _Publisher(*open_job(spark, source, output_root), PatternSettings(**settings))
-    names = {"concept_code": CODE_COLUMNS["SNOMED"], "preferences": "icd10cm"}
-    return publisher.links("SNOMED").withColumnsRenamed(names)
+    return _links(*open_job(spark, source, output_root), PatternSettings(**settings), "SNOMED")
 
 
 def icd_links_read(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
     """Map ICD-10 patterns to Read codes by way of SNOMED, and record where each came from."""
-    publisher = _Publisher(*open_job(spark, source, output_root), PatternSettings(**settings))
-    names = {"concept_code": CODE_COLUMNS["Read"], "preferences": "icd10cm"}
-    return publisher.links("Read").withColumnsRenamed(names)
+    return _links(*open_job(spark, source, output_root), PatternSettings(**settings), "Read")
 
 
 def icd_links_one_vocabulary(
@@ -124,10 +134,10 @@ def icd_links_one_vocabulary(
     """Map ICD-10 patterns to each of the targets from one vocabulary, without a fallback."""
     if not targets or not set(targets) <= set(CODE_COLUMNS):
         raise ValueError(f"targets must be out of {list(CODE_COLUMNS)}, not {targets!r}")
-    mapping = PatternSettings(vocabularies=[source_vocabulary], **settings)
-    publisher = _Publisher(*open_job(spark, source, output_root), mapping)
-    traces = [partial(publisher.links, target, source_vocabulary) for target in set(targets)]
-    return stack(*run_together(spark, *traces)).drop("preferences")
+    one_vocabulary = PatternSettings(vocabularies=[source_vocabulary], **settings)
+    mapping = _Mapping(*open_job(spark, source, output_root), one_vocabulary, *targets)
+    mapping.write_links(prefix=source_vocabulary)
+    return stack(*mapping.links.values()).drop("preferences")
 
 
 def icd_to_aurum(
@@ -136,10 +146,11 @@ def icd_to_aurum(
     """Build Aurum medical lists from lists of ICD-10 patterns, with link files for checking."""
     inputs, output = open_job(spark, source, output_root)
     dictionary = inputs.table("aurum_medcode")
-    publisher = _Publisher(inputs, output, PatternSettings(**settings))
-    codes = publisher.links("SNOMED").withColumnRenamed("concept_code", "code")
-    converted = translation.snomed_to_aurum(codes, dictionary)
-    return publisher.codelists("icd_to_aurum", converted, layouts.AURUM_MEDICAL)
+    mapping = _Mapping(inputs, output, PatternSettings(**settings), "SNOMED")
+    codes = mapping.links["SNOMED"].withColumnRenamed("concept_code", "code")
+    converted = materialize(translation.snomed_to_aurum(codes, dictionary))
+    mapping.write_lists_and_links("icd_to_aurum", converted, layouts.AURUM_MEDICAL)
+    return converted
 
 
 def icd_to_gold(
@@ -148,10 +159,11 @@ def icd_to_gold(
     """Build GOLD medical lists from lists of ICD-10 patterns, with link files for checking."""
     inputs, output = open_job(spark, source, output_root)
     dictionary = inputs.table("gold_medcode")
-    publisher = _Publisher(inputs, output, PatternSettings(**settings))
-    codes = publisher.links("Read").withColumnRenamed("concept_code", "code")
-    converted = translation.read_to_gold(codes, dictionary)
-    return publisher.codelists("icd_to_gold", converted, layouts.GOLD_MEDICAL)
+    mapping = _Mapping(inputs, output, PatternSettings(**settings), "Read")
+    codes = mapping.links["Read"].withColumnRenamed("concept_code", "code")
+    converted = materialize(translation.read_to_gold(codes, dictionary))
+    mapping.write_lists_and_links("icd_to_gold", converted, layouts.GOLD_MEDICAL)
+    return converted
 
 
 def icd_pattern_matches(spark: SparkSession, source: SourceLike, **settings) -> DataFrame:
@@ -209,3 +221,10 @@ def consolidate_icd_lists(
     lines = materialize(lines.selectExpr("id", "filename", "line_no", "term", "code AS icd10"))
     (store or output.store("vocabulary")).commit(append={"icd10_codes": lines.drop("line_no")})
     return lines
+
+
+def _links(inputs: Inputs, output: Output, settings: PatternSettings, target: str) -> DataFrame:
+    mapping = _Mapping(inputs, output, settings, target)
+    mapping.write_links()
+    names = {"concept_code": CODE_COLUMNS[target], "preferences": "icd10cm"}
+    return mapping.links[target].withColumnsRenamed(names)

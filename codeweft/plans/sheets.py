@@ -7,7 +7,7 @@ from codeweft import layouts
 from codeweft.concurrency import run_together
 from codeweft.operators import sheets
 from codeweft.operators.sheets import OUTLINE_ROOT
-from codeweft.sources.deliveries import parse_product_extract, product_records
+from codeweft.sources.deliveries import product_records
 from codeweft.sources.inputs import Inputs, SourceLike, open_job
 from codeweft.storage.output import Output
 from codeweft.storage.scratch import materialize, materialize_all
@@ -111,7 +111,7 @@ def outline_report(
 
 
 def _products(inputs: Inputs) -> DataFrame:
-    return product_records(parse_product_extract(inputs.table("raw_files")))
+    return product_records(inputs.parsed_deliveries("atc"))
 
 
 def _in_sheet_folder(path: str) -> Column:

@@ -106,13 +106,17 @@ def rejections(parsed: DataFrame, *identity: str) -> DataFrame:
 
 
 def _open(files: DataFrame, form: FileFormat) -> DataFrame:
-    """Add what is worked out once per file: its status, pieces, width and field positions."""
+    """Replace each file's bytes by its status, its pieces, its width and its fields' positions."""
     text, header = F.col("_text"), F.col("_header")
-    bytes_in_pieces = F.aggregate("_pieces", F.lit(0), lambda n, piece: n + F.octet_length(piece))
+    split_pieces = partial(delimited.split_pieces, records=RECORDS_PER_PIECE)
+    first_record = form.using_separator(delimited.first_record, F.get("_pieces", 0))
+    header_fields = form.using_separator(delimited.split_fields, F.col("_first"))
+
+    size_of_pieces = F.aggregate("_pieces", F.lit(0), lambda n, piece: n + F.octet_length(piece))
     damage = (
-        F.when(F.coalesce(F.length("file_bytes"), F.lit(0)) == 0, "no_bytes")
-        .when(text.isNull(), "bad_encoding")
-        .when(bytes_in_pieces < F.octet_length(text), "open_quote")
+        F.when(F.col("_is_empty"), "no_bytes")
+        .when(F.col("_size").isNull(), "bad_encoding")
+        .when(size_of_pieces < F.col("_size"), "open_quote")
     )
     if form.required_header:
         has_header = F.array_contains(header, form.required_header).eqNullSafe(True)
@@ -121,14 +125,18 @@ def _open(files: DataFrame, form: FileFormat) -> DataFrame:
         F.lit(field) if isinstance(field, int) else F.array_position(header, field).cast("int") - 1
         for field in form.fields.values()
     ]
-    split_pieces = partial(delimited.split_pieces, records=RECORDS_PER_PIECE)
-    first = form.using_separator(delimited.first_record, F.get("_pieces", 0))
-    header_fields = form.using_separator(delimited.split_fields, F.col("_first"))
     return (
         files.withColumn("_text", delimited.decode_structure(F.col("file_bytes"), form.encoding))
         .withColumn("_text", delimited.without_byte_order_mark(text))
-        .withColumn("_pieces", form.using_separator(split_pieces, text))
-        .withColumn("_first", delimited.finish_decoding(first, form.encoding))
+        .withColumns(
+            {
+                "_is_empty": F.coalesce(F.length("file_bytes"), F.lit(0)) == 0,
+                "_size": F.octet_length(text),
+                "_pieces": form.using_separator(split_pieces, text),
+            }
+        )
+        .drop("file_bytes", "_text")
+        .withColumn("_first", delimited.finish_decoding(first_record, form.encoding))
         .withColumn("_header", F.transform(header_fields, delimited.unquote))
         .withColumns(
             {

@@ -12,28 +12,19 @@ LIST_DELIVERY = FileFormat(
 PRODUCT_EXTRACT = FileFormat(
     {"atc": "ATC"} | {name: name for name in GOLD_PRODUCT.columns}, ",", "windows-1252"
 )
+DELIVERY_FORMATS = {"list": LIST_DELIVERY, "atc": PRODUCT_EXTRACT}
 
 
 def files_of_kind(raw_files: DataFrame, *kinds: str) -> DataFrame:
     return raw_files.where(F.col("file_kind").isin(*kinds)).drop("received_at")
 
 
-def parse_list_deliveries(raw_files: DataFrame) -> DataFrame:
-    """Delivered Read lists as the rows of :func:`~codeweft.sources.delimited.parse_files`."""
-    return parse_files(files_of_kind(raw_files, "list"), LIST_DELIVERY)
-
-
 def parse_list_changes(raw_files: DataFrame) -> DataFrame:
-    """Like :func:`parse_list_deliveries`, plus a row marked ``removed`` for each removal notice."""
+    """Delivered lists as rows of ``parse_files``, and a row marked ``removed`` for each removal."""
     parsed = parse_files(files_of_kind(raw_files, "list", "removal"), LIST_DELIVERY)
     return parsed.withColumn("removed", F.col("file_kind") == "removal")
 
 
-def parse_product_extract(raw_files: DataFrame) -> DataFrame:
-    """The product extract as the rows of :func:`~codeweft.sources.delimited.parse_files`."""
-    return parse_files(files_of_kind(raw_files, "atc"), PRODUCT_EXTRACT)
-
-
 def product_records(parsed_extract: DataFrame) -> DataFrame:
     """The usable records of the product extract."""
     return parsed_extract.where(is_record()).select("file_id", "record_no", *PRODUCT_EXTRACT.fields)

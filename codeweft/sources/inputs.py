@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from codeweft.functions.paths import library_of, without_extension
 from codeweft.libraries import LIST_FORMATS, ListScope, whole_library
-from codeweft.operators.joins import stack
+from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import filter_lists
 from codeweft.operators.ordering import assign_ids
 from codeweft.schemas import SCHEMAS, conform
 from codeweft.sources import folders
-from codeweft.sources.delimited import FileFormat, is_record, is_rejected, rejections
+from codeweft.sources.delimited import FileFormat, is_record, is_rejected, parse_files, rejections
+from codeweft.sources.deliveries import DELIVERY_FORMATS, files_of_kind
 from codeweft.sources.workbooks import parse_workbooks
 from codeweft.storage.database import Database, DatabaseStore
 from codeweft.storage.filesystem import SharedPath
@@ -85,7 +86,7 @@ class Inputs:
             text_files = [ListScope(library, (".txt", ".csv")) for library in source.lists]
             return self._with_stored_libraries(name, map(self.lines, text_files))
         if name == "raw_files" and source.deliveries:
-            return conform(self._deliveries(), name)
+            return conform(stack(*starmap(self._with_bytes, source.deliveries.items())), name)
         if name == "sheet_rows" and source.sheets:
             return conform(stack(*starmap(self._sheets, source.sheets.items())), name)
         return self._stored(name)
@@ -120,6 +121,14 @@ class Inputs:
         absent = [name for name in SCHEMAS["list_rows"].names if name not in lines.columns]
         return conform(lines.withColumns({name: F.lit(None) for name in absent}), "list_rows")
 
+    def parsed_deliveries(self, kind: str) -> DataFrame:
+        """The ``list`` or ``atc`` deliveries as the rows of ``parse_files``."""
+        form, root = DELIVERY_FORMATS[kind], self.source.deliveries.get(kind)
+        if root is None:
+            return parse_files(files_of_kind(self.table("raw_files"), kind), form)
+        files = files_of_kind(self._delivered_files(), kind)
+        return skew_join(folders.read_delimited(files, root, form), files, "file_path")
+
     def _stored(self, name: str) -> DataFrame:
         rows = self._find_stored(name)
         if rows is None:
@@ -140,25 +149,25 @@ class Inputs:
             return stack(*from_folders)
         return stack(*from_folders, stored.where(~library_of("list_path").isin(*self.source.lists)))
 
-    def _deliveries(self) -> DataFrame:
-        """Delivery folders as ``raw_files``, numbered in order of modification."""
+    @_once
+    def _delivered_files(self) -> DataFrame:
+        """The delivery folders as ``raw_files`` without bytes, numbered from the oldest."""
         listed = [
             self._files_below(root).withColumn("folder_kind", F.lit(kind))
             for kind, root in self.source.deliveries.items()
         ]
         folder_kind = F.col("folder_kind")
         extension = F.regexp_extract("file_path", r"\.(xml|xsd)\z", 1)
-        files = (
+        return materialize(
             assign_ids(stack(*listed), ["modified_at", "folder_kind", "file_path"], "file_id")
             .withColumn("file_kind", F.when(folder_kind == "xml", extension).otherwise(folder_kind))
             .withColumn("received_at", F.col("modified_at"))
             .where(F.col("file_kind") != "")
         )
-        contents = [
-            folders.read_whole_files(files.where(folder_kind == kind), root)
-            for kind, root in self.source.deliveries.items()
-        ]
-        return materialize(stack(*contents))
+
+    def _with_bytes(self, kind: str, root: str) -> DataFrame:
+        files = self._delivered_files().where(F.col("folder_kind") == kind)
+        return materialize(folders.read_whole_files(files, root))
 
     def _sheets(self, kind: str, root: str) -> DataFrame:
         files, is_workbook = self._files_below(root), F.col("file_path").endswith(".xlsx")

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import Protocol
 
@@ -14,8 +14,6 @@ from codeweft.storage.filesystem import SharedPath
 
 Tables = Mapping[str, DataFrame]
 
-PARTS_BEFORE_COMPACTION = 16
-
 
 class TableStore(Protocol):
     """What jobs need from the place where catalogs and dictionaries are kept."""
@@ -36,7 +34,7 @@ class FolderStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = SharedPath(spark, root)
+        self.root = SharedPath(spark, root)
         self._version = 0
         self._state = {"tables": {}, "marks": {}}
 
@@ -44,7 +42,7 @@ class FolderStore:
         entry = self._current()["tables"].get(table)
         if entry is None:
             return None
-        parts = [f"{self._root}/{part}" for part in entry["parts"]]
+        parts = [f"{self.root}/{part}" for part in entry["parts"]]
         return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*parts)
 
     def mark(self, name: str, default: object = None) -> object:
@@ -69,22 +67,17 @@ class FolderStore:
             entry = earlier.get(name, {"schema": rows.schema.jsonValue(), "parts": []})
             tables[name] = entry | {"parts": [*entry["parts"], part]}
 
-        draft = self._root / f"_commits/draft-{uuid.uuid4().hex}"
+        draft = self.root / f"_commits/draft-{uuid.uuid4().hex}"
         draft.create_text(json.dumps({"tables": tables, "marks": state["marks"] | (marks or {})}))
         draft.move_to(self._commit_file(version + 1))
 
-    def compact(self, table: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a table by ``fold`` of it, once appends have left it in many parts."""
-        if len(self._current()["tables"][table]["parts"]) > PARTS_BEFORE_COMPACTION:
-            self.commit(replace={table: fold(self.read(table))})
-
     def _write_part(self, table: str, rows: DataFrame) -> str:
         part = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{part}")
+        rows.write.parquet(f"{self.root}/{part}")
         return part
 
     def _commit_file(self, version: int) -> SharedPath:
-        return self._root / f"_commits/{version:010d}.json"
+        return self.root / f"_commits/{version:010d}.json"
 
     def _current(self) -> dict:
         """The newest commit, found by galloping search so that a long history costs little."""

@@ -1,7 +1,8 @@
 """Streams of changes to the Aurum medical dictionary. No change is ever too late.
 
-Each job follows a ``feed``, or without one replays ``medcode_updates``. Started again on the
-same output root, it resumes where it stopped.
+Each job follows a ``feed``, or without one replays ``medcode_updates``. Started again on the same
+output root, it resumes where it stopped. Its tables are in the ``FolderStore`` named after it
+below that root, and the ``current_*`` functions read them as of the last batch, at any time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from codeweft.libraries import AURUM_LISTS
 from codeweft.operators import alerts, changes
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize, materialize_measuring
-from codeweft.storage.store import Tables
-from codeweft.streaming.feeds import Feed, LiveTables, as_appended, first_sightings, replay
+from codeweft.storage.store import FolderStore, Tables
+from codeweft.streaming.feeds import Feed, first_sightings, replay
 
 
 def stream_dictionary_upsert(
@@ -23,14 +24,14 @@ def stream_dictionary_upsert(
 ) -> DataFrame:
     """Keep the Aurum medical dictionary current from a stream of late and repeated changes.
 
-    The stored dictionary starts from ``aurum_medcode``. Invalid changes are quarantined.
+    The stored dictionary starts from ``aurum_medcode``. Invalid changes go to the table
+    ``quarantine``.
     """
     inputs, output = open_job(spark, source, output_root)
-    feed = feed or replay(output, "stream_dictionary_upsert", inputs.table("medcode_updates"))
-    folds = {"versions": changes.newest_versions, "quarantine": as_appended}
-    live = LiveTables(output, "stream_dictionary_upsert", folds)
-    if live.store.read("versions") is None:
-        live.store.commit({"versions": changes.loaded_versions(inputs.table("aurum_medcode"))})
+    store = output.store("stream_dictionary_upsert")
+    feed = feed or replay(store, inputs.table("medcode_updates"))
+    if store.read("versions") is None:
+        store.commit(replace={"versions": changes.loaded_versions(inputs.table("aurum_medcode"))})
 
     def sort_out(updates: DataFrame) -> Tables:
         return {
@@ -38,8 +39,14 @@ def stream_dictionary_upsert(
             "quarantine": changes.invalid_changes(updates),
         }
 
-    live.follow(feed.read(spark, "medcode_updates"), feed, sort_out)
-    return changes.live_entries(live.read("versions"))
+    updates = feed.read(spark, "medcode_updates")
+    feed.follow(updates, store, sort_out, compact={"versions": _newest_versions})
+    return current_dictionary(store)
+
+
+def current_dictionary(store: FolderStore) -> DataFrame:
+    """The dictionary that :func:`stream_dictionary_upsert` keeps."""
+    return changes.live_entries(_newest_versions(store))
 
 
 def stream_list_alerts(
@@ -53,7 +60,8 @@ def stream_list_alerts(
     One row per list and code counts such changes and spans their times. None is withdrawn.
     """
     inputs, output = open_job(spark, source, output_root)
-    feed = feed or replay(output, "stream_list_alerts", inputs.table("medcode_updates"))
+    store = output.store("stream_list_alerts")
+    feed = feed or replay(store, inputs.table("medcode_updates"))
     listed = materialize(alerts.listed_entries(inputs.lines(AURUM_LISTS)))
     watched, most_concepts = materialize_measuring(
         alerts.watched_entries(listed), F.max("concepts")
@@ -61,11 +69,19 @@ def stream_list_alerts(
     arriving = changes.changed_versions(feed.read(spark, "medcode_updates")).select(
         "update_id", "medcodeid", "snomedctconceptid", "issued_at", "deleted"
     )
-
-    live = LiveTables(output, "stream_list_alerts", {"alerts": alerts.combine_alerts})
-    live.follow(
+    feed.follow(
         first_sightings(arriving),
-        feed,
+        store,
         lambda batch: {"alerts": alerts.new_alerts(batch, listed, watched, most_concepts or 0)},
+        compact={"alerts": current_alerts},
     )
-    return live.read("alerts")
+    return current_alerts(store)
+
+
+def current_alerts(store: FolderStore) -> DataFrame:
+    """All alerts that :func:`stream_list_alerts` has raised."""
+    return alerts.combine_alerts(store.read("alerts"))
+
+
+def _newest_versions(store: FolderStore) -> DataFrame:
+    return changes.newest_versions(store.read("versions"))

@@ -13,8 +13,7 @@ from codeweft.storage.scratch import temporary_table
 from codeweft.storage.store import FolderStore, Tables
 
 REPLAY_BATCHES = 3
-
-Fold = Callable[[DataFrame], DataFrame]
+BATCHES_PER_COMPACTION = 20
 
 
 @dataclass(frozen=True)
@@ -29,19 +28,54 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The feed as a stream with the declared schema of ``table``."""
         # By default Spark ignores a file dated a week before the newest; here none is too old.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(self.folder)
 
+    def follow(
+        self,
+        stream: DataFrame,
+        store: FolderStore,
+        apply: Callable[[DataFrame], Tables],
+        compact: Mapping[str, Callable[[FolderStore], DataFrame]] | None = None,
+    ) -> None:
+        """Append ``apply(batch)`` to the store for each batch of a stream made from this feed.
+
+        The batch number is committed with the rows, so a batch that Spark repeats after a
+        failure is not applied twice. A batch writes only its own rows; now and then the tables
+        in ``compact`` are replaced by the current content that their functions give.
+        """
+        spark = stream.sparkSession
+
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            # As a plain table the batch is computed once, and its joins are planned adaptively.
+            with temporary_table(spark, batch) as rows:
+                if batch_no > store.mark("batch", -1):
+                    store.commit(append=apply(rows), marks={"batch": batch_no})
+            if compact and (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+                store.commit(replace={table: current(store) for table, current in compact.items()})
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_checkpoint")
+        query = writer.outputMode("update").trigger(**trigger).foreachBatch(on_batch).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if store.mark("batch") is None:
+            # Nothing has arrived yet, but the tables should exist.
+            store.commit(append=apply(spark.createDataFrame([], stream.schema)))
 
-def replay(output: Output, name: str, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Feed:
+
+def replay(store: FolderStore, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that plays a stored table in several batches, to backfill a stream.
 
-    The copy is made once per output root, so an interrupted backfill resumes on the same files.
+    The copy is made once per store, so an interrupted backfill resumes on the same files.
     """
-    folder = output.root / f"{name}_feed"
+    folder = store.root / "replay"
     if not folder.exists():
-        with output.replacing(f"{name}_feed") as staged:
+        with Output(rows.sparkSession, str(store.root)).replacing("replay") as staged:
             per_file = math.ceil(rows.count() / batches)
             rows.write.option("maxRecordsPerFile", per_file).parquet(str(staged))
     return Feed(str(folder), max(1, folder.file_count() // (batches + 1)))
@@ -62,52 +96,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-class LiveTables:
-    """The tables that one stream keeps current, in a folder with the stream's checkpoint.
-
-    A batch only appends its own rows, so its cost does not grow with the tables. Each table has
-    a *fold* that turns the appended rows into its current content; it runs on reading, and now
-    and then to compact the table.
-    """
-
-    def __init__(self, output: Output, name: str, folds: Mapping[str, Fold]):
-        self.store: FolderStore = output.store(name)
-        self._checkpoint = f"{output.root}/{name}/_checkpoint"
-        self._folds = folds
-
-    def read(self, table: str) -> DataFrame:
-        """A table as of the last committed batch."""
-        return self._folds[table](self.store.read(table))
-
-    def follow(self, stream: DataFrame, feed: Feed, apply: Callable[[DataFrame], Tables]) -> None:
-        """Append ``apply(batch)`` for each batch of the stream.
-
-        The batch number is committed with the rows, so a batch that Spark repeats after a
-        failure is recognised and not applied twice.
-        """
-        spark = stream.sparkSession
-
-        def on_batch(batch: DataFrame, batch_no: int) -> None:
-            # As a plain table the batch is computed once, and its joins are planned adaptively.
-            with temporary_table(spark, batch) as rows:
-                if batch_no > self.store.mark("batch", -1):
-                    self.store.commit(append=apply(rows), marks={"batch": batch_no})
-            for table, fold in self._folds.items():
-                self.store.compact(table, fold)
-
-        trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self._checkpoint)
-        query = writer.outputMode("update").trigger(**trigger).foreachBatch(on_batch).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-        if self.store.mark("batch") is None:
-            self.store.commit(append=apply(spark.createDataFrame([], stream.schema)))
-
-
-def as_appended(rows: DataFrame) -> DataFrame:
-    """The fold of a table that only grows."""
-    return rows

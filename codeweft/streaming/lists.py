@@ -1,7 +1,8 @@
 """Streams of list lines and list deliveries, translated against a fixed Aurum dictionary.
 
 Each job follows a ``feed``, or without one replays the stored table. Started again on the same
-output root, it resumes where it stopped.
+output root, it resumes where it stopped. Its tables are in the ``FolderStore`` named after it
+below that root, and the ``current_*`` functions read them as of the last batch, at any time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from codeweft.sources.delimited import rejections
 from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize
-from codeweft.storage.store import Tables
-from codeweft.streaming.feeds import Feed, LiveTables, as_appended, first_sightings, replay
+from codeweft.storage.store import FolderStore, Tables
+from codeweft.streaming.feeds import Feed, first_sightings, replay
 
 # The kinds of line in the running report, by the number of Aurum entries for the line's code.
 LINE_KINDS = {
@@ -38,21 +39,19 @@ def stream_read_to_aurum(
 ) -> DataFrame:
     """Translate lines of Read lists as they arrive, giving each list's entry once.
 
-    The state holds only each list's codes, and no watermark ends it: a code may come again at
-    any time.
+    New rows are appended to the table ``entries``. The state holds only each list's codes, and
+    no watermark ends it: a code may come again at any time.
     """
     inputs, output = open_job(spark, source, output_root)
-    feed = feed or replay(output, "stream_read_to_aurum", inputs.lines(READ_LISTS))
-    dictionary = inputs.table("aurum_medcode")
+    store, dictionary = output.store("stream_read_to_aurum"), inputs.table("aurum_medcode")
+    feed = feed or replay(store, inputs.lines(READ_LISTS).select("list_path", "code"))
     lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS)
-
-    live = LiveTables(output, "stream_read_to_aurum", {"entries": as_appended})
-    live.follow(
+    feed.follow(
         first_sightings(select_keys(lines, code="code")),
-        feed,
+        store,
         lambda new_codes: {"entries": translation.read_to_aurum(new_codes, dictionary)},
     )
-    return live.read("entries")
+    return store.read("entries")
 
 
 def stream_conversion_counts(
@@ -63,9 +62,9 @@ def stream_conversion_counts(
 ) -> DataFrame:
     """Keep a running count of each Read list's empty, missing, single and ambiguous lines."""
     inputs, output = open_job(spark, source, output_root)
-    feed = feed or replay(output, "stream_conversion_counts", inputs.lines(READ_LISTS))
+    store = output.store("stream_conversion_counts")
+    feed = feed or replay(store, inputs.lines(READ_LISTS).select("list_path", "code"))
     per_code = materialize(entries_per_read_code(inputs.table("aurum_medcode")))
-    lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS).select("list_path", "code")
 
     def count_lines(batch: DataFrame) -> Tables:
         codes = batch.fillna("").groupBy("list_path", "code").agg(F.count("*").alias("lines"))
@@ -74,14 +73,17 @@ def stream_conversion_counts(
             F.sum(F.when(F.expr(holds), F.col("lines")).otherwise(0)).alias(kind)
             for kind, holds in LINE_KINDS.items()
         ]
-        return {"report": matched.groupBy("list_path").agg(*counts)}
+        return {"counts": matched.groupBy("list_path").agg(*counts)}
+
+    lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS).select("list_path", "code")
+    feed.follow(lines, store, count_lines, compact={"counts": current_counts})
+    return current_counts(store)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("list_path").agg(*[F.sum(kind).alias(kind) for kind in LINE_KINDS])
 
-    live = LiveTables(output, "stream_conversion_counts", {"report": add_up})
-    live.follow(lines, feed, count_lines)
-    return live.read("report")
+def current_counts(store: FolderStore) -> DataFrame:
+    """The report of :func:`stream_conversion_counts`: the sum of its batches."""
+    totals = [F.sum(kind).alias(kind) for kind in LINE_KINDS]
+    return store.read("counts").groupBy("list_path").agg(*totals)
 
 
 def stream_list_deliveries(
@@ -92,11 +94,12 @@ def stream_list_deliveries(
 ) -> DataFrame:
     """Watch delivered Read list files, and keep the Aurum translation of each newest version.
 
-    A removal notice withdraws a list. An unreadable file is quarantined and changes nothing.
+    A removal notice withdraws a list. An unreadable file goes to the table ``quarantine`` and
+    changes nothing.
     """
     inputs, output = open_job(spark, source, output_root)
-    feed = feed or replay(output, "stream_list_deliveries", inputs.table("raw_files"))
-    dictionary = inputs.table("aurum_medcode")
+    store, dictionary = output.store("stream_list_deliveries"), inputs.table("aurum_medcode")
+    feed = feed or replay(store, inputs.table("raw_files"))
 
     def translate(changes: DataFrame) -> Tables:
         parsed = changes.where(~F.col("removed"))
@@ -108,15 +111,17 @@ def stream_list_deliveries(
             "quarantine": rejections(parsed, "file_id", "file_path"),
         }
 
-    def of_newest_versions(entries: DataFrame) -> DataFrame:
-        current = skew_join(entries, live.read("versions"), "file_id", "left_semi")
-        return current.select(*entries.columns).distinct()
-
-    folds = {
-        "versions": deliveries.newest_changes,
-        "entries": of_newest_versions,
-        "quarantine": as_appended,
-    }
-    live = LiveTables(output, "stream_list_deliveries", folds)
-    live.follow(parse_list_changes(feed.read(spark, "raw_files")), feed, translate)
-    return live.read("entries")
+    compact = {"versions": current_versions, "entries": current_translations}
+    feed.follow(parse_list_changes(feed.read(spark, "raw_files")), store, translate, compact)
+    return current_translations(store)
+
+
+def current_versions(store: FolderStore) -> DataFrame:
+    """The newest change of each path that :func:`stream_list_deliveries` has seen."""
+    return deliveries.newest_changes(store.read("versions"))
+
+
+def current_translations(store: FolderStore) -> DataFrame:
+    """The Aurum entries of :func:`current_versions`, once even if a file came twice."""
+    versions, entries = current_versions(store), store.read("entries")
+    return skew_join(entries, versions, "file_id", "left_semi").select(*entries.columns).distinct()

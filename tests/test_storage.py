@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from codeweft import FolderStore
 from codeweft.layouts import Layout
 from codeweft.storage import scratch
-from codeweft.storage import store as stores
 from codeweft.storage.output import Output
 from tests.plain_readers import split_text
 from tests.support import read_tree, rows
@@ -79,15 +78,14 @@ def test_appending_other_columns_is_an_error(spark, store):
         store.commit(append={"numbers": spark.range(1).toDF("other")})
 
 
-def test_compaction_keeps_content_and_marks(spark, out, monkeypatch):
-    monkeypatch.setattr(stores, "PARTS_BEFORE_COMPACTION", 2)
+def test_a_new_reader_finds_the_newest_commit(spark, out):
     writer = FolderStore(spark, out)
-    for number in range(5):
-        writer.commit(append={"t": spark.range(number + 1)}, marks={"last": number})
-        writer.compact("t", lambda table: table.distinct())
+    writer.commit(append={"t": spark.range(2)}, marks={"first": True})
+    for number in range(12):
+        writer.commit(marks={"last": number})
+        assert FolderStore(spark, out).mark("last") == number
     reader = FolderStore(spark, out)
-    assert rows(reader.read("t")) == [(number,) for number in range(5)]
-    assert reader.mark("last") == 4
+    assert rows(reader.read("t")) == [(0,), (1,)] and reader.mark("first")
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from codeweft import FolderStore
 from codeweft.jobs import JOBS
-from codeweft.storage import store as stores
-from codeweft.streaming import dictionary_sql, lists, lists_sql
+from codeweft.streaming import dictionary_sql, feeds, lists, lists_sql
 from codeweft.streaming.feeds import Feed
 from tests.plain_readers import newest_changes
 from tests.support import bag, read_table, run_sql
@@ -45,7 +44,7 @@ def test_a_replay_runs_in_several_batches_and_only_once(spark, sample, out):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_resumes_after_a_crash(spark, awkward, tmp_path, out, monkeypatch, job):
+def test_a_stream_resumes_after_crashes(spark, awkward, tmp_path, out, monkeypatch, job):
     name, statement = STREAMS[job]
     table = pq.read_table(Path(awkward) / f"{name}.parquet")
     shuffled = random.Random(2).sample(range(table.num_rows), table.num_rows)
@@ -56,15 +55,23 @@ def test_a_stream_resumes_after_a_crash(spark, awkward, tmp_path, out, monkeypat
         for part in parts:
             pq.write_table(table.take(shuffled[part::3]), f"{feed.folder}/{part}.parquet")
 
-    def crash(*_) -> None:
-        raise RuntimeError("stopped after the rows were committed but before the offsets were")
+    def commit_and_crash(store: FolderStore, commit=FolderStore.commit, **changes) -> None:
+        commit(store, **changes)
+        if changes.get("marks") == {"batch": 1}:
+            raise RuntimeError("stopped after the rows were committed but before the offsets were")
+
+    def crash(store: FolderStore, commit=FolderStore.commit, **changes) -> None:
+        if changes.get("marks") == {"batch": 1}:
+            raise RuntimeError("stopped after the state was saved but before the rows were")
+        commit(store, **changes)
 
     arrive(0, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(FolderStore, "compact", crash)
-        JOBS[job](spark, awkward, out, feed)
+    for failure in (crash, commit_and_crash):
+        monkeypatch.setattr(FolderStore, "commit", failure)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            JOBS[job](spark, awkward, out, feed)
 
     arrive(2)
-    monkeypatch.setattr(stores, "PARTS_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
     expected = bag(run_sql(awkward, statement)) if statement else translated_deliveries(awkward)
     assert expected and bag(JOBS[job](spark, awkward, out, feed)) == expected
