@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from codeweft.jobs import JOBS, MODULES, jobs_of
+from codeweft.jobs import JOBS, MODULES, Job, jobs_of
 from codeweft.libraries import READ_BY_POSITION
 from codeweft.session import start_session
 from codeweft.sources.inputs import Source
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     job = JOBS[options.job]
     if options.describe:
-        print(f"{options.job}{inspect.signature(job)}\n\n{inspect.getdoc(job)}")
+        print(_description(job))
         return
 
     signature = inspect.signature(job)
@@ -73,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     add_pairs(given, "--lists", "LIBRARY=FOLDER", "folder tree of a library's list files")
     add_pairs(given, "--deliveries", "KIND=FOLDER", "delivered list, atc or xml files")
     add_pairs(given, "--sheets", "KIND=FOLDER", "category or outline spreadsheets")
+    given.add_argument(
+        "--ignore", action="append", default=[], metavar="NAME", help="a file name to leave out"
+    )
     given.add_argument("--read-by-position", action="store_true", help="ignore Read list headers")
     given.add_argument("--skip-unreadable", action="store_true", help="warn instead of failing")
     given.add_argument("--feed", metavar="FOLDER", help="arriving Parquet files, for a stream")
@@ -100,6 +103,7 @@ def _source(options: argparse.Namespace) -> Source:
         list_formats={"readcode": READ_BY_POSITION} if options.read_by_position else {},
         deliveries=dict(options.deliveries),
         sheets=dict(options.sheets),
+        ignored_names=options.ignore,
         skip_unreadable=options.skip_unreadable,
     )
 
@@ -123,6 +127,15 @@ def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
+def _description(job: Job) -> str:
+    settings = [
+        f"  --set {name}={json.dumps(parameter.default, separators=(',', ':'))}"
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.default not in (None, parameter.empty)
+    ]
+    return "\n".join([inspect.getdoc(job), *(["", "Defaults:"] if settings else []), *settings])
+
+
 def _overview() -> str:
     lines = []
     for module in MODULES:

@@ -110,8 +110,9 @@ def icd_links_snomed(
 ) -> DataFrame:
     """Map ICD-10 patterns to SNOMED concepts, and record where each concept came from.
 
-    ``icd10cm`` holds 0 if the preferred vocabulary led there and 1 if the fallback did. Takes
-    the keywords of :class:`PatternSettings`, as do the other jobs that map patterns.
+    ``icd10cm`` holds 0 if the preferred vocabulary led there and 1 if the fallback did.
+
+    Takes ``vocabularies``, ``wildcard`` and ``subfolders``; see :class:`PatternSettings`.
     """
     return _links(*open_job(spark, source, output_root), PatternSettings(**settings), "SNOMED")
 
@@ -119,7 +120,10 @@ def icd_links_snomed(
 def icd_links_read(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
-    """Map ICD-10 patterns to Read codes by way of SNOMED, and record where each came from."""
+    """Map ICD-10 patterns to Read codes by way of SNOMED, and record where each came from.
+
+    Takes ``vocabularies``, ``wildcard`` and ``subfolders``; see :class:`PatternSettings`.
+    """
     return _links(*open_job(spark, source, output_root), PatternSettings(**settings), "Read")
 
 
@@ -143,7 +147,10 @@ def icd_links_one_vocabulary(
 def icd_to_aurum(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
-    """Build Aurum medical lists from lists of ICD-10 patterns, with link files for checking."""
+    """Build Aurum medical lists from lists of ICD-10 patterns, with link files for checking.
+
+    Takes ``vocabularies``, ``wildcard`` and ``subfolders``; see :class:`PatternSettings`.
+    """
     inputs, output = open_job(spark, source, output_root)
     dictionary = inputs.table("aurum_medcode")
     mapping = _Mapping(inputs, output, PatternSettings(**settings), "SNOMED")
@@ -156,7 +163,10 @@ def icd_to_aurum(
 def icd_to_gold(
     spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
 ) -> DataFrame:
-    """Build GOLD medical lists from lists of ICD-10 patterns, with link files for checking."""
+    """Build GOLD medical lists from lists of ICD-10 patterns, with link files for checking.
+
+    Takes ``vocabularies``, ``wildcard`` and ``subfolders``; see :class:`PatternSettings`.
+    """
     inputs, output = open_job(spark, source, output_root)
     dictionary = inputs.table("gold_medcode")
     mapping = _Mapping(inputs, output, PatternSettings(**settings), "Read")
@@ -167,7 +177,10 @@ def icd_to_gold(
 
 
 def icd_pattern_matches(spark: SparkSession, source: SourceLike, **settings) -> DataFrame:
-    """Spell out each list's ICD patterns as the full codes that they stand for."""
+    """Spell out each list's ICD patterns as the full codes that they stand for.
+
+    Takes ``vocabularies``, ``wildcard`` and ``subfolders``; see :class:`PatternSettings`.
+    """
     inputs, mapping = open_inputs(spark, source), PatternSettings(**settings)
     icd = vocabulary.prefer_vocabulary(inputs.table("concept"), mapping.vocabularies)
     return vocabulary.match_code_patterns(mapping.patterns(inputs), icd).select(

@@ -2,7 +2,7 @@
 
 import logging
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import wraps
 from itertools import starmap
@@ -10,7 +10,7 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweft.functions.paths import library_of, without_extension
+from codeweft.functions.paths import library_of, name_of, without_extension
 from codeweft.libraries import LIST_FORMATS, ListScope, whole_library
 from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import filter_lists
@@ -43,6 +43,7 @@ class Source:
         list_formats: library name to a format other than its usual one.
         deliveries: ``list``, ``atc`` or ``xml`` to the folder of such delivered files.
         sheets: ``category`` or ``outline`` to a folder of Excel workbooks or delimited files.
+        ignored_names: names of files that no job should see, in whichever folder.
         skip_unreadable: warn about unreadable lists, sheets and records instead of failing.
     """
 
@@ -52,6 +53,7 @@ class Source:
     list_formats: Mapping[str, FileFormat] = field(default_factory=dict)
     deliveries: Mapping[str, str] = field(default_factory=dict)
     sheets: Mapping[str, str] = field(default_factory=dict)
+    ignored_names: Sequence[str] = ()
     skip_unreadable: bool = False
 
 
@@ -141,7 +143,14 @@ class Inputs:
         rows = DatabaseStore(self._spark, database).read(name) if database else None
         if rows is None and tables and SharedPath(self._spark, f"{tables}/{name}.parquet").exists():
             rows = self._spark.read.parquet(f"{tables}/{name}.parquet")
-        return None if rows is None else conform(rows, name)
+        if rows is None:
+            return None
+        rows = conform(rows, name)
+        return self._not_ignored(rows, "list_path") if "list_path" in rows.columns else rows
+
+    def _not_ignored(self, rows: DataFrame, path: str) -> DataFrame:
+        ignored = self.source.ignored_names
+        return rows.where(~name_of(path).isin(*ignored)) if ignored else rows
 
     def _with_stored_libraries(self, name: str, from_folders: Iterable[DataFrame]) -> DataFrame:
         stored = self._find_stored(name)
@@ -199,7 +208,7 @@ class Inputs:
 
     @_once
     def _listing(self, root: str) -> DataFrame:
-        return folders.list_tree(self._spark, root)
+        return self._not_ignored(folders.list_tree(self._spark, root), "file_path")
 
     def _files_below(self, root: str) -> DataFrame:
         return self._listing(root).where(~F.col("is_folder"))

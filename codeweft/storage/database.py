@@ -35,6 +35,10 @@ class DatabaseStore:
         self._database = database
         self._properties = dict(database.properties)
         self._jvm = spark.sparkContext._jvm
+        if jdbc_class := self._properties.get("driver"):
+            # Makes a class from --jars visible to this store's own connections.
+            jdbc = self._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(jdbc_class)
 
     def read(self, table: str) -> DataFrame | None:
         if not self._exists(table):

@@ -16,7 +16,7 @@ from codeweft.concurrency import run_together
 from codeweft.storage.filesystem import SharedPath
 
 _lock = threading.Lock()
-_folder_of_application: dict[str, str] = {}
+_scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
     with _lock:
-        if application not in _folder_of_application:
-            folder = SharedPath(spark, shared_folder(spark)) / f"codeweft-{uuid.uuid4().hex}"
+        if owner not in _scratch_folders:
+            folder = SharedPath(spark, owner[1]) / f"codeweft-{uuid.uuid4().hex}"
             folder.make_transient_folder()
-            _folder_of_application[application] = str(folder)
-    return f"{_folder_of_application[application]}/{uuid.uuid4().hex}"
+            _scratch_folders[owner] = str(folder)
+    return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,20 +9,19 @@ from codeweft.session import start_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Tests run thousands of tiny plans once each, so the optimizing compiler would only cost time.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # Tests run thousands of tiny plans once each, so the optimizing JIT compiler only costs time.
-    java_options = (
-        f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-    )
     session = start_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -62,7 +61,8 @@ def out(tmp_path) -> Path:
 @pytest.fixture
 def database() -> Database:
     """An embedded, in-memory database inside the tests' own JVM."""
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return Database(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
 @pytest.fixture(params=["folder", "database"])

@@ -16,7 +16,7 @@ def test_without_a_job_all_jobs_are_listed(capsys):
 
 def test_a_job_is_described(capsys):
     main(["similar_product_names", "--describe"])
-    assert "edits: int = 2" in capsys.readouterr().out
+    assert "--set edits=2" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

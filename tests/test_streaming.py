@@ -1,7 +1,11 @@
 """Streams give the batch answer whatever the arrival order, and survive a stop at a bad moment."""
 
+import os
 import random
+import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +17,7 @@ from codeweft.jobs import JOBS
 from codeweft.streaming import dictionary_sql, feeds, lists, lists_sql
 from codeweft.streaming.feeds import Feed
 from tests.plain_readers import newest_changes
-from tests.support import bag, read_table, run_sql
+from tests.support import bag, lists_of, read_table, rows, run_sql
 
 STREAMS = {
     "stream_read_to_aurum": ("list_rows", lists_sql.STREAM_READ_TO_AURUM),
@@ -75,3 +79,26 @@ def test_a_stream_resumes_after_crashes(spark, awkward, tmp_path, out, monkeypat
     monkeypatch.setattr(feeds, "BATCHES_PER_COMPACTION", 2)
     expected = bag(run_sql(awkward, statement)) if statement else translated_deliveries(awkward)
     assert expected and bag(JOBS[job](spark, awkward, out, feed)) == expected
+
+
+def test_a_report_can_be_read_while_its_stream_runs(spark, make_tables, tmp_path, out):
+    tables = make_tables(**lists_of({"readcode/a.txt": ["H33", None]}))
+    (tmp_path / "feed").mkdir()
+    feed = Feed(str(tmp_path / "feed"), interval="1 second")
+    store = FolderStore(spark, out / "stream_conversion_counts")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lists.stream_conversion_counts, spark, tables, out, feed)
+        try:
+            for batch, age_in_days in enumerate([0, 400]):
+                arriving = shutil.copy(f"{tables}/list_rows.parquet", tmp_path)
+                os.utime(arriving, (0, time.time() - age_in_days * 86_400))
+                os.rename(arriving, f"{feed.folder}/{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while store.mark("batch") != batch:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+                assert rows(lists.current_counts(store), "line_count") == [(2 * batch + 2,)]
+        finally:
+            for query in spark.streams.active:
+                query.stop()

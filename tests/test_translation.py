@@ -99,8 +99,15 @@ def test_an_unreadable_list_stops_the_job_unless_skipped(spark, make_tables, tmp
         translation.read_to_gold(spark, source, out)
     assert not out.exists()
 
-    translation.read_to_gold(spark, replace(source, skip_unreadable=True), out)
-    assert first_fields(out / "read_to_gold") == {"good.csv": ["10"]}
+    for leniency in ({"skip_unreadable": True}, {"ignored_names": ["bad.csv"]}):
+        translation.read_to_gold(spark, replace(source, **leniency), out)
+        assert first_fields(out / "read_to_gold") == {"good.csv": ["10"]}
+
+
+def test_ignored_names_leave_the_stored_library(spark, make_tables):
+    folder = make_tables(**lists_of({"readcode/a/notes.txt": [], "readcode/a/x.txt": []}))
+    preview = library.preview_conversion(spark, Source(folder, ignored_names=["notes.txt"]))
+    assert rows(preview, "list_path") == [("readcode/a/x.txt",)]
 
 
 def test_a_gold_entry_comes_once_for_each_concept(spark, make_tables, out):
