@@ -17,6 +17,7 @@ from codeweft.streaming.feeds import Feed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.job is None:

@@ -57,10 +57,12 @@ def finish_decoding(text: Column, encoding: str) -> Column:
 
 
 def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some editors put at its start."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether a quoted field is still open at the end of the text."""
     complete = rf"\A(?:{_record(separator)}{_LINE_END})*+\z"
     return text.contains('"') & ~text.rlike(complete)
 
@@ -72,6 +74,7 @@ def split_pieces(text: Column, separator: str, records: int) -> Column:
 
 
 def first_record(text: Column, separator: str) -> Column:
+    """The first record after any empty lines, still quoted."""
     return F.regexp_extract(text, rf"\A{_EMPTY_LINES}({_record(separator)})", 1)
 
 

@@ -13,20 +13,24 @@ _EXTENSION = r"(\.[^./]*)\z"
 
 
 def library_of(path: Column | str) -> Column:
+    """``readcode/asthma/broad.txt`` gives ``readcode``."""
     return F.substring_index(path, "/", 1)
 
 
 def name_of(path: Column | str) -> Column:
+    """``readcode/asthma/broad.txt`` gives ``broad.txt``."""
     return F.substring_index(path, "/", -1)
 
 
 def folder_of(path: Column | str) -> Column:
-    """Cuts by bytes, which unlike characters need no counting."""
+    """``readcode/asthma/broad.txt`` gives ``readcode/asthma``."""
+    # Bytes, unlike characters, can be cut without counting them.
     length = F.octet_length(path) - F.octet_length(name_of(path)) - 1
     return F.left(as_column(path).cast("binary"), length).cast("string")
 
 
 def relative_path(path: Column | str) -> Column:
+    """``readcode/asthma/broad.txt`` gives ``asthma/broad.txt``."""
     return F.substr(as_column(path), F.instr(path, "/") + 1)
 
 
@@ -51,6 +55,7 @@ def has_archive_segment(path: Column) -> Column:
 
 
 def without_extension(path: Column | str) -> Column:
+    """``a/b.v2.txt`` gives ``a/b.v2``."""
     return F.regexp_replace(path, _EXTENSION, "")
 
 

@@ -15,6 +15,7 @@ def is_exact(pattern: Column | str) -> Column:
 
 
 def match_kind(pattern: Column | str) -> Column:
+    """``exact`` or ``prefix``."""
     return F.when(is_exact(pattern), "exact").otherwise("prefix")
 
 

@@ -96,6 +96,7 @@ class CatalogScope(ListScope):
         return self.takes_folder(path) & paths.relative_path(path).contains("/")
 
     def takes_folder(self, path: Column) -> Column:
+        """Whether a folder becomes a group. Unlike a file, it may lie directly in the library."""
         taken = path.startswith(f"{self.library}/") & ~paths.has_hidden_segment(path)
         return taken & ~paths.has_archive_segment(path) if self.skip_archives else taken
 

@@ -93,18 +93,21 @@ def link_parents(numbered: DataFrame, earlier_tree: DataFrame | None = None) ->
 
 
 def group_table(tree: DataFrame) -> DataFrame:
+    """A tree's groups, as the catalog stores them."""
     return tree.where("node_kind = 'group'").selectExpr(
         "node_id AS group_id", "node_name AS group_name", "parent_id AS father_id"
     )
 
 
 def list_table(tree: DataFrame) -> DataFrame:
+    """A tree's lists, as the catalog stores them."""
     return tree.where("node_kind = 'list'").selectExpr(
         "node_id AS list_id", "node_name AS list_name", "parent_id AS group_id"
     )
 
 
 def list_ids(tree: DataFrame) -> DataFrame:
+    """The ``list_id`` and ``list_path`` of a tree's lists."""
     return tree.where("node_kind = 'list'").selectExpr("node_id AS list_id", "list_path")
 
 

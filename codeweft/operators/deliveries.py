@@ -61,4 +61,5 @@ def list_changes(parsed: DataFrame) -> DataFrame:
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:
+    """The winning change of each path, whatever the order of arrival."""
     return latest(changes, "file_path", VERSION_ORDER)

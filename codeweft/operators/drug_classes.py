@@ -33,7 +33,7 @@ def class_codelists(products: DataFrame) -> DataFrame:
 def class_coverage(products: DataFrame, gold_prodcode: DataFrame, routes: DataFrame) -> DataFrame:
     """Per class, the products that ``tiered_routes`` reach directly, indirectly or not at all."""
     reachable = routes.select("dmdcode", (F.col("route") == "direct").alias("direct")).distinct()
-    coded = gold_prodcode.select("prodcode", "dmdcode").distinct()
+    coded = drop_blank_keys(gold_prodcode, "dmdcode").select("prodcode", "dmdcode").distinct()
     members = with_classes(products).select("atc_class", "class_level", "prodcode").distinct()
     direct = F.col("direct")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from codeweft.functions.paths import folder_of, name_of
 from codeweft.functions.text import ordered_text
 from codeweft.layouts import AURUM_MEDICAL
-from codeweft.operators.joins import skew_join
+from codeweft.operators.joins import skew_join, tiled_join
 from codeweft.operators.lists import drop_blank_keys, lookup_codes, select_keys, to_layout
 
 
@@ -14,7 +14,8 @@ def expand_by_shared_value(
     members: DataFrame, dictionary: DataFrame, key: str, shared: str
 ) -> DataFrame:
     """The dictionary rows that have a member's ``shared`` value but no member's ``key``."""
-    related = lookup_codes(members.select("list_path", shared), dictionary, shared)
+    values = members.select("list_path", shared).distinct()
+    related = tiled_join(values, drop_blank_keys(dictionary, shared).distinct(), shared)
     return exclude_codes(related, members, key)
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 1000
+TILE_ROWS = 500
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
@@ -38,29 +38,32 @@ def tiled_join(
     """An inner equi-join for keys that may be frequent on both sides.
 
     Such a key is small going in and huge coming out, so adaptive execution does not notice it.
-    Its matches are cut into a grid of tiles with about ``tile_rows`` rows from each side, and
-    the tiles are shuffled apart. Other keys have one tile and are not copied.
+    Its matches are cut into a grid of tiles with about ``tile_rows`` rows from each side, and the
+    tiles are dealt out to a fixed number of tasks. All other keys take an ordinary join.
     """
     keys = _names(on)
+    tile = [*keys, "_rows", "_columns"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def bands(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    grids = bands(left, "_rows").join(bands(right, "_columns"), keys).where("_rows * _columns > 1")
+    wide = bands(right, "_columns").where("_columns > 1")
+    hot_left, other_left = (skew_join(left, wide, keys, how) for how in ("left_semi", "left_anti"))
+    grids = bands(hot_left, "_rows").join(wide, keys)
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            skew_join(side, grids, keys, "left")
-            .fillna(1, [own, other])
+            skew_join(side, grids, keys)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *tile)
         )
 
-    return (
-        placed(left, "_rows", "_columns")
-        .join(placed(right, "_columns", "_rows").hint("merge"), [*keys, "_rows", "_columns"])
-        .drop("_rows", "_columns")
+    tiles = placed(hot_left, "_rows", "_columns").join(
+        placed(right, "_columns", "_rows").hint("merge"), tile
     )
+    return stack(skew_join(other_left, right, keys), tiles.drop("_rows", "_columns"))
 
 
 def latest(rows: DataFrame, keys: str | Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -36,6 +36,7 @@ def category_runs(sheet_rows: DataFrame) -> DataFrame:
 
 
 def rows_without_category(sheet_rows: DataFrame) -> DataFrame:
+    """The rows that :func:`category_runs` skips."""
     rows = _of_kind(sheet_rows, "category").where(or_blank("c0") == "")
     return rows.withColumn("reason", F.lit("no_category"))
 

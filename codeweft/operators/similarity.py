@@ -186,9 +186,13 @@ def _verified(meetings: DataFrame, chunks: DataFrame, ratio: Fraction) -> DataFr
         aligned = skew_join(aligned, items, [f"set_{side}", "halvings", "chunk"])
 
     shared, union = F.col("shared"), F.expr("both_sizes - shared")
+    is_similar = _at_least(shared, ratio / (1 + ratio), F.col("both_sizes"))
     return (
-        aligned.groupBy(*pairs.columns)
-        .agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("shared"))
-        .where(_at_least(shared, ratio, union))
+        aligned.withColumn("shared", F.size(F.array_intersect("a", "b")))
+        # Most sets are one chunk, so most pairs are decided before the shuffle.
+        .where((F.col("halvings") > 0) | is_similar)
+        .groupBy(*pairs.columns)
+        .agg(F.sum(shared).alias("shared"))
+        .where(is_similar)
         .select("set_a", "set_b", (shared / union).alias("similarity"))
     )

@@ -21,6 +21,7 @@ _MATCH_KEY = ["match_kind", "stem"]
 
 
 def in_vocabulary(concept: DataFrame, *vocabularies: str) -> DataFrame:
+    """The concepts of some coding systems, valid or not."""
     return concept.where(F.col("vocabulary_id").isin(*vocabularies))
 
 

@@ -43,10 +43,12 @@ class PatternSettings:
     subfolders: bool = False
 
     def patterns(self, inputs: Inputs) -> DataFrame:
+        """The classified patterns of the lists in scope."""
         lines = inputs.lines(replace(libraries.PATTERN_LISTS, subfolders=self.subfolders))
         return vocabulary.classify_patterns(lines, self.wildcard)
 
     def links(self, inputs: Inputs, target: str) -> DataFrame:
+        """The links from those patterns to ``SNOMED`` or ``Read``."""
         graph = inputs.tables("concept", "concept_relationship")
         return vocabulary.icd_links(self.patterns(inputs), *graph, target, self.vocabularies)
 

@@ -16,6 +16,7 @@ DELIVERY_FORMATS = {"list": LIST_DELIVERY, "atc": PRODUCT_EXTRACT}
 
 
 def files_of_kind(raw_files: DataFrame, *kinds: str) -> DataFrame:
+    """The deliveries of some kinds. When they were received never matters."""
     return raw_files.where(F.col("file_kind").isin(*kinds)).drop("received_at")
 
 

@@ -94,6 +94,7 @@ class Inputs:
         return self._stored(name)
 
     def tables(self, *names: str) -> list[DataFrame]:
+        """Several whole tables."""
         return [self.table(name) for name in names]
 
     def entries(self, library: str) -> DataFrame:

@@ -29,6 +29,7 @@ class Catalog:
         return self._store.read(self._name(table))
 
     def codes_with_paths(self) -> DataFrame:
+        """The stored code table, with the path of each list."""
         codes = skew_join(self.read("code"), catalog.list_ids(self.read("tree")), "list_id")
         return codes.select("list_id", "list_path", "line_no", *self._profile.columns)
 

@@ -41,6 +41,7 @@ class DatabaseStore:
             jdbc.DriverRegistry.register(jdbc_class)
 
     def read(self, table: str) -> DataFrame | None:
+        """The table's rows, or None if there is no such table."""
         if not self._exists(table):
             return None
         splits = self._database.splits.get(table)
@@ -53,6 +54,7 @@ class DatabaseStore:
         )
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
+        """Empty and reload some tables and append to others, creating those that are absent."""
         changes = {**(replace or {}), **(append or {})}
         staging = {table: f"{_checked(table)}_{uuid.uuid4().hex[:12]}" for table in changes}
         try:

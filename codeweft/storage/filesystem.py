@@ -53,6 +53,7 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def file_count(self) -> int:
+        """The number of files at any depth below this folder."""
         return self._files.getContentSummary(self._path).getFileCount()
 
     def make_folder(self) -> None:
@@ -99,5 +100,6 @@ class SharedPath:
             self._files.cancelDeleteOnExit(self._path)
 
     def for_tasks(self) -> TaskPath:
+        """This path in a form that can be sent to executors."""
         uri = self._path.toUri()
         return TaskPath(uri.getScheme(), uri.getAuthority() or "", uri.getPath())

@@ -39,6 +39,7 @@ class FolderStore:
         self._state = {"tables": {}, "marks": {}}
 
     def read(self, table: str) -> DataFrame | None:
+        """The table's rows as of the newest commit, or None if it was never written."""
         entry = self._current()["tables"].get(table)
         if entry is None:
             return None
@@ -55,6 +56,7 @@ class FolderStore:
         append: Tables | None = None,
         marks: Mapping[str, object] | None = None,
     ) -> None:
+        """Replace some tables, append to others and set some marks, all or nothing."""
         state, version = self._current(), self._version
         tables = dict(state["tables"])
         changes = {**(replace or {}), **(append or {})}

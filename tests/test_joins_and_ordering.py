@@ -40,12 +40,12 @@ def test_a_hot_key_is_split_even_between_aggregates(spark, settings):
     assert "skew=true" in physical_plan(sized)
 
 
-def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(skewed):
+def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     right = skewed.selectExpr("key", "position AS other")
     joined = tiled_join(skewed, right, "key", tile_rows=50)
     assert bag(joined) == bag(skewed.join(right, "key"))
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
-    counts = [count for _, count in rows(per_task)]
+    counts = joined.rdd.glom().map(len).collect()
     assert max(counts) < sum(counts) / 3
 
 
