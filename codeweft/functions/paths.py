@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from codeweft.functions.text import as_column
 
-_EXTENSION = r"(\.[^./]*)\z"
-
 
 def library_of(path: Column | str) -> Column:
     """``readcode/asthma/broad.txt`` gives ``readcode``."""
@@ -24,9 +22,7 @@ def name_of(path: Column | str) -> Column:
 
 def folder_of(path: Column | str) -> Column:
     """``readcode/asthma/broad.txt`` gives ``readcode/asthma``."""
-    # Bytes, unlike characters, can be cut without counting them.
-    length = F.octet_length(path) - F.octet_length(name_of(path)) - 1
-    return F.left(as_column(path).cast("binary"), length).cast("string")
+    return _without_end(path, F.concat(F.lit("/"), name_of(path)))
 
 
 def relative_path(path: Column | str) -> Column:
@@ -54,19 +50,25 @@ def has_archive_segment(path: Column) -> Column:
     return path.rlike(r"\.(?:zip|rar|7z)(?:/|\z)")
 
 
+def extension_of(path: Column | str) -> Column:
+    """``a/b.v2.txt`` gives ``.txt``, and a name without a dot gives ``''``."""
+    after_dot = F.concat(F.lit("."), F.substring_index(path, ".", -1))
+    return F.when(name_of(path).contains("."), after_dot).otherwise("")
+
+
 def without_extension(path: Column | str) -> Column:
     """``a/b.v2.txt`` gives ``a/b.v2``."""
-    return F.regexp_replace(path, _EXTENSION, "")
+    return _without_end(path, extension_of(path))
 
 
 def with_suffix(path: Column | str, suffix: str) -> Column:
     """``a/b.txt`` with ``_extra`` gives ``a/b_extra.txt``."""
-    return F.concat(without_extension(path), F.lit(suffix), F.regexp_extract(path, _EXTENSION, 1))
+    return F.concat(without_extension(path), F.lit(suffix), extension_of(path))
 
 
 def lowered_output_path(path: Column | str, ending: str, subfolder: str = "") -> Column:
     """The relative folder, an optional subfolder, the lower-cased stem and a new ending."""
-    folder = F.regexp_replace(relative_path(path), r"[^/]*\z", "")
+    folder = _without_end(relative_path(path), name_of(path))
     stem = F.lower(without_extension(name_of(path)))
     return F.concat(folder, F.lit(f"{subfolder}/" if subfolder else ""), stem, F.lit(ending))
 
@@ -79,3 +81,9 @@ def pattern_list_path(path: Column | str) -> Column:
 def link_file_path(path: Column | str) -> Column:
     """Where the provenance of the codelist built from a list of ICD patterns is written."""
     return lowered_output_path(path, "_link.txt", "link")
+
+
+def _without_end(path: Column | str, end: Column) -> Column:
+    """Cuts by bytes, which unlike characters need no counting."""
+    length = F.octet_length(path) - F.octet_length(end)
+    return F.left(as_column(path).cast("binary"), length).cast("string")

@@ -90,7 +90,7 @@ def best_matches(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return pairs.groupBy("prodcode").agg(
         F.min_by("prodcodeid", F.struct(-score, "prodcodeid")).alias("prodcodeid"),
-        F.max(score).alias("score"),
+        F.round(F.max(score), 6).alias("score"),
     )
 
 

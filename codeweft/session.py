@@ -8,6 +8,11 @@ SETTINGS = {
     # Hot join keys are split at run time; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state grows with the library, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes plan building four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mapping; loading ICU's stalls every executor for seconds.
