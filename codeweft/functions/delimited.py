@@ -101,10 +101,10 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def tab_separated_line(columns: Iterable[str]) -> Column:
+def tab_separated_line(columns: Iterable[str], end: str = "\n") -> Column:
     """The named columns as one record with its line feed."""
     fields = ", ".join(_AS_FIELD.format(f"string(`{name}`)") for name in columns)
-    return F.expr(rf"concat_ws('\t', {fields}) || '\n'")
+    return F.concat(F.expr(rf"concat_ws('\t', {fields})"), F.lit(end))
 
 
 def tab_separated_array(column: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import name_of
-from codeweft.functions.text import or_blank, sorted_text
+from codeweft.functions.text import or_blank
 from codeweft.layouts import AURUM_MEDICAL
 from codeweft.operators.crosswalks import concept_read_codes
 from codeweft.operators.joins import membership, skew_join, stack, with_group_size
@@ -60,18 +60,25 @@ def code_matches(codes: DataFrame, match_counts: DataFrame) -> DataFrame:
 
 
 def conversion_audit(lists: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per list, from :func:`code_matches`: its yield, and its missing and ambiguous codes."""
-    missing, ambiguous = F.col("match_count") == 0, F.col("match_count") > 1
+    """Per list, from :func:`code_matches`: its ``name``, its yield and its ``missing_count``."""
     figures = matches.groupBy("list_path").agg(
         F.sum("match_count").alias("converted"),
         F.sum(F.col("line_count") - F.col("match_count")).alias("not_converted"),
-        F.count_if(missing).alias("missing_count"),
-        sorted_text(F.when(missing, F.col("code")), ";").alias("missing_codes"),
-        sorted_text(F.when(ambiguous, F.col("code")), ";").alias("ambiguous_codes"),
+        F.count_if(F.col("match_count") == 0).alias("missing_count"),
     )
     return for_every_list(lists.withColumn("name", name_of("list_path")), figures)
 
 
+def missing_codes(matches: DataFrame) -> DataFrame:
+    """Each list's codes without a match, as the items of a long report cell."""
+    return _as_items(matches.where("match_count = 0"))
+
+
+def ambiguous_codes(matches: DataFrame) -> DataFrame:
+    """Each list's codes with several matches, as the items of a long report cell."""
+    return _as_items(matches.where("match_count > 1"))
+
+
 def ambiguous_rows(lines: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
     """All Aurum entries of each listed Read code that has several ``candidates``."""
     entries = drop_blank_keys(aurum_medcode, "cleansedreadcode").distinct()
@@ -213,3 +220,7 @@ def dangling_values(**checks: tuple[DataFrame, DataFrame]) -> DataFrame:
         .where(~F.col("known"))
         .drop("known")
     )
+
+
+def _as_items(codes: DataFrame) -> DataFrame:
+    return codes.selectExpr("list_path", "array(code) AS item", "';' AS lead", "code AS text")

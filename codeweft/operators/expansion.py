@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import folder_of, name_of
-from codeweft.functions.text import ordered_text
 from codeweft.layouts import AURUM_MEDICAL
 from codeweft.operators.joins import skew_join, tiled_join
 from codeweft.operators.lists import drop_blank_keys, lookup_codes, select_keys, to_layout
 
+REPEATS_PER_ITEM = 10_000
+
 
 def expand_by_shared_value(
     members: DataFrame, dictionary: DataFrame, key: str, shared: str
@@ -55,12 +56,21 @@ def sibling_overlap(extras: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def overlap_summary(overlap: DataFrame) -> DataFrame:
-    """Per list, :func:`sibling_overlap` as the text ``name:code,code;name:code``."""
-    once_per_line = F.array_join(F.array_repeat("medcodeid", F.col("line_count").cast("int")), ",")
-    text = F.concat("other_name", F.lit(":"), "codes")
+    """:func:`sibling_overlap` as the items of the long report cell ``name:code,code;name:code``."""
+    pair, other = ["list_path", "other_path"], name_of("other_path")
+    firsts = overlap.groupBy(*pair).agg(F.min("medcodeid").alias("first_code"))
+    # A code is spelled out once per line. If there are very many, they make several items.
+    skips = F.sequence(F.lit(0), F.col("line_count") - 1, F.lit(REPEATS_PER_ITEM))
+    repeats = F.least(F.expr("line_count - skipped"), F.lit(REPEATS_PER_ITEM))
+    opens = F.expr("medcodeid = first_code AND skipped = 0")
+    codes = F.array_join(F.array_repeat("medcodeid", repeats.cast("int")), ",")
     return (
-        overlap.groupBy("list_path", name_of("other_path").alias("other_name"))
-        .agg(ordered_text(once_per_line, "medcodeid", ",").alias("codes"))
-        .groupBy("list_path")
-        .agg(ordered_text(text, "other_name", ";").alias("present_in_other_files"))
+        skew_join(overlap, firsts, pair)
+        .withColumn("skipped", F.explode(skips))
+        .select(
+            "list_path",
+            F.array(other, "medcodeid", F.col("skipped").cast("string")).alias("item"),
+            F.when(opens, ";").otherwise(",").alias("lead"),
+            F.concat_ws(":", F.when(opens, other), codes).alias("text"),
+        )
     )

@@ -8,7 +8,7 @@ from codeweft.operators import changes, translation
 from codeweft.operators.audit import dangling_values
 from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.vocabulary import in_vocabulary
-from codeweft.plans.translation import write_mirrored
+from codeweft.plans.translation import publish_mirrored
 from codeweft.schemas import conform
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.scratch import materialize
@@ -94,7 +94,7 @@ def dictionary_change_impact(
     affected = impact.select("list_path").distinct()
     updated = stack(dictionary.join(newest, "medcodeid", "left_anti"), changes.live_entries(newest))
     refreshed = translation.read_to_aurum(skew_join(lines, affected, "list_path"), updated)
-    write_mirrored(output, "refreshed_lists", materialize(refreshed), AURUM_MEDICAL, affected)
+    publish_mirrored(output, "refreshed_lists", refreshed, AURUM_MEDICAL, affected)
     return impact
 
 

@@ -14,14 +14,14 @@ from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import (
     as_aurum_entries,
     claim_output_paths,
-    for_every_list,
     list_sizes,
     select_keys,
     to_layout,
 )
+from codeweft.operators.long_cells import with_cells
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
 from codeweft.storage.output import Output
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize, materialize_all
 
 
 def expand_by_concept(
@@ -121,8 +121,7 @@ def _publish_report(inputs: Inputs, output: Output, extras: DataFrame) -> DataFr
     name = with_suffix(name_of("list_path"), EXTRA_SUFFIX)
     lists = inputs.files(libraries.AURUM_LISTS).withColumn("name", name)
     overlap = expansion.sibling_overlap(extras, inputs.lines(libraries.AURUM_LISTS))
-    report = materialize(
-        for_every_list(list_sizes(lists, extras, "extra_count"), expansion.overlap_summary(overlap))
-    )
-    output.write_report("expansion_report.txt", report, EXPANSION_REPORT, REPORT_ORDER)
-    return report
+    report, overlap = materialize_all(list_sizes(lists, extras, "extra_count"), overlap)
+    cells = {"present_in_other_files": expansion.overlap_summary(overlap)}
+    output.write_report("expansion_report.txt", report, EXPANSION_REPORT, REPORT_ORDER, cells)
+    return with_cells(report, cells)

@@ -1,5 +1,7 @@
 """Translate whole libraries of lists, and publish each as a mirrored folder tree."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from codeweft import layouts, libraries
@@ -8,9 +10,10 @@ from codeweft.functions.paths import relative_path
 from codeweft.layouts import Layout
 from codeweft.operators import audit, translation
 from codeweft.operators.lists import counted_codes, drop_blank_keys
+from codeweft.operators.long_cells import with_cells
 from codeweft.sources.inputs import Inputs, SourceLike, open_job
 from codeweft.storage.output import Output
-from codeweft.storage.scratch import materialize, materialize_all
+from codeweft.storage.scratch import materialize
 
 
 def read_to_aurum(
@@ -22,12 +25,12 @@ def read_to_aurum(
     of :func:`read_conversion_audit`; returns one row per list and entry.
     """
     inputs, output = open_job(spark, source, output_root)
-    codes = materialize(counted_codes(inputs.lines(libraries.READ_LISTS)))
-    converted, report = materialize_all(
-        translation.read_to_aurum(codes, inputs.table("aurum_medcode")), _read_audit(inputs, codes)
-    )
-    _publish(
-        output, "read_to_aurum", converted, layouts.AURUM_MEDICAL, report, layouts.AUDIT_REPORT
+    matches = _read_matches(inputs)
+    converted = translation.read_to_aurum(matches, inputs.table("aurum_medcode"))
+    converted, _ = run_together(
+        spark,
+        partial(publish_mirrored, output, "read_to_aurum", converted, layouts.AURUM_MEDICAL),
+        partial(_publish_audit, output, inputs.files(libraries.READ_LISTS), matches),
     )
     return converted
 
@@ -41,9 +44,7 @@ def read_conversion_audit(
     number of codes that are lost.
     """
     inputs, output = open_job(spark, source, output_root)
-    report = materialize(_read_audit(inputs, counted_codes(inputs.lines(libraries.READ_LISTS))))
-    _write_report(output, "read_to_aurum", report, layouts.AUDIT_REPORT)
-    return report
+    return _publish_audit(output, inputs.files(libraries.READ_LISTS), _read_matches(inputs))
 
 
 def snomed_to_gold(
@@ -56,12 +57,11 @@ def snomed_to_gold(
     """
     inputs, output = open_job(spark, source, output_root)
     codes = materialize(counted_codes(inputs.lines(libraries.CONCEPT_LISTS)))
-    converted, report = materialize_all(
-        translation.snomed_to_gold(codes, *inputs.tables("aurum_medcode", "gold_medcode")),
-        _snomed_report(inputs, codes),
-    )
-    _publish(
-        output, "snomed_to_gold", converted, layouts.GOLD_MEDICAL, report, layouts.CONVERSION_REPORT
+    converted = translation.snomed_to_gold(codes, *inputs.tables("aurum_medcode", "gold_medcode"))
+    converted, _ = run_together(
+        spark,
+        partial(publish_mirrored, output, "snomed_to_gold", converted, layouts.GOLD_MEDICAL),
+        partial(_publish_report, output, "snomed_to_gold", _snomed_report(inputs, codes)),
     )
     return converted
 
@@ -72,9 +72,7 @@ def snomed_conversion_report(
     """Report how much of each SNOMED concept list reaches the GOLD dictionary."""
     inputs, output = open_job(spark, source, output_root)
     codes = counted_codes(inputs.lines(libraries.CONCEPT_LISTS))
-    report = materialize(_snomed_report(inputs, codes))
-    _write_report(output, "snomed_to_gold", report, layouts.CONVERSION_REPORT)
-    return report
+    return _publish_report(output, "snomed_to_gold", _snomed_report(inputs, codes))
 
 
 def read_to_gold(
@@ -83,9 +81,8 @@ def read_to_gold(
     """Turn exported Read concept codes into full GOLD medical lists."""
     inputs, output = open_job(spark, source, output_root)
     lines = inputs.lines(libraries.READ_EXPORTS)
-    converted = materialize(translation.read_to_gold(lines, inputs.table("gold_medcode")))
-    write_mirrored(output, "read_to_gold", converted, layouts.GOLD_MEDICAL)
-    return converted
+    converted = translation.read_to_gold(lines, inputs.table("gold_medcode"))
+    return publish_mirrored(output, "read_to_gold", converted, layouts.GOLD_MEDICAL)
 
 
 def snomed_to_aurum(
@@ -94,9 +91,8 @@ def snomed_to_aurum(
     """Turn SNOMED concept lists into Aurum medical lists, with every entry of each concept."""
     inputs, output = open_job(spark, source, output_root)
     lines = inputs.lines(libraries.CONCEPT_LISTS)
-    converted = materialize(translation.snomed_to_aurum(lines, inputs.table("aurum_medcode")))
-    write_mirrored(output, "snomed_to_aurum", converted, layouts.AURUM_MEDICAL)
-    return converted
+    converted = translation.snomed_to_aurum(lines, inputs.table("aurum_medcode"))
+    return publish_mirrored(output, "snomed_to_aurum", converted, layouts.AURUM_MEDICAL)
 
 
 def aurum_to_gold(
@@ -108,10 +104,8 @@ def aurum_to_gold(
     """
     inputs, output = open_job(spark, source, output_root)
     dictionaries = inputs.tables("aurum_medcode", "gold_medcode")
-    lines = inputs.lines(libraries.AURUM_LISTS)
-    converted = materialize(translation.aurum_to_gold(lines, *dictionaries))
-    write_mirrored(output, "aurum_to_gold", converted, layouts.GOLD_MEDICAL)
-    return converted
+    converted = translation.aurum_to_gold(inputs.lines(libraries.AURUM_LISTS), *dictionaries)
+    return publish_mirrored(output, "aurum_to_gold", converted, layouts.GOLD_MEDICAL)
 
 
 def products_by_code(
@@ -162,30 +156,41 @@ def products_by_hierarchy(
     )
 
 
-def write_mirrored(
+def publish_mirrored(
     output: Output,
     name: str,
     rows: DataFrame,
     layout: Layout,
     even_if_empty: DataFrame | None = None,
-) -> None:
-    """Write each list at its own relative path below ``name``, sorted by its first column."""
-    path, order = relative_path("list_path"), layout.columns[:1]
-    output.write_codelists(name, rows, layout, path, order, even_if_empty)
-
-
-def _read_audit(inputs: Inputs, codes: DataFrame) -> DataFrame:
-    matches = audit.code_matches(codes, audit.entries_per_read_code(inputs.table("aurum_medcode")))
-    return audit.conversion_audit(inputs.files(libraries.READ_LISTS), matches).withColumnsRenamed(
-        {"missing_codes": "missing_readcodes", "ambiguous_codes": "duplicated_readcodes"}
+) -> DataFrame:
+    """Compute the rows, and write each list at its relative path, sorted by its first column."""
+    rows, path = materialize(rows), relative_path("list_path")
+    output.write_codelists(name, rows, layout, path, layout.columns[:1], even_if_empty)
+    return rows
+
+
+def _read_matches(inputs: Inputs) -> DataFrame:
+    codes = counted_codes(inputs.lines(libraries.READ_LISTS))
+    per_code = audit.entries_per_read_code(inputs.table("aurum_medcode"))
+    return materialize(audit.code_matches(codes, per_code))
+
+
+def _publish_audit(output: Output, lists: DataFrame, matches: DataFrame) -> DataFrame:
+    report = materialize(audit.conversion_audit(lists, matches))
+    cells = {
+        "missing_readcodes": audit.missing_codes(matches),
+        "duplicated_readcodes": audit.ambiguous_codes(matches),
+    }
+    output.write_report(
+        "read_to_aurum_report.txt", report, layouts.AUDIT_REPORT, audit.REPORT_ORDER, cells
     )
+    return with_cells(report, cells)
 
 
 def _snomed_report(inputs: Inputs, codes: DataFrame) -> DataFrame:
     per_concept = audit.gold_entries_per_concept(*inputs.tables("aurum_medcode", "gold_medcode"))
     matches = audit.code_matches(codes, per_concept)
-    report = audit.conversion_audit(inputs.files(libraries.CONCEPT_LISTS), matches)
-    return report.drop("missing_codes", "ambiguous_codes")
+    return audit.conversion_audit(inputs.files(libraries.CONCEPT_LISTS), matches)
 
 
 def _publish_products(
@@ -196,26 +201,14 @@ def _publish_products(
     converted: DataFrame,
     report_layout: Layout = layouts.CONVERSION_REPORT,
 ) -> DataFrame:
-    converted = materialize(converted)
-    report = materialize(audit.conversion_counts(lists, lines, converted))
-    _publish(output, name, converted, layouts.AURUM_PRODUCT, report, report_layout)
+    converted = publish_mirrored(output, name, converted, layouts.AURUM_PRODUCT)
+    _publish_report(output, name, audit.conversion_counts(lists, lines, converted), report_layout)
     return converted
 
 
-def _publish(
-    output: Output,
-    name: str,
-    converted: DataFrame,
-    layout: Layout,
-    report: DataFrame,
-    report_layout: Layout,
-) -> None:
-    run_together(
-        converted.sparkSession,
-        lambda: write_mirrored(output, name, converted, layout),
-        lambda: _write_report(output, name, report, report_layout),
-    )
-
-
-def _write_report(output: Output, name: str, report: DataFrame, layout: Layout) -> None:
+def _publish_report(
+    output: Output, name: str, report: DataFrame, layout: Layout = layouts.CONVERSION_REPORT
+) -> DataFrame:
+    report = materialize(report)
     output.write_report(f"{name}_report.txt", report, layout, audit.REPORT_ORDER)
+    return report

@@ -19,8 +19,9 @@ from codeweft.concurrency import run_together
 from codeweft.functions.delimited import tab_separated_line
 from codeweft.functions.text import as_column
 from codeweft.layouts import Layout
+from codeweft.operators.long_cells import FRAGMENT_ORDER, as_fragments
 from codeweft.storage.filesystem import SharedPath
-from codeweft.storage.scratch import materialize_measuring, shared_folder
+from codeweft.storage.scratch import materialize, materialize_measuring, shared_folder
 from codeweft.storage.store import FolderStore
 from codeweft.storage.trees import TreeWriter
 
@@ -116,9 +117,23 @@ class Output:
         if count or (self.root / f"{name}_refused").exists():
             self.write_table(f"{name}_refused", refused)
 
-    def write_report(self, name: str, rows: DataFrame, layout: Layout, order: Order) -> None:
-        """Publish one headed tab-separated file, even if there are no rows."""
+    def write_report(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        order: Order,
+        cells: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Publish one headed tab-separated file, even if there are no rows.
+
+        The last columns of the layout may be given as long ``cells``, which are streamed.
+        """
         path, line = F.lit("report"), tab_separated_line(layout.columns)
+        if cells:
+            plain, long = layout.columns[: -len(cells)], layout.columns[-len(cells) :]
+            rows = materialize(as_fragments(rows, plain, [cells[column] for column in long]))
+            line, order = F.col("text"), [*order, *FRAGMENT_ORDER]
         with self.replacing(name) as staged, self._staging_folder() as tree:
             self._write_files(tree, rows, path, line, order, layout.encoding, layout.header)
             if (tree / "report").exists():

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from codeweft import Source
-from codeweft.layouts import AURUM_MEDICAL
+from codeweft.layouts import AUDIT_REPORT, AURUM_MEDICAL, EXPANSION_REPORT
 from codeweft.plans import expansion, library, quality, translation
+from tests.plain_readers import split_text
 from tests.support import first_fields, lists_of, read_tree, records, rows, write_tree
 
 AURUM = records(
@@ -66,6 +67,41 @@ def test_read_lists_become_a_mirrored_tree_with_a_report(spark, make_tables, out
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "layout"),
+    [
+        (translation.read_conversion_audit, "read_to_aurum_report.txt", AUDIT_REPORT),
+        (expansion.expansion_report, "expansion_report.txt", EXPANSION_REPORT),
+    ],
+)
+def test_streamed_reports_hold_the_returned_rows(
+    spark, sample, out, many_partitions, job, name, layout
+):
+    report = rows(job(spark, sample, out), "name", "list_path", *layout.columns[1:])
+    expected = [
+        [str(value).encode("latin-1", "replace").decode("latin-1") for value in (row[0], *row[2:])]
+        for row in report
+    ]
+    assert split_text((out / name).read_bytes().decode("latin-1"), "\t")[1:] == expected
+
+
+def test_a_streamed_cell_is_quoted_as_a_whole(spark, make_tables, out):
+    lists = lists_of({"readcode/a.txt": ["A", 'B"', "C\tD", "H33"]})
+    translation.read_conversion_audit(spark, make_tables(**lists, **DICTIONARIES), out)
+    report = (out / "read_to_aurum_report.txt").read_text()
+    assert report.endswith('\na.txt\t2\t2\t"A;B"";C\tD"\tH33\n')
+
+
+def test_a_code_on_very_many_lines_is_spelled_out_in_full(spark, make_tables, out):
+    lists = {
+        "snomed/a.txt": [{"code": "1", "snomedctconceptid": "c1"}],
+        "snomed/b.txt": ["3"] * 25_000,
+    }
+    expansion.expansion_report(spark, make_tables(**lists_of(lists), **DICTIONARIES), out)
+    first_line = (out / "expansion_report.txt").read_text().splitlines()[1]
+    assert first_line == "a_extra.txt\t1\tb.txt:" + ",".join(["3"] * 25_000)
+
+
 def test_a_rerun_replaces_the_tree_and_keeps_the_old_one(spark, make_tables, out):
     for name in ("first", "second"):
         folder = make_tables(**lists_of({f"readcode/{name}.txt": ["h33"]}), **DICTIONARIES)
