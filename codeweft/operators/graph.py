@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from codeweft.concurrency import run_together
 from codeweft.operators.joins import skew_join, stack
-from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring
+from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring, release
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -58,6 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links, unsettled = materialize(links), True
     while unsettled:
+        earlier = links
         # Large star: a node's higher neighbours move to its lowest neighbour.
         links = skew_join(links, lowest_neighbours(links, "low"), "low", "left").select(
             high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
@@ -71,5 +72,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, unsettled = materialize_measuring(
             links.groupBy(high, low).agg(F.bool_or("moved").alias("moved")), F.count_if("moved")
         )
+        release(earlier)
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return stack(links.selectExpr("high AS node", "low AS component"), centres)

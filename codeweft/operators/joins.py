@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 500
@@ -13,6 +13,24 @@ def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of ``tables`` has, in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """A hash that is equal on both sides wherever Spark finds the keys equal."""
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    if all(key in ours and ours[key] == theirs.get(key) for key in keys):
+        return F.xxhash64(*keys)
+    widened = left.select(keys).union(right.select(keys)).schema
+    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, widened)])
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -24,12 +42,13 @@ def skew_join(
     partitioning of its own, and a sort key that compares faster than paths with long common
     beginnings. A side that Spark measures to be small is still broadcast.
 
-    Only inner joins can split ``right``; for the others it should be unique on the key.
+    Only inner joins can split ``right``; for the others it should be unique on the key. Keys of
+    different types are hashed as the wider one, so they match as they would in a plain join.
     """
     keys = _names(on)
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    name, key_hash = unused_name("key_hash", left, right), _key_hash(left, right, keys)
+    left, right = (side.withColumn(name, key_hash) for side in (left, right))
+    return left.join(right, [name, *keys], how).drop(name)
 
 
 def tiled_join(

@@ -96,8 +96,12 @@ class SharedPath:
         try:
             yield self
         finally:
-            self._files.delete(self._path, True)
-            self._files.cancelDeleteOnExit(self._path)
+            self.remove_own()
+
+    def remove_own(self) -> None:
+        """Remove a folder that this run made under a name of its own choosing."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def for_tasks(self) -> TaskPath:
         """This path in a form that can be sent to executors."""

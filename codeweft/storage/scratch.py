@@ -3,32 +3,30 @@
 A written table cuts lineage, outlives any executor, and gives the optimizer its true size.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from codeweft.concurrency import run_together
 from codeweft.storage.filesystem import SharedPath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writers: dict[SparkSession, tuple[int, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="codeweft-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, without one, a folder in its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_codeweft"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -43,11 +41,41 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return a scan of the result."""
+    """Compute ``rows`` now and return a scan of the result. Its shuffle files are freed."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        SharedPath(table.sparkSession, _table_paths.pop(table)).remove_own()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    The session's own setting returns when the last of several concurrent writers is done.
+    """
+    with _lock:
+        writers, setting = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = writers + 1, setting
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            writers, _ = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, setting
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, setting)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "shared"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,9 +32,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(test_data) -> str:
     """A realistic library of about a thousand lists."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
