@@ -142,20 +142,22 @@ def _post_segments(
     """Deal filled segments out to buckets by their signature, packed as one row per bucket.
 
     Two holders of a signature are enough to show that it is shared. Its other holders in the
-    batch are dealt out by id instead, with their distance to the leader in ``leads``, so that no
-    common passage can flood a bucket. Short keys may collide, which only overstates sharing.
+    batch are dealt out by id instead, so that no common passage can flood a bucket. Their *lead*
+    is one more than their distance to the leader, and that of all other entries is 0. Short keys
+    may collide, which only overstates sharing.
     """
     for batch in slices(batches, "text"):
         cut = Segments(*shingle_sets(batch["text"], width), ratio)
         signatures, views = scramble(cut.signature[cut.filled]), cut.view[cut.filled]
         holders = batch["doc_id"].to_numpy()[cut.owner[views]]
         leaders, _, places = _leaders(signatures, holders)
-        surplus = places >= 2
+        leads = (holders - leaders + 1) * (places >= 2)
+        surplus = leads != 0
         signatures[surplus] = scramble(holders[surplus])
         bucket = ((signatures >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         used, lengths = np.unique(bucket, return_counts=True)
-        keys, leads = signatures.astype(np.int32), (holders - leaders) * surplus
+        keys = signatures.astype(np.int32)
         lists = [to_lists(each[order], lengths) for each in (keys, holders, leads, cut.home[views])]
         names = ["bucket", "keys", "holders", "leads", "homes"]
         yield pa.record_batch([used.astype(np.int32), *lists], names)
@@ -165,7 +167,7 @@ def _tally_bucket(postings: pa.Table) -> pa.Table:
     keys, holders, leads, homes = (
         from_lists(postings[name])[0] for name in ("keys", "holders", "leads", "homes")
     )
-    anchors, shared = holders - leads, leads != 0
+    anchors, shared = holders - leads + 1, leads != 0
     undecided = np.flatnonzero(~shared)
     anchors[undecided], counts, _ = _leaders(keys[undecided], holders[undecided])
     shared[undecided] = counts > 1
