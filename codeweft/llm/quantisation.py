@@ -110,13 +110,14 @@ def fit_index(
 ) -> tuple[Quantiser, HammingTables]:
     """Learn codes from ``sample``, and tables that suit ``population`` vectors.
 
-    The tables are calibrated on the hardest case: sample vectors paired with made-up neighbours
-    whose cosine is exactly ``threshold``.
+    The tables are calibrated on the hardest case: vectors that the codes were not learned from,
+    paired with made-up neighbours whose cosine is exactly ``threshold``.
     """
     random = np.random.default_rng(seed)
     units = normalized(sample)
-    quantiser = Quantiser.fit(units, random)
-    origins, others = units[random.integers(len(units), size=(2, TRIAL_PAIRS))]
+    seen, unseen = units[: (len(units) + 1) // 2], units[len(units) // 2 :]
+    quantiser = Quantiser.fit(seen, random)
+    origins, others = unseen[random.integers(len(unseen), size=(2, TRIAL_PAIRS))]
     # Half of the neighbours lie towards other vectors, and half in any direction.
     noise = random.normal(size=origins.shape) * np.resize([1e-6, 1e6], (TRIAL_PAIRS, 1))
     away = others + noise
