@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.operators.joins import skew_join, stack
+from codeweft.operators.joins import skew_join, stack, tiled_join
 from codeweft.storage.scratch import materialize, materialize_measuring
 
 # Splitting a bucket costs about as much per name as checking this many pairs.
@@ -51,7 +51,7 @@ def names_within(
         entries, pairs_before = skew_join(entries, crowded, "bucket", "left_semi"), pairs
 
     entries = stack(*settled, entries)
-    candidates = skew_join(
+    candidates = tiled_join(
         entries.where("is_source").selectExpr("bucket", "name AS source_name"),
         entries.where("NOT is_source").selectExpr("bucket", "name AS target_name"),
         "bucket",

@@ -52,7 +52,7 @@ def sibling_overlap(extras: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumnRenamed("code", "medcodeid")
     )
     wanted = extras.select(folder, "list_path", "medcodeid")
-    return skew_join(wanted, held, ["folder", "medcodeid"]).where("list_path != other_path")
+    return tiled_join(wanted, held, ["folder", "medcodeid"]).where("list_path != other_path")
 
 
 def overlap_summary(overlap: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codeweft.storage.scratch import materialize_measuring
+
 TILE_ROWS = 500
 
 
@@ -57,32 +59,71 @@ def tiled_join(
     """An inner equi-join for keys that may be frequent on both sides.
 
     Such a key is small going in and huge coming out, so adaptive execution does not notice it.
-    Its matches are cut into a grid of tiles with about ``tile_rows`` rows from each side, and the
-    tiles are dealt out to a fixed number of tasks. All other keys take an ordinary join.
+    The keys are therefore counted first, which reads both sides once more. The matches of a hot
+    key are cut into a grid of tiles with about ``tile_rows`` rows from each side. Any other key
+    is a single tile, and one join handles them all.
     """
     keys = _names(on)
-    tile = [*keys, "_rows", "_columns"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = stack(left.select(*keys, F.lit(1).alias("_left")), right.select(*keys))
+    counts = sides.groupBy(*keys).agg(
+        F.count("_left").alias("_rows"), F.count_if(F.isnull("_left")).alias("_columns")
+    )
+    grids = _hot_grids(counts, tile_rows)
+    if grids is None:
+        return skew_join(left, right, keys)
+    return _join_tiles(left, right, grids).drop("_rows", "_columns")
+
 
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+def pairs_within(
+    rows: DataFrame, on: str | Sequence[str], identity: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Every two rows with the same key, once, as structs ``a`` and ``b`` in order of ``identity``.
 
-    wide = bands(right, "_columns").where("_columns > 1")
-    hot_left, other_left = (skew_join(left, wide, keys, how) for how in ("left_semi", "left_anti"))
-    grids = bands(hot_left, "_rows").join(wide, keys)
+    Like a :func:`tiled_join` of ``rows`` with itself, but over one triangle of each grid.
+    """
+    keys = _names(on)
+    members = rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias("a"))
+    others, in_order = members.withColumnRenamed("a", "b"), F.expr(f"a.{identity} < b.{identity}")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.count("*").alias("_columns"))
+    grids = _hot_grids(counts, tile_rows)
+    if grids is None:
+        return skew_join(members, others, keys).where(in_order)
+    pairs = _join_tiles(members, others, grids, wanted="_rows <= _columns")
+    return pairs.where(in_order | F.expr("_rows < _columns")).select(
+        *keys,
+        F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
+        F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("b"),
+    )
+
+
+def _hot_grids(counts: DataFrame, tile_rows: int) -> DataFrame | None:
+    """The keys with more matches than a tile holds, with the size of their grids; or None."""
+    hot = counts.where(F.col("_rows").cast("double") * F.col("_columns") > tile_rows**2)
+    bands = {name: F.ceil(F.col(name) / tile_rows) for name in ("_rows", "_columns")}
+    grids, count = materialize_measuring(hot.withColumns(bands), F.count("*"))
+    return grids if count else None
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, grids: DataFrame, wanted: str = "true"
+) -> DataFrame:
+    """Join the ``wanted`` tiles. They are small going in, so the number of tasks is fixed."""
+    tile, keys = grids.columns, grids.drop("_rows", "_columns").columns
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one of its own side's bands, copied to every band of the other."""
         return (
-            skew_join(side, grids, keys)
+            skew_join(side, grids, keys, "left")
+            .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .where(wanted)
             .repartition(tasks, *tile)
         )
 
-    tiles = placed(hot_left, "_rows", "_columns").join(
-        placed(right, "_columns", "_rows").hint("merge"), tile
-    )
-    return stack(skew_join(other_left, right, keys), tiles.drop("_rows", "_columns"))
+    columns = placed(right, "_columns", "_rows").hint("merge")
+    return placed(left, "_rows", "_columns").join(columns, tile)
 
 
 def latest(rows: DataFrame, keys: str | Sequence[str], order: Sequence[str]) -> DataFrame:

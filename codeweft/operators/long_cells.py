@@ -17,12 +17,29 @@ FRAGMENT_ORDER = ("part", "item")
 
 
 def with_cells(rows: DataFrame, cells: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each cell as one value, which must fit one task. It is built only if it is selected."""
-    joined = ordered_text(F.concat("lead", "text"), "item")
-    value = F.substr(joined, F.length(F.min_by("lead", "item")) + 1)
-    for name, items in cells.items():
-        rows = rows.join(items.groupBy("list_path").agg(value.alias(name)), "list_path", "left")
-    return rows.fillna("", list(cells))
+    """Add each cell as one value, which must fit one task. It is built only if it is selected.
+
+    Items are range-partitioned and joined into blocks of text where they lie, so the task that
+    finishes a cell receives just a few strings.
+    """
+    items = stack(*[cell.withColumn("cell", F.lit(name)) for name, cell in cells.items()])
+    blocks = (
+        items.repartitionByRange("list_path", "cell", "item")
+        .withColumn("block", F.spark_partition_id())
+        .groupBy("list_path", "cell", "block")
+        .agg(
+            ordered_text(F.concat("lead", "text"), "item").alias("text"),
+            F.min_by("lead", "item").alias("lead"),
+        )
+    )
+
+    def value(name: str) -> Column:
+        text, block = (F.when(F.col("cell") == name, F.col(each)) for each in ("text", "block"))
+        after_first_lead = F.length(F.min_by("lead", block)) + 1
+        return F.substr(ordered_text(text, block), after_first_lead).alias(name)
+
+    values = blocks.groupBy("list_path").agg(*map(value, cells))
+    return rows.join(values, "list_path", "left").fillna("", list(cells))
 
 
 def as_fragments(rows: DataFrame, columns: Sequence[str], cells: Sequence[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from codeweft.layouts import AURUM_MEDICAL, AURUM_PRODUCT, GOLD_MEDICAL
 from codeweft.operators import crosswalks
 from codeweft.operators.joins import skew_join
 from codeweft.operators.lists import drop_blank_keys, lookup_codes, select_keys, to_layout
+from codeweft.storage.scratch import materialize
 
 
 def read_to_aurum(lines: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
@@ -14,6 +15,13 @@ def read_to_aurum(lines: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
     return to_layout(lookup_codes(members, aurum_medcode, "cleansedreadcode"), AURUM_MEDICAL)
 
 
+def matches_to_aurum(matches: DataFrame, aurum_medcode: DataFrame) -> DataFrame:
+    """:func:`read_to_aurum` for distinct codes whose ``match_count`` is known already."""
+    members = matches.where("match_count > 0").selectExpr("list_path", "code AS cleansedreadcode")
+    entries = drop_blank_keys(aurum_medcode, "cleansedreadcode").distinct()
+    return to_layout(skew_join(members, entries, "cleansedreadcode"), AURUM_MEDICAL)
+
+
 def read_to_gold(lines: DataFrame, gold_medcode: DataFrame) -> DataFrame:
     """Each list's GOLD entries: all those with one of its Read codes."""
     members = select_keys(lines, readcode="code")
@@ -55,6 +63,7 @@ def products_by_code_or_name(
     """Each list's Aurum products by dm+d code or name, once for each product that leads there."""
     members = select_keys(lines, prodcode="code").distinct()
     listed = gold_prodcode.join(members.select("prodcode").distinct(), "prodcode", "left_semi")
+    listed = materialize(listed.select("prodcode", "dmdcode", "productname"))
     paired = skew_join(members, crosswalks.either_key_crosswalk(listed, aurum_prodcode), "prodcode")
     products = skew_join(paired, aurum_prodcode.distinct(), "prodcodeid")
     return to_layout(products, AURUM_PRODUCT, "prodcode")

@@ -93,12 +93,14 @@ def icd_links(
 ) -> DataFrame:
     """Per list and ``target`` code, the patterns and ICD codes that lead there.
 
-    Routes are traced once through the vocabulary and shared by all lists.
+    Routes are traced once from each concept that a pattern matches, and shared by all lists.
     """
     if target not in ROUTES:
         raise ValueError(f"target must be one of {sorted(ROUTES)}, not {target!r}")
-    icd = here = prefer_vocabulary(concept, vocabularies)
-    routes = icd.select(F.col("concept_id").alias("icd_id"), "concept_id")
+    icd, here = prefer_vocabulary(concept, vocabularies), in_vocabulary(concept, *vocabularies)
+    stems = patterns.select(*_MATCH_KEY).distinct()
+    matched = skew_join(_under_match_keys(icd), stems, _MATCH_KEY, "left_semi")
+    routes = matched.select(F.col("concept_id").alias("icd_id"), "concept_id")
     for vocabulary in ROUTES[target]:
         there = in_vocabulary(concept, vocabulary)
         routes, here = follow_relationships(routes, relationships, here, there), there

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from codeweft.operators import ordering
-from codeweft.operators.joins import skew_join, tiled_join, with_group_size
+from codeweft.operators.joins import pairs_within, skew_join, tiled_join, with_group_size
 from tests.support import bag, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -27,6 +27,13 @@ def test_skew_join_is_a_plain_join(spark, skewed, how):
     assert bag(skew_join(skewed, right, "key", how)) == bag(skewed.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("kind", ["int", "decimal(10, 0)", "string"])
+def test_skew_join_matches_keys_of_another_type(spark, skewed, how, kind):
+    right = spark.range(3).select(F.col("id").cast(kind).alias("key"), "id")
+    assert bag(skew_join(skewed, right, "key", how)) == bag(skewed.join(right, "key", how))
+
+
 def test_a_hot_key_is_split_even_between_aggregates(spark, settings):
     settings(
         {
@@ -49,6 +56,14 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(skewed, settings):
     assert max(counts) < sum(counts) / 3
 
 
+@pytest.mark.parametrize("tile_rows", [50, 1000])
+def test_pairs_within_a_key_come_once_and_in_order(skewed, tile_rows):
+    pairs = pairs_within(skewed, "key", "position", tile_rows)
+    others = skewed.selectExpr("key", "position AS other")
+    expected = skewed.join(others, "key").where("position < other")
+    assert bag(pairs, "a.position", "b.position") == bag(expected, "position", "other")
+
+
 @pytest.mark.parametrize("cut", ["position", "range"])
 def test_blocked_scans_equal_plain_windows(skewed, cut):
     data, keys, order = skewed.dropna(subset="key"), ["key"], ["position"]
