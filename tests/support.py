@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from codeweft.jobs import JOBS
@@ -109,8 +109,8 @@ def running_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[di
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET timezone = 'UTC'")
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -119,7 +119,22 @@ def physical_plan(table: DataFrame) -> str:
 
 
 def assert_scalable(table: DataFrame) -> None:
-    assert not re.search(UNSCALABLE_STEPS, physical_plan(table))
+    step = re.search(UNSCALABLE_STEPS, physical_plan(table))
+    assert not step, f"the plan has a {step[0]}"
+
+
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``watch`` every table before it is written; that is where jobs do most work."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **keywords) -> None:
+        watch(writer._df)
+        write(writer, *arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
 
 
 def write_tree(root: Path, files: dict[str, str | bytes]) -> str:

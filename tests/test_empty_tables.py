@@ -1,7 +1,7 @@
 import pytest
 
 from codeweft.jobs import JOBS
-from tests.support import run_job, running_ahead, write_tables
+from tests.support import assert_scalable, run_job, running_ahead, watching_writes, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -11,7 +11,7 @@ def results(request, spark, tmp_path_factory):
     def run(job: str) -> list:
         return run_job(spark, job, empty, root / job).collect()
 
-    with running_ahead(request, run) as started:
+    with watching_writes(assert_scalable), running_ahead(request, run) as started:
         yield started
 
 

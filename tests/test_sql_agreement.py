@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from codeweft.jobs import MODULES, jobs_of
-from tests.support import assert_scalable, bag, run_job, run_sql, running_ahead
+from tests.support import assert_scalable, bag, run_job, run_sql, running_ahead, watching_writes
 
 
 def _statements() -> dict[str, str]:
@@ -32,7 +32,7 @@ def outcomes(request, spark, sample, awkward, tmp_path_factory):
         assert_scalable(result)
         return result.toArrow(), run_sql(folders[tables], STATEMENTS[job])
 
-    with running_ahead(request, run) as started:
+    with watching_writes(assert_scalable), running_ahead(request, run) as started:
         yield started
 
 
