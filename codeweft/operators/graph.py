@@ -1,45 +1,85 @@
-"""Reachability and connected components in a logarithmic number of passes.
+"""Reachability and connected components, without a limit on depth.
 
 Every pass ends in a stored table, so plans stay short and a lost executor costs one pass.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.concurrency import run_together
-from codeweft.operators.joins import skew_join, stack
-from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring, release
+from codeweft.operators.joins import skew_join, stack, tiled_join
+from codeweft.storage.scratch import materialize, materialize_measuring, release
+
+# A search that is still going after this many steps is on a long chain, and starts to jump.
+SINGLE_STEPS = 12
+# Jumps are doubled only if that multiplies their number by no more than this.
+JUMP_GROWTH = 8
+# Up to this many edges from a node, its matches are in proportion to the rows that reach it.
+SMALL_DEGREE = 32
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``origin`` with every ``node`` that it reaches, itself included, and the ``distance``.
 
-    ``edges`` has ``source`` and ``target``. Each pass doubles the length of the jumps, and so
-    the distance covered. Cycles do no harm: the search ends when a pass fails to reach its
-    greatest possible distance, because nothing can then lie beyond.
+    ``edges`` has ``source`` and ``target``. A frontier spreads from the origins and only new pairs
+    are stored, so edges that no origin reaches add no pairs, and cycles do no harm.
     """
-    spark = edges.sparkSession
-    reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("distance"))
-    jumps = edges.where("source != target").selectExpr("source AS node", "target")
-    reached, jumps = materialize_all(reached.distinct(), jumps.distinct())
-    length = 1
+    steps = edges.where("source != target").selectExpr("source AS node", "target").distinct()
+    steps = materialize(steps)
+    start = origins.selectExpr("origin", "origin AS node", "0L AS distance").distinct()
+    has_hubs = not steps.groupBy("node").count().where(F.col("count") > SMALL_DEGREE).isEmpty()
+    join = tiled_join if has_hubs else skew_join
+    levels = [materialize(start)]
+    for _ in range(SINGLE_STEPS):
+        frontier, farthest = _new_pairs(join(levels[-1], steps, "node"), 1, stack(*levels))
+        if farthest is None:
+            release(steps, frontier)
+            return stack(*levels)
+        levels.append(frontier)
+    return _follow_chains(levels, steps)
+
+
+def _new_pairs(moves: DataFrame, length: int, reached: DataFrame) -> tuple[DataFrame, int | None]:
+    """Where ``moves`` of one ``length`` lead that is not yet reached, and the greatest distance."""
+    ends = moves.groupBy("origin", F.col("target").alias("node"))
+    ends = ends.agg((F.min("distance") + length).alias("distance"))
+    new = ends.join(reached, ["origin", "node"], "left_anti")
+    return materialize_measuring(new, F.max("distance"))
+
+
+def _follow_chains(levels: list[DataFrame], steps: DataFrame) -> DataFrame:
+    """Finish a deep search by jumps that double, in the components where it is still going."""
+    components = connected_components(steps.toDF("a", "b"))
+    going = skew_join(levels[-1], components, "node").select("component").distinct()
+    nodes = skew_join(components, going, "component", "left_semi")
+    jumps = materialize(skew_join(steps, nodes, "node", "left_semi"))
+    release(steps)
+    length, covered = 1, len(levels) - 1
     while True:
-        further = skew_join(reached, jumps, "node").select(
-            "origin", F.col("target").alias("node"), (F.col("distance") + length).alias("distance")
-        )
-        nearest = stack(reached, further).groupBy("origin", "node")
-        nearest = nearest.agg(F.min("distance").cast("long").alias("distance"))
-        doubled = skew_join(jumps.toDF("start", "node"), jumps, "node").where("start != target")
-        (reached, farthest), jumps = run_together(
-            spark,
-            partial(materialize_measuring, nearest, F.max("distance")),
-            partial(materialize, doubled.selectExpr("start AS node", "target").distinct()),
-        )
-        length *= 2
-        if farthest != length - 1:
-            return reached
+        if _can_double(jumps):
+            doubled = tiled_join(jumps.toDF("start", "node"), jumps, "node")
+            doubled = doubled.where("start != target").selectExpr("start AS node", "target")
+            shorter, jumps, length = jumps, materialize(doubled.distinct()), 2 * length
+            release(shorter)
+        if len(levels) > SINGLE_STEPS:
+            parts, levels = levels, [materialize(stack(*levels))]
+            release(*parts)
+        reached = stack(*levels)
+        frontier = reached.where(F.col("distance") > covered - length)
+        further, farthest = _new_pairs(tiled_join(frontier, jumps, "node"), length, reached)
+        levels.append(further)
+        covered += length
+        if farthest != covered:
+            release(jumps)
+            return stack(*levels)
+
+
+def _can_double(jumps: DataFrame) -> bool:
+    ends = jumps.selectExpr("stack(2, node, 1D, target, 0D) AS (node, leaves)")
+    degrees = ends.groupBy("node").agg(
+        F.sum("leaves").alias("leaving"), F.sum(1 - F.col("leaves")).alias("arriving")
+    )
+    doubled, present = degrees.selectExpr("sum(leaving * arriving)", "sum(leaving)").first()
+    return bool(present) and doubled <= JUMP_GROWTH * present
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 from codeweft.operators.graph import connected_components, shortest_paths
 from codeweft.plans import concepts
-from tests.support import bag, lists_of, records, rows
+from tests.support import bag, lists_of, records, rows, watching_writes
 
 
 def breadth_first(edges: list[tuple], origin: int) -> dict[int, int]:
@@ -41,6 +41,17 @@ def test_shortest_paths_equal_breadth_first_search(spark, many_partitions):
     )
 
 
+def test_a_hub_that_no_origin_reaches_adds_no_pairs(spark):
+    chain = [(n, n + 1) for n in range(20)]
+    hub = [edge for n in range(1000, 1300) for edge in ((n, 500), (500, -n))]
+    sizes = []
+    with watching_writes(lambda table: sizes.append(table.count())):
+        edges = spark.createDataFrame(chain + hub, "source long, target long")
+        found = shortest_paths(spark.range(1).toDF("origin"), edges)
+    assert rows(found) == [(0, n, n) for n in range(21)]
+    assert max(sizes) <= len(chain + hub)
+
+
 def test_components_equal_breadth_first_search(spark, many_partitions):
     edges = tangled_graph()
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
