@@ -1,16 +1,17 @@
 """Find lists that copy, resemble or contain one another, and codes that go together."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import folder_of, library_of
-from codeweft.operators.joins import skew_join, stack, tiled_join, with_group_size
+from codeweft.operators.joins import pairs_within, skew_join, stack, tiled_join, with_group_size
 from codeweft.operators.lists import select_keys
 from codeweft.operators.ordering import assign_ids
 from codeweft.operators.similarity import identical_sets, similar_sets, similarity_components
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize, materialize_all
 
 
 def duplicate_lists(lines: DataFrame) -> DataFrame:
@@ -24,15 +25,11 @@ def duplicate_lists(lines: DataFrame) -> DataFrame:
 
 def near_duplicate_lists(lines: DataFrame, threshold: float) -> DataFrame:
     """Every pair of lists in one library whose Jaccard similarity reaches ``threshold``."""
-    sets, distinct = _without_copies(lines)
+    sets, distinct = _without_copies(_code_sets(lines))
     links = similar_sets(distinct, threshold)
-    among_copies = sets.where("set_id = keeper AND copies > 1").selectExpr(
-        "keeper AS set_a", "keeper AS set_b", "1D AS similarity"
-    )
-    copies = sets.select("keeper", "set_id")
-    halves = skew_join(copies.toDF("set_a", "a"), stack(links, among_copies), "set_a")
+    among_copies = _with_itself(sets).withColumn("similarity", F.lit(1.0))
     return (
-        tiled_join(materialize(halves), copies.toDF("set_b", "b"), "set_b")
+        _for_all_copies(stack(links, among_copies), sets)
         .where("set_a != set_b OR a < b")
         .selectExpr("least(a, b) AS path_a", "greatest(a, b) AS path_b", "similarity")
     )
@@ -40,7 +37,7 @@ def near_duplicate_lists(lines: DataFrame, threshold: float) -> DataFrame:
 
 def list_families(lines: DataFrame, threshold: float) -> DataFrame:
     """Each list's family: all the lists that chains of similar pairs link it to."""
-    sets, distinct = _without_copies(lines)
+    sets, distinct = _without_copies(_code_sets(lines))
     families = similarity_components(distinct, threshold)
     placed = skew_join(sets, families.withColumnRenamed("node", "keeper"), "keeper", "left")
     placed = placed.selectExpr("set_id AS list_path", "coalesce(component, keeper) AS family_path")
@@ -51,15 +48,17 @@ def list_families(lines: DataFrame, threshold: float) -> DataFrame:
 def folder_overlap(lines: DataFrame) -> DataFrame:
     """The pairs of lists in one folder that share codes, and how their sets relate.
 
-    Lists meet only through a code that both hold; pairs without one are never formed.
+    Equal lists are compared as one, and lists meet only through a code that both hold.
     """
-    codes = select_keys(lines, code="code").distinct()
-    members = materialize(
-        with_group_size(codes, "list_path", "size").select(
-            folder_of("list_path").alias("folder"), "code", "list_path", "size"
-        )
+    sets, distinct = _without_copies(_code_sets(lines, folder_of))
+    shared = (
+        pairs_within(materialize(distinct), ["pool", "item"], "set_id")
+        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size AS ours", "b.size AS theirs")
+        .groupBy("set_a", "set_b", "ours", "theirs")
+        .agg(F.count("*").alias("shared_count"))
     )
-    a, b = (members.toDF("folder", "code", f"path_{side}", f"size_{side}") for side in "ab")
+    equal = dict.fromkeys(["ours", "theirs", "shared_count"], F.col("size"))
+    pairs = _for_all_copies(stack(shared, _with_itself(sets).withColumns(equal)), sets)
     all_of_a, all_of_b = F.expr("shared_count = size_a"), F.expr("shared_count = size_b")
     relation = (
         F.when(all_of_a & all_of_b, "equal")
@@ -68,10 +67,14 @@ def folder_overlap(lines: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        tiled_join(a, b, ["folder", "code"])
-        .where("path_a < path_b")
-        .groupBy("path_a", "path_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_count"))
+        pairs.where("set_a != set_b OR a < b")
+        .selectExpr(
+            "least(a, b) AS path_a",
+            "greatest(a, b) AS path_b",
+            "if(a < b, ours, theirs) AS size_a",
+            "if(a < b, theirs, ours) AS size_b",
+            "shared_count",
+        )
         .withColumn("relation", relation)
     )
 
@@ -79,55 +82,86 @@ def folder_overlap(lines: DataFrame) -> DataFrame:
 def companion_codes(lines: DataFrame, min_lists: int, min_confidence: float) -> DataFrame:
     """Codes whose ``companion`` is in at least ``min_lists`` and ``min_confidence`` of their lists.
 
-    A companion may be absent from only a few of a code's lists, so it must turn up in one of
-    the code's smallest few. Only those are searched for candidates. The larger lists are just
-    asked whether they hold a candidate, so no list is ever paired with itself in full.
+    Codes that are in exactly the same lists are searched as one. Candidates come from the
+    smallest lists (:func:`companion_candidates`). The larger lists are just asked whether they
+    hold a candidate, so no list is ever paired with itself in full.
     """
-    share = Fraction(min_confidence).limit_denominator(10_000)
-    confident = f"(lists * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    codes = with_group_size(select_keys(lines, code="code").distinct(), "code", "lists")
-    frequent = materialize(codes.where(F.col("lists") >= min_lists))
-    frequent = with_group_size(frequent, "list_path", "size")
-    members = materialize(
-        assign_ids(frequent, ["size", "list_path"], "rank", within=["code"]).select(
-            "list_path",
-            "code",
-            F.col("lists").alias("code_lists"),
-            F.expr("lists - rank").alias("larger_lists"),
-            F.greatest(F.lit(min_lists), F.expr(confident)).alias("needed"),
-        )
-    )
-    companions = members.selectExpr(
-        "list_path", "code AS companion", "code_lists AS companion_lists", "larger_lists AS ahead"
+    codes = with_group_size(select_keys(lines, set_id="code").distinct(), "set_id", "lists")
+    sets, distinct = _without_copies(
+        codes.where(f"lists >= {min_lists}").selectExpr("0 AS pool", "set_id", "list_path AS item")
     )
-    is_searched = F.expr("larger_lists + 1 >= needed")
-    rule = ["code", "companion", "code_lists", "companion_lists", "needed"]
-
+    members = materialize(_ranked_lists(distinct, min_lists, min_confidence))
+    rule = ["set_a", "set_b", "code_lists", "companion_lists", "needed"]
     candidates = materialize(
-        skew_join(members.where(is_searched), companions, "list_path")
-        .where("code != companion AND companion_lists >= needed")
+        companion_candidates(members, min_lists)
         .groupBy(*rule)
-        .agg(F.count("*").alias("found"), F.min("ahead").alias("ahead"))
-        .where("found + ahead >= needed")
+        .agg(F.count("*").alias("found"), F.min("remaining").alias("searched_until"))
     )
-    asked = skew_join(candidates, members.where(~is_searched).select("code", "list_path"), "code")
-    confirmed = skew_join(asked, companions, ["list_path", "companion"], "left_semi")
+
+    lists = members.select("set_a", "list_path", "remaining")
+    asked = tiled_join(candidates, lists, "set_a").where("remaining < searched_until")
+    held = members.selectExpr("list_path", "set_a AS set_b")
+    confirmed = skew_join(asked, held, held.columns, "left_semi").withColumn("found", F.lit(1))
+    rules = stack(candidates, confirmed).groupBy(*rule).agg(F.sum("found").alias("both_lists"))
+    counts = ["code_lists", "companion_lists", "both_lists"]
+    inseparable = _with_itself(sets).withColumns(dict.fromkeys(counts, F.col("size")))
     return (
-        stack(candidates, confirmed.withColumn("found", F.lit(1)))
-        .groupBy(*rule)
-        .agg(F.sum("found").alias("both_lists"))
-        .where("both_lists >= needed")
-        .withColumn("confidence", F.expr("both_lists / code_lists"))
-        .drop("needed")
+        _for_all_copies(stack(rules.where("both_lists >= needed"), inseparable), sets)
+        .where("a != b")
+        .selectExpr("a AS code", "b AS companion", *counts, "both_lists / code_lists AS confidence")
+    )
+
+
+def companion_candidates(members: DataFrame, min_lists: int) -> DataFrame:
+    """Two codes in a list from which on both still have as many lists as the first one needs.
+
+    The counts are part of the join key, in classes, so most other pairs are never formed. Each
+    code also has a bit for each of its lists, and a bit that the companion lacks is a miss.
+    """
+
+    def count_class(count: Column) -> Column:
+        return F.floor(F.log2(count) * 2)
+
+    codes = members.where("remaining >= needed").withColumn("class", count_class(F.col("needed")))
+    classes = F.sequence(count_class(F.lit(max(min_lists, 1))), count_class(F.col("remaining")))
+    companions = members.where(F.col("remaining") >= min_lists).select(
+        "list_path",
+        F.explode(classes).alias("class"),
+        F.col("set_a").alias("set_b"),
+        F.col("code_lists").alias("companion_lists"),
+        F.col("remaining").alias("ahead"),
+        F.col("bits").alias("companion_bits"),
+    )
+    return tiled_join(codes, companions, ["list_path", "class"]).where(
+        "set_a != set_b AND ahead >= needed"
+        " AND bit_count(bits & ~companion_bits) <= code_lists - needed"
+    )
+
+
+def _ranked_lists(codes: DataFrame, min_lists: int, min_confidence: float) -> DataFrame:
+    """Each code with each of its lists, and how many are ``remaining`` from that one on by size."""
+    share = Fraction(min_confidence).limit_denominator(10_000)
+    confident = f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    codes = materialize(codes)
+    bits = codes.groupBy("set_id").agg(F.expr("bit_or(1L << pmod(hash(item), 64)) AS bits"))
+    sized = with_group_size(codes, "item", "list_size")
+    ranked = assign_ids(sized, ["list_size", "item"], "rank", within=["set_id"])
+    return skew_join(ranked, bits, "set_id").selectExpr(
+        "item AS list_path",
+        "set_id AS set_a",
+        "size AS code_lists",
+        "size - rank + 1 AS remaining",
+        f"greatest({min_lists}, {confident}, 1) AS needed",
+        "bits",
     )
 
 
 def omissions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """The companions that a list lacks, with how many of its codes call for them and how surely."""
-    codes = select_keys(lines, code="code").distinct()
+    codes, rules = materialize_all(select_keys(lines, code="code").distinct(), rules)
     strongest = F.min(F.struct(-F.col("confidence"), "code"))["code"]
     called_for = (
-        skew_join(codes, rules, "code")
+        tiled_join(codes, rules, "code")
         .groupBy("list_path", "companion")
         .agg(
             F.count("*").alias("rule_count"),
@@ -139,16 +173,30 @@ def omissions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return called_for.join(codes, codes.columns, "left_anti")
 
 
-def _code_sets(lines: DataFrame) -> DataFrame:
+def _code_sets(lines: DataFrame, pool_of: Callable[[str], Column] = library_of) -> DataFrame:
     members = select_keys(lines, item="code").distinct()
     return members.select(
-        library_of("list_path").alias("pool"), F.col("list_path").alias("set_id"), "item"
+        pool_of("list_path").alias("pool"), F.col("list_path").alias("set_id"), "item"
     )
 
 
-def _without_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All lists with the keeper among their copies, and the members of the keepers."""
-    members = materialize(_code_sets(lines))
+def _without_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All sets with the keeper among their copies, and the members of the keepers."""
+    members = materialize(members)
     sets = materialize(identical_sets(members))
     keepers = sets.where("set_id = keeper").select("set_id", "size")
     return sets, skew_join(members, keepers, "set_id")
+
+
+def _with_itself(sets: DataFrame) -> DataFrame:
+    """Each keeper that has copies, as both ends of a pair."""
+    keepers = sets.where("set_id = keeper AND copies > 1")
+    return keepers.selectExpr("keeper AS set_a", "keeper AS set_b", "size")
+
+
+def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Repeat each pair of keepers for every copy ``a`` of ``set_a`` and ``b`` of ``set_b``."""
+    copies = sets.select("keeper", "set_id")
+    for side in "ab":
+        pairs = tiled_join(materialize(pairs), copies.toDF(f"set_{side}", side), f"set_{side}")
+    return pairs

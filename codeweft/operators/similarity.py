@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.graph import connected_components
-from codeweft.operators.joins import skew_join, stack, with_group_size
-from codeweft.storage.scratch import materialize, materialize_measuring
+from codeweft.operators.joins import skew_join, stack, tiled_join, with_group_size
+from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring
 
 ITEMS_PER_CHUNK = 4096
 # A bucket with more families than this is crowded.
 FAMILIES_PER_BUCKET = 200
+# Chunks shorter than this meet on two items, since even their rarest one may be common.
+SHORT_CHUNK = 16
 
 _BUCKET = ["pool", "halvings", "item", "length_class"]
 _SHORTER_FIRST = "a.length < b.length OR (a.length = b.length AND a.set_id < b.set_id)"
@@ -54,7 +56,7 @@ def similar_sets(
     ratio = _as_ratio(threshold)
     chunks = materialize(_chunks(members, ratio))
     partners = F.col("pool") if partner_pool is None else partner_pool
-    meetings = skew_join(*_prefixes(chunks, ratio, partners), _BUCKET)
+    meetings = tiled_join(*_prefixes(chunks, ratio, partners), _BUCKET)
     return _verified(meetings.where(_SHORTER_FIRST), chunks, ratio)
 
 
@@ -92,10 +94,11 @@ def similarity_components(members: DataFrame, threshold: float) -> DataFrame:
             break
         families, crowd_before = merged(skew_join(anchors, longer, _BUCKET)), crowd
 
-    others = longer.select(*_BUCKET, "family_b").distinct()
-    strangers = skew_join(delegates.drop("a"), others, _BUCKET).where("family_a != family_b")
-    meetings = skew_join(shorter, strangers, [*_BUCKET, "family_a"])
-    return merged(skew_join(meetings, longer, [*_BUCKET, "family_b"]).where(_SHORTER_FIRST))
+    shorter, longer = materialize_all(shorter, longer)
+    ours, theirs = shorter.drop("a").distinct(), longer.drop("b").distinct()
+    strangers = tiled_join(ours, theirs, _BUCKET).where("family_a != family_b")
+    meetings = tiled_join(shorter, materialize(strangers), [*_BUCKET, "family_a"])
+    return merged(tiled_join(meetings, longer, [*_BUCKET, "family_b"]).where(_SHORTER_FIRST))
 
 
 def _as_ratio(threshold: float) -> Fraction:
@@ -138,7 +141,8 @@ def _prefixes(
 
     Uses the prefix, size and position filters of Xiao et al., "Efficient Similarity Joins for
     Near Duplicate Detection" (2008). Similar chunks must share one of their rarest few items,
-    so common items bring no chunks together.
+    so common items bring no chunks together. With one item more they must share two, which makes
+    a far more selective key (Wang et al., "Can We Beat the Prefix Filtering?", 2012).
     """
     length, overlap_ratio = F.size("items"), ratio / (1 + ratio)
 
@@ -148,17 +152,24 @@ def _prefixes(
     def prefixes(side: str, pool: Column, least_shared: Fraction, longest: Column) -> DataFrame:
         spare = 1 - least_shared
         spare_items = F.expr(f"int(size(items) * {spare.numerator}L div {spare.denominator})")
-        prefix = F.slice("items", 1, spare_items + 1)
-        described = F.struct(
-            "set_id", "size", length.alias("length"), (length - F.col("index")).alias("remaining")
-        )
         classes = F.sequence(length_class(length), length_class(longest))
-        return chunks.select("*", F.posexplode(prefix).alias("index", "item")).select(
-            pool.alias("pool"),
-            "halvings",
-            "item",
-            described.alias(side),
-            F.explode(classes).alias("length_class"),
+        shortest = F.pow(F.lit(2), F.col("length_class") / 2)
+        by_two = (shortest * ratio.numerator > ratio.denominator) & (shortest < SHORT_CHUNK)
+        prefix = F.slice("items", 1, spare_items + 1 + by_two.cast("int"))
+        earlier = F.when(by_two, F.slice("items", 1, F.col("index"))).otherwise(F.array("item"))
+        remaining = length - F.col("index") + by_two.cast("int")
+        described = F.struct("set_id", "size", length.alias("length"), remaining.alias("remaining"))
+        return (
+            chunks.withColumn("length_class", F.explode(classes))
+            .select("*", F.posexplode(prefix).alias("index", "item"))
+            .withColumn("earlier", F.explode(earlier))
+            .select(
+                pool.alias("pool"),
+                "halvings",
+                F.xxhash64("earlier", "item").alias("item"),
+                described.alias(side),
+                "length_class",
+            )
         )
 
     shorter = prefixes("a", partner_pool, 2 * overlap_ratio, F.ceil(length / float(ratio)))
