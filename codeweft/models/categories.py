@@ -1,38 +1,66 @@
-"""Predict an Aurum entry's category from the words of its term, with naive Bayes."""
+"""Predict an Aurum entry's category from the words of its term, with naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame
+The model is a table with a row for each word and category that were seen together, and terms are
+scored by a join. It therefore knows every word, however large the dictionary is.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeweft.functions.text import words
+from codeweft.operators.joins import skew_join, stack
+from codeweft.storage.scratch import materialize
+
+
+def train(entries: DataFrame) -> DataFrame:
+    """Learn from at least one row of ``term`` and ``known_category``.
+
+    A category's score is its ``prior``, plus ``per_word`` for each known word of a term, plus the
+    ``weight`` of each word that it was seen with.
+    """
+    worded = _with_words(entries).withColumnRenamed("known_category", "category")
+    uses = worded.select("category", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("word", "category").count())
+    vocabulary_size = counts.select("word").distinct().count()
+    totals = worded.groupBy("category").agg(
+        _logarithm(F.count("*")).alias("prior"),
+        (-_logarithm(F.sum(F.size("words")) + vocabulary_size)).alias("per_word"),
+    )
+    weights = counts.select("word", "category", _logarithm(F.col("count") + 1).alias("weight"))
+    return skew_join(weights, totals, "category")
 
-# The model knows the commonest words, so its size is bounded whatever the dictionary's.
-VOCABULARY_SIZE = 1 << 18
 
+def commonest_category(model: DataFrame) -> str:
+    """The category with the most training entries."""
+    return model.agg(F.expr("min_by(category, (-prior, category))")).first()[0]
 
-def train(entries: DataFrame) -> PipelineModel:
-    """Learn from at least one row of ``term`` and ``known_category``."""
-    stages = [
-        StringIndexer(inputCol="known_category", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(entries))
 
+def predict(model: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``predicted_category``: the best of those seen with any word of the term.
 
-def categories(model: PipelineModel) -> list[str]:
-    """The categories seen in training, the commonest first."""
-    return list(model.stages[0].labelsArray[0])
+    A term without a known word gets the commonest category.
+    """
+    worded = _with_words(entries).withColumn("wording", F.md5(F.array_join("words", " ")))
+    uses = worded.select("wording", "words").distinct().selectExpr("wording", "explode(words) word")
+    # Rows without a category count a term's known words.
+    evidence = skew_join(uses, stack(model, model.select("word").distinct()), "word")
+    sums = evidence.groupBy("wording", "category", "prior", "per_word").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("known")
+    )
+    known = F.max("known").over(Window.partitionBy("wording"))
+    best = (
+        sums.withColumn("score", F.col("prior") + F.col("weight") + known * F.col("per_word"))
+        .dropna(subset="category")
+        .groupBy("wording")
+        .agg(F.expr("min_by(category, (-score, category)) AS predicted_category"))
+    )
+    predicted = skew_join(worded, best, "wording", "left").drop("wording", "words")
+    return predicted.fillna(commonest_category(model), "predicted_category")
 
 
-def predict(model: PipelineModel, entries: DataFrame) -> DataFrame:
-    """Add ``predicted_category``. A term without a known word gets the commonest category."""
-    _, counter, classifier = model.stages
-    scored = classifier.transform(counter.transform(_with_words(entries)))
-    category = F.get(F.lit(categories(model)), F.col("prediction").cast("int"))
-    return scored.select(*entries.columns, category.alias("predicted_category"))
+def _logarithm(value: Column) -> Column:
+    """In whole billionths, so that sums do not depend on their order."""
+    return F.round(F.log(value) * 1e9).cast("long")
 
 
 def _with_words(entries: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from codeweft.functions.text import compact_name, or_null
 from codeweft.operators.edit_distance import names_within
-from codeweft.operators.joins import skew_join, stack
+from codeweft.operators.joins import skew_join, stack, tiled_join
 from codeweft.operators.lists import drop_blank_keys
+from codeweft.storage.scratch import materialize
 
 ATTRIBUTES = ("drugsubstancename", "substancestrength", "formulation", "routeofadministration")
 TYPING_ERRORS = 2
@@ -43,24 +44,14 @@ def describe_aurum(aurum_prodcode: DataFrame) -> DataFrame:
 def candidate_pairs(gold: DataFrame, aurum: DataFrame) -> DataFrame:
     """Pairs worth scoring, with their ``features``.
 
-    Products pair by :func:`_related_names`. One whose name relates to nothing pairs by its
-    *kind*: its substance, strength and formulation.
+    A product pairs with every description under its :func:`_related_names`. One whose name relates
+    to nothing pairs with every description of its *kind*: its substance, strength and formulation.
     """
-    # Under one name, the best partner is the one of the same kind, or else any. A blank key
-    # stands for "any", so that a common name or kind never pairs all its products.
-    plainest = F.min_by(F.struct(*aurum.columns), F.struct(F.length("aurum.name"), "prodcodeid"))
-    partners = (
-        aurum.withColumn("target_name", _or_any("aurum.name"))
-        .withColumn("kind", _or_any("aurum.kind"))
-        .where("target_name != '' OR kind != ''")
-        .groupBy("target_name", "kind")
-        .agg(plainest.alias("product"))
-        .select("target_name", "kind", "product.*")
-    )
     named = gold.withColumn("source_name", F.col("gold.name"))
-    wanted = skew_join(named, _related_names(gold, aurum), "source_name", "left")
-    wanted = wanted.fillna("", "target_name").withColumn("kind", _or_any("gold.kind"))
-    pairs = skew_join(wanted, partners, ["target_name", "kind"])
+    wanted = skew_join(named, materialize(_related_names(gold, aurum)), "source_name", "left")
+    key = F.expr("coalesce('name ' || target_name, 'kind ' || gold.kind)")
+    keys = F.expr("explode(array('name ' || aurum.name, 'kind ' || aurum.kind))")
+    pairs = tiled_join(wanted.withColumn("key", key), aurum.withColumn("key", keys), "key")
     return (
         pairs.select(*gold.columns, *aurum.columns)
         .distinct()
@@ -94,10 +85,6 @@ def best_matches(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _or_any(key: str) -> Column:
-    return F.explode(F.array(F.col(key), F.lit("")))
-
-
 def _related_names(gold: DataFrame, aurum: DataFrame) -> DataFrame:
     """Names a few typing errors apart, alike when abbreviated, or of one substance and initials."""
 
@@ -105,7 +92,7 @@ def _related_names(gold: DataFrame, aurum: DataFrame) -> DataFrame:
         keys = F.explode(F.array(f"{side}.stems", f"{side}.initials"))
         return products.select(f"{side}.name", keys).distinct()
 
-    by_key = skew_join(
+    by_key = tiled_join(
         keyed(gold, "gold").toDF("source_name", "key"),
         keyed(aurum, "aurum").toDF("target_name", "key"),
         "key",

@@ -2,25 +2,37 @@
 
 Collaborative filtering by MinHash, after Das et al., "Google News Personalization" (2007).
 Each hash function puts a list in the cluster of its lowest-hashing code, so two lists meet as
-often as their Jaccard similarity says. The model holds the codes that are common in each
-cluster. Lists and codes are never paired with one another, so the work is linear in the lines.
+often as their Jaccard similarity says. The model holds every code of every cluster. Crowded
+clusters are split further, which keeps the work linear in the lines.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeweft.operators.joins import skew_join, with_group_size
+from codeweft.storage.scratch import materialize
 
 HASH_FUNCTIONS = 16
-# With this floor, a cluster keeps at most ten times as many codes as its average list has.
-MIN_SHARE = 0.1
+LISTS_PER_CLUSTER = 12
 
 
 def clusters(members: DataFrame) -> DataFrame:
-    """Each list, given as rows of ``list_path`` and ``code``, with each ``cluster`` it is in."""
-    lowest = [F.min(F.xxhash64(F.lit(seed), "code")) for seed in range(HASH_FUNCTIONS)]
-    signatures = members.groupBy("list_path").agg(F.array(*lowest).alias("signature"))
-    return signatures.select("list_path", F.explode("signature").alias("cluster"))
+    """Each list, given as rows of ``list_path`` and ``code``, with each ``cluster`` it is in.
+
+    A crowded cluster is split by its lists' next lowest hash, which keeps similar lists together.
+    Lists that still crowd one part are near copies, and are dealt out by their paths.
+    """
+    lowest = [F.min(F.xxhash64(F.lit(seed), "code")) for seed in range(HASH_FUNCTIONS + 1)]
+    pairs = [F.struct(a.alias("cluster"), b.alias("next")) for a, b in pairwise(lowest)]
+    signatures = members.groupBy("list_path").agg(F.array(*pairs).alias("signature"))
+    placed = signatures.select("list_path", F.inline("signature"))
+    for further in ("next", "list_path"):
+        part = F.pmod(F.xxhash64("cluster", further), F.ceil(F.col("lists") / LISTS_PER_CLUSTER))
+        sized = with_group_size(materialize(placed), "cluster", "lists")
+        placed = sized.withColumn("cluster", F.xxhash64("cluster", part)).drop("lists")
+    return placed.select("list_path", "cluster")
 
 
 def train(members: DataFrame, placed: DataFrame) -> DataFrame:
@@ -30,7 +42,6 @@ def train(members: DataFrame, placed: DataFrame) -> DataFrame:
         skew_join(members, shared, "list_path")
         .groupBy("cluster", "code")
         .agg((F.count("*") / F.max("lists")).alias("share"))
-        .where(F.col("share") >= MIN_SHARE)
     )
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from codeweft.operators.concepts import parent_edges
 from codeweft.operators.graph import shortest_paths
 from codeweft.operators.joins import latest, skew_join, stack, with_group_size
-from codeweft.operators.vocabulary import current_edges, edges_between, in_vocabulary
+from codeweft.operators.vocabulary import (
+    ICD_VOCABULARIES,
+    classify_patterns,
+    current_edges,
+    edges_between,
+    in_vocabulary,
+    match_code_patterns,
+)
 from codeweft.storage.scratch import materialize
 
 # The coding system of each library. Product lists name drugs, not conditions.
@@ -37,13 +44,17 @@ def list_concepts(
 ) -> DataFrame:
     """Each list with the distinct SNOMED ``concept_id`` values that its codes stand for."""
     coding = F.create_map(*[F.lit(name) for pair in CODINGS.items() for name in pair])
-    # A pattern stands for the ICD category that it starts with.
+    has_patterns = F.col("library") == "icd_patterns"
+    # A pattern stands for all the codes that it matches, and for the category above them.
     category = F.regexp_replace(F.upper("code"), r"\.?X*\z", "")
     codes = lines.where(F.col("library").isin(*CODINGS)).select(
         "list_path",
         coding[F.col("library")].alias("coding"),
-        F.when(F.col("library") == "icd_patterns", category).otherwise(F.col("code")).alias("code"),
+        F.when(has_patterns, category).otherwise(F.col("code")).alias("code"),
     )
+    patterns = classify_patterns(lines.where(has_patterns))
+    matched = match_code_patterns(patterns, in_vocabulary(concept, *ICD_VOCABULARIES))
+    codes = stack(codes, matched.selectExpr("list_path", "'ICD10' coding", "concept_code code"))
     meanings = _meanings(aurum_medcode, concept, relationships)
     mapped = skew_join(codes.distinct(), meanings, ["coding", "code"])
     return mapped.select("list_path", "concept_id").distinct()

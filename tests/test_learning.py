@@ -1,13 +1,14 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 
-from codeweft.models import categories
+from codeweft.models import categories, suggestions, topics
+from codeweft.operators.lists import visible_coded_lines
 from codeweft.plans import learning
 from codeweft.plans.quality_sql import READ_AMBIGUOUS_ROWS
 from codeweft.plans.scopes_sql import AURUM_LIST
+from codeweft.sources.inputs import open_inputs
 from tests.support import bag, lists_of, read_table, records, rows, run_sql
 
 
@@ -22,7 +23,7 @@ def test_categories_beat_the_commonest_guess(spark, sample, out):
     ]
 
     entries = spark.read.parquet(f"{sample}/aurum_medcode.parquet")
-    again = categories.predict(PipelineModel.load(f"{out}/category_model"), entries)
+    again = categories.predict(spark.read.parquet(f"{out}/category_model"), entries)
     scored = dict(rows(again, "medcodeid", "predicted_category"))
     assert all(scored[medcodeid] == guess for medcodeid, _, guess in predicted)
 
@@ -71,8 +72,8 @@ def test_suggestions_find_withheld_codes(spark, library, out):
     for path, *suggestion in rows(learning.suggest_list_codes(spark, library, out)):
         suggested[path].append(suggestion)
     found = 0
-    for path, suggestions in suggested.items():
-        ranks, proposed, scores = zip(*suggestions)
+    for path, proposals in suggested.items():
+        ranks, proposed, scores = zip(*proposals)
         assert ranks == tuple(range(1, len(set(proposed)) + 1)) and len(ranks) <= 10
         assert list(scores) == sorted(scores, reverse=True)
         assert set(proposed) <= set().union(*remaining.values()) - remaining[path]
@@ -176,3 +177,53 @@ def test_topics_agree_with_file_names(spark, sample):
 
 def test_topics_survive_cycles_and_blanks(spark, awkward):
     assert set(bag(learning.cluster_lists_by_topic(spark, awkward), "list_path").values()) == {1}
+
+
+def test_the_category_model_knows_its_rarest_word(spark):
+    common = spark.range(600_000).selectExpr("'w' || id div 2 AS term", "'usual' AS known_category")
+    rare = spark.sql("SELECT 'seldom' AS term, 'rare' AS known_category")
+    predicted = categories.predict(categories.train(common.union(rare)), rare)
+    assert rows(predicted, "predicted_category") == [("rare",)]
+
+
+def test_products_of_one_name_are_told_apart_by_route(spark, make_tables, out):
+    columns = "productname drugsubstancename substancestrength formulation routeofadministration"
+    products = [
+        (f"{number}{digit}", f"d{number}{route}", f"{name} drops", name, "1%", "drops", route)
+        for number, name in enumerate(["alphazol", "betamide", "gammacin", "deltaprine"])
+        for digit, route in ((1, "oral"), (2, "ocular"))
+    ]
+    folder = make_tables(
+        aurum_prodcode=records(f"prodcodeid dmdid {columns}", *products),
+        gold_prodcode=records(
+            f"prodcode dmdcode {columns}", *products[2:], ("9", None, *products[1][2:])
+        ),
+    )
+    assert rows(learning.learn_product_matches(spark, folder, out), "prodcodeid") == [("02",)]
+
+
+def test_a_crowded_cluster_keeps_its_rare_codes_and_is_split(spark):
+    codes = "explode(array_append(sequence(1000L, 1030L), id)) AS code"
+    members = spark.range(300).selectExpr("string(id) AS list_path", codes)
+    placed = suggestions.clusters(members)
+    assert suggestions.train(members, placed).select("code").distinct().count() == 331
+    assert max(bag(placed, "cluster").values()) <= 3 * suggestions.LISTS_PER_CLUSTER
+
+
+def test_a_pattern_stands_for_all_codes_below_it(spark, make_tables):
+    concept = [(1, "SNOMED", "s1"), (2, "SNOMED", "s2"), (8, "ICD10", "J45.1"), (9, "ICD10", "K00")]
+    folder = make_tables(
+        **lists_of({"icd_patterns/a.csv": ["J45"], "icd_patterns/all.csv": ["X"]}),
+        concept=records("concept_id vocabulary_id concept_code", *concept),
+        concept_relationship=records(
+            "relationship_id concept_id_1 concept_id_2", ("Maps to", 8, 1), ("Maps to", 9, 2)
+        ),
+    )
+    lines, *others = open_inputs(spark, folder).tables(
+        "list_rows", "aurum_medcode", "concept", "concept_relationship"
+    )
+    assert rows(topics.list_concepts(visible_coded_lines(lines), *others)) == [
+        ("icd_patterns/a.csv", 1),
+        ("icd_patterns/all.csv", 1),
+        ("icd_patterns/all.csv", 2),
+    ]
