@@ -1,12 +1,14 @@
 """Read XML dictionary releases whose columns are declared by an XSD beside each document.
 
 Spark's XML source needs one schema for all documents, known beforehand. Here schemas are data:
-they are joined to their documents, and each task streams the records out of its documents.
+they are joined to their documents, and each task streams the records out of its documents, or
+out of its pieces of a large one. Elements are matched by local name, whatever their namespace.
 """
 
 import io
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from xml.etree import ElementTree
 
@@ -17,6 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from codeweft.functions.paths import without_extension
 from codeweft.operators.joins import latest, skew_join
+from codeweft.sources.xml_pieces import cut_document
+
+PIECE_BYTES = 4 << 20
 
 _XS = "{http://www.w3.org/2001/XMLSchema}"
 # An unknown or unsupported declared encoding is reported by the last two.
@@ -25,6 +30,16 @@ _RECORDS_PER_BATCH = 10_000
 
 _TABLE = pa.struct([("section_name", pa.string()), ("column_names", pa.list_(pa.string()))])
 _DECLARATIONS = pa.schema([("stem", pa.string()), ("tables", pa.list_(_TABLE))])
+_PIECES = pa.schema(
+    [
+        ("file_id", pa.int64()),
+        ("file_bytes", pa.binary()),
+        ("tables", pa.list_(_TABLE)),
+        ("sections_before", pa.map_(pa.string(), pa.int64())),
+        ("records_before", pa.int64()),
+        ("positions_before", pa.int64()),
+    ]
+)
 _RECORDS = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -61,23 +76,26 @@ def declared_tables(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(documents: DataFrame) -> DataFrame:
+def read_records(documents: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The records of documents given as ``file_id``, ``file_bytes`` and ``tables``.
 
     ``cells`` holds the text of the first child with each column's name, or ``''``.
     ``section_no`` counts sections of the same name, ``record_no`` records within one, and
     ``position`` records in the whole document.
 
-    Records are passed on as they are read. Each document ends with a row that has only
-    ``well_formed``; where that is false, the records before it must not be used.
+    Records are passed on as they are read. Each piece of a document ends with a row that has only
+    ``well_formed``; where that is false, none of the document's records may be used.
     """
-    wanted = documents.select("file_id", "file_bytes", "tables").hint("rebalance")
-    return wanted.mapInArrow(_read_documents, from_arrow_schema(_RECORDS))
+    pieces = documents.select("file_id", "file_bytes", "tables").mapInArrow(
+        partial(_cut_documents, piece_bytes), from_arrow_schema(_PIECES)
+    )
+    return pieces.hint("rebalance").mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
 
 
 def with_outcomes(documents: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add to each document whether :func:`read_records` found it ``well_formed``."""
-    return documents.join(parsed.select("file_id", "well_formed").dropna(), "file_id")
+    outcomes = parsed.select("file_id", "well_formed").dropna().groupBy("file_id")
+    return documents.join(outcomes.agg(F.bool_and("well_formed").alias("well_formed")), "file_id")
 
 
 def usable_records(parsed: DataFrame, checked: DataFrame) -> DataFrame:
@@ -120,54 +138,63 @@ def _tables(content: bytes | None) -> list[dict] | None:
     return tables or None
 
 
-def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _rows(**file))
+def _depth(tables: list[dict]) -> int:
+    return 1 if tables[0]["section_name"] == NO_SECTION else 2
+
+
+def _cut_documents(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces, held = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for piece in cut_document(file["file_bytes"] or b"", _depth(file["tables"]), piece_bytes):
+            pieces.append(file | piece)
+            if (held := held + len(piece["file_bytes"])) >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+                pieces, held = [], 0
+    yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for piece in batch.to_pylist() for row in _rows(piece))
     for chunk in batched(rows, _RECORDS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _RECORDS)
+        yield pa.record_batch(list(zip(*chunk)), schema=_RECORDS)
 
 
-def _rows(file_id: int, file_bytes: bytes | None, tables: list[dict]) -> Iterator[dict]:
-    columns = {table["section_name"]: table["column_names"] for table in tables}
-    numbers = Counter()
+def _rows(piece: dict) -> Iterator[tuple]:
+    """The fields of ``_RECORDS`` for each record of a piece, and then for its outcome."""
+    columns = {table["section_name"]: table["column_names"] for table in piece["tables"]}
+    file_id, well_formed = piece["file_id"], True
     try:
-        records = _records(file_bytes or b"", depth=1 if NO_SECTION in columns else 2)
-        for position, (section, section_no, namespace, record) in enumerate(records):
+        for position, found in enumerate(_records(piece), piece["positions_before"]):
+            section, section_no, record_no, record = found
             if section in columns:
-                numbers[section, section_no] += 1
-                yield {
-                    "file_id": file_id,
-                    "section_name": section,
-                    "section_no": section_no,
-                    "tag": record.tag.removeprefix(namespace),
-                    "record_no": numbers[section, section_no],
-                    "position": position,
-                    "cells": _cells(record, namespace, columns[section]),
-                }
+                texts = {_local_name(field.tag): field.text for field in reversed(record)}
+                cells = [texts.get(column) or "" for column in columns[section]]
+                tag = _local_name(record.tag)
+                yield file_id, None, section, section_no, tag, record_no, position, cells
     except _MALFORMED:
-        yield {"file_id": file_id, "well_formed": False}
-    else:
-        yield {"file_id": file_id, "well_formed": True}
+        well_formed = False
+    yield file_id, well_formed, *[None] * (len(_RECORDS) - 2)
 
 
-def _records(content: bytes, depth: int) -> Iterator[tuple[str, int, str, ElementTree.Element]]:
-    """The elements ``depth`` levels below the root, each let go before the next is read."""
-    ancestors, sections = [], Counter({NO_SECTION: 1})
-    section, namespace = NO_SECTION, ""
-    for event, element in ElementTree.iterparse(io.BytesIO(content), ("start", "end")):
+def _records(piece: dict) -> Iterator[tuple[str, int, int, ElementTree.Element]]:
+    """Each record with its section and numbers. It is let go before the next is read."""
+    depth, sections = _depth(piece["tables"]), Counter(dict(piece["sections_before"]))
+    ancestors, section, record_no = [], NO_SECTION, piece["records_before"]
+    for event, element in ElementTree.iterparse(io.BytesIO(piece["file_bytes"]), ("start", "end")):
         if event == "start":
-            if not ancestors:
-                namespace = element.tag[: element.tag.find("}") + 1]
-            elif len(ancestors) < depth:
-                section = element.tag.removeprefix(namespace)
-                sections[section] += 1
+            if 0 < len(ancestors) < depth:
+                section = _local_name(element.tag)
             ancestors.append(element)
             continue
         ancestors.pop()
         if len(ancestors) == depth:
-            yield section, sections[section], namespace, element
+            record_no += 1
+            yield section, sections[section] + 1, record_no, element
             ancestors[-1].remove(element)
+        elif len(ancestors) < depth:
+            sections[section] += 1
+            record_no = 0
 
 
-def _cells(record: ElementTree.Element, namespace: str, columns: list[str]) -> list[str]:
-    first_texts = {field.tag: field.text for field in reversed(record)}
-    return [first_texts.get(namespace + column) or "" for column in columns]
+def _local_name(tag: str) -> str:
+    return tag.rpartition("}")[2]

@@ -3,8 +3,12 @@
 from collections import Counter
 from operator import itemgetter
 
+import pytest
+from pyspark.sql import functions as F
+
 from codeweft import FolderStore, Source
 from codeweft.plans import releases
+from codeweft.sources import xml
 from tests.awkward import ONE_TABLE_SCHEMA, SECTIONS_SCHEMA
 from tests.plain_readers import children, field_text, files_of_kind, xml_root
 from tests.support import bag, delivery, read_table, read_tree, records, rows, write_tree
@@ -73,6 +77,46 @@ def test_flattened_files_and_quarantine(spark, make_tables, out):
     assert rows(quarantine, "file_id", "reason") == [(4, "malformed"), (5, "no_schema")]
 
 
+@pytest.mark.parametrize(
+    ("root", "closing"), [("R", "R"), ('R xmlns="urn:x"', "R"), ('d:R xmlns:d="urn:x"', "d:R")]
+)
+def test_namespaces_make_no_difference(spark, make_tables, out, root, closing):
+    record = "<VMP><VPID>001</VPID><NM>x</NM></VMP>"
+    files = [
+        delivery(1, "xsd", "a.xsd", ONE_TABLE_SCHEMA),
+        delivery(2, "xml", "a.xml", f"<{root}>{record}</{closing}>".encode()),
+        delivery(3, "xsd", "b.xsd", SECTIONS_SCHEMA),
+        delivery(4, "xml", "b.xml", f"<{root}><VMPS>{record}</VMPS></{closing}>".encode()),
+    ]
+    folder = make_tables(raw_files=files)
+    for job in (releases.flatten_xml, releases.flatten_xml_sections):
+        assert rows(job(spark, folder, out), "cell") == [("001",), ("x",)]
+    merged = releases.hierarchy_release_merge(spark, folder, out)
+    assert rows(merged) == [("001", "VMP", None, "x", "inserted")]
+
+
+@pytest.mark.parametrize("sections", [[""], ["A", "B"]])
+def test_documents_read_in_pieces_equal_documents_read_whole(spark, sections):
+    tricky = """<V k="/>"><N>1</N></V><V/><!-- <V> --><V><N><![CDATA[</V><V>]]></N><V/></V>
+                <?note <V>?><d:V k='>' /><V><N>é &lt;</N></V>"""
+    text = f'<d:R xmlns:d="urn:x"><A/><A>{tricky * 3}</A><d:B>{tricky}</d:B><A>{tricky}</A></d:R>'
+    latin = f'<?xml version="1.0" encoding="ISO-8859-1"?>{text}'.encode("latin-1")
+    # The last three are damaged on purpose.
+    damaged = [text[:-40], text.replace("</d:B>", "</A>"), text + text]
+    contents = [text.encode(), latin, text.encode("utf-16"), *map(str.encode, damaged)]
+    tables = [F.expr(f"('{name}' AS section_name, array('N') AS column_names)") for name in sections]
+    documents = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
+    documents = documents.coalesce(1).withColumn("tables", F.array(tables))
+
+    def read(piece_bytes: int) -> tuple:
+        parsed = xml.read_records(documents, piece_bytes).withColumn("cells", F.col("cells")[0])
+        checked = xml.with_outcomes(documents.select("file_id"), parsed)
+        return bag(xml.usable_records(parsed, checked)), parsed.where("well_formed").count()
+
+    (whole, readable), (in_pieces, pieces) = read(10**6), read(30)
+    assert whole and in_pieces == whole and readable == 3 < pieces
+
+
 def test_an_empty_section_gets_a_file(spark, tmp_path, out):
     files = {"a.xsd": SECTIONS_SCHEMA, "a.xml": "<R><AMPS><X><APID>1</APID></X></AMPS></R>"}
     source = Source(deliveries={"xml": write_tree(tmp_path / "in", files)})
