@@ -6,9 +6,10 @@ from pyspark import cloudpickle
 
 from codeweft.sources.inputs import Source
 from codeweft.storage.database import Database, DatabaseStore
+from codeweft.storage.output import Destination, FilesRefused
 from codeweft.storage.store import FolderStore
 
-__all__ = ["Database", "DatabaseStore", "FolderStore", "Source"]
+__all__ = ["Database", "DatabaseStore", "Destination", "FilesRefused", "FolderStore", "Source"]
 
 # The few helpers that run inside tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

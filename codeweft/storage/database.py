@@ -5,18 +5,23 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StringType
 
 from codeweft.storage.store import Tables
 
+READ_TASKS = 10
+
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection.
 
     ``properties`` go to Spark's JDBC source (user, password, batchsize and so on). ``splits``
-    gives, for a large table, SQL conditions that divide it; each is read by its own task.
+    gives SQL conditions that divide a table; each is read by its own task. Without them, a table
+    is divided by its first column: numbers into ranges, and codes by their last digit.
     """
 
     url: str
@@ -44,44 +49,91 @@ class DatabaseStore:
         """The table's rows, or None if there is no such table."""
         if not self._exists(table):
             return None
-        splits = self._database.splits.get(table)
-        return self._spark.read.jdbc(
-            self._database.url,
-            _checked(table),
-            predicates=list(splits) if splits else None,
-            # Many databases compare text without regard to case or padding, so Spark filters.
-            properties={"pushDownPredicate": "false"} | self._properties,
-        )
+        return self._scan(table, list(self._database.splits.get(table) or self._splits(table)))
+
+    def commit(
+        self,
+        replace: Tables | None = None,
+        append: Tables | None = None,
+        remove: Tables | None = None,
+    ) -> None:
+        """Change tables as ``TableStore`` says, creating those that are absent.
+
+        A replaced table is emptied and filled, not swapped, so that its keys and grants stay.
+        """
+        changes, staged = {**(replace or {}), **(append or {})}, []
+
+        def stage(table: str, rows: DataFrame) -> str:
+            staged.append(f"{_checked(table)}_{uuid.uuid4().hex[:12]}")
+            self._write(rows, staged[-1])
+            return staged[-1]
 
-    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
-        """Empty and reload some tables and append to others, creating those that are absent."""
-        changes = {**(replace or {}), **(append or {})}
-        staging = {table: f"{_checked(table)}_{uuid.uuid4().hex[:12]}" for table in changes}
         try:
+            loaded = {table: stage(table, rows) for table, rows in changes.items()}
             for table, rows in changes.items():
-                self._write(rows, staging[table])
                 if not self._exists(table):
                     self._write(rows.limit(0), table)
+            deletions = [f"DELETE FROM {table}" for table in replace or {}] + [
+                self._delete(stage(table, keys), table, *keys.columns)
+                for table, keys in (remove or {}).items()
+            ]
             self._in_transaction(
                 # Tables are given parents first, so they are emptied in the opposite order.
-                *[f"DELETE FROM {table}" for table in reversed(list(replace or {}))],
-                *[self._copy(staging[table], table, changes[table].columns) for table in changes],
+                *reversed(deletions),
+                *[self._copy(loaded[table], table, changes[table].columns) for table in changes],
             )
         finally:
-            self._in_transaction(*[f"DROP TABLE {t}" for t in staging.values() if self._exists(t)])
+            self._in_transaction(*[f"DROP TABLE {name}" for name in staged if self._exists(name)])
+
+    def _scan(self, table: str, splits: list[str] | None = None) -> DataFrame:
+        return self._spark.read.jdbc(
+            self._database.url,
+            _checked(table),
+            predicates=splits or None,
+            # Many databases compare text without regard to case or padding, so Spark filters.
+            properties={"pushDownPredicate": "false"} | self._properties,
+        )
+
+    def _splits(self, table: str) -> list[str]:
+        """Conditions on the first column of which every row meets exactly one."""
+        first = self._scan(table).schema[0]
+        column = self._quoted(first.name)
+        if isinstance(first.dataType, StringType):
+            endings = [f"{column} LIKE '%{digit}'" for digit in range(10)]
+            return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]
+        if not isinstance(first.dataType, IntegralType):
+            return []
+        with self._connection() as connection:
+            query = f"SELECT MIN({column}), MAX({column}) FROM {table}"
+            extremes = connection.createStatement().executeQuery(query)
+            extremes.next()
+            low, high = extremes.getLong(1), extremes.getLong(2)
+        cuts = sorted({low + (high - low) * part // READ_TASKS for part in range(1, READ_TASKS)})
+        between = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
     def _write(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self._database.url, table, properties=self._properties)
 
+    def _delete(self, staging: str, table: str, key: str) -> str:
+        keys = f"SELECT {self._quoted(key)} FROM {staging}"
+        return f"DELETE FROM {table} WHERE {self._stored_names(table, [key])} IN ({keys})"
+
     def _copy(self, staging: str, table: str, columns: Sequence[str]) -> str:
-        stored = {name.lower(): name for name in self.read(table).columns}
+        into, values = self._stored_names(table, columns), ", ".join(map(self._quoted, columns))
+        return f"INSERT INTO {table} ({into}) SELECT {values} FROM {staging}"
+
+    def _stored_names(self, table: str, columns: Sequence[str]) -> str:
+        """The columns as the table spells them, quoted."""
+        stored = {name.lower(): name for name in self._scan(table).columns}
         missing = [name for name in columns if name.lower() not in stored]
         if missing:
             raise ValueError(f"table {table} lacks the required columns: {', '.join(missing)}")
+        return ", ".join(self._quoted(stored[name.lower()]) for name in columns)
+
+    def _quoted(self, name: str) -> str:
         dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url)
-        into = ", ".join(dialect.quoteIdentifier(stored[name.lower()]) for name in columns)
-        values = ", ".join(dialect.quoteIdentifier(name) for name in columns)
-        return f"INSERT INTO {table} ({into}) SELECT {values} FROM {staging}"
+        return dialect.quoteIdentifier(name)
 
     def _exists(self, table: str) -> bool:
         with self._connection() as connection:

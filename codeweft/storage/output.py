@@ -5,10 +5,13 @@ replaces moves to ``_replaced``; nothing that an earlier run wrote is ever delet
 """
 
 import logging
+import os
 import time
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.util import MLWritable
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from codeweft.concurrency import run_together
 from codeweft.functions.delimited import tab_separated_line
+from codeweft.functions.paths import without_extension
 from codeweft.functions.text import as_column
 from codeweft.layouts import Layout
 from codeweft.operators.long_cells import FRAGMENT_ORDER, as_fragments
@@ -34,14 +38,63 @@ def _unique_name() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
+@dataclass(frozen=True)
+class Destination:
+    """Where and how a job publishes. Give it in place of a plain output root.
+
+    Attributes:
+        root: the output root. Without one, a new one is made in the shared folder.
+        ending: replaces the ending of every written list and link file, such as ``.tsv``.
+        link_files: whether to write the files that show where each mapped code came from.
+        report: whether to write the job's report.
+        report_name: the report's file name, in place of the job's own.
+        report_folder: where the report goes, in place of the root.
+    """
+
+    root: str | os.PathLike | None = None
+    ending: str | None = None
+    link_files: bool = True
+    report: bool = True
+    report_name: str | None = None
+    report_folder: str | None = None
+
+
+OutputLike = str | os.PathLike | Destination | None
+
+
+class FilesRefused(UserWarning):
+    """Some files were not written. ``refused`` has each one's ``path`` and the ``reason``.
+
+    To make a job fail instead, use ``warnings.simplefilter("error", FilesRefused)``.
+    """
+
+    def __init__(self, message: str, refused: DataFrame):
+        super().__init__(message)
+        self.refused = refused
+
+
 class Output:
-    """The outputs of one or more jobs. Without a root, a new one is made in the shared folder."""
+    """The outputs of one or more jobs."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, destination: OutputLike = None):
+        if not isinstance(destination, Destination):
+            destination = Destination(destination)
         self._spark = spark
         self.root = SharedPath(
-            spark, root or f"{shared_folder(spark)}/codeweft-output/{_unique_name()}"
+            spark, destination.root or f"{shared_folder(spark)}/codeweft-output/{_unique_name()}"
         )
+        self.destination = replace(destination, root=str(self.root))
+
+    def list_path(self, path: Column | str) -> Column:
+        """The path under which a list is written, which has the chosen ending."""
+        ending = self.destination.ending
+        return F.concat(without_extension(path), F.lit(ending)) if ending else as_column(path)
+
+    def refused(self, name: str) -> DataFrame | None:
+        """The files that the folder ``name`` lacks because they were refused, if there are any."""
+        table = self.root / f"{name}_refused"
+        refused = self._spark.read.parquet(str(table)) if table.exists() else None
+        return None if refused is None or refused.isEmpty() else refused
 
     def store(self, name: str) -> FolderStore:
         """Tables that later runs merge into, kept in the folder ``name``."""
@@ -93,7 +146,12 @@ class Output:
                 even_if_empty.withColumn("line", F.lit("")), allowMissingColumns=True
             )
             line = F.col("line")
-        self.write_lines(name, rows, as_column(path), line, order, layout.encoding, layout.header)
+        if self.destination.ending:
+            claims = rows.groupBy(self.list_path(path)).agg(F.count_distinct(path).alias("lists"))
+            if clash := claims.where("lists > 1").first():
+                raise ValueError(f"with the chosen ending, {clash.lists} lists would be {clash[0]}")
+        path = self.list_path(path)
+        self.write_lines(name, rows, path, line, order, layout.encoding, layout.header)
 
     def write_lines(
         self,
@@ -108,14 +166,15 @@ class Output:
         """Publish a folder of text files. Characters outside the encoding become ``?``.
 
         Paths that would leave the folder, or that no file system takes, are not written but
-        listed in the table ``<name>_refused``.
+        listed in the table ``<name>_refused``, which the caller gets with :class:`FilesRefused`.
         """
         with self.replacing(name) as tree:
             refused, count = self._write_files(tree, rows, path, line, order, encoding, header)
-        if count:
-            log.warning("%d files were refused; see %s/%s_refused", count, self.root, name)
         if count or (self.root / f"{name}_refused").exists():
-            self.write_table(f"{name}_refused", refused)
+            refused = self.write_table(f"{name}_refused", refused)
+        if count:
+            message = f"{count} files were refused; see {self.root}/{name}_refused"
+            warnings.warn(FilesRefused(message, refused), stacklevel=2)
 
     def write_report(
         self,
@@ -129,12 +188,17 @@ class Output:
 
         The last columns of the layout may be given as long ``cells``, which are streamed.
         """
+        wishes = self.destination
+        if not wishes.report:
+            return
+        folder = Output(self._spark, wishes.report_folder) if wishes.report_folder else self
+        name = wishes.report_name or name
         path, line = F.lit("report"), tab_separated_line(layout.columns)
         if cells:
             plain, long = layout.columns[: -len(cells)], layout.columns[-len(cells) :]
             rows = materialize(as_fragments(rows, plain, [cells[column] for column in long]))
             line, order = F.col("text"), [*order, *FRAGMENT_ORDER]
-        with self.replacing(name) as staged, self._staging_folder() as tree:
+        with folder.replacing(name) as staged, folder._staging_folder() as tree:
             self._write_files(tree, rows, path, line, order, layout.encoding, layout.header)
             if (tree / "report").exists():
                 (tree / "report").move_to(staged)

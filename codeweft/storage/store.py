@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from codeweft.concurrency import run_together
+from codeweft.operators.joins import skew_join, stack
 from codeweft.storage.filesystem import SharedPath
 
 Tables = Mapping[str, DataFrame]
 
+# This many parts of like age are merged into one, so a table has few however often it changes.
+PARTS_PER_MERGE = 8
+
 
 class TableStore(Protocol):
     """What jobs need from the place where catalogs and dictionaries are kept."""
@@ -21,8 +25,17 @@ class TableStore(Protocol):
     def read(self, table: str) -> DataFrame | None:
         """The table's rows, or None if it was never written."""
 
-    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
-        """Replace some tables and append to others, all or nothing."""
+    def commit(
+        self,
+        replace: Tables | None = None,
+        append: Tables | None = None,
+        remove: Tables | None = None,
+    ) -> None:
+        """Replace some tables and append to others, all or nothing.
+
+        Before a table is appended to, it loses the rows whose key is in its table in ``remove``,
+        which has just the key column.
+        """
 
 
 class FolderStore:
@@ -41,10 +54,7 @@ class FolderStore:
     def read(self, table: str) -> DataFrame | None:
         """The table's rows as of the newest commit, or None if it was never written."""
         entry = self._current()["tables"].get(table)
-        if entry is None:
-            return None
-        parts = [f"{self.root}/{part}" for part in entry["parts"]]
-        return self._spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*parts)
+        return None if entry is None else self._rows(entry, entry["parts"])
 
     def mark(self, name: str, default: object = None) -> object:
         """A small value that was committed with the tables, such as the last applied batch."""
@@ -54,25 +64,61 @@ class FolderStore:
         self,
         replace: Tables | None = None,
         append: Tables | None = None,
+        remove: Tables | None = None,
         marks: Mapping[str, object] | None = None,
     ) -> None:
-        """Replace some tables, append to others and set some marks, all or nothing."""
+        """Change tables as :class:`TableStore` says and set some marks, all or nothing."""
         state, version = self._current(), self._version
-        tables = dict(state["tables"])
         changes = {**(replace or {}), **(append or {})}
-        earlier = {name: tables[name] for name in append or {} if name in tables}
+        earlier = {name: state["tables"][name] for name in append or {} if name in state["tables"]}
         for name, entry in earlier.items():
             _check_same_columns(name, StructType.fromJson(entry["schema"]), changes[name].schema)
 
-        writes = [partial(self._write_part, name, rows) for name, rows in changes.items()]
-        for (name, rows), part in zip(changes.items(), run_together(self._spark, *writes)):
-            entry = earlier.get(name, {"schema": rows.schema.jsonValue(), "parts": []})
-            tables[name] = entry | {"parts": [*entry["parts"], part]}
+        writes = [
+            partial(self._write, name, earlier.get(name), rows, (remove or {}).get(name))
+            for name, rows in changes.items()
+        ]
+        tables = state["tables"] | dict(zip(changes, run_together(self._spark, *writes)))
 
         draft = self.root / f"_commits/draft-{uuid.uuid4().hex}"
         draft.create_text(json.dumps({"tables": tables, "marks": state["marks"] | (marks or {})}))
         draft.move_to(self._commit_file(version + 1))
 
+    def _write(
+        self, table: str, entry: dict | None, rows: DataFrame, removed: DataFrame | None
+    ) -> dict:
+        """Write one change, and return the table's new entry. Removed keys go beside the part."""
+        entry = entry or {"schema": rows.schema.jsonValue(), "parts": []}
+        parts = [*entry["parts"], self._write_part(table, rows)]
+        removals = dict(entry.get("removals", {}))
+        if removed is not None and len(parts) > 1:
+            removals[parts[-1]] = self._write_part(table, removed.distinct())
+        changes = entry.get("changes", len(entry["parts"])) + 1
+        entry = entry | {"parts": parts, "removals": removals, "changes": changes}
+
+        # Parts merge as the digits of a counter carry. Removals reach all parts, so all merge.
+        merged = 1
+        while changes % PARTS_PER_MERGE == 0:
+            changes, merged = changes // PARTS_PER_MERGE, merged + PARTS_PER_MERGE - 1
+        if merged == 1:
+            return entry
+        kept = [] if removals else parts[:-merged]
+        part = self._write_part(table, self._rows(entry, parts[len(kept) :]).hint("rebalance"))
+        return entry | {"parts": [*kept, part], "removals": {}}
+
+    def _rows(self, entry: dict, parts: list[str]) -> DataFrame:
+        def scan(names: list[str]) -> DataFrame:
+            reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
+            return reader.parquet(*[f"{self.root}/{name}" for name in names])
+
+        removals = entry.get("removals", {})
+        last = max((place for place, part in enumerate(parts) if part in removals), default=None)
+        if last is None:
+            return scan(parts)
+        keys = self._spark.read.parquet(f"{self.root}/{removals[parts[last]]}")
+        older = skew_join(self._rows(entry, parts[:last]), keys, keys.columns, "left_anti")
+        return stack(scan(parts[last:]), older)
+
     def _write_part(self, table: str, rows: DataFrame) -> str:
         part = f"{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{part}")

@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from codeweft import FolderStore
+from codeweft import FilesRefused, FolderStore
 from codeweft.layouts import Layout
 from codeweft.storage import scratch
 from codeweft.storage.output import Output
@@ -48,7 +50,9 @@ def test_unsafe_paths_are_refused(spark, tmp_path, out):
         "é" * 128: "name_too_long",
     }
     lines = spark.createDataFrame([(path, 1) for path in [*reasons, "a..b.txt"]], ["path", "value"])
-    Output(spark, out).write_codelists("tree", lines, VALUE, "path", ["value"])
+    with pytest.warns(FilesRefused) as caught:
+        Output(spark, out).write_codelists("tree", lines, VALUE, "path", ["value"])
+    assert dict(rows(caught.pop(FilesRefused).message.refused)) == reasons
     assert read_tree(out / "tree") == {"a..b.txt": "value\n1\n"}
     assert dict(rows(spark.read.parquet(f"{out}/tree_refused"))) == reasons
     assert not list(tmp_path.rglob("escaped.txt"))
@@ -93,7 +97,39 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/wh"}, sparkContext=context)
+    assert scratch.shared_folder(session) == "hdfs:/wh/_codeweft"
+
+
+def test_only_scratch_tables_can_be_released(spark, out):
+    table = scratch.materialize(spark.range(3))
+    files = [Path(urlparse(file).path) for file in table.inputFiles()]
+    scratch.release(table)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        scratch.release(Output(spark, out).write_table("kept", spark.range(3)))
+
+
+def test_keys_are_removed_before_rows_are_appended(spark, store):
+    expected = {}
+    for change in range(10):
+        new = {change % 4: change, 10 + change: change}
+        gone = [change % 4, 8 + change]
+        store.commit(
+            append={"pairs": spark.createDataFrame(new.items(), "k long, v long").coalesce(1)},
+            remove={"pairs": spark.range(1).select(F.explode(F.lit(gone)).alias("k"))},
+        )
+        expected = {key: value for key, value in expected.items() if key not in gone} | new
+        if change in (6, 9):
+            assert rows(store.read("pairs")) == sorted(expected.items())
+
+
+def test_a_table_that_is_appended_to_for_ever_keeps_few_parts(spark, out, monkeypatch):
+    monkeypatch.setattr("codeweft.storage.store.PARTS_PER_MERGE", 3)
+    store = FolderStore(spark, out)
+    for number in range(13):
+        store.commit(append={"t": spark.range(number, number + 1, numPartitions=1)})
+    assert rows(store.read("t")) == [(number,) for number in range(13)]
+    assert len(store.read("t").inputFiles()) == 3
