@@ -55,7 +55,7 @@ class ListScope:
     library: str
     endings: tuple[str, ...] = ()
     excluded_names: tuple[str, ...] = ()
-    derived_ending: str | None = None
+    derived_suffix: str | None = None
     subfolders: bool = True
     hidden_folders: bool = False
 
@@ -81,8 +81,9 @@ class ListScope:
             objections["extension"] = ~_ends_with_any(path, self.endings)
         if self.excluded_names:
             objections["excluded"] = _ends_with_any(path, [f"/{n}" for n in self.excluded_names])
-        if self.derived_ending:
-            objections["derived"] = path.endswith(self.derived_ending)
+        if self.derived_suffix:
+            derived = [self.derived_suffix + ending for ending in self.endings]
+            objections["derived"] = _ends_with_any(path, derived)
         return objections
 
 
@@ -125,6 +126,6 @@ HIERARCHY_PRODUCT_LISTS = replace(
 PATTERN_LISTS = ListScope(
     "icd_patterns", (".csv", ".txt"), ("icd10_extraction_report.txt",), subfolders=False
 )
-AURUM_LISTS = ListScope("snomed", (".txt",), derived_ending=f"{EXTRA_SUFFIX}.txt")
+AURUM_LISTS = ListScope("snomed", (".txt",), derived_suffix=EXTRA_SUFFIX)
 CONCEPT_LISTS = ListScope("snomed_export", (".csv",))
 READ_EXPORTS = ListScope("read_export", (".csv",), subfolders=False)

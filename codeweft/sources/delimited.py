@@ -15,6 +15,8 @@ from codeweft.functions import delimited
 from codeweft.functions.text import or_null
 
 READABLE = "readable"
+# A file's status is the first of these that applies; a missing header comes after them.
+DAMAGES = ("no_bytes", "bad_encoding", "open_quote")
 RECORDS_PER_PIECE = 2000
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from codeweft.functions import delimited
 from codeweft.operators.joins import stack
-from codeweft.sources.delimited import READABLE, FileFormat, parse_files
+from codeweft.sources.delimited import DAMAGES, READABLE, FileFormat, parse_files
 from codeweft.storage.filesystem import SharedPath, TaskPath
 from codeweft.storage.scratch import materialize, materialize_measuring
 
@@ -140,10 +140,11 @@ def _join_pieces(parsed: DataFrame) -> DataFrame:
     """Make parsed pieces look like whole files. One unreadable piece spoils its file."""
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    damage = F.min(F.nullif("status", F.lit(READABLE)))
+    gravity = F.array_position(F.lit(list(reversed(DAMAGES))), F.col("status"))
+    damage = F.max(F.when(F.col("status") != READABLE, F.struct(gravity, "status")))
     pieces = parsed.groupBy("file_path", "start").agg(
         F.coalesce(F.sum(F.max("record_no")).over(earlier), F.lit(0)).alias("records_before"),
-        F.coalesce(F.min(damage).over(file), F.lit(READABLE)).alias("status"),
+        F.coalesce(F.max(damage).over(file)["status"], F.lit(READABLE)).alias("status"),
     )
     stands_for_file = (F.col("record_no") == 0) & (F.col("start") == 0)
     return (

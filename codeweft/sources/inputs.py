@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from functools import wraps
 from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft.functions.paths import library_of, name_of, without_extension
@@ -19,16 +19,18 @@ from codeweft.schemas import SCHEMAS, conform
 from codeweft.sources import folders
 from codeweft.sources.delimited import FileFormat, is_record, is_rejected, parse_files, rejections
 from codeweft.sources.deliveries import DELIVERY_FORMATS, files_of_kind
-from codeweft.sources.workbooks import parse_workbooks
 from codeweft.storage.database import Database, DatabaseStore
 from codeweft.storage.filesystem import SharedPath
-from codeweft.storage.output import Output
+from codeweft.storage.output import Output, OutputLike
 from codeweft.storage.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
 SHEET_FORMAT = FileFormat({f"c{position}": position for position in range(5)})
 
+# A file with another ending may be a list too, but it is no error if it is not.
+LIST_ENDINGS = (".txt", ".csv")
+
 _EXAMPLES_IN_MESSAGE = 5
 
 
@@ -41,16 +43,18 @@ class Source:
         database: database that holds some of those tables, typically the dictionaries.
         lists: library name to the folder tree of its list files.
         list_formats: library name to a format other than its usual one.
+        endings: library name to the file endings that jobs take in place of their usual ones.
         deliveries: ``list``, ``atc`` or ``xml`` to the folder of such delivered files.
-        sheets: ``category`` or ``outline`` to a folder of Excel workbooks or delimited files.
+        sheets: ``category`` or ``outline`` to a folder of sheets saved as delimited files.
         ignored_names: names of files that no job should see, in whichever folder.
-        skip_unreadable: warn about unreadable lists, sheets and records instead of failing.
+        skip_unreadable: quarantine unreadable lists, sheets and records instead of failing.
     """
 
     tables: str | None = None
     database: Database | None = None
     lists: Mapping[str, str] = field(default_factory=dict)
     list_formats: Mapping[str, FileFormat] = field(default_factory=dict)
+    endings: Mapping[str, Sequence[str]] = field(default_factory=dict)
     deliveries: Mapping[str, str] = field(default_factory=dict)
     sheets: Mapping[str, str] = field(default_factory=dict)
     ignored_names: Sequence[str] = ()
@@ -75,6 +79,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.source = source
+        # Where unreadable files are quarantined; a job with an output replaces it by that.
+        self.output: Output | None = None
         self._spark = spark
         self._opened: dict[tuple, DataFrame] = {}
 
@@ -85,8 +91,8 @@ class Inputs:
         if name == "list_files" and source.lists:
             return self._with_stored_libraries(name, map(self.entries, source.lists))
         if name == "list_rows" and source.lists:
-            text_files = [ListScope(library, (".txt", ".csv")) for library in source.lists]
-            return self._with_stored_libraries(name, map(self.lines, text_files))
+            scopes = map(whole_library, source.lists)
+            return self._with_stored_libraries(name, map(self.lines, scopes))
         if name == "raw_files" and source.deliveries:
             return conform(stack(*starmap(self._with_bytes, source.deliveries.items())), name)
         if name == "sheet_rows" and source.sheets:
@@ -104,14 +110,20 @@ class Inputs:
         listing = self._listing(self.source.lists[library])
         return conform(_with_list_path(listing, library), "list_files")
 
+    def scope(self, usual: ListScope) -> ListScope:
+        """A job's scope with the source's own file endings, if the job goes by endings at all."""
+        endings = usual.endings and self.source.endings.get(usual.library)
+        return replace(usual, endings=tuple(endings)) if endings else usual
+
     def files(self, scope: ListScope) -> DataFrame:
         """The ``list_path`` of each list in scope, even if it has no lines."""
         files = self.entries(scope.library).where(~F.col("is_folder"))
-        return filter_lists(files, scope).select("list_path")
+        return filter_lists(files, self.scope(scope)).select("list_path")
 
     @_once
     def lines(self, scope: ListScope, key: str = "code") -> DataFrame:
         """The lines of the lists in scope, as ``list_rows``. Files must have a ``key`` column."""
+        scope = self.scope(scope)
         if scope.library not in self.source.lists:
             return filter_lists(self._stored("list_rows"), scope)
         root = self.source.lists[scope.library]
@@ -119,7 +131,10 @@ class Inputs:
         if isinstance(form.fields[key], str):
             form = replace(form, required_header=form.fields[key])
         files = filter_lists(_with_list_path(self._files_below(root), scope.library), scope)
-        records = self._records(folders.read_delimited(files, root, form), root)
+        surely_lists = ListScope(scope.library, scope.endings or LIST_ENDINGS)
+        required = surely_lists.takes(F.concat(F.lit(f"{scope.library}/"), "file_path"))
+        parsed = folders.read_delimited(files, root, form)
+        records = self._records(parsed, root, scope.library, required)
         lines = _with_list_path(records, scope.library).withColumnRenamed("record_no", "line_no")
         absent = [name for name in SCHEMAS["list_rows"].names if name not in lines.columns]
         return conform(lines.withColumns({name: F.lit(None) for name in absent}), "list_rows")
@@ -180,12 +195,8 @@ class Inputs:
         return materialize(folders.read_whole_files(files, root))
 
     def _sheets(self, kind: str, root: str) -> DataFrame:
-        files, is_workbook = self._files_below(root), F.col("file_path").endswith(".xlsx")
-        parsed = stack(
-            folders.read_delimited(files.where(~is_workbook), root, SHEET_FORMAT),
-            parse_workbooks(folders.read_whole_files(files.where(is_workbook), root)),
-        )
-        return self._records(parsed, root).withColumns(
+        parsed = folders.read_delimited(self._files_below(root), root, SHEET_FORMAT)
+        return self._records(parsed, root, kind, required=F.lit(True)).withColumns(
             {
                 "sheet": without_extension("file_path"),
                 "sheet_kind": F.lit(kind),
@@ -193,18 +204,23 @@ class Inputs:
             }
         )
 
-    def _records(self, parsed: DataFrame, root: str) -> DataFrame:
-        """The records of parsed files. An empty file is just a file without records."""
+    def _records(self, parsed: DataFrame, root: str, name: str, required: Column) -> DataFrame:
+        """The records of parsed files. An empty file is just a file without records.
+
+        What is unreadable goes to the table ``<name>_unreadable``, unless it is ``required``.
+        """
         parsed, rejected = materialize_measuring(
             parsed.where("status != 'no_bytes'"), F.count_if(is_rejected())
         )
         if rejected:
-            examples = rejections(parsed, "file_path").drop("record").head(_EXAMPLES_IN_MESSAGE)
-            shown = ", ".join(f"{row.file_path} ({row.reason})" for row in examples)
-            message = f"{rejected} files or records below {root} are unreadable, such as {shown}"
-            if not self.source.skip_unreadable:
-                raise ValueError(message)
-            log.warning(message)
+            unreadable = rejections(parsed, "file_path")
+            examples = unreadable.where(required).drop("record").head(_EXAMPLES_IN_MESSAGE)
+            if examples and not self.source.skip_unreadable:
+                shown = ", ".join(f"{row.file_path} ({row.reason})" for row in examples)
+                raise ValueError(f"files or records below {root} are unreadable, such as {shown}")
+            output = self.output or Output(self._spark)
+            output.write_table(f"{name}_unreadable", unreadable)
+            log.warning("%d files or records are in %s/%s_unreadable", rejected, output.root, name)
         return parsed.where(is_record())
 
     @_once
@@ -226,7 +242,7 @@ def open_inputs(spark: SparkSession, source: SourceLike) -> Inputs:
 
 
 def open_job(
-    spark: SparkSession, source: SourceLike, output_root: str | None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike
 ) -> tuple[Inputs, Output]:
     """The inputs and the output of a job, which must not lie inside one another."""
     inputs, output = open_inputs(spark, source), Output(spark, output_root)
@@ -235,6 +251,7 @@ def open_job(
         folder = SharedPath(spark, location)
         if folder.contains(output.root) or output.root.contains(folder):
             raise ValueError(f"the output root {output.root} overlaps the input folder {folder}")
+    inputs.output = output
     return inputs, output
 
 

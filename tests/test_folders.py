@@ -1,10 +1,12 @@
 import pytest
 
+from codeweft import Source
+from codeweft.plans import insights
 from codeweft.sources import folders
 from codeweft.sources.delimited import parse_files
 from codeweft.sources.deliveries import LIST_DELIVERY
 from tests.awkward import READ_CODES, Dice, messy_text
-from tests.support import bag, rows, write_tree
+from tests.support import bag, lists_of, rows, write_tree
 
 
 @pytest.mark.parametrize("folders_per_task", [1, 100])
@@ -36,9 +38,22 @@ def test_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, piece_byte
     files |= {f"{n}.csv": messy_text(dice, headers, values, ",") for n in range(25)}
     files["marked.txt"] = "\N{BYTE ORDER MARK}readcode\n" + "H33\n" * 90
     files["spoilt late.txt"] = b"readcode\n" + b"H33\n" * 90 + b"\xff\n"
+    files["spoilt twice.txt"] = "other\n" + "H33\n" * 90 + '"open'
     root = write_tree(tmp_path, files)
 
     listing = folders.list_tree(spark, root)
     whole = folders.read_whole_files(listing, root).select("file_path", "file_bytes")
     in_pieces = folders.read_delimited(listing, root, LIST_DELIVERY, piece_bytes)
     assert bag(in_pieces) == bag(parse_files(whole, LIST_DELIVERY))
+
+
+def test_a_folder_gives_all_its_lists_whatever_their_endings(spark, make_tables, tmp_path, out):
+    names = ["a.txt", "b.TXT", "c.bak"]
+    # The archive's bytes are made up.
+    files = dict.fromkeys(names, "readcode\nH33\n") | {"d.zip": b"PK\xff\xfe"}
+    folder = Source(lists={"readcode": write_tree(tmp_path / "in", files)})
+    tables = make_tables(**lists_of({f"readcode/{name}": ["H33"] for name in names}))
+    for source in (folder, tables):
+        assert rows(insights.code_usage_index(spark, source, out), "list_count") == [(3,)]
+    unreadable = spark.read.parquet(f"{out}/readcode_unreadable")
+    assert rows(unreadable, "file_path", "reason") == [("d.zip", "bad_encoding")]

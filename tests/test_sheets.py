@@ -1,5 +1,3 @@
-import io
-import zipfile
 from collections import Counter
 from operator import itemgetter
 
@@ -9,7 +7,6 @@ from codeweft import Source
 from codeweft.layouts import GOLD_PRODUCT
 from codeweft.plans import sheets
 from codeweft.plans.sheets_sql import OUTLINE_PATHS
-from codeweft.sources.inputs import open_inputs
 from tests.plain_readers import product_extract
 from tests.support import bag, delivery, first_fields, read_tree, records, rows, run_sql, write_tree
 
@@ -41,40 +38,6 @@ def test_sheets_saved_as_text(spark, make_tables, tmp_path, out):
     ]
 
 
-def workbook(shared_texts: str, sheet_rows: str) -> bytes:
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    parts = {
-        "workbook.xml": f'<workbook {main} {links}><sheets><sheet r:id="b"/></sheets></workbook>',
-        "_rels/workbook.xml.rels": '<R><Relationship Id="b" Target="worksheets/s7.xml"/></R>',
-        "sharedStrings.xml": f"<sst {main}>{shared_texts}</sst>",
-        "worksheets/s7.xml": f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>",
-    }
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, text in parts.items():
-            archive.writestr(f"xl/{name}", text)
-    return content.getvalue()
-
-
-def test_sheets_in_workbooks(spark, tmp_path):
-    content = workbook(
-        "<si><t>Category</t></si><si><r><t>Fal</t></r><r><t>ls</t></r></si>",
-        """<row><c r="A1" t="s"><v>0</v></c></row>
-           <row><c r="A2" t="s"><v>1</v></c><c r="D2"><v>900101000000000001</v></c></row>
-           <row><c r="A3"/></row>
-           <row><c r="B4" t="inlineStr"><is><t> é </t></is></c><c r="AA4"><v>1</v></c></row>""",
-    )
-    tree = write_tree(tmp_path, {"frailty.xlsx": content, "broken.xlsx": "made up, not a workbook"})
-    with pytest.raises(ValueError, match=r"broken.xlsx \(bad_workbook\)"):
-        open_inputs(spark, Source(sheets={"category": tree})).table("sheet_rows")
-    inputs = open_inputs(spark, Source(sheets={"category": tree}, skip_unreadable=True))
-    assert rows(inputs.table("sheet_rows")) == [
-        ("frailty", "category", 1, "Falls", None, None, "900101000000000001", None),
-        ("frailty", "category", 2, None, " é ", None, None, None),
-    ]
-
-
 def test_outline_names_and_misplaced_rows(spark, make_tables, out):
     outline = sheet(
         "outline",
