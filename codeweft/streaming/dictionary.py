@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from codeweft.libraries import AURUM_LISTS
 from codeweft.operators import alerts, changes
 from codeweft.sources.inputs import SourceLike, open_job
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize, materialize_measuring
 from codeweft.storage.store import FolderStore, Tables
 from codeweft.streaming.feeds import Feed, first_sightings, replay
@@ -19,7 +20,7 @@ from codeweft.streaming.feeds import Feed, first_sightings, replay
 def stream_dictionary_upsert(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Keep the Aurum medical dictionary current from a stream of late and repeated changes.
@@ -52,7 +53,7 @@ def current_dictionary(store: FolderStore) -> DataFrame:
 def stream_list_alerts(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Alert list owners to changes that delete a listed Aurum code or move it to another concept.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codeweft.schemas import SCHEMAS
 from codeweft.storage.output import Output
-from codeweft.storage.scratch import temporary_table
+from codeweft.storage.scratch import materialize_measuring, release, temporary_table
 from codeweft.storage.store import FolderStore, Tables
 
 REPLAY_BATCHES = 3
@@ -71,10 +71,20 @@ class Feed:
 def replay(store: FolderStore, rows: DataFrame, batches: int = REPLAY_BATCHES) -> Feed:
     """A feed that plays a stored table in several batches, to backfill a stream.
 
-    The copy is made once per store, so an interrupted backfill resumes on the same files.
+    The table is copied into the store, so an interrupted backfill resumes on the same files. A
+    later replay adds the rows that the copy lacks. A stream cannot take rows back, so it is an
+    error if the table has lost or changed any.
     """
     folder = store.root / "replay"
-    if not folder.exists():
+    if folder.exists():
+        played = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+        if not played.exceptAll(rows).isEmpty():
+            raise ValueError(f"the table lacks rows played into {store.root}; use another root")
+        added, count = materialize_measuring(rows.exceptAll(played), F.count("*"))
+        if count:
+            added.write.parquet(str(folder), mode="append")
+        release(added)
+    else:
         with Output(rows.sparkSession, str(store.root)).replacing("replay") as staged:
             per_file = math.ceil(rows.count() / batches)
             rows.write.option("maxRecordsPerFile", per_file).parquet(str(staged))

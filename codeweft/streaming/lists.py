@@ -17,6 +17,7 @@ from codeweft.operators.lists import filter_lists, lookup_codes, select_keys
 from codeweft.sources.delimited import rejections
 from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import SourceLike, open_job
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import FolderStore, Tables
 from codeweft.streaming.feeds import Feed, first_sightings, replay
@@ -34,7 +35,7 @@ LINE_KINDS = {
 def stream_read_to_aurum(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Translate lines of Read lists as they arrive, giving each list's entry once.
@@ -45,7 +46,7 @@ def stream_read_to_aurum(
     inputs, output = open_job(spark, source, output_root)
     store, dictionary = output.store("stream_read_to_aurum"), inputs.table("aurum_medcode")
     feed = feed or replay(store, inputs.lines(READ_LISTS).select("list_path", "code"))
-    lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS)
+    lines = filter_lists(feed.read(spark, "list_rows"), inputs.scope(READ_LISTS))
     feed.follow(
         first_sightings(select_keys(lines, code="code")),
         store,
@@ -57,7 +58,7 @@ def stream_read_to_aurum(
 def stream_conversion_counts(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Keep a running count of each Read list's empty, missing, single and ambiguous lines."""
@@ -75,8 +76,8 @@ def stream_conversion_counts(
         ]
         return {"counts": matched.groupBy("list_path").agg(*counts)}
 
-    lines = filter_lists(feed.read(spark, "list_rows"), READ_LISTS).select("list_path", "code")
-    feed.follow(lines, store, count_lines, compact={"counts": current_counts})
+    lines = filter_lists(feed.read(spark, "list_rows"), inputs.scope(READ_LISTS))
+    feed.follow(lines.select("list_path", "code"), store, count_lines, {"counts": current_counts})
     return current_counts(store)
 
 
@@ -89,7 +90,7 @@ def current_counts(store: FolderStore) -> DataFrame:
 def stream_list_deliveries(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     feed: Feed | None = None,
 ) -> DataFrame:
     """Watch delivered Read list files, and keep the Aurum translation of each newest version.

@@ -47,6 +47,17 @@ def test_a_replay_runs_in_several_batches_and_only_once(spark, sample, out):
     assert not FolderStore(spark, out / "stream_list_deliveries").read("quarantine").isEmpty()
 
 
+def test_a_replay_takes_in_new_rows_and_refuses_lost_ones(spark, make_tables, out):
+    def replay(codes: str) -> list[tuple]:
+        folder = make_tables(**lists_of({"readcode/a.txt": codes}))
+        return rows(lists.stream_conversion_counts(spark, folder, out), "line_count")
+
+    assert replay("ABA") == [(3,)]
+    assert replay("ABAAC") == [(5,)]
+    with pytest.raises(ValueError, match="lacks rows"):
+        replay("ABAC")
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_resumes_after_crashes(spark, awkward, tmp_path, out, monkeypatch, job):
     name, statement = STREAMS[job]
