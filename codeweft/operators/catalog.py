@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from codeweft.functions import paths
 from codeweft.functions.text import non_empty
+from codeweft.layouts import AURUM_MEDICAL
 from codeweft.libraries import CatalogScope
 from codeweft.operators.audit import dangling_values
 from codeweft.operators.deliveries import VERSION_ORDER
-from codeweft.operators.joins import skew_join, stack
+from codeweft.operators.joins import latest, skew_join, stack
 from codeweft.operators.lists import up_the_tree
 from codeweft.operators.ordering import assign_ids
+from codeweft.storage.scratch import materialize, materialize_measuring
 
 TREE_COLUMNS = ("library", "node_kind", "node_id", "node_name", "list_path", "parent_id")
 
+_NODE = ("node_kind", "list_path")
+
 
 @dataclass(frozen=True)
 class CatalogProfile:
@@ -29,6 +33,12 @@ class CatalogProfile:
     scope: CatalogScope
     columns: Mapping[str, str]
     blank_nulls: bool = False
+    numbered: bool = True
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns of the code table that come before ``columns``."""
+        return ["list_id", "line_no"] if self.numbered else ["list_id"]
 
 
 ICD10 = CatalogProfile(CatalogScope("icd10"), {"code": "code", "term": "term"})
@@ -53,6 +63,10 @@ READ = CatalogProfile(
     CatalogScope("readcode"), {"readcode": "code", "readterm": "term", "medcode": "alt_code"}
 )
 PROFILES = (ICD10, OPCS4, PRODUCTS, READ)
+# The published Aurum library is made by a job, so it has no stored lines of its own.
+AURUM = CatalogProfile(
+    CatalogScope("aurum"), {name: name for name in AURUM_MEDICAL.columns}, numbered=False
+)
 
 
 def admitted_entries(entries: DataFrame, scope: CatalogScope) -> DataFrame:
@@ -83,13 +97,10 @@ def number_nodes(nodes: DataFrame, after_group: int = 0, after_list: int = 0) ->
 def link_parents(numbered: DataFrame, earlier_tree: DataFrame | None = None) -> DataFrame:
     """Make tree rows from numbered nodes. Top-level groups have no parent."""
     known = numbered if earlier_tree is None else stack(numbered, earlier_tree)
-    groups = known.where("node_kind = 'group'").selectExpr(
-        "list_path AS folder", "node_id AS parent_id"
-    )
     placed = numbered.withColumns(
         {"folder": paths.folder_of("list_path"), "node_name": paths.name_of("list_path")}
     )
-    return skew_join(placed, groups, "folder", "left").select(*TREE_COLUMNS)
+    return skew_join(placed, _as_parents(known), "folder", "left").select(*TREE_COLUMNS)
 
 
 def group_table(tree: DataFrame) -> DataFrame:
@@ -106,6 +117,38 @@ def list_table(tree: DataFrame) -> DataFrame:
     )
 
 
+def tree_of(groups: DataFrame, lists: DataFrame, library: str) -> DataFrame:
+    """The tree that stored tables describe, found level by level from the top.
+
+    Nodes that the top does not lead to are left out. Of several with one path, the first counts.
+    """
+    nodes = stack(
+        *[
+            table.toDF("node_id", "node_name", "parent_id").withColumn("node_kind", F.lit(kind))
+            for table, kind in ((groups, "group"), (lists, "list"))
+        ]
+    )
+    nodes = nodes.withColumns({name: F.col(name).cast("long") for name in ("node_id", "parent_id")})
+    nodes = latest(nodes, ["node_kind", "node_id"], ["parent_id", "node_name"])
+    nodes = materialize(nodes.withColumn("library", F.lit(library)))
+    level, levels = nodes.where("parent_id IS NULL").withColumn("folder", F.lit(library)), []
+    while True:
+        level = level.withColumn("list_path", F.concat_ws("/", "folder", "node_name"))
+        level = latest(level.withColumn("age", -F.col("node_id")), _NODE, ["age"])
+        level, deeper = materialize_measuring(
+            level.select(*TREE_COLUMNS), F.count_if(F.col("node_kind") == "group")
+        )
+        levels.append(level)
+        if not deeper:
+            return stack(*levels)
+        level = skew_join(nodes, _as_parents(level), "parent_id")
+
+
+def _as_parents(tree: DataFrame) -> DataFrame:
+    groups = tree.where("node_kind = 'group'")
+    return groups.selectExpr("list_path AS folder", "node_id AS parent_id")
+
+
 def list_ids(tree: DataFrame) -> DataFrame:
     """The ``list_id`` and ``list_path`` of a tree's lists."""
     return tree.where("node_kind = 'list'").selectExpr("node_id AS list_id", "list_path")
@@ -114,7 +157,7 @@ def list_ids(tree: DataFrame) -> DataFrame:
 def catalog_codes(lines: DataFrame, tree: DataFrame, profile: CatalogProfile) -> DataFrame:
     """The code table: every line of the tree's lists under its ``list_id``."""
     fields = [F.col(old).alias(new) for new, old in profile.columns.items()]
-    codes = skew_join(lines, list_ids(tree), "list_path").select("list_id", "line_no", *fields)
+    codes = skew_join(lines, list_ids(tree), "list_path").select(*profile.keys, *fields)
     return codes.fillna("", list(profile.columns)) if profile.blank_nulls else codes
 
 
@@ -126,7 +169,7 @@ def sync_plan(lists: DataFrame, changes: DataFrame, applied: DataFrame | None) -
     """
     if applied is not None:
         version = F.struct(*VERSION_ORDER)
-        last_applied = applied.select("list_path", version.alias("last"))
+        last_applied = applied.groupBy("list_path").agg(F.max(version).alias("last"))
         changes = changes.join(last_applied, "list_path", "left")
         changes = changes.where(F.col("last").isNull() | (version > F.col("last")))
     catalogued, removed = F.col("list_id").isNotNull(), F.col("removed")

@@ -1,7 +1,8 @@
 """Load folder trees into the relational catalog, and keep it up to date.
 
 The tables, described in :mod:`codeweft.storage.catalog`, live in a folder below the output root
-unless another ``store``, such as a database, is given.
+unless another ``store``, such as a database, is given. The jobs that write them take the settings
+``tables`` and ``columns`` of :class:`~codeweft.storage.catalog.CatalogNames`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from codeweft.operators.joins import stack
 from codeweft.sources.delimited import is_record
 from codeweft.sources.deliveries import parse_list_changes
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
-from codeweft.storage.catalog import Catalog
+from codeweft.storage.catalog import Catalog, CatalogNames
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import TableStore
 
 
 def catalog_tree(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Number the folders and files of the four catalogued libraries, and link them to parents.
 
@@ -41,45 +43,49 @@ def catalog_tree(
 def catalog_load_icd10(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
+    **names,
 ) -> DataFrame:
     """Reload the ICD-10 folder tree and its codes into the catalog."""
-    return _reload(spark, source, output_root, store, catalog.ICD10)
+    return _reload(spark, source, output_root, store, catalog.ICD10, CatalogNames(**names))
 
 
 def catalog_load_opcs4(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
+    **names,
 ) -> DataFrame:
     """Reload the procedure folder tree and its codes into the catalog, skipping archives."""
-    return _reload(spark, source, output_root, store, catalog.OPCS4)
+    return _reload(spark, source, output_root, store, catalog.OPCS4, CatalogNames(**names))
 
 
 def catalog_load_products(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
+    **names,
 ) -> DataFrame:
     """Reload the product folder tree and its details into the catalog, skipping archives."""
-    return _reload(spark, source, output_root, store, catalog.PRODUCTS)
+    return _reload(spark, source, output_root, store, catalog.PRODUCTS, CatalogNames(**names))
 
 
 def catalog_load_read(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
+    **names,
 ) -> DataFrame:
     """Append the Read folder tree and its codes to the catalog.
 
     Paths that the catalog already has are left as they are, so a restart adds nothing twice.
     """
     inputs, output = open_job(spark, source, output_root)
-    stored = Catalog(store or output.store("catalog"), catalog.READ)
+    stored = Catalog(store or output.store("catalog"), catalog.READ, CatalogNames(**names))
     stored.append(_nodes(inputs, catalog.READ), inputs.lines(catalog.READ.scope))
     return stored.codes_with_paths()
 
@@ -87,8 +93,9 @@ def catalog_load_read(
 def catalog_sync(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
+    **names,
 ) -> DataFrame:
     """Bring the Read catalog up to date with delivered and removed lists, keeping all ids.
 
@@ -97,7 +104,7 @@ def catalog_sync(
     did to each list: ``kept``, ``replaced``, ``removed`` or ``added``.
     """
     inputs, output = open_job(spark, source, output_root)
-    stored = Catalog(store or output.store("catalog"), catalog.READ)
+    stored = Catalog(store or output.store("catalog"), catalog.READ, CatalogNames(**names))
     parsed = materialize(parse_list_changes(inputs.table("raw_files")))
     if stored.read("tree") is None:
         stored.append(_nodes(inputs, catalog.READ), inputs.lines(catalog.READ.scope))
@@ -123,11 +130,12 @@ def _nodes(inputs: Inputs, *profiles: CatalogProfile) -> DataFrame:
 def _reload(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None,
+    output_root: OutputLike,
     store: TableStore | None,
     profile: CatalogProfile,
+    names: CatalogNames,
 ) -> DataFrame:
     inputs, output = open_job(spark, source, output_root)
-    stored = Catalog(store or output.store("catalog"), profile)
+    stored = Catalog(store or output.store("catalog"), profile, names)
     stored.reload(_nodes(inputs, profile), inputs.lines(profile.scope))
     return stored.codes_with_paths()

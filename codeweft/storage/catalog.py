@@ -2,9 +2,12 @@
 
 ``<library>_group``, ``<library>_list`` and ``<library>_code`` are what applications read.
 ``<library>_tree`` ties their ids to paths, and ``<library>_change`` remembers the last delivery
-or removal that was applied to each path.
+or removal that was applied to each path. :class:`CatalogNames` fits this to existing tables.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +20,57 @@ from codeweft.storage.scratch import materialize, materialize_measuring
 from codeweft.storage.store import TableStore
 
 
+@dataclass(frozen=True)
+class CatalogNames:
+    """Keyword settings of the jobs that write a catalog: what its tables and columns are called.
+
+    Attributes:
+        tables: ``group``, ``list`` or ``code`` to the name of the stored table.
+        columns: a column, such as ``list_id`` or only ``code.list_id``, to its stored name. Give
+            None for a column of the code table that is not stored, such as ``line_no``.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str | None] = field(default_factory=dict)
+
+    def stored_columns(self, table: str, columns: Sequence[str]) -> dict[str, str]:
+        """Those of a table's ``columns`` that are stored, with their stored names."""
+        names = {own: self.columns.get(own, own) for own in columns}
+        names = {own: self.columns.get(f"{table}.{own}", name) for own, name in names.items()}
+        return {own: name for own, name in names.items() if name}
+
+
 class Catalog:
     """Loads and updates the catalog of the library that ``profile`` describes."""
 
-    def __init__(self, store: TableStore, profile: CatalogProfile):
+    def __init__(
+        self, store: TableStore, profile: CatalogProfile, names: CatalogNames = CatalogNames()
+    ):
         self._store = store
         self._profile = profile
+        self._table_names = names.tables
+        own_columns = {
+            "group": ("group_id", "group_name", "father_id"),
+            "list": ("list_id", "list_name", "group_id"),
+            "code": (*profile.keys, *profile.columns),
+        }
+        self._column_names = {
+            table: names.stored_columns(table, columns) for table, columns in own_columns.items()
+        }
 
     def read(self, table: str) -> DataFrame | None:
         """``group``, ``list``, ``code``, ``tree`` or ``change``; None if not yet written."""
-        return self._store.read(self._name(table))
+        rows = self._store.read(self._name(table))
+        if rows is None or table not in self._column_names:
+            return rows
+        names = self._column_names[table]
+        return rows.select([rows[stored].alias(own) for own, stored in names.items()])
 
     def codes_with_paths(self) -> DataFrame:
         """The stored code table, with the path of each list."""
-        codes = skew_join(self.read("code"), catalog.list_ids(self.read("tree")), "list_id")
-        return codes.select("list_id", "list_path", "line_no", *self._profile.columns)
+        codes = self.read("code")
+        with_paths = skew_join(codes, catalog.list_ids(self.read("tree")), "list_id")
+        return with_paths.select("list_id", "list_path", *codes.columns[1:])
 
     def reload(self, nodes: DataFrame, lines: DataFrame) -> None:
         """Replace everything, provided that every code has its list and every list its group."""
@@ -43,10 +82,26 @@ class Catalog:
 
     def append(self, nodes: DataFrame, lines: DataFrame) -> None:
         """Add the groups and lists whose paths are new, with their codes."""
+        if self.read("tree") is None:
+            self._adopt_stored_tree()
         added = self._new_tree_rows(nodes)
         codes = catalog.catalog_codes(lines, added, self._profile)
         self._store.commit(append=self._named(_tables(added, codes)))
 
+    def merge(self, nodes: DataFrame, lines: DataFrame, emptied: DataFrame) -> None:
+        """Add new groups and lists, and give all lists of ``nodes`` the codes in ``lines``.
+
+        Stored lists with a ``list_path`` in ``emptied`` lose their codes. All else stays as it is.
+        """
+        self._adopt_stored_tree()
+        added = self._new_tree_rows(nodes)
+        tree = added if (stored := self.read("tree")) is None else stack(added, stored)
+        renewed = catalog.list_ids(tree).join(stack(nodes, emptied), "list_path", "left_semi")
+        self._store.commit(
+            append=self._named(_tables(added, catalog.catalog_codes(lines, tree, self._profile))),
+            remove=self._named({"code": renewed.select("list_id")}),
+        )
+
     def sync(self, changes: DataFrame, lines: DataFrame) -> DataFrame:
         """Apply the newest change of each path, and return what became of every list.
 
@@ -78,22 +133,25 @@ class Catalog:
             .drop("new_id")
         )
 
-        removed = plan.where("status = 'removed'").selectExpr("list_path", "'list' AS node_kind")
-        tree = stack(added, self.read("tree").join(removed, removed.columns, "left_anti"))
         delivered = skew_join(lines, plan.where("status IN ('added', 'replaced')"), "file_id")
-        kept = skew_join(self.read("code"), plan.where("status != 'kept'"), "list_id", "left_anti")
-        codes = stack(kept, delivered.select(*kept.columns))
-
+        codes = delivered.select(*self._profile.keys, *self._profile.columns)
+        # Every id that a path ever had stays on record, so that no id is given out again.
         applied = plan.dropna(subset="file_id").select("list_path", "list_id", *VERSION_ORDER)
-        if (earlier := self.read("change")) is not None:
-            # A path keeps the highest id that it ever had, so that no id is given out again.
-            history = stack(applied, earlier).groupBy("list_path")
-            applied = history.agg(
-                F.max("list_id").alias("list_id"), F.max(F.struct(*VERSION_ORDER)).alias("last")
-            ).select("list_path", "list_id", "last.*")
-        self._store.commit(replace=self._named(_tables(tree, codes) | {"change": applied}))
+        removed = plan.where("status = 'removed'").select("list_id")
+        outdated = plan.where("status IN ('removed', 'replaced')").select("list_id")
+        self._store.commit(
+            append=self._named(_tables(added, codes) | {"change": applied}),
+            remove=self._named({"tree": removed, "list": removed, "code": outdated}),
+        )
         return plan
 
+    def _adopt_stored_tree(self) -> None:
+        """Work out the paths of stored groups and lists, which others may have written."""
+        groups, lists = self.read("group"), self.read("list")
+        if groups is not None and lists is not None:
+            tree = catalog.tree_of(groups, lists, self._profile.scope.library)
+            self._store.commit(replace=self._named({"tree": _tree_table(tree)}))
+
     def _new_tree_rows(self, nodes: DataFrame) -> DataFrame:
         """Tree rows for the nodes that the catalog lacks, with ids that it has never used."""
         stored = self.read("tree")
@@ -111,15 +169,29 @@ class Catalog:
         return 0 if rows is None else rows.agg(F.max(column)).first()[0] or 0
 
     def _name(self, table: str) -> str:
-        return f"{self._profile.scope.library}_{table}"
+        return self._table_names.get(table, f"{self._profile.scope.library}_{table}")
 
     def _named(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return {self._name(table): rows for table, rows in tables.items()}
+        """The tables under their stored names, with the stored names and types of their columns."""
+
+        def renamed(table: str, rows: DataFrame) -> DataFrame:
+            if table not in self._column_names:
+                return rows
+            names, stored = self._column_names[table], self.read(table)
+            types = dict((rows if stored is None else stored).dtypes)
+            kept = [own for own in rows.columns if own in names]
+            return rows.select([rows[own].cast(types[own]).alias(names[own]) for own in kept])
+
+        return {self._name(table): renamed(table, rows) for table, rows in tables.items()}
+
+
+def _tree_table(tree: DataFrame) -> DataFrame:
+    return tree.withColumn("list_id", F.when(F.col("node_kind") == "list", F.col("node_id")))
 
 
 def _tables(tree: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
     return {
-        "tree": tree,
+        "tree": _tree_table(tree),
         "group": catalog.group_table(tree),
         "list": catalog.list_table(tree),
         "code": codes,

@@ -10,7 +10,16 @@ from codeweft.operators import catalog as operators
 from codeweft.plans import catalog
 from codeweft.plans.catalog_sql import CATALOG_TREE
 from tests.plain_readers import newest_changes
-from tests.support import bag, delivery, lists_of, read_table, rows, run_sql, write_tree
+from tests.support import (
+    bag,
+    delivery,
+    lists_of,
+    read_table,
+    rows,
+    run_sql,
+    watching_writes,
+    write_tree,
+)
 
 
 def test_a_folder_tree_is_reloaded_not_doubled(spark, tmp_path, out, store):
@@ -109,3 +118,37 @@ def test_sync_never_reuses_an_id_or_applies_a_change_twice(spark, make_tables, o
         [(1, "x.txt", 1), (3, "z.txt", 2)],
         [(1, 1, "X1", None, None), (1, 2, "X2", None, None), (3, 1, "Z", None, None)],
     ]
+
+
+def test_sync_into_existing_tables_with_other_names_and_types(spark, make_tables, out, store):
+    store.commit(
+        {
+            "folders": spark.sql("SELECT 7 AS group_id, 'a' AS title, int(NULL) AS father_id"),
+            "sets": spark.sql("VALUES (4, 'x.txt', 7), (5, 'y.txt', 7) t(id, title, group_id)"),
+            "members": spark.sql("VALUES (4, 'old'), (5, 'Y') t(list_id, code)"),
+        }
+    )
+    names = {
+        "tables": {"group": "folders", "list": "sets", "code": "members"},
+        "columns": {"group_name": "title", "list_name": "title", "list.list_id": "id"}
+        | {"readcode": "code", "line_no": None, "readterm": None, "medcode": None},
+    }
+    files = [
+        delivery(1, "list", "readcode/a/x.txt", b"readcode\nnew\n"),
+        delivery(2, "removal", "readcode/a/y.txt", None),
+        delivery(3, "list", "readcode/a/z.txt", b"readcode\nZ\n"),
+    ]
+    catalog.catalog_sync(spark, make_tables(raw_files=files), out, store, **names)
+    assert rows(store.read("folders")) == [(7, "a", None)]
+    assert rows(store.read("sets")) == [(4, "x.txt", 7), (6, "z.txt", 7)]
+    assert rows(store.read("members")) == [(4, "new"), (6, "Z")]
+
+
+def test_one_delivery_does_not_rewrite_the_catalog(spark, make_tables, out):
+    lists = lists_of({"readcode/a/large.txt": ["H33"] * 500, "readcode/a/x.txt": ["X"]})
+    catalog.catalog_load_read(spark, make_tables(**lists), out)
+    change, sizes = delivery(1, "list", "readcode/a/x.txt", b"readcode\nY\n"), []
+    with watching_writes(lambda table: sizes.append(table.count())):
+        synced = catalog.catalog_sync(spark, make_tables(**lists, raw_files=[change]), out)
+    assert rows(synced, "status", "code_count") == [("kept", 500), ("replaced", 1)]
+    assert sum(sizes) < 20
