@@ -21,6 +21,7 @@ from codeweft.plans import (
     quality,
     releases,
     sheets,
+    studies,
     translation,
 )
 from codeweft.streaming import dictionary, lists
@@ -37,6 +38,7 @@ MODULES = (
     concepts,
     sheets,
     drug_classes,
+    studies,
     deliveries,
     releases,
     catalog,

@@ -56,6 +56,11 @@ AURUM_PRODUCT = Layout(
 )
 GOLD_MEDICAL = Layout.plain(SCHEMAS["gold_medcode"].names)
 GOLD_PRODUCT = Layout.plain(SCHEMAS["gold_prodcode"].names)
+HOSPITAL_CODES = Layout(("concept_code", "concept_name"), ("code", "term"))
+HOSPITAL_LINKS = Layout(
+    ("concept_code", "concept_name", "start_code", "start_name", "distance"),
+    ("code", "term", "SnomedCTConceptId", "concept_name", "distance"),
+)
 
 # Headers of the reports that researchers read.
 CONVERSION_REPORT = Layout(

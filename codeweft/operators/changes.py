@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.layouts import AURUM_MEDICAL
-from codeweft.operators.joins import latest, skew_join
-from codeweft.operators.lists import select_keys
+from codeweft.operators.joins import latest, skew_join, stack, tiled_join
+from codeweft.operators.lists import drop_blank_keys, select_keys
 from codeweft.operators.ordering import blocks_by_range, last_seen, running_sum
+from codeweft.storage.scratch import materialize
 
 CHANGE_TYPES = ("upsert", "delete")
+REFRESH_ACTIONS = ("unchanged", "updated", "added", "deleted", "unknown")
 
 _STATE = ("cleansedreadcode", "snomedctconceptid")
 
@@ -54,6 +56,14 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return latest(versions, "medcodeid", ["issued_at", "update_id"])
 
 
+def superseding_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived versions that are newer than all others of their entry."""
+    arrived = newest_versions(arrived)
+    rivals = skew_join(stored, arrived, "medcodeid", "left_semi").withColumn("stored", F.lit(True))
+    winners = latest(stack(arrived, rivals), "medcodeid", ["issued_at", "update_id", "stored"])
+    return winners.where("stored IS NULL").drop("stored")
+
+
 def live_entries(newest: DataFrame) -> DataFrame:
     """The dictionary that :func:`newest_versions` describe, with each entry's ``update_id``."""
     return newest.where(~F.col("deleted")).select(*AURUM_MEDICAL.columns, "update_id")
@@ -114,5 +124,39 @@ def change_impact(lines: DataFrame, aurum_medcode: DataFrame, newest: DataFrame)
     )
 
 
+def entry_fates(aurum_medcode: DataFrame, newest: DataFrame) -> DataFrame:
+    """Each id of the old or new dictionary: its new fields, ``old_concept`` and ``action``.
+
+    ``newest`` holds the winning changes.
+    """
+    entry = F.struct(*AURUM_MEDICAL.columns[1:])
+    before = aurum_medcode.select("medcodeid", entry.alias("old")).distinct()
+    after = newest.select("medcodeid", "deleted", entry.alias("changed"))
+    return (
+        before.join(after, "medcodeid", "full")
+        .withColumn("new", F.expr("if(deleted, NULL, coalesce(changed, old))"))
+        .where("old IS NOT NULL OR new IS NOT NULL")
+        .selectExpr(
+            "medcodeid",
+            "new.*",
+            "old.snomedctconceptid AS old_concept",
+            "if(new IS NULL, 'deleted', if(new <=> old, 'unchanged', 'updated')) AS action",
+        )
+    )
+
+
+def refresh_lists(lines: DataFrame, fates: DataFrame) -> DataFrame:
+    """Each list's ids with their :func:`entry_fates`, and the newcomers to its concepts."""
+    ids = select_keys(lines, medcodeid="code").distinct()
+    listed = materialize(skew_join(ids, fates, "medcodeid", "left").fillna("unknown", "action"))
+    concepts = drop_blank_keys(listed, "old_concept").select("list_path", "old_concept").distinct()
+    moved = fates.where("snomedctconceptid IS DISTINCT FROM old_concept")
+    added = tiled_join(concepts.toDF("list_path", "snomedctconceptid"), moved, "snomedctconceptid")
+    for known in (concepts, listed.select("list_path", "medcodeid")):
+        added = skew_join(added, known, known.columns, "left_anti")
+    refreshed = stack(listed, added.withColumn("action", F.lit("added")))
+    return refreshed.select("list_path", *AURUM_MEDICAL.columns, "action")
+
+
 def _period_end(version_no: Column, opens: bool) -> Column:
     return F.struct(version_no.alias("version_no"), F.lit(opens).alias("opens"))

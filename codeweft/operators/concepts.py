@@ -1,12 +1,15 @@
 """Follow the SNOMED hierarchy, replacement chains and code equivalences to any depth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.graph import connected_components, shortest_paths
-from codeweft.operators.joins import skew_join
+from codeweft.operators.joins import skew_join, stack, tiled_join
 from codeweft.operators.lists import distinct_keys, select_keys
 from codeweft.operators.vocabulary import current_edges, edges_between, in_vocabulary
+from codeweft.storage.scratch import materialize, materialize_all
 
 
 def parent_edges(concept: DataFrame, relationships: DataFrame) -> DataFrame:
@@ -83,6 +86,39 @@ def resolve_retired(lines: DataFrame, concept: DataFrame, relationships: DataFra
     )
 
 
+def nearest_mappings(
+    lines: DataFrame, concept: DataFrame, relationships: DataFrame, vocabularies: Sequence[str]
+) -> DataFrame:
+    """Each list's SNOMED concepts, as starts, with the codes of ``vocabularies`` that map to them.
+
+    A start without any takes those of its nearest ancestors that have some, at their ``distance``.
+    The top of the hierarchy is too general to stand in. The search upwards stops at mapped
+    concepts, and is made once for a start however many lists hold it.
+    """
+    snomed, targets = in_vocabulary(concept, "SNOMED"), in_vocabulary(concept, *vocabularies)
+    edges = edges_between(current_edges(relationships, "Maps to"), targets, snomed)
+    edges = edges.selectExpr("source AS concept_id", "target AS node")
+    mappings = skew_join(edges, targets, "concept_id")
+    starts, parents, mappings = materialize_all(
+        listed_concepts(lines, snomed).selectExpr("list_path", "concept_id AS origin"),
+        parent_edges(concept, relationships),
+        mappings.select("node", "vocabulary_id", "concept_code", "concept_name"),
+    )
+    mapped = mappings.select("node").distinct()
+    onward = skew_join(parents, mapped.toDF("source"), "source", "left_anti")
+    reached = skew_join(shortest_paths(starts, onward), mapped, "node")
+    below_top = parents.where("source != target").selectExpr("source AS node").distinct()
+    broader = skew_join(reached.where("distance > 0"), below_top, "node")
+    options = materialize(stack(reached.where("distance = 0"), broader))
+    least = options.groupBy("origin").agg(F.min("distance").alias("distance"))
+    given = tiled_join(skew_join(options, least, least.columns), mappings, "node").drop("node")
+    names = snomed.selectExpr(
+        "concept_id AS origin", "concept_code AS start_code", "concept_name AS start_name"
+    )
+    links = tiled_join(starts, materialize(skew_join(given, names, "origin")), "origin")
+    return links.withColumnRenamed("origin", "start_id")
+
+
 def equivalence_groups(aurum_medcode: DataFrame) -> DataFrame:
     """Read codes and SNOMED concepts, grouped by the chains of entries that connect them."""
     # A one-letter tag keeps the codings apart. "r" sorts first, so a Read code names each group.

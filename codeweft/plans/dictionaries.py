@@ -1,9 +1,14 @@
 """Store, update and check the dictionaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codeweft import libraries
-from codeweft.layouts import AURUM_MEDICAL
+from codeweft.concurrency import run_together
+from codeweft.functions.paths import relative_path
+from codeweft.layouts import AURUM_MEDICAL, Layout
 from codeweft.operators import changes, translation
 from codeweft.operators.audit import dangling_values
 from codeweft.operators.joins import skew_join, stack
@@ -11,6 +16,7 @@ from codeweft.operators.vocabulary import in_vocabulary
 from codeweft.plans.translation import publish_mirrored
 from codeweft.schemas import conform
 from codeweft.sources.inputs import SourceLike, open_job
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import TableStore
 
@@ -21,7 +27,7 @@ QUARANTINE = "aurum_medcode_quarantine"
 def dictionary_snapshot(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
     table: str = "gold_medcode",
     append: bool = False,
@@ -42,29 +48,38 @@ def dictionary_snapshot(
 def dictionary_upsert(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Merge the change feed into the stored Aurum medical dictionary.
 
     The store starts from ``aurum_medcode``. The change issued last wins, so the feed may be
     applied twice or in any instalments. Invalid changes are quarantined with a reason.
+
+    Only versions that win are appended to the stored table. It is rewritten when it holds more
+    outdated versions than current ones.
     """
     inputs, output = open_job(spark, source, output_root)
     store = store or output.store("dictionaries")
     updates = inputs.table("medcode_updates")
-    versions, quarantine = store.read(VERSIONS), changes.invalid_changes(updates)
-    if versions is None:
-        versions = changes.loaded_versions(inputs.table("aurum_medcode"))
-    else:
-        quarantine = stack(store.read(QUARANTINE), quarantine)
-    merged = changes.newest_versions(stack(versions, changes.changed_versions(updates)))
-    store.commit(replace={VERSIONS: merged, QUARANTINE: quarantine.distinct()})
-    return changes.live_entries(store.read(VERSIONS))
+    stored, arrived = store.read(VERSIONS), changes.changed_versions(updates)
+    invalid = changes.invalid_changes(updates).distinct()
+    if stored is None:
+        loaded = changes.loaded_versions(inputs.table("aurum_medcode"))
+        merged = changes.newest_versions(stack(loaded, arrived))
+        store.commit(replace={VERSIONS: merged, QUARANTINE: invalid})
+        return changes.live_entries(store.read(VERSIONS))
+
+    winners = changes.superseding_versions(stored, arrived)
+    store.commit(append={VERSIONS: winners, QUARANTINE: invalid.subtract(store.read(QUARANTINE))})
+    stored = store.read(VERSIONS)
+    if stored.agg(F.count("*") > 2 * F.approx_count_distinct("medcodeid")).first()[0]:
+        store.commit(replace={VERSIONS: changes.newest_versions(stored)})
+    return changes.live_entries(changes.newest_versions(store.read(VERSIONS)))
 
 
 def dictionary_history(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Publish the periods of each Aurum entry's Read code and concept, to reproduce conversions.
 
@@ -79,7 +94,7 @@ def dictionary_history(
 
 
 def dictionary_change_impact(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Find the Aurum codes that each converted Read list gains or loses through the change feed.
 
@@ -98,8 +113,37 @@ def dictionary_change_impact(
     return impact
 
 
+def refresh_aurum_lists(
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
+) -> DataFrame:
+    """Carry the hand-kept Aurum lists over to the dictionary that the change feed leads to.
+
+    ``action`` says what became of each id: ``unchanged``, ``updated``, ``deleted`` or ``unknown``.
+    Entries that are new to one of a list's concepts are ``added``; those that were there before
+    were left out on purpose, and stay out. Writes the renewed lists and a report of the counts.
+    """
+    inputs, output = open_job(spark, source, output_root)
+    lines, dictionary = inputs.lines(libraries.AURUM_LISTS), inputs.table("aurum_medcode")
+    newest = changes.newest_versions(changes.changed_versions(inputs.table("medcode_updates")))
+    fates = materialize(changes.entry_fates(dictionary, newest))
+    refreshed = materialize(changes.refresh_lists(lines, fates))
+
+    kept = refreshed.where("action NOT IN ('deleted', 'unknown')")
+    counts = [F.count_if(F.col("action") == name).alias(name) for name in changes.REFRESH_ACTIONS]
+    report = stack(refreshed, lines.select("list_path")).groupBy("list_path").agg(*counts)
+    name, path = "refresh_aurum_lists", relative_path("list_path")
+    run_together(
+        spark,
+        partial(output.write_codelists, name, kept, AURUM_MEDICAL, path, ["medcodeid"]),
+        lambda: output.write_report(
+            f"{name}_report.txt", materialize(report), Layout.plain(report.columns), ["list_path"]
+        ),
+    )
+    return refreshed
+
+
 def dictionary_integrity(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Find codes that one dictionary uses and another lacks, which translations drop silently."""
     inputs, output = open_job(spark, source, output_root)

@@ -1,6 +1,6 @@
 """The results of the dictionary jobs, in DuckDB SQL."""
 
-from codeweft.plans.scopes_sql import AURUM_ENTRY, READ_CODES
+from codeweft.plans.scopes_sql import AURUM_ENTRY, AURUM_LIST, READ_CODES
 
 VALID_CHANGES = """(
     SELECT DISTINCT * FROM medcode_updates
@@ -82,3 +82,26 @@ DICTIONARY_INTEGRITY = "UNION ALL".join(
         ("edge_target_unknown", "concept_id_2", "concept_relationship", "concept_id", "concept"),
     ]
 )
+
+REFRESH_AURUM_LISTS = f"""
+WITH earlier AS (SELECT DISTINCT * FROM aurum_medcode),
+later AS (SELECT {AURUM_ENTRY} FROM ({DICTIONARY_UPSERT})),
+ids AS (
+    SELECT DISTINCT list_path, code AS medcodeid FROM list_rows WHERE {AURUM_LIST} AND code <> ''
+), concepts AS (
+    SELECT DISTINCT list_path, snomedctconceptid FROM ids JOIN earlier USING (medcodeid)
+    WHERE snomedctconceptid <> ''
+)
+SELECT list_path, i.medcodeid, n.* EXCLUDE (medcodeid),
+       CASE WHEN n.medcodeid IS NULL THEN if(o.medcodeid IS NULL, 'unknown', 'deleted')
+            WHEN o IS NOT DISTINCT FROM n THEN 'unchanged' ELSE 'updated' END AS action
+FROM ids i LEFT JOIN earlier o ON o.medcodeid = i.medcodeid
+LEFT JOIN later n ON n.medcodeid = i.medcodeid
+UNION ALL
+SELECT list_path, n.*, 'added' FROM concepts c JOIN later n USING (snomedctconceptid)
+WHERE NOT EXISTS (FROM ids i WHERE i.list_path = c.list_path AND i.medcodeid = n.medcodeid)
+  AND NOT EXISTS (
+    FROM earlier o JOIN concepts had USING (snomedctconceptid)
+    WHERE had.list_path = c.list_path AND o.medcodeid = n.medcodeid
+)
+"""

@@ -1,14 +1,16 @@
 """Complete lists with related codes, and keep the additions apart from the originals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft import libraries
 from codeweft.concurrency import run_together
-from codeweft.functions.paths import name_of, relative_path, with_suffix
+from codeweft.functions.paths import name_of, relative_path, with_suffix, without_extension
 from codeweft.layouts import AURUM_MEDICAL, EXPANSION_REPORT
 from codeweft.libraries import EXTRA_SUFFIX, ListScope
-from codeweft.operators import expansion, translation
+from codeweft.operators import expansion, publishing, translation
 from codeweft.operators.audit import REPORT_ORDER
 from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import (
@@ -20,12 +22,12 @@ from codeweft.operators.lists import (
 )
 from codeweft.operators.long_cells import with_cells
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
-from codeweft.storage.output import Output
+from codeweft.storage.output import Output, OutputLike
 from codeweft.storage.scratch import materialize, materialize_all
 
 
 def expand_by_concept(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Find the entries that share a SNOMED concept with an Aurum list but are not yet in it.
 
@@ -44,7 +46,7 @@ def expand_by_concept(
 
 
 def expansion_report(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Report how many codes each Aurum list would gain, and which its neighbours already hold.
 
@@ -55,12 +57,13 @@ def expansion_report(
 
 
 def convert_and_expand(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate Read lists to Aurum and add all other entries of the same concepts, in one run.
 
     The extras are written beside each list as ``<stem>_extra.txt``. If a list already has that
-    name it keeps its file, and the clash goes to ``convert_and_expand_collisions``.
+    name it keeps its file and the extras go below ``_displaced``, as the table
+    ``convert_and_expand_collisions`` reports.
     """
     inputs, output = open_job(spark, source, output_root)
     lines, dictionary = inputs.lines(libraries.READ_LISTS), inputs.table("aurum_medcode")
@@ -73,24 +76,36 @@ def convert_and_expand(
     path = relative_path("list_path")
     path = F.when(F.col("origin") == "extra", with_suffix(path, EXTRA_SUFFIX)).otherwise(path)
     claims = claim_output_paths(entries.select("list_path", "origin").distinct(), path)
-    collisions = output.write_table("convert_and_expand_collisions", claims.where("collides"))
-    displaced = collisions.where("list_path != written_from")
-    written = skew_join(entries, displaced, ["list_path", "origin"], "left_anti")
+    # No list comes from a hidden folder, so no other output can have a path in this one.
+    moved = F.expr("if(list_path = written_from, '', '_displaced/') || output_path")
+    collisions = claims.where("collides").withColumn("written_to", moved)
+    collisions = output.write_table("convert_and_expand_collisions", collisions)
+    written = skew_join(entries, collisions, ["list_path", "origin"], "left")
+    path = F.coalesce("written_to", path)
     output.write_codelists("convert_and_expand", written, AURUM_MEDICAL, path, ["medcodeid"])
     return entries
 
 
 def exclude_codes(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    output_root: OutputLike = None,
+    pairs: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
     """Remove from each ``<stem>_extra.txt`` the codes that ``<stem>.txt`` already holds.
 
+    Or give ``pairs`` of relative paths of any Aurum lists: a list, and one to subtract from it.
     The reduced lists keep their line order; one that is reduced to nothing keeps its header.
     """
     inputs, output = open_job(spark, source, output_root)
     entries = as_aurum_entries(inputs.lines(ListScope("snomed", (".txt",), hidden_folders=True)))
-    supersets = entries.where(F.col("list_path").endswith(f"{EXTRA_SUFFIX}.txt"))
-    subsets = entries.withColumn("list_path", with_suffix("list_path", EXTRA_SUFFIX))
+    if pairs is None:
+        supersets = entries.where(without_extension("list_path").endswith(EXTRA_SUFFIX))
+        subsets = entries.withColumn("list_path", with_suffix("list_path", EXTRA_SUFFIX))
+    else:
+        named = publishing.pair_table(spark, pairs, "snomed")
+        supersets = skew_join(entries, named.select("list_path").distinct(), "list_path")
+        subsets = skew_join(entries.withColumnRenamed("list_path", "minus"), named, "minus")
     reduced = expansion.exclude_codes(supersets, subsets, "medcodeid")
     reduced = materialize(to_layout(reduced, AURUM_MEDICAL, "line_no"))
     output.write_codelists(

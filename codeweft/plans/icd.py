@@ -15,7 +15,7 @@ from codeweft.operators import catalog, translation, vocabulary
 from codeweft.operators.joins import skew_join, stack
 from codeweft.operators.lists import claim_output_paths
 from codeweft.sources.inputs import Inputs, SourceLike, open_inputs, open_job
-from codeweft.storage.output import Output
+from codeweft.storage.output import Output, OutputLike
 from codeweft.storage.scratch import materialize, materialize_all
 from codeweft.storage.store import TableStore
 
@@ -86,10 +86,11 @@ class _Mapping:
             name, layout = f"{prefix}_links_{target}".lower(), self._settings.link_layout(target)
             self._write(name, self.links[target], layout, link_file_path, "concept_code")
 
+        targets = self.links if self._output.destination.link_files else ()
         run_together(
             self._collisions.sparkSession,
             partial(self._output.write_table, "icd_name_collisions", self._collisions),
-            *[partial(write, target) for target in self.links],
+            *[partial(write, target) for target in targets],
         )
 
     def write_lists_and_links(self, name: str, converted: DataFrame, layout: Layout) -> None:
@@ -108,7 +109,7 @@ class _Mapping:
 
 
 def icd_links_snomed(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None, **settings
 ) -> DataFrame:
     """Map ICD-10 patterns to SNOMED concepts, and record where each concept came from.
 
@@ -120,7 +121,7 @@ def icd_links_snomed(
 
 
 def icd_links_read(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None, **settings
 ) -> DataFrame:
     """Map ICD-10 patterns to Read codes by way of SNOMED, and record where each came from.
 
@@ -132,7 +133,7 @@ def icd_links_read(
 def icd_links_one_vocabulary(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     source_vocabulary: str = "ICD10",
     targets: Sequence[str] = ("SNOMED", "Read"),
     **settings,
@@ -147,7 +148,7 @@ def icd_links_one_vocabulary(
 
 
 def icd_to_aurum(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None, **settings
 ) -> DataFrame:
     """Build Aurum medical lists from lists of ICD-10 patterns, with link files for checking.
 
@@ -163,7 +164,7 @@ def icd_to_aurum(
 
 
 def icd_to_gold(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None, **settings
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None, **settings
 ) -> DataFrame:
     """Build GOLD medical lists from lists of ICD-10 patterns, with link files for checking.
 
@@ -223,7 +224,7 @@ def icd_route_comparison(spark: SparkSession, source: SourceLike) -> DataFrame:
 def consolidate_icd_lists(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Gather all ICD pattern files into one table that remembers each line's file.

@@ -10,13 +10,14 @@ from codeweft.models import categories, disambiguation, product_matching, sugges
 from codeweft.operators.joins import skew_join, with_group_size
 from codeweft.operators.lists import drop_blank_keys, visible_coded_lines
 from codeweft.sources.inputs import SourceLike, open_inputs, open_job
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring
 
 SMALLEST_TESTED_LIST = 5
 
 
 def predict_code_category(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Learn an Aurum entry's category from its term, to fill in the missing categories.
 
@@ -33,24 +34,20 @@ def predict_code_category(
     if not examples:
         return entries.drop("term").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    model = categories.train(entries.where(trains))
-    predictions = categories.predict(model, entries.where(~trains)).drop("term")
-    commonest = categories.categories(model)[0]
+    model = output.write_table("category_model", categories.train(entries.where(trains)))
+    predictions = materialize(categories.predict(model, entries.where(~trains)).drop("term"))
+    commonest = categories.commonest_category(model)
     report = predictions.dropna(subset="known_category").agg(
         F.count("*").alias("held_out"),
         _share(F.expr("predicted_category = known_category")).alias("accuracy"),
         _share(F.col("known_category") == commonest).alias("baseline_accuracy"),
     )
-    run_together(
-        spark,
-        lambda: output.write_model("category_model", model),
-        lambda: output.write_table("category_model_report", report),
-    )
+    output.write_table("category_model_report", report)
     return predictions
 
 
 def learn_product_matches(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Learn from products with equal dm+d codes how to match GOLD products that have none.
 
@@ -87,7 +84,7 @@ def learn_product_matches(
 
 
 def suggest_list_codes(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None, count: int = 10
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None, count: int = 10
 ) -> DataFrame:
     """Learn from the whole library which further codes each Aurum list probably should hold.
 

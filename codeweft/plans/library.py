@@ -19,13 +19,14 @@ from codeweft.operators.lists import as_aurum_entries, claim_output_paths, list_
 from codeweft.operators.ordering import BLOCK, blocks_by_position
 from codeweft.plans import translation
 from codeweft.sources.inputs import SourceLike, open_inputs, open_job
+from codeweft.storage.output import Output, OutputLike
 
 
 @dataclass(frozen=True)
 class Conversion:
     """A translation job with the lists and dictionaries that it reads."""
 
-    run: Callable[[SparkSession, SourceLike, str], DataFrame]
+    run: Callable[[SparkSession, SourceLike, OutputLike], DataFrame]
     scope: ListScope
     dictionaries: tuple[str, ...]
 
@@ -58,17 +59,20 @@ PREVIEWED_SCOPES = (
 def convert_library(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     jobs: Sequence[str] = tuple(CONVERSIONS),
 ) -> DataFrame:
     """Run the library's translations together, and publish a manifest of what they wrote.
 
     Started again on the same output root after an interruption, it keeps the jobs that had
-    finished and redoes the others. After a complete run, the next one starts afresh.
+    finished and redoes the others. After a complete run, the next one starts afresh. A job fails
+    if one of its lists cannot be written, so the manifest never names a file that is not there.
     """
     if not jobs or len(set(jobs)) < len(jobs) or not set(jobs) <= set(CONVERSIONS):
         raise ValueError(f"jobs must be distinct names out of {list(CONVERSIONS)}, not {jobs!r}")
     inputs, output = open_job(spark, source, output_root)
+    if output.destination.report_name and len(jobs) > 1:
+        raise ValueError("several jobs cannot share one report name")
     for job in jobs:
         # Opening an input checks it, so a bad one stops the run before anything is written.
         inputs.tables(*CONVERSIONS[job].dictionaries)
@@ -81,8 +85,11 @@ def convert_library(
     def convert(job: str) -> DataFrame:
         progress, conversion = output.store(f"_progress/{job}"), CONVERSIONS[job]
         if progress.mark("run") != run_no:
-            converted = conversion.run(spark, inputs, str(output.root))
-            manifest = _manifest(job, inputs.files(conversion.scope), converted)
+            converted = conversion.run(spark, inputs, output.destination)
+            if (refused := output.refused(job)) is not None:
+                path, reason = refused.first()
+                raise ValueError(f"{job} could not write {path} ({reason}); see {job}_refused")
+            manifest = _manifest(output, job, inputs.files(conversion.scope), converted)
             progress.commit(replace={"manifest": manifest}, marks={"run": run_no})
         return progress.read("manifest")
 
@@ -103,7 +110,8 @@ def preview_conversion(spark: SparkSession, source: SourceLike) -> DataFrame:
     def in_library(scope: ListScope) -> Column:
         return path.startswith(f"{scope.library}/")
 
-    decisions = [F.when(in_library(scope), scope.decision(path)) for scope in PREVIEWED_SCOPES]
+    scopes = map(inputs.scope, PREVIEWED_SCOPES)
+    decisions = [F.when(in_library(scope), scope.decision(path)) for scope in scopes]
     decided = files.select(path, F.coalesce(*decisions).alias("decision")).dropna()
 
     taken, has_patterns = F.col("decision") == "taken", in_library(libraries.PATTERN_LISTS)
@@ -121,7 +129,7 @@ def preview_conversion(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def export_codelists(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Write the stored lines of the Aurum lists back as the files that researchers open.
 
@@ -146,8 +154,8 @@ def export_codelists(
     )
 
 
-def _manifest(job: str, lists: DataFrame, converted: DataFrame) -> DataFrame:
-    output_path = F.concat(F.lit(f"{job}/"), paths.relative_path("list_path"))
+def _manifest(output: Output, job: str, lists: DataFrame, converted: DataFrame) -> DataFrame:
+    output_path = F.concat(F.lit(f"{job}/"), output.list_path(paths.relative_path("list_path")))
     return list_sizes(lists, converted, "row_count").select(
         "list_path",
         F.lit(job).alias("job"),

@@ -10,12 +10,13 @@ from codeweft.operators.joins import latest, skew_join, stack
 from codeweft.sources import xml
 from codeweft.sources.deliveries import files_of_kind
 from codeweft.sources.inputs import SourceLike, open_job
+from codeweft.storage.output import OutputLike
 from codeweft.storage.scratch import materialize
 from codeweft.storage.store import TableStore
 
 
 def flatten_xml(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Flatten single-table XML releases into delimited files with the columns of their XSD.
 
@@ -26,7 +27,7 @@ def flatten_xml(
 
 
 def flatten_xml_sections(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Split multi-table XML releases into one delimited file per section of their XSD.
 
@@ -38,7 +39,7 @@ def flatten_xml_sections(
 def hierarchy_release_merge(
     spark: SparkSession,
     source: SourceLike,
-    output_root: str | None = None,
+    output_root: OutputLike = None,
     store: TableStore | None = None,
 ) -> DataFrame:
     """Merge the products of XML drug releases into the stored generic and branded hierarchy.
@@ -71,7 +72,7 @@ def hierarchy_release_merge(
 
 
 def _flatten(
-    spark: SparkSession, source: SourceLike, output_root: str | None, name: str, sectioned: bool
+    spark: SparkSession, source: SourceLike, output_root: OutputLike, name: str, sectioned: bool
 ) -> DataFrame:
     inputs, output = open_job(spark, source, output_root)
     raw_files = inputs.table("raw_files")

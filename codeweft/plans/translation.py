@@ -12,12 +12,12 @@ from codeweft.operators import audit, translation
 from codeweft.operators.lists import counted_codes, drop_blank_keys
 from codeweft.operators.long_cells import with_cells
 from codeweft.sources.inputs import Inputs, SourceLike, open_job
-from codeweft.storage.output import Output
+from codeweft.storage.output import Output, OutputLike
 from codeweft.storage.scratch import materialize
 
 
 def read_to_aurum(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate every Read list into an Aurum medical list.
 
@@ -25,18 +25,18 @@ def read_to_aurum(
     of :func:`read_conversion_audit`; returns one row per list and entry.
     """
     inputs, output = open_job(spark, source, output_root)
-    matches = _read_matches(inputs)
-    converted = translation.read_to_aurum(matches, inputs.table("aurum_medcode"))
+    matches = read_matches(inputs)
+    converted = translation.matches_to_aurum(matches, inputs.table("aurum_medcode"))
     converted, _ = run_together(
         spark,
         partial(publish_mirrored, output, "read_to_aurum", converted, layouts.AURUM_MEDICAL),
-        partial(_publish_audit, output, inputs.files(libraries.READ_LISTS), matches),
+        partial(publish_audit, output, inputs.files(libraries.READ_LISTS), matches),
     )
     return converted
 
 
 def read_conversion_audit(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Report what each Read list yields in Aurum, and its missing and ambiguous codes.
 
@@ -44,11 +44,11 @@ def read_conversion_audit(
     number of codes that are lost.
     """
     inputs, output = open_job(spark, source, output_root)
-    return _publish_audit(output, inputs.files(libraries.READ_LISTS), _read_matches(inputs))
+    return publish_audit(output, inputs.files(libraries.READ_LISTS), read_matches(inputs))
 
 
 def snomed_to_gold(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate SNOMED concept lists into GOLD medical lists, through Aurum's Read codes.
 
@@ -67,7 +67,7 @@ def snomed_to_gold(
 
 
 def snomed_conversion_report(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Report how much of each SNOMED concept list reaches the GOLD dictionary."""
     inputs, output = open_job(spark, source, output_root)
@@ -76,7 +76,7 @@ def snomed_conversion_report(
 
 
 def read_to_gold(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Turn exported Read concept codes into full GOLD medical lists."""
     inputs, output = open_job(spark, source, output_root)
@@ -86,7 +86,7 @@ def read_to_gold(
 
 
 def snomed_to_aurum(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Turn SNOMED concept lists into Aurum medical lists, with every entry of each concept."""
     inputs, output = open_job(spark, source, output_root)
@@ -96,7 +96,7 @@ def snomed_to_aurum(
 
 
 def aurum_to_gold(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate Aurum medical lists back into GOLD lists, for studies that use both databases.
 
@@ -109,7 +109,7 @@ def aurum_to_gold(
 
 
 def products_by_code(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate GOLD product lists into Aurum lists by the dm+d codes written in the lists.
 
@@ -123,7 +123,7 @@ def products_by_code(
 
 
 def products_by_code_or_name(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate GOLD product lists into Aurum lists by equal dm+d code or equal name.
 
@@ -139,7 +139,7 @@ def products_by_code_or_name(
 
 
 def products_by_hierarchy(
-    spark: SparkSession, source: SourceLike, output_root: str | None = None
+    spark: SparkSession, source: SourceLike, output_root: OutputLike = None
 ) -> DataFrame:
     """Translate GOLD product lists into Aurum lists by dm+d code, or else by the drug hierarchy.
 
@@ -169,13 +169,15 @@ def publish_mirrored(
     return rows
 
 
-def _read_matches(inputs: Inputs) -> DataFrame:
+def read_matches(inputs: Inputs) -> DataFrame:
+    """The distinct codes of each Read list, with how many Aurum entries each has."""
     codes = counted_codes(inputs.lines(libraries.READ_LISTS))
     per_code = audit.entries_per_read_code(inputs.table("aurum_medcode"))
     return materialize(audit.code_matches(codes, per_code))
 
 
-def _publish_audit(output: Output, lists: DataFrame, matches: DataFrame) -> DataFrame:
+def publish_audit(output: Output, lists: DataFrame, matches: DataFrame) -> DataFrame:
+    """Write the report of :func:`read_conversion_audit`, and return its rows."""
     report = materialize(audit.conversion_audit(lists, matches))
     cells = {
         "missing_readcodes": audit.missing_codes(matches),

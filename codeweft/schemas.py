@@ -60,6 +60,9 @@ SCHEMAS = {
         issued_at=_TIME,
         received_at=_TIME,
     ),
+    "observations": _schema(
+        "patient_id observed_at medcodeid", patient_id=_LONG, observed_at=_TIME
+    ),
     "dmd_products": _schema("dmd_id dmd_level vpid nm"),
     "concept": _schema(
         "concept_id concept_name concept_code domain_id vocabulary_id concept_class_id "

@@ -239,7 +239,8 @@ def _sheets(dice: Dice) -> list[dict]:
         }
 
     return [
-        {"sheet": sheet, "sheet_kind": kind, "row_no": row_no} | cells(kind)
+        {"sheet": sheet, "sheet_kind": kind, "row_no": row_no, "c1": Dice(row_no).term()}
+        | cells(kind)
         for sheet in ("one", "two", "três")
         for row_no in dice.positions(90)
         for kind in [dice.choice(["category", "outline"])]

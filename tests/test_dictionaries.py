@@ -1,8 +1,20 @@
 from dataclasses import replace
 
+import pytest
+
 from codeweft import DatabaseStore, Source
 from codeweft.plans import dictionaries, dictionaries_sql
-from tests.support import bag, day, first_fields, lists_of, read_table, records, rows, run_sql
+from tests.support import (
+    bag,
+    day,
+    first_fields,
+    lists_of,
+    read_table,
+    records,
+    rows,
+    run_sql,
+    watching_writes,
+)
 
 
 def test_a_snapshot_reloads_or_appends(spark, awkward, out, store):
@@ -56,3 +68,53 @@ def test_only_affected_lists_are_refreshed(spark, make_tables, out):
         ("readcode/B.txt", "1", "gained", "B"),
     ]
     assert first_fields(out / "refreshed_lists") == {"A.txt": [], "B.txt": ["1", "2"]}
+
+
+@pytest.mark.parametrize("key", ["nullif(id * 7 - 50, 6)", "nullif(id, 6) || repeat('x', id % 3)"])
+def test_a_database_table_is_split_without_being_asked(spark, database, key):
+    store, table = DatabaseStore(spark, database), spark.range(90).selectExpr(f"{key} AS k", "id")
+    store.commit({"entries": table})
+    assert bag(store.read("entries")) == bag(table)
+    assert len(bag(store.read("entries").selectExpr("spark_partition_id()"))) >= 10
+
+
+def test_one_change_writes_one_version(spark, make_tables, out):
+    loaded = records("medcodeid term", *[(str(n), "old") for n in range(500)])
+    change = records(
+        "update_id change_type issued_at medcodeid term", (1, "upsert", day(0), "7", "")
+    )
+    dictionaries.dictionary_upsert(spark, make_tables(aurum_medcode=loaded), out)
+    folder, sizes = make_tables(aurum_medcode=loaded, medcode_updates=change), []
+    with watching_writes(lambda table: sizes.append(table.count())):
+        for _ in range(2):
+            merged = dictionaries.dictionary_upsert(spark, folder, out)
+    assert sum(sizes) == 1 and bag(merged, "term") == {("old",): 499, ("",): 1}
+
+
+def test_hand_kept_lists_follow_a_new_release(spark, make_tables, out):
+    entries = [("same", "c1"), ("edited", "c1"), ("gone", "c2"), ("spurned", "c1"), ("far", "c3")]
+    changes = [("upsert", "edited", "c9"), ("delete", "gone", None), ("upsert", "spurned", "c2")]
+    changes += [("upsert", "far", "c2"), ("upsert", "new", "c1"), ("upsert", "other", "c9")]
+    folder = make_tables(
+        **lists_of({"snomed/a.txt": ["same", "edited", "gone", "?"], "snomed/b.txt": ["?"]}),
+        aurum_medcode=records("medcodeid snomedctconceptid", *entries),
+        medcode_updates=records(
+            "update_id issued_at change_type medcodeid snomedctconceptid",
+            *[(number, day(0), *change) for number, change in enumerate(changes)],
+        ),
+    )
+    refreshed = dictionaries.refresh_aurum_lists(spark, folder, out)
+    assert rows(refreshed, "medcodeid", "snomedctconceptid", "action") == [
+        *[("?", None, "unknown")] * 2,
+        ("edited", "c9", "updated"),
+        ("far", "c2", "added"),
+        ("gone", None, "deleted"),
+        ("new", "c1", "added"),
+        ("same", "c1", "unchanged"),
+    ]
+    assert first_fields(out / "refresh_aurum_lists") == {"a.txt": ["edited", "far", "new", "same"]}
+    assert (out / "refresh_aurum_lists_report.txt").read_text().splitlines() == [
+        "list_path\tunchanged\tupdated\tadded\tdeleted\tunknown",
+        "snomed/a.txt\t1\t1\t2\t1\t1",
+        "snomed/b.txt\t0\t0\t0\t0\t1",
+    ]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from codeweft import Source
+from codeweft import FilesRefused, Source
 from codeweft.layouts import AUDIT_REPORT, AURUM_MEDICAL, EXPANSION_REPORT
 from codeweft.plans import expansion, library, quality, translation
 from tests.plain_readers import split_text
@@ -216,7 +216,18 @@ def test_extras_never_mix_into_a_list_of_that_name(spark, make_tables, out):
     expansion.convert_and_expand(spark, make_tables(**lists, **DICTIONARIES), out)
     assert first_fields(out / "convert_and_expand")["r_extra.txt"] == ["1", "2"]
     collisions = spark.read.parquet(f"{out}/convert_and_expand_collisions")
-    assert rows(collisions, "output_path") == [("r_extra.txt",)] * 2
+    assert rows(collisions, "output_path", "origin", "written_to") == [
+        ("r_extra.txt", "converted", "r_extra.txt"),
+        ("r_extra.txt", "extra", "_displaced/r_extra.txt"),
+    ]
+    assert first_fields(out / "convert_and_expand")["_displaced/r_extra.txt"] == ["3"]
+
+
+def test_a_library_conversion_fails_if_a_list_cannot_be_written(spark, make_tables, out):
+    folder = make_tables(**lists_of({f"readcode/{'é' * 130}.txt": ["H33"]}), **DICTIONARIES)
+    with pytest.warns(FilesRefused), pytest.raises(ValueError, match="name_too_long"):
+        library.convert_library(spark, folder, out, jobs=["read_to_aurum"])
+    assert not (out / "manifest").exists()
 
 
 def test_exclusion_keeps_order_repeats_and_headers(spark, make_tables, out):
