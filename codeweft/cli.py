@@ -4,15 +4,19 @@ import argparse
 import inspect
 import json
 import logging
+import sys
+import warnings
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from codeweft.jobs import JOBS, MODULES, Job, jobs_of
-from codeweft.libraries import READ_BY_POSITION
+from codeweft.libraries import LIST_FORMATS, READ_BY_POSITION
 from codeweft.session import start_session
-from codeweft.sources.inputs import Source
+from codeweft.sources.delimited import FileFormat
+from codeweft.sources.inputs import Source, open_job
 from codeweft.storage.database import Database, DatabaseStore
-from codeweft.storage.output import Output
+from codeweft.storage.output import Destination, FilesRefused
 from codeweft.streaming.feeds import Feed
 
 
@@ -34,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} writes its results, so it needs --output")
     settings = {name: _value(text) for name, text in options.set}
     if writes:
-        settings["output_root"] = options.output
+        settings["output_root"] = _destination(options)
     if options.feed:
         settings["feed"] = Feed(options.feed, interval=options.interval)
     if options.store_database:
@@ -43,17 +47,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
         signature.bind(None, None, **settings)
     except TypeError as error:
         parser.error(f"{options.job} {error}")
+    for library, _ in (*options.lists, *options.key_column, *options.separator, *options.endings):
+        if library.partition(".")[0] not in LIST_FORMATS:
+            parser.error(f"{library} is none of the libraries {', '.join(LIST_FORMATS)}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("codeweft").setLevel(logging.INFO)
     spark = start_session(options.master, dict(options.conf))
     if options.store_database:
         settings["store"] = DatabaseStore(spark, options.store_database)
-    result = job(spark, _source(options), **settings)
+    inputs, output = open_job(spark, _source(options), _destination(options))
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always", FilesRefused)
+        result = job(spark, inputs, **settings)
     if options.output and (options.save_as or not writes):
-        result = Output(spark, options.output).write_table(options.save_as or options.job, result)
+        result = output.write_table(options.save_as or options.job, result)
     if options.show or not options.output:
         result.show(options.show or 20, truncate=40)
+    for warning in caught:
+        logging.getLogger("codeweft").warning("%s", warning.message)
+    if any(warning.category is FilesRefused for warning in caught):
+        sys.exit("the job is incomplete: some files were refused")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,10 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     given.add_argument("--database", type=_database, metavar="JSON", help="database with tables")
     add_pairs(given, "--lists", "LIBRARY=FOLDER", "folder tree of a library's list files")
     add_pairs(given, "--deliveries", "KIND=FOLDER", "delivered list, atc or xml files")
-    add_pairs(given, "--sheets", "KIND=FOLDER", "category or outline spreadsheets")
+    add_pairs(given, "--sheets", "KIND=FOLDER", "category or outline sheets, as delimited files")
     given.add_argument(
         "--ignore", action="append", default=[], metavar="NAME", help="a file name to leave out"
     )
+    add_pairs(given, "--key-column", "LIBRARY[.FIELD]=HEADER", "header of the code, or of a field")
+    add_pairs(given, "--separator", "LIBRARY=CHARACTER", "field separator; write a tab as 'tab'")
+    add_pairs(given, "--endings", "LIBRARY=.A,.B", "file endings to take")
     given.add_argument("--read-by-position", action="store_true", help="ignore Read list headers")
     given.add_argument("--skip-unreadable", action="store_true", help="warn instead of failing")
     given.add_argument("--feed", metavar="FOLDER", help="arriving Parquet files, for a stream")
@@ -84,6 +101,11 @@ def _parser() -> argparse.ArgumentParser:
 
     made = parser.add_argument_group("output")
     made.add_argument("--output", metavar="FOLDER", help="output root")
+    made.add_argument("--ending", metavar=".EXT", help="ending of the written lists")
+    made.add_argument("--no-link-files", action="store_true", help="write no provenance files")
+    made.add_argument("--no-report", action="store_true", help="write no report")
+    made.add_argument("--report-name", metavar="NAME", help="file name of the report")
+    made.add_argument("--report-folder", metavar="FOLDER", help="where the report goes")
     made.add_argument(
         "--store-database", type=_database, metavar="JSON", help="database for stored tables"
     )
@@ -101,7 +123,8 @@ def _source(options: argparse.Namespace) -> Source:
         tables=options.tables,
         database=options.database,
         lists=dict(options.lists),
-        list_formats={"readcode": READ_BY_POSITION} if options.read_by_position else {},
+        list_formats=_list_formats(options),
+        endings={library: endings.split(",") for library, endings in options.endings},
         deliveries=dict(options.deliveries),
         sheets=dict(options.sheets),
         ignored_names=options.ignore,
@@ -109,6 +132,29 @@ def _source(options: argparse.Namespace) -> Source:
     )
 
 
+def _list_formats(options: argparse.Namespace) -> dict[str, FileFormat]:
+    formats = LIST_FORMATS | ({"readcode": READ_BY_POSITION} if options.read_by_position else {})
+    for name, header in options.key_column:
+        library, _, field = name.partition(".")
+        fields = {**formats[library].fields, field or "code": header}
+        formats[library] = replace(formats[library], fields=fields)
+    for library, separator in options.separator:
+        character = "\t" if separator == "tab" else separator
+        formats[library] = replace(formats[library], separator=character)
+    return formats
+
+
+def _destination(options: argparse.Namespace) -> Destination:
+    return Destination(
+        root=options.output,
+        ending=options.ending,
+        link_files=not options.no_link_files,
+        report=not options.no_report,
+        report_name=options.report_name,
+        report_folder=options.report_folder,
+    )
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -24,6 +24,7 @@ def test_a_job_is_described(capsys):
     [
         (["read_to_aurum"], "needs --output"),
         (["duplicate_lists", "--set", "colour=red"], "colour"),
+        (["duplicate_lists", "--separator", "reed=;"], "none of the libraries"),
         (["no_such_job"], "invalid choice"),
     ],
 )
@@ -52,3 +53,32 @@ def test_tables_are_stored_in_a_database(spark, make_tables, tmp_path, out, data
     store = f"--store-database={tmp_path}/database.json"
     main(["dictionary_snapshot", f"--tables={tables}", store, f"--output={out}"])
     assert rows(DatabaseStore(spark, database).read("gold_medcode"), "readcode") == [("H33",)]
+
+
+def test_input_and_output_settings(spark, make_tables, tmp_path, out):
+    tables = make_tables(aurum_medcode=records("medcodeid cleansedreadcode", ("1", "H33")))
+    tree = write_tree(tmp_path / "in", {"a.lst": "n;Code\n1;H33\n", "b.txt": "n;Code\n1;H33\n"})
+    arguments = ["read_to_aurum", f"--tables={tables}", f"--lists=readcode={tree}", "--ending=.tsv"]
+    arguments += ["--key-column=readcode=Code", "--separator=readcode=;", f"--output={out}"]
+
+    main([*arguments, "--endings=readcode=.lst", "--no-report"])
+    assert first_fields(out) == {"read_to_aurum/a.tsv": ["1"]}
+    main([*arguments, "--report-name=audit.tsv", f"--report-folder={tmp_path}/reports"])
+    assert first_fields(tmp_path / "reports") == {"audit.tsv": ["b.txt"]}
+
+    write_tree(tmp_path / "in", {"a.txt": "n;Code\n1;H33\n"})
+    with pytest.raises(ValueError, match="2 lists would be a.tsv"):
+        main([*arguments, "--endings=readcode=.lst,.txt"])
+
+
+def test_any_list_is_excluded_from_any_other(spark, make_tables, out):
+    tables = make_tables(**lists_of({"snomed/a.txt": "123", "snomed/x/b.txt": "2"}))
+    pairs = '--set=pairs=[["a.txt", "x/b.txt"]]'
+    main(["exclude_codes", f"--tables={tables}", pairs, f"--output={out}"])
+    assert first_fields(out / "exclude_codes") == {"a.txt": ["1", "3"]}
+
+
+def test_refused_files_fail_the_command(spark, make_tables, out):
+    tables = make_tables(**lists_of({"snomed/../a.txt": "1"}))
+    with pytest.raises(SystemExit, match="refused"):
+        main(["export_codelists", f"--tables={tables}", f"--output={out}"])
