@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes plan building four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM's own case mapping; loading ICU's stalls every executor for seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Jobs have many stages: describe re-planned queries briefly, and keep their compiled code.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
