@@ -23,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from codeweft.llm.batches import add_columns, from_lists, offsets_of, run_starts, slices, to_lists
@@ -36,7 +36,7 @@ from codeweft.operators.joins import skew_join, stack, unused_name
 from codeweft.storage.scratch import materialize, materialize_measuring, release
 
 # Segments are counted in buckets, one for at most this many tokens.
-TOKENS_PER_BUCKET = 1 << 21
+TOKENS_PER_BUCKET = 1 << 20
 # A block of a tile holds about this many tokens, where each set counts for a few extra.
 BLOCK_TOKENS, SET_OVERHEAD = 1 << 17, 64
 
@@ -117,29 +117,40 @@ def _overlaps(texts: DataFrame, ratio: Fraction, width: int, tokens: int) -> Dat
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = tasks * (tokens // (tasks * TOKENS_PER_BUCKET) + 1)
+
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
     postings = texts.where("doc_id IS NOT NULL").mapInArrow(
         partial(_post_segments, ratio, width, buckets),
-        "bucket int, keys array<int>, holders array<long>, leads array<long>, homes array<boolean>",
-    )
-    tallies = (
-        postings.repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_tally_bucket, "doc_id long, anchor long, home long, total long")
+        "bucket int, key array<int>, holder array<long>, lead array<long>, home array<boolean>",
     )
-    tallies = tallies.groupBy("doc_id", "anchor").agg(
-        F.sum("home").alias("home"), F.sum("total").alias("total")
+    tallies = by_bucket(postings).applyInArrow(
+        lambda packed: _tally_segments(packed, buckets),
+        "bucket int, doc_id array<long>, anchor array<long>, home array<long>, total array<long>",
     )
-    return tallies.groupBy("doc_id").agg(
-        F.sum("home").alias("shared_home"),
-        F.expr("sum(total - home) AS shared_guest"),
-        F.expr("min_by(anchor, (-total, anchor)) AS anchor"),
+    return by_bucket(tallies).applyInArrow(
+        _add_tallies, "doc_id long, shared_home long, shared_guest long, anchor long"
     )
 
 
+def _pack(hashes: np.ndarray, buckets: int, entries: pa.Table) -> pa.Table:
+    """Deal ``entries`` out to buckets, as one row of arrays per bucket, which shuffles cheaply."""
+    bucket = ((hashes >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
+    used, lengths = np.unique(bucket, return_counts=True)
+    entries = entries.take(np.argsort(bucket, kind="stable"))
+    lists = [to_lists(column.combine_chunks(), lengths) for column in entries.columns]
+    return pa.table([used.astype(np.int32), *lists], ["bucket", *entries.column_names])
+
+
+def _unpack(packed: pa.Table) -> list[np.ndarray]:
+    return [from_lists(column)[0] for column in packed.drop_columns("bucket").columns]
+
+
 def _post_segments(
     ratio: Fraction, width: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal filled segments out to buckets by their signature, packed as one row per bucket.
+    """Deal filled segments out to buckets by their signature.
 
     Two holders of a signature are enough to show that it is shared. Its other holders in the
     batch are dealt out by id instead, so that no common passage can flood a bucket. Their *lead*
@@ -154,27 +165,42 @@ def _post_segments(
         leads = (holders - leaders + 1) * (places >= 2)
         surplus = leads != 0
         signatures[surplus] = scramble(holders[surplus])
-        bucket = ((signatures >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        used, lengths = np.unique(bucket, return_counts=True)
         keys = signatures.astype(np.int32)
-        lists = [to_lists(each[order], lengths) for each in (keys, holders, leads, cut.home[views])]
-        names = ["bucket", "keys", "holders", "leads", "homes"]
-        yield pa.record_batch([used.astype(np.int32), *lists], names)
+        entries = pa.table({"key": keys, "holder": holders, "lead": leads, "home": cut.home[views]})
+        yield from _pack(signatures, buckets, entries).to_batches()
 
 
-def _tally_bucket(postings: pa.Table) -> pa.Table:
-    keys, holders, leads, homes = (
-        from_lists(postings[name])[0] for name in ("keys", "holders", "leads", "homes")
-    )
+def _tally_segments(postings: pa.Table, buckets: int) -> pa.Table:
+    """Count one bucket's shared segments by holder and leader, and deal them out by holder."""
+    keys, holders, leads, homes = _unpack(postings)
     anchors, shared = holders - leads + 1, leads != 0
     undecided = np.flatnonzero(~shared)
     anchors[undecided], counts, _ = _leaders(keys[undecided], holders[undecided])
     shared[undecided] = counts > 1
-    found = pa.table({"doc_id": holders, "anchor": anchors, "home": homes.astype(np.int64)})
-    found = found.filter(shared).group_by(["doc_id", "anchor"], use_threads=False)
-    tallies = found.aggregate([("home", "sum"), ("home", "count")])
-    return tallies.rename_columns({"home_sum": "home", "home_count": "total"})
+    tallies = _sum_by_anchor(*[each[shared] for each in (holders, anchors, homes, shared)])
+    entries = pa.table(tallies, ["doc_id", "anchor", "home", "total"])
+    return _pack(scramble(tallies[0]), buckets, entries)
+
+
+def _add_tallies(tallies: pa.Table) -> pa.Table:
+    ids, anchors, home, total = _sum_by_anchor(*_unpack(tallies))
+    starts = run_starts(ids)
+    return pa.table(
+        {
+            "doc_id": ids[starts],
+            "shared_home": np.add.reduceat(home, starts),
+            "shared_guest": np.add.reduceat(total - home, starts),
+            "anchor": anchors[np.lexsort((-total, ids))[starts]],
+        }
+    )
+
+
+def _sum_by_anchor(ids: np.ndarray, anchors: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of id and anchor in ascending order, and their sums of ``counts``."""
+    order = np.lexsort((anchors, ids))
+    starts = run_starts(ids[order], anchors[order])
+    sums = [np.add.reduceat(each[order], starts, dtype=np.int64) for each in counts]
+    return [ids[order[starts]], anchors[order[starts]], *sums]
 
 
 def _leaders(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
