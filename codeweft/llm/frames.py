@@ -1,9 +1,13 @@
-"""DataFrame helpers for operators that hand the caller's rows back with more columns."""
+"""Joins that bring facts to bulky rows, such as whole documents."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.joins import skew_join, unused_name
+from codeweft.storage.scratch import materialize_measuring
+
+# The most numbers, of at most eight bytes each, that a broadcast table may hold.
+BROADCAST_CELLS = 1 << 21
 
 
 def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
@@ -17,3 +21,15 @@ def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     wanted = F.struct([value.alias(name) for name, value in keys.items()])
     offered = facts.select(F.struct(*keys).alias(key), *added)
     return skew_join(rows.withColumn(key, wanted).drop(*added), offered, key, "left").drop(key)
+
+
+def join_narrow(rows: DataFrame, numbers: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that holds only numbers.
+
+    That table is counted first. Within ``BROADCAST_CELLS`` it is broadcast, so that the bulky rows
+    stay where they are; beyond it, both sides are shuffled.
+    """
+    numbers, count = materialize_measuring(numbers, F.count("*"))
+    if count * len(numbers.columns) <= BROADCAST_CELLS:
+        return rows.join(F.broadcast(numbers), on, how)
+    return skew_join(rows, numbers, on, how)

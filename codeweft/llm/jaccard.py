@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from codeweft.llm.batches import add_columns, from_lists, offsets_of, run_starts, slices, to_lists
-from codeweft.llm.frames import attach
+from codeweft.llm.frames import join_narrow
 from codeweft.llm.segments import Segments, connect_sets, shingle_sets
 from codeweft.llm.tiles import BOTH_SIDES, into_tiles, map_tiles
 from codeweft.llm.words import scramble
@@ -85,11 +85,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
     Rows without words or without an id are in no class and stay. So do all rows of a kept id.
     """
-    mark = unused_name("duplicate", docs)
     later = jaccard_components(docs, threshold, width).where("doc_id != component_id")
-    later = later.select("doc_id", F.lit(True).alias(mark)).distinct()
-    marked = attach(docs, materialize(later), doc_id=F.col("doc_id").cast("long"))
-    return marked.where(F.col(mark).isNull()).drop(mark)
+    name = unused_name("id", docs)
+    numbered = docs.withColumn(name, F.col("doc_id").cast("long"))
+    return join_narrow(numbered, later.select("doc_id").toDF(name), name, "left_anti").drop(name)
 
 
 def _profiles(texts: DataFrame, ratio: Fraction, width: int) -> DataFrame:
@@ -235,7 +234,7 @@ def _sets(texts: DataFrame, originals: DataFrame, width: int) -> DataFrame:
     wanted = originals.groupBy(F.col("original").alias("doc_id")).agg(
         F.min("family").alias("family"), F.min("blocks").alias("blocks")
     )
-    rows = skew_join(texts, wanted, "doc_id")
+    rows = join_narrow(texts, wanted, "doc_id")
 
     def shingle(text: pa.Array) -> list:
         tokens, sizes = shingle_sets(text, width)
@@ -263,7 +262,7 @@ def _with_labels(sets: DataFrame, originals: DataFrame, links: DataFrame) -> Dat
     """Give the same ``label`` to sets that are settled: compared or connected already."""
     in_large_family = originals.where("blocks > 2").selectExpr("original AS a").distinct()
     components = connected_components(skew_join(links, in_large_family, "a", "left_semi"))
-    sets = skew_join(sets, components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    sets = join_narrow(sets, components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     large = F.col("blocks") > 2
     group = F.when(large, F.coalesce("component", "doc_id")).otherwise(F.col("family"))
     return sets.withColumn("label", F.xxhash64(large, group)).drop("blocks", "component")
@@ -281,7 +280,7 @@ def _remaining_links(sets: DataFrame, ratio: Fraction, block_tokens: int) -> Dat
     )
     members = skew_join(choices, cells.where("open"), "signature")
     members = materialize(members.select("cell", "node", "label", "size").distinct())
-    tiles = skew_join(_cell_tiles(members, block_tokens), sets, "node")
+    tiles = join_narrow(sets, _cell_tiles(members, block_tokens), "node")
     links = materialize(_links(tiles, ratio))
     release(choices, members)
     return links
