@@ -7,90 +7,127 @@ by exactly one path of the result, and that path is its encoding.
 
 Written out, the automaton has billions of arcs. But all arcs with one label lead to one state,
 and tokens can be numbered so that each gadget takes out one range of labels. A state's row of
-the transition table is therefore a short list of ranges.
+the transition table is therefore a short list of ranges. Many words walk the table side by side.
 """
 
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from codeweft.llm.batches import offsets_of, ranges
+
 Merge = tuple[int, int, int]
 
 _NONE = -1
 
 
 class TokenAutomaton:
-    """Compiled from the one-character ``symbols`` of the base tokens, and ``merges`` by rank.
+    """Compiled from the base tokens, which are the ``symbols`` of words, and ``merges`` by rank.
 
     A merge is the ids (left, right, merged). Its parts must exist before it, and its result not.
     """
 
-    def __init__(self, symbols: Mapping[int, str], merges: Sequence[Merge]):
-        spelling = dict(symbols)
+    def __init__(self, symbols: Sequence[int], merges: Sequence[Merge]):
+        spelling = {symbol: (symbol,) for symbol in symbols}
         for left, right, merged in merges:
             if left not in spelling or right not in spelling or merged in spelling:
                 raise ValueError(f"the merge of {left} and {right} is out of order or repeated")
             spelling[merged] = spelling[left] + spelling[right]
-        size = max(spelling, default=0) + 1
-        self._label, label_ends = _number_labels(list(symbols), merges, size)
-        # The state after each token, as the sorted bounds of the ranges of labels that it lacks.
-        self._state_after = [array("i")] * size
-        usable = self._add_gadgets(set(symbols), merges, label_ends)
-
-        # Arcs are found by their spelling: the longest token that each prefix starts with.
-        self._longest = {spelling[token]: token for token in usable}
-        self._length, self._shorter = [0] * size, [_NONE] * size
-        for token in usable:
-            text, best = spelling[token], _NONE
-            for end in range(1, len(text)):
-                best = self._longest.setdefault(text[:end], best)
-            self._length[token], self._shorter[token] = len(text), best
-
-    def _add_gadgets(self, usable: set[int], merges: Sequence[Merge], ends: list[int]) -> set[int]:
-        """Apply the merges in turn. Returns the tokens that label an arc."""
-        for left, right, merged in merges:
-            if left in usable and right in usable and self.follows(left, right):
-                usable.add(merged)
-                self._state_after[merged] = self._state_after[right]
-                # The range holds `right` and the tokens yet to be made that would copy its arcs.
-                self._state_after[left] = _without(
-                    self._state_after[left], self._label[right], ends[right]
-                )
-            ends[left] = self._label[merged]
-        return usable
-
-    def follows(self, previous: int, token: int) -> bool:
+        # One more than there are tokens: the last entry of each table is that of _NONE.
+        self._size = max(spelling, default=0) + 2
+        labels, label_ends = _number_labels(symbols, merges, self._size)
+        states, usable = _add_gadgets(symbols, merges, labels, label_ends)
+
+        self._label = np.array(labels)
+        rows = np.repeat(np.arange(self._size), list(map(len, states)))
+        self._missing_arcs = rows * self._size + np.frombuffer(b"".join(states), np.int32)
+        self._index_spellings({spelling[token]: token for token in sorted(usable)})
+
+    def _index_spellings(self, tokens: Mapping[tuple, int]) -> None:
+        """Build a trie, level by level, and link each token to the longest that it starts with."""
+        self._length, self._shorter = np.zeros(self._size, int), np.full(self._size, _NONE)
+        levels = [{} for _ in range(max(map(len, tokens), default=0))]
+        for symbols, token in tokens.items():
+            node, self._length[token] = 0, len(symbols)
+            for depth, symbol in enumerate(symbols):
+                level, spelled = levels[depth], tokens.get(symbols[: depth + 1], _NONE)
+                node, _ = level.setdefault(node * self._size + symbol, (len(level), spelled))
+                if spelled not in (_NONE, token):
+                    self._shorter[token] = spelled
+        self._trie = [(np.array([*each]), np.array([*each.values()])[:, 1]) for each in levels]
+
+    def follows(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether the state after ``previous`` has an arc for ``token``."""
-        return bisect_right(self._state_after[previous], self._label[token]) % 2 == 0
+        cell = previous * self._size + self._label[token]
+        return np.searchsorted(self._missing_arcs, cell, "right") % 2 == 0
 
-    def encode(self, word: str) -> list[int]:
-        """The labels of the one path that spells ``word``, a string of symbols.
+    def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the one path that spells each word, and how many each word has.
 
-        Longer arcs are tried first. Only one path leads to any position, so a dead end is never
-        entered twice and the time is linear in the length of the word.
+        Words are given one after the other. Longer arcs are tried first. Only one path leads to
+        any position, so a dead end is never entered twice and the time is linear in the length.
         """
-        longest, shorter, length = self._longest.get, self._shorter, self._length
-        state_after, label = self._state_after, self._label
-        path, position, size = [], 0, len(word)
-        while position < size:
-            token = _NONE
-            for end in range(position + 1, size + 1):
-                if (found := longest(word[position:end])) is None:
-                    break
-                token = found
-            while token == _NONE or path and bisect_right(state_after[path[-1]], label[token]) % 2:
-                if token == _NONE:
-                    if not path:
-                        raise ValueError("the word holds a symbol that is no token")
-                    token = path.pop()
-                    position -= length[token]
-                token = shorter[token]
-            path.append(token)
-            position += length[token]
-        return path
-
-
-def _number_labels(base: list[int], merges: Sequence[Merge], size: int) -> tuple[list, list]:
+        bounds = offsets_of(lengths)
+        starts, ends = bounds[:-1], bounds[1:]
+        longest = self._longest_tokens(symbols, np.repeat(ends, lengths))
+        # Each word's path grows in its own stretch of `paths`, after a _NONE for the start state.
+        paths = np.full(len(symbols) + len(lengths), _NONE)
+        bases = starts + np.arange(len(lengths))
+        counts, words = np.zeros(len(lengths), int), np.flatnonzero(lengths)
+        position, top, token = starts[words], bases[words], longest[starts[words]]
+        while len(words):
+            previous, stuck = paths[top], token == _NONE
+            taken = self.follows(previous, token) & ~stuck
+            arc, step = np.where(stuck, previous, token), taken.astype(int) - stuck
+            top, position = top + step, position + step * self._length[arc]
+            paths[top[taken]] = token[taken]
+            token = np.where(taken, longest[position], self._shorter[arc])
+            done = position == ends[words]
+            if done.any():
+                counts[words[done]] = top[done] - bases[words[done]]
+                words, position, top, token = np.array([words, position, top, token])[:, ~done]
+        return paths[ranges(bases + 1, counts)], counts
+
+    def _longest_tokens(self, symbols: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        """For each position, the longest token that is spelled from there within its word."""
+        longest = np.full(len(symbols) + 1, _NONE)
+        starts, nodes = np.arange(len(symbols)), np.zeros(len(symbols), int)
+        for depth, (edges, spelled) in enumerate(self._trie):
+            wanted = nodes * self._size + symbols[starts + depth]
+            nodes = pc.index_in(wanted, pa.array(edges)).fill_null(_NONE).to_numpy().astype(int)
+            is_token = (nodes != _NONE) & (spelled[nodes] != _NONE)
+            longest[starts[is_token]] = spelled[nodes[is_token]]
+            goes_on = (nodes != _NONE) & (starts + depth + 1 < word_ends[starts])
+            starts, nodes = starts[goes_on], nodes[goes_on]
+        if np.any(longest[:-1] == _NONE):
+            raise ValueError("a word holds a symbol that is no token")
+        return longest
+
+
+def _add_gadgets(
+    symbols: Sequence[int], merges: Sequence[Merge], label: list[int], label_ends: list[int]
+) -> tuple[list[array], set[int]]:
+    """Apply the merges in turn. Returns the state after each token, and the tokens with arcs.
+
+    A state is the sorted bounds of the ranges of labels that it has no arc for.
+    """
+    state_after, usable = [array("i")] * len(label), set(symbols)
+    for left, right, merged in merges:
+        has_path = bisect_right(state_after[left], label[right]) % 2 == 0
+        if has_path and left in usable and right in usable:
+            usable.add(merged)
+            state_after[merged] = state_after[right]
+            # The range holds `right` and the tokens yet to be made that would copy its arcs.
+            state_after[left] = _without(state_after[left], label[right], label_ends[right])
+        label_ends[left] = label[merged]
+    return state_after, usable
+
+
+def _number_labels(base: Sequence[int], merges: Sequence[Merge], size: int) -> tuple[list, list]:
     """Number each token just before those made by extending it, the latest of them first.
 
     Also returns where each token's range of numbers ends.

@@ -7,8 +7,6 @@ are compiled into a :class:`~codeweft.llm.automaton.TokenAutomaton`, which encod
 
 import json
 import re
-from array import array
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +16,13 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from codeweft.llm.automaton import TokenAutomaton
-from codeweft.llm.batches import add_columns, owners_of, to_lists
+from codeweft.llm.batches import add_columns, from_lists, offsets_of, owners_of, to_lists
 
 # How many encoded pieces of text a task remembers.
-MEMO_ENTRIES = 1 << 19
+MEMO_ENTRIES = 1 << 20
 
-# No word reaches across a space or line break that follows a visible character.
-_PIECE_BOUNDARY = re.compile(r"(?=[ \n])(?<=\S)")
+# The last but one byte of every white space character outside ASCII.
+_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
 class BpeCodec:
@@ -44,13 +42,14 @@ class BpeCodec:
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        # A symbol is a base token, written as the character with its number.
-        self._inner = {text: chr(token) for text, token in vocabulary.items() if len(text) == 1}
-        self._last = {text[0]: chr(n) for text, n in vocabulary.items() if text[1:] == suffix}
-        symbols = {ord(each): each for each in (*self._inner.values(), *self._last.values())}
-        self.automaton = TokenAutomaton(symbols, merges)
-
         self._specials = {token["content"]: token["id"] for token in config["added_tokens"]}
+        # For each character, its base token inside a word and at the end of one.
+        letters = [text for text in vocabulary if len(text) == 1]
+        self._symbols = np.full((max(map(ord, letters)) + 2, 2), -1)
+        for letter in letters:
+            self._symbols[ord(letter)] = vocabulary[letter], vocabulary.get(letter + suffix, -1)
+        self._automaton = TokenAutomaton(np.unique(self._symbols)[1:].tolist(), merges)
+
         longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         labels = {token: text for text, token in (vocabulary | self._specials).items()}
@@ -62,6 +61,7 @@ class BpeCodec:
         flags = "single_word lstrip rstrip normalized".split()
         refused = [name for name in options if model.get(name)]
         refused += [name for name in flags if any(each[name] for each in config["added_tokens"])]
+        refused += [each for each in config["added_tokens"] if re.search(r"\s", each["content"])]
         if model["type"] != "BPE" or refused:
             raise ValueError(f"only plain BPE is supported, not {refused or model['type']}")
         if not self._splitter or self._words("a\nb c") != [
@@ -74,31 +74,29 @@ class BpeCodec:
             piece = self._normalizer.normalize_str(piece)
         return [word for word, _ in self._splitter.pre_tokenize_str(piece)]
 
-    def _encode_piece(self, piece: str) -> bytes:
-        tokens = []
-        for word in self._words(piece):
-            symbols = [*map(self._inner.get, word[:-1]), self._last.get(word[-1:])]
-            tokens += self.automaton.encode("".join(filter(None, symbols)))
-        return array("i", tokens).tobytes()
-
-    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to token ids that remembers the pieces it has encoded."""
-        memo = _Memo(self._encode_piece)
-
-        def encode_text(text: str) -> bytes:
-            packed = []
-            for place, part in enumerate(self._special_pattern.split(text)):
-                if place % 2:
-                    packed.append(array("i", [self._specials[part]]).tobytes())
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The token ids of each text or piece of a text."""
+        words, word_ends, specials = [], [0], {}
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            for part in self._special_pattern.split(piece):
+                if part in self._specials:
+                    specials[len(words)] = self._specials[part]
+                    words.append("")
                 else:
-                    packed += map(memo.__getitem__, _PIECE_BOUNDARY.split(part))
-            return b"".join(packed)
+                    words += self._words(part)
+            word_ends.append(len(words))
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            ids = [np.frombuffer(encode_text(text.as_py() or ""), np.int32) for text in texts]
-            return to_lists(np.concatenate(ids), np.array([len(each) for each in ids]))
+        lengths = np.fromiter(map(len, words), int, len(words))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        is_last = np.zeros(len(characters), int)
+        is_last[np.cumsum(lengths[lengths > 0]) - 1] = 1
+        symbols = self._symbols[np.minimum(characters, len(self._symbols) - 1), is_last]
+        known = np.bincount(owners_of(lengths)[symbols >= 0], minlength=len(words))
+        ids, counts = self._automaton.encode(symbols[symbols >= 0], known)
 
-        return encode
+        ids = np.insert(ids, offsets_of(counts)[list(specials)], list(specials.values()))
+        counts[list(specials)] = 1
+        return to_lists(ids.astype(np.int32), np.diff(offsets_of(counts)[word_ends]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The labels of the arcs taken: joined by the file's decoder or, without one, by spaces."""
@@ -113,17 +111,39 @@ class BpeCodec:
         return pa.array([self._decoder.decode(path.as_py()) for path in paths], pa.string())
 
 
-class _Memo(dict):
-    """Remembers the results of a function, and starts afresh when it is full."""
+class _PieceEncoder:
+    """Encodes texts piece by piece. It remembers the pieces, and starts afresh when it is full."""
+
+    def __init__(self, codec: BpeCodec):
+        self._codec = codec
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if len(self._pieces) > MEMO_ENTRIES:
+            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
+        pieces, text_bounds = _cut_into_pieces(texts)
+        known = len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        self._pieces = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._codec.encode(self._pieces[known:])])
+        ids, counts = from_lists(self._ids.take(numbered.indices[known:]))
+        return to_lists(ids, np.diff(offsets_of(counts)[text_bounds]))
 
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        self[key] = result = self._function(key)
-        return result
+
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before spaces and line feeds that follow a visible character, which no word spans.
+
+    Returns all pieces, and where those of each text start and end among them.
+    """
+    texts = pa.concat_arrays([texts.fill_null("").cast(pa.string())])
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    content = np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1])
+    gaps = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
+    last = content[gaps - 1]
+    visible = np.where(last < 0x80, last > 0x20, ~np.isin(content[gaps - 2], _SPACE_BYTES))
+    cuts = np.sort(np.concatenate([gaps[visible], bounds])).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pieces, np.searchsorted(cuts, bounds)
 
 
 def encode_texts(docs: DataFrame, codec: BpeCodec, round_trip: bool = False) -> DataFrame:
@@ -133,7 +153,7 @@ def encode_texts(docs: DataFrame, codec: BpeCodec, round_trip: bool = False) ->
     Characters outside the vocabulary are skipped. Every row is returned, and existing columns
     with the new names are replaced.
     """
-    encode = codec.encoder()
+    encode = _PieceEncoder(codec)
 
     def compute(texts: pa.Array) -> list:
         ids = encode(texts)

@@ -5,11 +5,13 @@ import random
 from itertools import pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from codeweft.llm import queries
 from codeweft.llm.automaton import TokenAutomaton
+from codeweft.llm.batches import to_lists
 from codeweft.llm.bpe import BpeCodec, decode_ids, encode_texts
 from tests.llm.support import assert_extras_intact, documents, in_order, table, with_extras
 from tests.support import read_table
@@ -39,13 +41,15 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
         if spellings[left] + spellings[right] not in spellings:
             merges.append((left, right, len(spellings)))
             spellings.append(spellings[left] + spellings[right])
-    automaton = TokenAutomaton({0: "a", 1: "b"}, merges)
+    automaton = TokenAutomaton([0, 1], merges)
 
     def merged(word: str) -> list[int]:
         return merge_in_turn(list(map(spellings.index, word)), merges)
 
-    for word in ("".join(letters) for size in range(10) for letters in product("ab", repeat=size)):
-        assert automaton.encode(word) == merged(word)
+    words = ["".join(letters) for size in range(10) for letters in product("ab", repeat=size)]
+    symbols = np.array(list(map(spellings.index, "".join(words))))
+    paths = to_lists(*automaton.encode(symbols, np.array(list(map(len, words)))))
+    assert paths.to_pylist() == list(map(merged, words))
     usable = [token for token, text in enumerate(spellings) if merged(text) == [token]]
     for path in product(usable, repeat=3):
         accepted = all(automaton.follows(*pair) for pair in pairwise(path))
@@ -55,7 +59,8 @@ def test_the_automaton_accepts_exactly_what_merging_gives(seed):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_the_tokenizers_library(spark, name):
     dice = random.Random(8)
-    pieces = [*"    \n\t\r\x0b\x1c\x85\xa0\u2003\u200b\0!.'-1²٣ΣİßﬁÅ日😀\u0301\u0323\ua7cf", "'s", "'LL"]
+    pieces = [*"    \n\t\r\x0b\x1c\x85\xa0\u2003\u200b\0"]
+    pieces += [*"!.'-1²٣ΣİßﬁÅ日😀\u0301\u0323\ua7cf", "'s", "'LL"]
     pieces += ["the", "ing", "ha", "É", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 30))) for _ in range(2000)]
     texts += [None, "", "ha" * 50_000, "!" * 50_001, "word " * 50_000, texts[0]]
