@@ -86,8 +86,8 @@ def _train_locally(
     network, random, steps = WindowNetwork(start), np.random.default_rng(seed), 0
     optimizer = Adam([network.parameters])
     for windows in map(vocabulary.windows, texts):
-        for context, target in windows.steps(random.permutation(len(windows.target))):
-            optimizer.step([network.gradient(context, target)], rate)
+        for words in windows.steps(random.permutation(len(windows.target))):
+            optimizer.step([network.gradient(windows, words)], rate)
             steps += 1
     return np.append(np.rint(network.parameters / _UNIT).astype(np.int64), 1) * steps
 

@@ -7,6 +7,8 @@ import numpy as np
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Each row as probabilities."""
+    # Rows are short, and numpy reduces across them much faster than along them.
+    logits = np.asfortranarray(logits)
     weights = np.exp(logits - logits.max(axis=1, keepdims=True))
     weights /= weights.sum(axis=1, keepdims=True)
     return weights

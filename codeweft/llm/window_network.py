@@ -4,10 +4,14 @@ The embeddings of a window's words, without its middle, feed one hidden layer an
 word classes. The commonest words are classes of their own, and the others are banded by
 frequency. Within its class a word has its share of the corpus counts, so that every word has a
 probability and the probabilities add up to 1.
+
+The softmax has two levels, a group of classes and then a class within it (Goodman, "Classes for
+Fast Maximum Entropy Training", 2001), which takes a fifth of the exponentials.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ SMOOTHING = 0.001
 WINDOWS_PER_STEP = 2048
 
 _CLASSES = OWN_CLASSES + BANDS
+_GROUP_SIZE = 8
+_GROUPS = _CLASSES // _GROUP_SIZE
 # Rarer words use the embedding of their band, and one more stands for the edge of a text.
 _EDGE = OWN_EMBEDDINGS + BANDS
 _OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
@@ -32,8 +38,10 @@ _SHAPES = [
     (_EDGE + 1, DIMENSIONS),
     (2 * REACH * DIMENSIONS, HIDDEN),
     (HIDDEN,),
-    (HIDDEN, _CLASSES),
-    (_CLASSES,),
+    (HIDDEN, _GROUPS),
+    (_GROUPS,),
+    (_GROUPS, HIDDEN, _GROUP_SIZE),
+    (_GROUPS, _GROUP_SIZE),
 ]
 _BOUNDS = offsets_of(np.array([np.prod(shape) for shape in _SHAPES]))
 
@@ -53,11 +61,11 @@ class Windows:
     target: np.ndarray
     log_share: np.ndarray
 
-    def steps(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The contexts and targets, a few thousand at a time."""
+    def steps(self, order: np.ndarray) -> Iterator[np.ndarray]:
+        """The words of ``order``, a few thousand at a time and those sorted by class."""
         for start in range(0, len(order), WINDOWS_PER_STEP):
             chosen = order[start : start + WINDOWS_PER_STEP]
-            yield self.context.take(chosen, axis=0), self.target[chosen]
+            yield chosen[np.argsort(self.target[chosen], kind="stable")]
 
 
 class Vocabulary:
@@ -97,37 +105,59 @@ class WindowNetwork:
     def untrained(cls, vocabulary: Vocabulary, seed: int) -> "WindowNetwork":
         """A network that ignores the context, and so predicts by word frequency alone."""
         network = cls(np.random.default_rng(seed).normal(0, 0.1, _BOUNDS[-1]))
-        *_, output, output_bias = network._layers()
-        output[:] = 0
-        output_bias[:] = np.log(vocabulary.class_counts / vocabulary.class_counts.sum() + 1e-12)
+        *_, to_group, group_bias, to_class, class_bias = _layers(network.parameters)
+        counts = vocabulary.class_counts.reshape(class_bias.shape) + 1e-9
+        to_group[:], group_bias[:] = 0, np.log(counts.sum(axis=1))
+        to_class[:], class_bias[:] = 0, np.log(counts)
         return network
 
-    def _layers(self) -> list[np.ndarray]:
-        parts = np.split(self.parameters, _BOUNDS[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, _SHAPES)]
+    def log_probabilities(self, windows: Windows) -> np.ndarray:
+        """For each word, its natural log-probability given both sides."""
+        of_classes = np.empty(len(windows.target))
+        for words in windows.steps(np.arange(len(of_classes))):
+            rows, (group, place) = np.arange(len(words)), divmod(windows.target[words], _GROUP_SIZE)
+            *_, of_groups, in_group = self._forward(windows.context.take(words, axis=0), group)
+            of_classes[words] = of_groups[rows, group] * in_group[rows, place]
+        return np.log(of_classes + 1e-30) + windows.log_share
+
+    def gradient(self, windows: Windows, words: np.ndarray) -> np.ndarray:
+        """The gradient of the mean cross-entropy of one step's ``words``."""
+        _, weights, _, to_group, _, to_class, _ = _layers(self.parameters)
+        rows, (group, place) = np.arange(len(words)), divmod(windows.target[words], _GROUP_SIZE)
+        context = windows.context.take(words, axis=0)
+        inputs, hidden, group_errors, class_errors = self._forward(context, group)
+        group_errors[rows, group] -= 1
+        class_errors[rows, place] -= 1
+
+        gradient = np.zeros_like(self.parameters)
+        _, of_weights, of_bias, of_group, of_group_bias, of_class, of_class_bias = _layers(gradient)
+        of_group[:], of_group_bias[:] = hidden.T @ group_errors, group_errors.sum(axis=0)
+        inner = group_errors @ to_group.T
+        for number, run in enumerate(_runs(group)):
+            errors = class_errors[run]
+            of_class[number], of_class_bias[number] = hidden[run].T @ errors, errors.sum(axis=0)
+            inner[run] += errors @ to_class[number].T
+        inner *= 1 - hidden * hidden
+        of_weights[:], of_bias[:] = inputs.T @ inner, inner.sum(axis=0)
+        # The embeddings come first in the vector.
+        cells = context.reshape(-1, 1).astype(np.intp) * DIMENSIONS + np.arange(DIMENSIONS)
+        np.add.at(gradient, cells.ravel(), (inner @ weights.T).ravel())
+        return gradient / len(words)
 
-    def _forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, weights, bias, output, output_bias = self._layers()
+    def _forward(self, context: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs, the hidden layer, and the probabilities of groups and within ``group``."""
+        embeddings, weights, bias, *output = _layers(self.parameters)
+        to_group, group_bias, to_class, class_bias = output
         inputs = embeddings.take(context, axis=0).reshape(len(context), -1)
         hidden = np.tanh(inputs @ weights + bias)
-        return inputs, hidden, softmax(hidden @ output + output_bias)
+        within = [hidden[run] @ to_class[n] + class_bias[n] for n, run in enumerate(_runs(group))]
+        return inputs, hidden, softmax(hidden @ to_group + group_bias), softmax(np.vstack(within))
 
-    def log_probabilities(self, windows: Windows) -> np.ndarray:
-        """For each word, its natural log-probability given both sides."""
-        of_classes = [
-            self._forward(context)[2][np.arange(len(target)), target]
-            for context, target in windows.steps(np.arange(len(windows.target)))
-        ]
-        return np.log(np.concatenate([[], *of_classes]) + 1e-30) + windows.log_share
-
-    def gradient(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy with respect to ``parameters``."""
-        embeddings, weights, _, output, _ = self._layers()
-        inputs, hidden, errors = self._forward(context)
-        errors[np.arange(len(target)), target] -= 1
-        inner = (errors @ output.T) * (1 - hidden * hidden)
-        cells = context.reshape(-1, 1).astype(np.intp) * DIMENSIONS + np.arange(DIMENSIONS)
-        of_embeddings = np.zeros(embeddings.size, np.float32)
-        np.add.at(of_embeddings, cells.ravel(), (inner @ weights.T).ravel())
-        parts = [of_embeddings, inputs.T @ inner, inner.sum(0), hidden.T @ errors, errors.sum(0)]
-        return np.concatenate([part.ravel() for part in parts]) / len(target)
+
+def _layers(vector: np.ndarray) -> list[np.ndarray]:
+    """Views of a vector of parameters, or of their gradient."""
+    return [vector[a:b].reshape(shape) for (a, b), shape in zip(pairwise(_BOUNDS), _SHAPES)]
+
+
+def _runs(sorted_groups: np.ndarray) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(sorted_groups.searchsorted(range(_GROUPS + 1)))]

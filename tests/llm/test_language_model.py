@@ -41,7 +41,8 @@ def test_held_out_text_is_far_likelier_than_by_frequency_alone(model):
 
 
 def test_a_word_is_predicted_from_both_sides(model):
-    right, wrong = (log_probabilities(model, f"the cats {verb} at night") for verb in ("purr", "moo"))
+    right = log_probabilities(model, "the cats purr at night")
+    wrong = log_probabilities(model, "the cats moo at night")
     # The noun is told by the word after it, and the verb by the word before it.
     assert right[1] > wrong[1] + 1 and right[2] > wrong[2] + 1
 
@@ -57,7 +58,7 @@ def test_the_gradient_equals_finite_differences(model):
     dice = np.random.default_rng(0)
     network = WindowNetwork(dice.normal(0, 0.3, len(model.network.parameters)))
     windows = model.vocabulary.windows(pa.array([sentences(0, 5), "unseen cats"]))
-    gradient = network.gradient(windows.context, windows.target)
+    gradient = network.gradient(windows, *windows.steps(np.arange(len(windows.target))))
     for step in dice.normal(0, 1e-3, (5, len(gradient))):
         up, down = (WindowNetwork(network.parameters + sign * step) for sign in (1, -1))
         change = np.mean(down.log_probabilities(windows) - up.log_probabilities(windows)) / 2
