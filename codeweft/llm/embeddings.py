@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.llm.batches import add_columns, from_lists, run_starts, to_lists
+from codeweft.llm.learning import hash_sample
 from codeweft.llm.quantisation import HammingTables, Quantiser, fit_index, normalized
 from codeweft.llm.tiles import BOTH_SIDES, into_tiles, map_tiles
 from codeweft.operators.graph import connected_components
@@ -66,8 +67,8 @@ def embedding_components(
         distinct.withColumn("node", F.monotonically_increasing_id()),
         F.array(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(2))),
     )
-    sample = distinct.orderBy("digest").limit(sample_size).select("vector").toArrow()["vector"]
-    sample = _matrix(sample, width)[0] if population else np.ones((1, width))
+    sample = hash_sample(distinct, F.col("digest.a"), sample_size, population).select("vector")
+    sample = _matrix(sample.toArrow()[0], width)[0] if population else np.ones((1, width))
     quantiser, tables = fit_index(sample, max(population, 1), threshold, recall, seed)
 
     near = _with_close_codes(distinct, quantiser, tables, block_vectors)

@@ -1,8 +1,18 @@
-"""The numerical pieces that the trained models share."""
+"""The pieces that the trained models share."""
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+
+
+def hash_sample(rows: DataFrame, hashed: Column, size: int, population: int) -> DataFrame:
+    """The ``size`` rows with the smallest 64-bit hashes, out of ``population`` rows.
+
+    Rows far above the expected cut are dropped first, so the last task sees few in any case.
+    """
+    share = (2 * size + 100) / max(population, 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeweft.llm.batches import add_columns, offsets_of, owners_of, ranges
-from codeweft.llm.learning import Adam, softmax
+from codeweft.llm.learning import Adam, hash_sample, softmax
 from codeweft.llm.words import scramble, split_words
 from codeweft.operators.joins import stack, unused_name
-from codeweft.storage.scratch import materialize
+from codeweft.storage.scratch import materialize_measuring
 
 NGRAM_SIZES = range(3, 7)
 BUCKETS = 1 << 21
@@ -113,14 +113,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    known = materialize(known.selectExpr("doc_id", "int(toxic) AS toxic"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    classes = [known.where(F.col("toxic") == label) for label in (0, 1)]
-    chosen = stack(*[rows.orderBy(*order).limit(max_examples) for rows in classes])
+    known, counts = materialize_measuring(
+        known.selectExpr("doc_id", "int(toxic) AS toxic"),
+        F.array(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)),
+    )
+    order = F.xxhash64("doc_id")
+    chosen = stack(
+        *[
+            hash_sample(known.where(F.col("toxic") == label), order, max_examples, count)
+            for label, count in enumerate(counts)
+        ]
+    )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_bytes)
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order))
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(order))
     examples = examples.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes)
     return examples.toArrow().sort_by("doc_id")
 
