@@ -9,7 +9,8 @@ The pigeonhole filter of :mod:`codeweft.llm.segments` is spread over a cluster i
    are joined first, at linear cost: a small one completely, and a large one well enough to
    connect its bulk.
 3. Remainder. Each set chooses its cheapest segments, where a segment is free if all its holders
-   are settled with each other. Sets that choose the same segment are joined, in tiles.
+   are settled with each other. Sets that choose the same segment are joined, in tiles, unless
+   their own tokens rule out a link: texts that are mostly one passage are never paired up.
 
 Steps 1 and 3 miss no link. Step 2 only saves work: without it, a large group of near copies
 would be compared pair by pair.
@@ -23,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from codeweft.llm.batches import add_columns, from_lists, offsets_of, run_starts, slices, to_lists
@@ -151,17 +152,17 @@ def _post_segments(
 ) -> Iterator[pa.RecordBatch]:
     """Deal filled segments out to buckets by their signature.
 
-    Two holders of a signature are enough to show that it is shared. Its other holders in the
-    batch are dealt out by id instead, so that no common passage can flood a bucket. Their *lead*
-    is one more than their distance to the leader, and that of all other entries is 0. Short keys
-    may collide, which only overstates sharing.
+    A signature's leader and two more holders are enough to show that it is shared. Its other
+    holders in the batch are dealt out by id instead, so that no common passage can flood a bucket.
+    Their *lead* is one more than their distance to the leader, and that of all other entries is 0.
+    Short keys may collide, which only overstates sharing.
     """
     for batch in slices(batches, "text"):
         cut = Segments(*shingle_sets(batch["text"], width), ratio)
         signatures, views = scramble(cut.signature[cut.filled]), cut.view[cut.filled]
         holders = batch["doc_id"].to_numpy()[cut.owner[views]]
-        leaders, _, places = _leaders(signatures, holders)
-        leads = (holders - leaders + 1) * (places >= 2)
+        leaders, _, is_further = _leaders(signatures, holders)
+        leads = (holders - leaders + 1) * is_further
         surplus = leads != 0
         signatures[surplus] = scramble(holders[surplus])
         keys = signatures.astype(np.int32)
@@ -203,14 +204,20 @@ def _sum_by_anchor(ids: np.ndarray, anchors: np.ndarray, *counts: np.ndarray) ->
 
 
 def _leaders(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    """For each entry: the smallest holder of its key, their number, and its place among them."""
+    """For each entry: the smallest holder of its key, the number of holders, and whether it is
+    a further entry beyond that holder's and two others."""
     order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    starts, holders, places = run_starts(keys[order]), holders[order], np.arange(len(keys))
     counts = np.diff(starts, append=len(keys))
+
+    def least(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(values, starts), counts)
+
+    leaders = least(holders)
+    leading = least(np.where(holders == leaders, places, len(keys)))
+    is_further = (places != leading) & (places >= np.repeat(starts, counts) + 2)
     facts = np.empty((3, len(keys)), np.int64)
-    facts[0, order] = np.repeat(np.minimum.reduceat(holders[order], starts), counts)
-    facts[1, order] = np.repeat(counts, counts)
-    facts[2, order] = np.arange(len(keys)) - np.repeat(starts, counts)
+    facts[:, order] = leaders, np.repeat(counts, counts), is_further
     return facts
 
 
@@ -275,17 +282,22 @@ def _remaining_links(sets: DataFrame, ratio: Fraction, block_tokens: int) -> Dat
     the many segments which the same sets share lead to the same cell.
     """
     choices = materialize(_costly_choices(sets, ratio))
-    cells = choices.groupBy("signature").agg(
-        F.min("family").alias("cell"), (F.min("label") != F.max("label")).alias("open")
-    )
-    members = skew_join(choices, cells.where("open"), "signature")
+    cells = _disputed(choices, "signature", F.min("family").alias("cell"))
+    members = skew_join(choices, cells, "signature")
     members = materialize(members.select("cell", "node", "label", "size").distinct())
-    tiles = join_narrow(sets, _cell_tiles(members, block_tokens), "node")
+    hopeful = materialize(_hopeful(members, sets, ratio))
+    tiles = join_narrow(sets, _cell_tiles(hopeful, block_tokens), "node")
     links = materialize(_links(tiles, ratio))
-    release(choices, members)
+    release(choices, members, hopeful)
     return links
 
 
+def _disputed(held: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """The values of ``key`` that several labels hold, with some aggregates."""
+    several = (F.min("label") != F.max("label")).alias("several")
+    return held.groupBy(key).agg(several, *figures).where("several").drop("several")
+
+
 def _costly_choices(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The segments held by other labels on which a set must spend a unit, the rarest first.
 
@@ -309,32 +321,51 @@ def _costly_choices(sets: DataFrame, ratio: Fraction) -> DataFrame:
         list_segments, "node long, label long, band long, spare long, signatures array<long>"
     )
     held = views.withColumn("signature", F.explode("signatures")).drop("signatures")
-    costs = held.groupBy("signature").agg(
-        F.count("*").alias("cost"), (F.min("label") != F.max("label")).alias("open")
-    )
+    costs = _disputed(held, "signature", F.count("*").alias("cost"))
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "signature")
     chosen = (
-        skew_join(held, costs.where("open"), "signature")
+        skew_join(held, costs, "signature")
         .withColumn("place", F.row_number().over(dearest_first))
         .where("place > spare")
     )
     return chosen.select("node", "signature").join(sets.drop("doc_id", "tokens"), "node")
 
 
+def _hopeful(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The members that share enough tokens with all other labels together to link with one.
+
+    Members with the same value in ``parties`` cannot add a link: they have one label, or both share
+    too few tokens to be the smaller set of a pair.
+    """
+    held = join_narrow(sets, members.select("node").distinct(), "node")
+    held = held.select("node", "label", F.explode("tokens").alias("token"))
+    counts = skew_join(held, _disputed(held, "token"), "token").groupBy("node").count()
+
+    def shares(least: Fraction) -> Column:
+        return F.col("count") * least.denominator >= F.col("size") * least.numerator
+
+    only_larger = F.when(~shares(2 * ratio / (1 + ratio)), F.xxhash64(F.lit("only larger")))
+    hopeful = skew_join(members, counts, "node").where(shares(ratio))
+    return hopeful.withColumn("parties", F.array_compact(F.array("label", only_larger)))
+
+
 def _cell_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
-    """Tiles in which all members of a cell meet, except two of its commonest label.
+    """Tiles in which all members of a cell meet, except two of its largest party.
 
-    Members of that label fill the blocks from 0 up, and all others those from -1 down.
+    Members of that party fill the blocks from 0 up, and all others those from -1 down.
     """
-    weight = F.sum(F.col("size") + SET_OVERHEAD).alias("weight")
-    weights = members.groupBy("cell", "label").agg(weight)
+    weight = F.col("size") + SET_OVERHEAD
+    parties = members.select("*", F.posexplode("parties").alias("place", "party"))
+    weights = parties.groupBy("cell", "party").agg(
+        F.sum(weight).alias("weight"), F.sum(F.when(F.col("place") == 0, weight)).alias("once")
+    )
     cells = weights.groupBy("cell").agg(
-        F.max_by("label", F.struct("weight", "label")).alias("commonest"),
+        F.max_by("party", F.struct("weight", "party")).alias("largest"),
         F.ceil(F.max("weight") / block_tokens).alias("inside"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_tokens).alias("outside"),
+        F.ceil((F.sum("once") - F.max("weight")) / block_tokens).alias("outside"),
     )
-    members = skew_join(members, cells, "cell")
-    common, spread = F.col("label") == F.col("commonest"), F.xxhash64("node")
+    members = skew_join(members, cells.where("outside > 0"), "cell")
+    common, spread = F.array_contains("parties", F.col("largest")), F.xxhash64("node")
     block = F.when(common, F.pmod(spread, "inside")).otherwise(-1 - F.pmod(spread, "outside"))
     partners = F.sequence(-F.col("outside"), F.when(common, -1).otherwise(F.col("inside") - 1))
     return into_tiles(members, F.col("cell"), block, partners).select("node", "tile", "side")

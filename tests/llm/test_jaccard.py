@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from codeweft.llm import queries, queries_sql
+from codeweft.llm import frames, jaccard, queries, queries_sql
 from codeweft.llm.jaccard import drop_near_duplicates, jaccard_components
 from codeweft.llm.segments import SegmentIndex, Segments, connect_sets, shingle_sets
 from tests.llm.support import (
@@ -107,7 +107,22 @@ def test_components_equal_those_of_all_pairs(spark, many_partitions, threshold,
     assert bag(found) == Counter((n, len(own), expected.get(n)) for n, own in zip(ids, sets))
 
 
-def test_one_document_of_each_class_stays(spark):
+@pytest.mark.parametrize("kind", ["boilerplate", "near copies"])
+def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
+    dice = random.Random(5)
+    passage, own_words = made_up_words(dice, 104), [25, 60] if kind == "boilerplate" else [2, 8]
+    texts = [" ".join(passage + made_up_words(dice, dice.choice(own_words))) for _ in range(1500)]
+    shipped, links = [], jaccard._links
+    monkeypatch.setattr(
+        jaccard, "_links", lambda tiles, ratio: shipped.append(tiles.count()) or links(tiles, ratio)
+    )
+    found = jaccard_components(table(spark, DOCS, enumerate(texts)), block_tokens=5000)
+    assert len(bag(found, "component_id")) == (len(texts) if kind == "boilerplate" else 1)
+    assert sum(shipped) <= 3 * len(texts)
+
+
+def test_one_document_of_each_class_stays(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_CELLS", -1)
     three, four = "a b c d e f g", "a b c d e f g h"
     docs = [(5, four), (3, three), (9, four + " i"), (7, "a b c d e"), (1, None), (2, None)]
     docs += [(3, three), (None, three)]
