@@ -21,6 +21,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.
         before = offsets_of(_sizes(batch.column(column)).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*run_starts(before // SLICE_BYTES), batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Workers are reused, and what Arrow's pool holds on to is of no use to numpy.
+            pa.default_memory_pool().release_unused()
 
 
 def _sizes(values: pa.Array) -> pa.Array:
