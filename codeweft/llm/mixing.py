@@ -101,7 +101,8 @@ def _targets(lots: DataFrame, weights: DataFrame, share: float, max_epochs: floa
     level = 0.0
     while True:
         full = (weight > 0) & (weight * level >= ceiling)
-        fixed, free = sources.agg(F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))).first()
+        sums = F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))
+        fixed, free = sources.agg(*sums).first()
         raised = ((total or 0) * share - (fixed or 0)) / free if free else level
         if raised <= level:
             break

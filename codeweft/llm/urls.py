@@ -70,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex``, and with its ``token`` that is rarest in ``probes``."""
+    """Each distinct rule with its ``regex``, and its ``token`` that is rarest in ``probes``."""
     identity = ["rule", "verdict", "priority"]
     host = _lower(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", "(?s)/.*", 0)

@@ -41,7 +41,8 @@ def test_null_is_the_empty_text(spark):
     pairs = [(1, None, ""), (2, "", "a"), (2, "", "a"), (None, "a", None)]
     docs = with_extras(table(spark, PAIRS, pairs), "Fingerprint")
     printed = fingerprint_texts(docs, against=["other"])
-    found = in_order(printed.withColumn("stored", likeness(F.col("fingerprint"), F.lit("0" * 1024))))
+    to_empty = likeness(F.col("fingerprint"), F.lit("0000" * BINS))
+    found = in_order(printed.withColumn("stored", to_empty))
     assert [(row["near_other"], row["stored"]) for row in found] == [(1, 1), (0, 1), (0, 1), (0, 0)]
     assert found[0]["fingerprint"] == found[0]["other_fingerprint"] == "0000" * BINS
     assert_extras_intact(found)

@@ -20,7 +20,7 @@ def reshared(sizes: dict[str | None, int]) -> dict[str | None, Fraction]:
     weights, targets = {source: place % 3 + 1 for place, source in enumerate(order)}, {}
     while True:
         level = Fraction(sum(sizes.values()) - sum(targets.values()), sum(weights.values()))
-        full = {name: 3 * sizes[name] for name in weights if weights[name] * level > 3 * sizes[name]}
+        full = {own: 3 * sizes[own] for own in weights if weights[own] * level > 3 * sizes[own]}
         if not full:
             return targets | {name: weight * level for name, weight in weights.items()}
         targets |= full
@@ -81,6 +81,7 @@ def test_nothing_to_mix(spark, docs):
 def test_stored_documents(spark, sample):
     mix = queries.source_mix(spark, sample)
     assert bag(mix, "doc_id", "size") == Counter(
-        (doc["doc_id"], len(doc["text"].encode().split())) for doc in read_table(sample, "documents")
+        (doc["doc_id"], len(doc["text"].encode().split()))
+        for doc in read_table(sample, "documents")
     )
     assert_exact_budgets(rows(mix, "source", "size", "source_size", "target", "taken"))

@@ -36,8 +36,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ids["toxicity"] == Counter([*texts.keys() - range(40), 60])
     assert ids["toxicity"] - ids["near_duplicates"] == {200: 1, 201: 1}
     assert ids["personal_data"] == ids["near_duplicates"]
-    changed = [row["text"] for row in results["personal_data"] if row["text"] != texts[row["doc_id"]]]
-    assert changed == ["write to <EMAIL> today"]
+    redacted = {row["doc_id"]: row["text"] for row in results["personal_data"]}
+    assert redacted.items() - texts.items() == {(202, "write to <EMAIL> today")}
     before, after = (
         sum(len((row["text"] or "").split()) for row in results[name])
         for name in ("personal_data", "source_mix")

@@ -40,7 +40,7 @@ def test_worked_examples(spark):
     }
     rules = rule_table(spark, [(*rule, 0) for rule in queries.SITE_RULES.items()])
     judged = judge_urls(table(spark, PAGES, enumerate(expected)), rules)
-    assert {url: tuple(rest) for url, *rest in rows(judged, "url", "host", "path", "rule")} == expected
+    assert {row[0]: row[1:] for row in rows(judged, "url", "host", "path", "rule")} == expected
     assert not re.search("Python|Arrow|Pandas|NestedLoop", physical_plan(judged))
 
 
