@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from codeweft.operators.joins import skew_join, stack, tiled_join
 from codeweft.storage.scratch import materialize, materialize_measuring, release
 
-# A search that is still going after this many steps is on a long chain, and starts to jump.
-SINGLE_STEPS = 12
+# No hierarchy is deeper. A search that goes on after this is on a long chain, and starts to jump.
+SINGLE_STEPS = 30
 # Jumps are doubled only if that multiplies their number by no more than this.
 JUMP_GROWTH = 8
 # Up to this many edges from a node, its matches are in proportion to the rows that reach it.
 SMALL_DEGREE = 32
+# This many stored levels of a search are merged into one table.
+LEVELS_PER_MERGE = 6
 
 
 def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,10 +36,18 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if farthest is None:
             release(steps, frontier)
             return stack(*levels)
-        levels.append(frontier)
+        levels = [*_merged(levels), frontier]
     return _follow_chains(levels, steps)
 
 
+def _merged(levels: list[DataFrame]) -> list[DataFrame]:
+    if len(levels) < LEVELS_PER_MERGE:
+        return levels
+    merged = materialize(stack(*levels))
+    release(*levels)
+    return [merged]
+
+
 def _new_pairs(moves: DataFrame, length: int, reached: DataFrame) -> tuple[DataFrame, int | None]:
     """Where ``moves`` of one ``length`` lead that is not yet reached, and the greatest distance."""
     ends = moves.groupBy("origin", F.col("target").alias("node"))
@@ -53,21 +63,17 @@ def _follow_chains(levels: list[DataFrame], steps: DataFrame) -> DataFrame:
     nodes = skew_join(components, going, "component", "left_semi")
     jumps = materialize(skew_join(steps, nodes, "node", "left_semi"))
     release(steps)
-    length, covered = 1, len(levels) - 1
+    length, covered = 1, SINGLE_STEPS
     while True:
         if _can_double(jumps):
             doubled = tiled_join(jumps.toDF("start", "node"), jumps, "node")
             doubled = doubled.where("start != target").selectExpr("start AS node", "target")
             shorter, jumps, length = jumps, materialize(doubled.distinct()), 2 * length
             release(shorter)
-        if len(levels) > SINGLE_STEPS:
-            parts, levels = levels, [materialize(stack(*levels))]
-            release(*parts)
         reached = stack(*levels)
         frontier = reached.where(F.col("distance") > covered - length)
         further, farthest = _new_pairs(tiled_join(frontier, jumps, "node"), length, reached)
-        levels.append(further)
-        covered += length
+        levels, covered = [*_merged(levels), further], covered + length
         if farthest != covered:
             release(jumps)
             return stack(*levels)

@@ -1,11 +1,19 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from codeweft.operators import graph
 from codeweft.operators.graph import connected_components, shortest_paths
 from codeweft.plans import concepts
 from tests.support import bag, lists_of, records, rows, watching_writes
 
 
+@pytest.fixture
+def early_jumps(monkeypatch):
+    monkeypatch.setattr(graph, "SINGLE_STEPS", 3)
+
+
 def breadth_first(edges: list[tuple], origin: int) -> dict[int, int]:
     targets = defaultdict(set)
     for source, target in edges:
@@ -28,7 +36,7 @@ def tangled_graph() -> list[tuple[int, int]]:
     return edges + edges[:10]
 
 
-def test_shortest_paths_equal_breadth_first_search(spark, many_partitions):
+def test_shortest_paths_equal_breadth_first_search(spark, many_partitions, early_jumps):
     edges, origins = tangled_graph(), [*range(0, 460, 7), 7, 999]
     found = shortest_paths(
         spark.createDataFrame([(n,) for n in origins], "origin long"),
@@ -41,7 +49,7 @@ def test_shortest_paths_equal_breadth_first_search(spark, many_partitions):
     )
 
 
-def test_a_hub_that_no_origin_reaches_adds_no_pairs(spark):
+def test_a_hub_that_no_origin_reaches_adds_no_pairs(spark, early_jumps):
     chain = [(n, n + 1) for n in range(20)]
     hub = [edge for n in range(1000, 1300) for edge in ((n, 500), (500, -n))]
     sizes = []
