@@ -106,7 +106,7 @@ class Inputs:
     def entries(self, library: str) -> DataFrame:
         """The files and folders of a library, as ``list_files``."""
         if library not in self.source.lists:
-            return filter_lists(self._stored("list_files"), whole_library(library))
+            return filter_lists(self._stored("list_files", library), whole_library(library))
         listing = self._listing(self.source.lists[library])
         return conform(_with_list_path(listing, library), "list_files")
 
@@ -125,7 +125,7 @@ class Inputs:
         """The lines of the lists in scope, as ``list_rows``. Files must have a ``key`` column."""
         scope = self.scope(scope)
         if scope.library not in self.source.lists:
-            return filter_lists(self._stored("list_rows"), scope)
+            return filter_lists(self._stored("list_rows", scope.library), scope)
         root = self.source.lists[scope.library]
         form = self.source.list_formats.get(scope.library) or LIST_FORMATS[scope.library]
         if isinstance(form.fields[key], str):
@@ -147,16 +147,18 @@ class Inputs:
         files = files_of_kind(self._delivered_files(), kind)
         return skew_join(folders.read_delimited(files, root, form), files, "file_path")
 
-    def _stored(self, name: str) -> DataFrame:
-        rows = self._find_stored(name)
+    def _stored(self, name: str, library: str | None = None) -> DataFrame:
+        """A stored table. A database is asked for just the ``library``, if one is given."""
+        prefixes = {"list_path": f"{library}/"} if library and self.source.database else {}
+        rows = self._find_stored(name, **prefixes)
         if rows is None:
             raise ValueError(f"the source has no table {name}")
         return rows
 
     @_once
-    def _find_stored(self, name: str) -> DataFrame | None:
+    def _find_stored(self, name: str, **prefixes: str) -> DataFrame | None:
         database, tables = self.source.database, self.source.tables
-        rows = DatabaseStore(self._spark, database).read(name) if database else None
+        rows = DatabaseStore(self._spark, database).read(name, **prefixes) if database else None
         if rows is None and tables and SharedPath(self._spark, f"{tables}/{name}.parquet").exists():
             rows = self._spark.read.parquet(f"{tables}/{name}.parquet")
         if rows is None:

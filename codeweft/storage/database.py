@@ -45,11 +45,23 @@ class DatabaseStore:
             jdbc = self._jvm.org.apache.spark.sql.execution.datasources.jdbc
             jdbc.DriverRegistry.register(jdbc_class)
 
-    def read(self, table: str) -> DataFrame | None:
-        """The table's rows, or None if there is no such table."""
+    def read(self, table: str, **prefixes: str) -> DataFrame | None:
+        """The table's rows, or None if there is no such table.
+
+        With ``prefixes``, only the rows in which those columns start so. The database applies
+        them, and Spark again, since the database may ignore case.
+        """
         if not self._exists(table):
             return None
-        return self._scan(table, list(self._database.splits.get(table) or self._splits(table)))
+        splits = self._database.splits.get(table) or self._splits(table)
+        for column, prefix in prefixes.items():
+            pattern = re.sub(r"[^\w/]", "%", prefix, flags=re.ASCII)
+            condition = f"{self._stored_names(table, [column])} LIKE '{pattern}%'"
+            splits = [f"({split}) AND {condition}" for split in splits] or [condition]
+        rows = self._scan(table, list(splits))
+        for column, prefix in prefixes.items():
+            rows = rows.where(rows[column].startswith(prefix))
+        return rows
 
     def commit(
         self,

@@ -3,7 +3,9 @@ from dataclasses import replace
 import pytest
 
 from codeweft import DatabaseStore, Source
+from codeweft.libraries import READ_EXPORTS
 from codeweft.plans import dictionaries, dictionaries_sql
+from codeweft.sources.inputs import open_inputs
 from tests.support import (
     bag,
     day,
@@ -78,6 +80,17 @@ def test_a_database_table_is_split_without_being_asked(spark, database, key):
     assert len(bag(store.read("entries").selectExpr("spark_partition_id()"))) >= 10
 
 
+def test_a_database_is_asked_for_one_library_only(spark, make_tables, database):
+    lists = {"read_export/a.csv": "12", "readXexport/a.csv": "3", "snomed/a.txt": "456"}
+    folder = make_tables(**lists_of(lists))
+    store = DatabaseStore(spark, database)
+    store.commit({"list_rows": spark.read.parquet(f"{folder}/list_rows.parquet")})
+    lines = open_inputs(spark, Source(database=database)).lines(READ_EXPORTS)
+    assert sorted(row.code for row in lines.collect()) == ["1", "2"]
+    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
 def test_one_change_writes_one_version(spark, make_tables, out):
     loaded = records("medcodeid term", *[(str(n), "old") for n in range(500)])
     change = records(
