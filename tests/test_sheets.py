@@ -3,7 +3,7 @@ from operator import itemgetter
 
 import pytest
 
-from codeweft import Source
+from codeweft import FilesRefused, Source
 from codeweft.layouts import GOLD_PRODUCT
 from codeweft.plans import sheets
 from codeweft.plans.sheets_sql import OUTLINE_PATHS
@@ -69,7 +69,8 @@ def test_outline_files_stay_inside_the_root(spark, make_tables, out):
         {"c0": "../../../..", "c2": "B", "c3": "B01"},
     )
     extract = delivery(1, "atc", "x", b"ATC,prodcode\nB01,9\nB01,10\nB01AA,11\n")
-    sheets.outline_codelists(spark, make_tables(sheet_rows=outline, raw_files=[extract]), out)
+    with pytest.warns(FilesRefused):
+        sheets.outline_codelists(spark, make_tables(sheet_rows=outline, raw_files=[extract]), out)
     written = first_fields(out / "outline_codelists")
     assert written == {"s/under_review/blood/b_/b01_.txt": ["9", "10"]}
     refused = spark.read.parquet(f"{out}/outline_codelists_refused")
@@ -79,6 +80,7 @@ def test_outline_files_stay_inside_the_root(spark, make_tables, out):
     }
 
 
+@pytest.mark.filterwarnings("ignore::codeweft.FilesRefused")
 def test_outline_codelists_by_brute_force(spark, library, out):
     products, kept = product_extract(library), {}
     for leaf in sorted(run_sql(library, OUTLINE_PATHS).to_pylist(), key=itemgetter("row_no")):
