@@ -232,10 +232,15 @@ def _with_families(originals: DataFrame, overlaps: DataFrame, block_tokens: int)
         members = skew_join(members, anchors, "family", "left")
         members = members.withColumn("family", F.coalesce("anchor", "family")).drop("anchor")
     members = materialize(members)
-    blocks = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_tokens).alias("blocks")
+    blocks = F.ceil(F.sum(_weight(block_tokens)) / block_tokens).alias("blocks")
     return skew_join(members, members.groupBy("family").agg(blocks), "family")
 
 
+def _weight(block_tokens: int) -> Column:
+    """The room that a set takes. However large, it fills one block, which keeps its tiles few."""
+    return F.least(F.col("size") + SET_OVERHEAD, F.lit(block_tokens))
+
+
 def _sets(texts: DataFrame, originals: DataFrame, width: int) -> DataFrame:
     """The ``tokens`` of each original. ``node`` tells apart the rows of a repeated id."""
     wanted = originals.groupBy(F.col("original").alias("doc_id")).agg(
@@ -354,7 +359,7 @@ def _cell_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
 
     Members of that party fill the blocks from 0 up, and all others those from -1 down.
     """
-    weight = F.col("size") + SET_OVERHEAD
+    weight = _weight(block_tokens)
     parties = members.select("*", F.posexplode("parties").alias("place", "party"))
     weights = parties.groupBy("cell", "party").agg(
         F.sum(weight).alias("weight"), F.sum(F.when(F.col("place") == 0, weight)).alias("once")
