@@ -11,6 +11,7 @@ that point most clearly to toxic examples not yet explained (Perkins et al., "Gr
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.llm.batches import add_columns, offsets_of, owners_of, ranges
+from codeweft.llm.batches import add_columns, offsets_of, owners_of, ranges, slices
 from codeweft.llm.learning import Adam, hash_sample, softmax
 from codeweft.llm.words import scramble, split_words
 from codeweft.operators.joins import stack, unused_name
@@ -38,6 +39,8 @@ ROUNDS, ROWS_PER_ROUND, STEPS_PER_ROUND = 8, 96, 200
 MIN_EVIDENCE = 1.5
 LEARNING_RATE, PENALTY = 0.05, 0.3
 
+_WORDS_PER_CHUNK = 1 << 14
+
 
 @dataclass
 class ToxicityModel:
@@ -80,7 +83,7 @@ def train_toxicity(
     )
     if not counts.all():
         return model
-    bags = _Bags(sample["text"].combine_chunks())
+    bags = _Bags(*[batch["text"] for batch in slices(sample.to_batches(), "text")])
     shares = np.zeros((len(toxic), 0), np.float32)
     for _ in range(ROUNDS):
         errors = _errors(model, shares @ model.embeddings, toxic, importance)[:, 1]
@@ -135,39 +138,50 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
 class _Bags:
     """The share of each bucket in each text, factored as texts by words and words by buckets."""
 
-    def __init__(self, texts: pa.Array):
-        words = split_words(pc.utf8_lower(texts))
-        bare = pc.ascii_trim(words.vocabulary, string.punctuation).dictionary_encode()
-        self.texts, self.words = len(texts), len(bare.dictionary)
-        self.bucket_word, self.bucket = _ngrams(bare.dictionary)
-        codes = bare.indices.to_numpy().astype(np.int64)[words.codes]
-        uses, counts = np.unique(codes << 32 | owners_of(words.lengths), return_counts=True)
-        self.word, self.text = (uses >> 32).astype(np.int32), uses.astype(np.int32)
-        ngrams = counts * np.bincount(self.bucket_word, minlength=self.words)[self.word]
-        sizes = np.bincount(self.text, ngrams, self.texts) + PADDING
-        self.share = (SCALE * counts / sizes[self.text]).astype(np.float32)
+    def __init__(self, *parts: pa.Array):
+        """The texts may come in several ``parts``, which are split into words one at a time."""
+        words, texts, counts = zip(*map(_word_counts, parts))
+        firsts = offsets_of(np.array([len(part) for part in parts]))
+        self.text = np.concatenate([own + first for own, first in zip(texts, firsts.tolist())])
+        words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+        self.texts, self.words = firsts[-1], len(words.dictionary)
+        self.word, counts = words.indices.to_numpy(), np.concatenate(counts)
+        self._ngrams = list(_ngrams(words.dictionary))
+        ngrams = counts * self._per_word(np.ones(BUCKETS, np.float32))[self.word]
+        sizes = _sums(self.text, ngrams, self.texts) + PADDING
+        self.share = SCALE * counts / sizes[self.text]
 
     def average(self, of_buckets: np.ndarray) -> np.ndarray:
         """For each text, the average of a value over its bag."""
-        of_words = _sums(self.bucket_word, of_buckets[self.bucket], self.words)
-        return np.bincount(self.text, of_words[self.word] * self.share, self.texts)
+        shares = self._per_word(of_buckets)[self.word] * self.share
+        return np.bincount(self.text, shares, self.texts)
 
     def spread(self, of_texts: np.ndarray, power: int = 1) -> np.ndarray:
         """For each bucket, the sum of a value over the texts, weighted by a power of its share."""
         of_words = _sums(self.word, of_texts[self.text] * self.share**power, self.words)
-        return _sums(self.bucket, of_words[self.bucket_word], BUCKETS)
+        sums = np.zeros(BUCKETS, np.float32)
+        for words, buckets in self._ngrams:
+            np.add.at(sums, buckets, of_words[words])
+        return sums
 
     def shares_of(self, buckets: np.ndarray) -> np.ndarray:
         """The dense matrix of texts by a few ``buckets``."""
         column = np.full(BUCKETS, -1, np.int32)
         column[buckets] = np.arange(len(buckets))
-        columns = column[self.bucket]
-        words, columns = self.bucket_word[columns >= 0], columns[columns >= 0]
-        spans = np.bincount(self.word, minlength=self.words)
-        uses = ranges(offsets_of(spans)[words], spans[words])
-        cells = self.text[uses] * len(buckets) + np.repeat(columns, spans[words])
+        words, found = np.hstack([ngrams[:, column[ngrams[1]] >= 0] for ngrams in self._ngrams])
+        uses = np.flatnonzero(np.isin(self.word, words))
+        uses = uses[np.argsort(self.word[uses], kind="stable")]
+        spans = np.bincount(self.word[uses], minlength=self.words)
+        uses = uses[ranges(offsets_of(spans)[words], spans[words])]
+        cells = self.text[uses] * len(buckets) + np.repeat(column[found], spans[words])
         return _sums(cells, self.share[uses], self.texts * len(buckets)).reshape(self.texts, -1)
 
+    def _per_word(self, of_buckets: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.words, np.float32)
+        for words, buckets in self._ngrams:
+            np.add.at(sums, words, of_buckets[buckets])
+        return sums
+
 
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(size, np.float32)
@@ -175,19 +189,29 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bucket of every character n-gram of ``<word>``."""
-    marked = "".join(f"<{word}>" for word in words.to_numpy(zero_copy_only=False))
-    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    owner = owners_of(pc.utf8_length(words).to_numpy() + 2).astype(np.int32)
-    hashes, owners, buckets = scramble(characters), [], []
-    for size in range(2, NGRAM_SIZES.stop):
-        hashes = scramble(hashes[:-1] + characters[size - 1 :])
-        if size in NGRAM_SIZES:
-            inside = owner[: len(hashes)] == owner[size - 1 :]
-            owners.append(owner[: len(hashes)][inside])
-            buckets.append((hashes[inside] & np.uint64(BUCKETS - 1)).astype(np.int32))
-    return np.concatenate(owners), np.concatenate(buckets)
+def _word_counts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """Each word, in lower case and without outer punctuation, with a text and its count there."""
+    words = split_words(pc.utf8_lower(texts))
+    bare = pc.ascii_trim(words.vocabulary, string.punctuation).dictionary_encode()
+    codes = bare.indices.to_numpy().astype(np.int64)[words.codes]
+    uses, counts = np.unique(codes << 32 | owners_of(words.lengths), return_counts=True)
+    used = pa.DictionaryArray.from_arrays((uses >> 32).astype(np.int32), bare.dictionary)
+    return used, uses.astype(np.int32), counts.astype(np.float32)
+
+
+def _ngrams(words: pa.Array) -> Iterator[np.ndarray]:
+    """The word and the bucket of every character n-gram of ``<word>``, in chunks of two rows."""
+    for first in range(0, len(words), _WORDS_PER_CHUNK):
+        chunk = words.slice(first, _WORDS_PER_CHUNK)
+        marked = "".join(f"<{word}>" for word in chunk.to_numpy(zero_copy_only=False))
+        characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+        owner = first + owners_of(pc.utf8_length(chunk).to_numpy() + 2)
+        hashes = scramble(characters)
+        for size in range(2, NGRAM_SIZES.stop):
+            hashes = scramble(hashes[:-1] + characters[size - 1 :])
+            if size in NGRAM_SIZES:
+                inside = np.flatnonzero(owner[: len(hashes)] == owner[size - 1 :])
+                yield np.array([owner[inside], hashes[inside] & np.uint64(BUCKETS - 1)], np.int32)
 
 
 def _errors(
