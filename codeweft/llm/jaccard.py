@@ -18,26 +18,23 @@ would be compared pair by pair.
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.llm.batches import add_columns, from_lists, offsets_of, run_starts, slices, to_lists
+from codeweft.llm.batches import add_columns, from_lists, offsets_of, slices, to_lists
 from codeweft.llm.frames import join_narrow
 from codeweft.llm.segments import Segments, connect_sets, shingle_sets
+from codeweft.llm.sharing import Holdings, count_shared
 from codeweft.llm.tiles import BOTH_SIDES, into_tiles, map_tiles
-from codeweft.llm.words import scramble
 from codeweft.operators.graph import connected_components
 from codeweft.operators.joins import skew_join, stack, unused_name
 from codeweft.storage.scratch import materialize, materialize_measuring, release
 
-# Segments are counted in buckets, one for at most this many tokens.
-TOKENS_PER_BUCKET = 1 << 20
 # A block of a tile holds about this many tokens, where each set counts for a few extra.
 BLOCK_TOKENS, SET_OVERHEAD = 1 << 17, 64
 
@@ -111,114 +108,18 @@ def _profiles(texts: DataFrame, ratio: Fraction, width: int) -> DataFrame:
 
 
 def _overlaps(texts: DataFrame, ratio: Fraction, width: int, tokens: int) -> DataFrame:
-    """Per id that shares filled segments: how many, and the ``anchor`` that leads most of them.
+    """Per id that shares filled segments: how many, and the ``anchor`` that leads most of them."""
 
-    A segment's leader is the smallest id among its holders, or among those of one batch.
-    """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = tasks * (tokens // (tasks * TOKENS_PER_BUCKET) + 1)
-
-    def by_bucket(packed: DataFrame) -> GroupedData:
-        return packed.repartitionById(tasks, "bucket").groupBy("bucket")
-
-    postings = texts.where("doc_id IS NOT NULL").mapInArrow(
-        partial(_post_segments, ratio, width, buckets),
-        "bucket int, key array<int>, holder array<long>, lead array<long>, home array<boolean>",
-    )
-    tallies = by_bucket(postings).applyInArrow(
-        lambda packed: _tally_segments(packed, buckets),
-        "bucket int, doc_id array<long>, anchor array<long>, home array<long>, total array<long>",
-    )
-    return by_bucket(tallies).applyInArrow(
-        _add_tallies, "doc_id long, shared_home long, shared_guest long, anchor long"
-    )
-
-
-def _pack(hashes: np.ndarray, buckets: int, entries: pa.Table) -> pa.Table:
-    """Deal ``entries`` out to buckets, as one row of arrays per bucket, which shuffles cheaply."""
-    bucket = ((hashes >> np.uint64(32)) % buckets).astype(np.min_scalar_type(buckets))
-    used, lengths = np.unique(bucket, return_counts=True)
-    entries = entries.take(np.argsort(bucket, kind="stable"))
-    lists = [to_lists(column.combine_chunks(), lengths) for column in entries.columns]
-    return pa.table([used.astype(np.int32), *lists], ["bucket", *entries.column_names])
-
-
-def _unpack(packed: pa.Table) -> list[np.ndarray]:
-    return [from_lists(column)[0] for column in packed.drop_columns("bucket").columns]
-
-
-def _post_segments(
-    ratio: Fraction, width: int, buckets: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Deal filled segments out to buckets by their signature.
-
-    A signature's leader and two more holders are enough to show that it is shared. Its other
-    holders in the batch are dealt out by id instead, so that no common passage can flood a bucket.
-    Their *lead* is one more than their distance to the leader, and that of all other entries is 0.
-    Short keys may collide, which only overstates sharing.
-    """
-    for batch in slices(batches, "text"):
+    def filled_segments(batch: pa.RecordBatch) -> Holdings:
         cut = Segments(*shingle_sets(batch["text"], width), ratio)
-        signatures, views = scramble(cut.signature[cut.filled]), cut.view[cut.filled]
-        holders = batch["doc_id"].to_numpy()[cut.owner[views]]
-        leaders, _, is_further = _leaders(signatures, holders)
-        leads = (holders - leaders + 1) * is_further
-        surplus = leads != 0
-        signatures[surplus] = scramble(holders[surplus])
-        keys = signatures.astype(np.int32)
-        entries = pa.table({"key": keys, "holder": holders, "lead": leads, "home": cut.home[views]})
-        yield from _pack(signatures, buckets, entries).to_batches()
-
-
-def _tally_segments(postings: pa.Table, buckets: int) -> pa.Table:
-    """Count one bucket's shared segments by holder and leader, and deal them out by holder."""
-    keys, holders, leads, homes = _unpack(postings)
-    anchors, shared = holders - leads + 1, leads != 0
-    undecided = np.flatnonzero(~shared)
-    anchors[undecided], counts, _ = _leaders(keys[undecided], holders[undecided])
-    shared[undecided] = counts > 1
-    tallies = _sum_by_anchor(*[each[shared] for each in (holders, anchors, homes, shared)])
-    entries = pa.table(tallies, ["doc_id", "anchor", "home", "total"])
-    return _pack(scramble(tallies[0]), buckets, entries)
-
-
-def _add_tallies(tallies: pa.Table) -> pa.Table:
-    ids, anchors, home, total = _sum_by_anchor(*_unpack(tallies))
-    starts = run_starts(ids)
-    return pa.table(
-        {
-            "doc_id": ids[starts],
-            "shared_home": np.add.reduceat(home, starts),
-            "shared_guest": np.add.reduceat(total - home, starts),
-            "anchor": anchors[np.lexsort((-total, ids))[starts]],
-        }
-    )
-
-
-def _sum_by_anchor(ids: np.ndarray, anchors: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct pairs of id and anchor in ascending order, and their sums of ``counts``."""
-    order = np.lexsort((anchors, ids))
-    starts = run_starts(ids[order], anchors[order])
-    sums = [np.add.reduceat(each[order], starts, dtype=np.int64) for each in counts]
-    return [ids[order[starts]], anchors[order[starts]], *sums]
-
+        views = cut.view[cut.filled]
+        ids = batch["doc_id"].to_numpy()[cut.owner[views]]
+        return Holdings(cut.signature[cut.filled], ids, ids, marked=cut.home[views])
 
-def _leaders(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    """For each entry: the smallest holder of its key, the number of holders, and whether it is
-    a further entry beyond that holder's and two others."""
-    order = np.argsort(keys)
-    starts, holders, places = run_starts(keys[order]), holders[order], np.arange(len(keys))
-    counts = np.diff(starts, append=len(keys))
-
-    def least(values: np.ndarray) -> np.ndarray:
-        return np.repeat(np.minimum.reduceat(values, starts), counts)
-
-    leaders = least(holders)
-    leading = least(np.where(holders == leaders, places, len(keys)))
-    is_further = (places != leading) & (places >= np.repeat(starts, counts) + 2)
-    facts = np.empty((3, len(keys)), np.int64)
-    facts[:, order] = leaders, np.repeat(counts, counts), is_further
-    return facts
+    counts = count_shared(texts.where("doc_id IS NOT NULL"), "text", filled_segments, tokens)
+    return counts.selectExpr(
+        "holder AS doc_id", "marked AS shared_home", "shared - marked AS shared_guest", "anchor"
+    )
 
 
 def _with_families(originals: DataFrame, overlaps: DataFrame, block_tokens: int) -> DataFrame:
@@ -342,13 +243,19 @@ def _hopeful(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     Members with the same value in ``parties`` cannot add a link: they have one label, or both share
     too few tokens to be the smaller set of a pair.
     """
-    held = join_narrow(sets, members.select("node").distinct(), "node")
-    held = held.select("node", "label", F.explode("tokens").alias("token"))
-    counts = skew_join(held, _disputed(held, "token"), "token").groupBy("node").count()
+
+    def tokens_of(batch: pa.RecordBatch) -> Holdings:
+        tokens, sizes = from_lists(batch["tokens"])
+        nodes, labels = (np.repeat(batch[name].to_numpy(), sizes) for name in ("node", "label"))
+        return Holdings(tokens, nodes, labels, marked=np.zeros(len(tokens), bool))
 
     def shares(least: Fraction) -> Column:
-        return F.col("count") * least.denominator >= F.col("size") * least.numerator
+        return F.col("shared") * least.denominator >= F.col("size") * least.numerator
 
+    nodes, tokens = materialize_measuring(members.select("node", "size").distinct(), F.sum("size"))
+    held = join_narrow(sets, nodes.select("node"), "node")
+    counts = count_shared(held, "tokens", tokens_of, tokens or 0)
+    counts = counts.selectExpr("holder AS node", "shared")
     only_larger = F.when(~shares(2 * ratio / (1 + ratio)), F.xxhash64(F.lit("only larger")))
     hopeful = skew_join(members, counts, "node").where(shares(ratio))
     return hopeful.withColumn("parties", F.array_compact(F.array("label", only_larger)))
