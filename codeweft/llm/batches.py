@@ -1,6 +1,6 @@
 """Arrow plumbing that keeps the memory of Python tasks small."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,8 +11,26 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 21
 
+Batches = Iterable[pa.RecordBatch]
 
-def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_slices(
+    rows: DataFrame, bulk: str, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over :func:`slices` that are sized by the column ``bulk``.
+
+    Spark keeps several copies of a batch outside the heap. Unless the session has a limit of its
+    own on their size, it is therefore given that of a slice.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: function(slices(batches, bulk)), schema)
+
+
+def slices(batches: Batches, column: str) -> Batches:
     """Recut batches to about ``SLICE_BYTES`` of a column of texts, bytes or number arrays.
 
     Rows stay whole, so a slice is larger only by its last row.
@@ -48,13 +66,13 @@ def add_columns(
     width = len(kept)
     names = kept.names + fields.names
 
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, width):
+    def extend(batches: Batches) -> Batches:
+        for batch in batches:
             yield pa.record_batch([*batch.columns[:width], *compute(*batch.columns[width:])], names)
 
     columns = [rows["`{}`".format(name.replace("`", "``"))] for name in kept.names] + list(inputs)
     numbered = rows.select([column.alias(f"c{place}") for place, column in enumerate(columns)])
-    return numbered.mapInArrow(extend, StructType(kept.fields + fields.fields))
+    return map_slices(numbered, f"c{width}", extend, StructType(kept.fields + fields.fields))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

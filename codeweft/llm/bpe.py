@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from codeweft.llm.automaton import TokenAutomaton
 from codeweft.llm.batches import add_columns, from_lists, offsets_of, owners_of, to_lists
 
-# How many encoded pieces of text a task remembers.
-MEMO_ENTRIES = 1 << 20
+# How many encoded pieces of text a task remembers, and how many new ones it encodes together.
+MEMO_ENTRIES, PIECES_AT_A_TIME = 1 << 20, 1 << 14
 
 # The last but one byte of every white space character outside ASCII.
 _SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -125,7 +125,9 @@ class _PieceEncoder:
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._codec.encode(self._pieces[known:])])
+        starts = range(known, len(self._pieces), PIECES_AT_A_TIME)
+        new = [self._codec.encode(self._pieces.slice(start, PIECES_AT_A_TIME)) for start in starts]
+        self._ids = pa.concat_arrays([self._ids, *new])
         ids, counts = from_lists(self._ids.take(numbered.indices[known:]))
         return to_lists(ids, np.diff(offsets_of(counts)[text_bounds]))
 

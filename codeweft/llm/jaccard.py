@@ -16,7 +16,6 @@ Steps 1 and 3 miss no link. Step 2 only saves work: without it, a large group of
 would be compared pair by pair.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -26,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.llm.batches import add_columns, from_lists, offsets_of, slices, to_lists
+from codeweft.llm.batches import Batches, add_columns, from_lists, map_slices, offsets_of, to_lists
 from codeweft.llm.frames import join_narrow
 from codeweft.llm.segments import Segments, connect_sets, shingle_sets
 from codeweft.llm.sharing import Holdings, count_shared
@@ -210,8 +209,8 @@ def _costly_choices(sets: DataFrame, ratio: Fraction) -> DataFrame:
     All sets rank segments alike, so two similar ones both choose the first that they share.
     """
 
-    def list_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "tokens"):
+    def list_segments(batches: Batches) -> Batches:
+        for batch in batches:
             tokens, sizes = from_lists(batch["tokens"])
             cut = Segments(tokens.view(np.uint64), sizes, ratio)
             counts = np.diff(cut.offsets)
@@ -223,9 +222,8 @@ def _costly_choices(sets: DataFrame, ratio: Fraction) -> DataFrame:
                 .append_column("signatures", to_lists(cut.signature.view(np.int64), counts))
             )
 
-    views = sets.select("node", "label", "tokens").mapInArrow(
-        list_segments, "node long, label long, band long, spare long, signatures array<long>"
-    )
+    schema = "node long, label long, band long, spare long, signatures array<long>"
+    views = map_slices(sets.select("node", "label", "tokens"), "tokens", list_segments, schema)
     held = views.withColumn("signature", F.explode("signatures")).drop("signatures")
     costs = _disputed(held, "signature", F.count("*").alias("cost"))
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "signature")

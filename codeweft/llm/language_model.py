@@ -6,7 +6,7 @@ those log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020).
 task continues from the same parameters on its own documents, and the results are averaged.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.llm.batches import add_columns, run_starts, slices, to_lists
+from codeweft.llm.batches import Batches, add_columns, map_slices, run_starts, to_lists
 from codeweft.llm.learning import Adam
 from codeweft.llm.window_network import SLOTS, Vocabulary, WindowNetwork, word_slots
 
@@ -102,23 +102,23 @@ def _sum_over_tasks(
     """
     schema = "chunk long, places array<int>, amounts array<long>"
 
-    def pack(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pack(vector: np.ndarray) -> Batches:
         places = np.flatnonzero(vector)
         starts = run_starts(places // _CHUNK)
         lengths = np.diff(starts, append=len(places))
         lists = to_lists(places.astype(np.int32), lengths), to_lists(vector[places], lengths)
         yield pa.record_batch([places[starts] // _CHUNK, *lists], ["chunk", "places", "amounts"])
 
-    def unpack(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    def unpack(batches: Batches) -> np.ndarray:
         vector = np.zeros(length, np.int64)
         for batch in batches:
             places, amounts = (batch[name].flatten().to_numpy() for name in ("places", "amounts"))
             np.add.at(vector, places, amounts)
         return vector
 
-    def summarize_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(summarize(batch["text"] for batch in slices(batches, "text")))
+    def summarize_partition(batches: Batches) -> Batches:
+        return pack(summarize(batch["text"] for batch in batches))
 
-    chunks = texts.mapInArrow(summarize_partition, schema).repartition("chunk")
+    chunks = map_slices(texts, "text", summarize_partition, schema).repartition("chunk")
     sums = chunks.mapInArrow(lambda batches: pack(unpack(batches)), schema)
     return unpack(sums.toArrow().to_batches())

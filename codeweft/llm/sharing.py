@@ -5,14 +5,14 @@ deals them out to buckets as a few packed arrays, and the buckets answer in the
 may be overstated, for instance when shortened keys collide, but is never understated.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from codeweft.llm.batches import from_lists, run_starts, slices, to_lists
+from codeweft.llm.batches import Batches, from_lists, map_slices, run_starts, to_lists
 from codeweft.llm.words import scramble
 
 KEYS_PER_BUCKET = 1 << 20
@@ -47,8 +47,8 @@ def count_shared(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = tasks * (keys // (tasks * KEYS_PER_BUCKET) + 1)
 
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, bulk):
+    def post(batches: Batches) -> Batches:
+        for batch in batches:
             yield from _post(holdings_of(batch), buckets).to_batches()
 
     def tally(postings: pa.Table) -> pa.Table:
@@ -57,7 +57,7 @@ def count_shared(
     def by_bucket(packed: DataFrame) -> GroupedData:
         return packed.repartitionById(tasks, "bucket").groupBy("bucket")
 
-    tallies = by_bucket(rows.mapInArrow(post, _POSTINGS)).applyInArrow(tally, _TALLIES)
+    tallies = by_bucket(map_slices(rows, bulk, post, _POSTINGS)).applyInArrow(tally, _TALLIES)
     schema = "holder long, shared long, marked long, anchor long"
     return by_bucket(tallies).applyInArrow(_add_tallies, schema)
 

@@ -4,13 +4,13 @@ A large group is cut into blocks, and each tile holds one pair of blocks. Tasks
 members of a tile, never its pairs.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeweft.llm.batches import run_starts, slices
+from codeweft.llm.batches import Batches, map_slices, run_starts
 
 # The side of the members of a tile that holds a single block, and so compares them all.
 BOTH_SIDES = 0
@@ -41,15 +41,12 @@ def map_tiles(
 
     The number of tasks is fixed, because small tiles can still be much work.
     """
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compare, _whole_tiles(slices(batches, bulk)))
-
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+    by_tile = members.repartition(tasks, "tile").sortWithinPartitions("tile")
+    return map_slices(by_tile, bulk, lambda batches: map(compare, _whole_tiles(batches)), schema)
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches) -> Batches:
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
