@@ -104,7 +104,8 @@ def test_documents_read_in_pieces_equal_documents_read_whole(spark, sections):
     # The last three are damaged on purpose.
     damaged = [text[:-40], text.replace("</d:B>", "</A>"), text + text]
     contents = [text.encode(), latin, text.encode("utf-16"), *map(str.encode, damaged)]
-    tables = [F.expr(f"('{name}' AS section_name, array('N') AS column_names)") for name in sections]
+    columns = F.lit(["N"]).alias("column_names")
+    tables = [F.struct(F.lit(name).alias("section_name"), columns) for name in sections]
     documents = spark.createDataFrame(enumerate(contents), "file_id long, file_bytes binary")
     documents = documents.coalesce(1).withColumn("tables", F.array(tables))
 
