@@ -9,6 +9,7 @@ The softmax has two levels, a group of classes and then a class within it (Goodm
 Fast Maximum Entropy Training", 2001), which takes a fifth of the exponentials.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -85,6 +86,14 @@ class Vocabulary:
         self.class_counts = np.bincount(self.classes, smoothed, _CLASSES).astype(np.float32)
         self.log_shares = np.log(smoothed / self.class_counts[self.classes])
 
+    def __getstate__(self) -> tuple[bytes, int]:
+        """The tables go to every executor in every round, and they compress very well."""
+        tables = pickle.dumps(vars(self))
+        return pa.compress(tables, "zstd", asbytes=True), len(tables)
+
+    def __setstate__(self, state: tuple[bytes, int]) -> None:
+        vars(self).update(pickle.loads(pa.decompress(*state, "zstd")))
+
     def windows(self, texts: pa.Array) -> Windows:
         slots, lengths = word_slots(texts)
         starts = offsets_of(lengths + REACH) + REACH
