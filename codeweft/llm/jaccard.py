@@ -1,4 +1,4 @@
-"""Exact near-duplicate classes by the Jaccard similarity of word shingles.
+"""Exact near-duplicate pairs and classes by the Jaccard similarity of word shingles.
 
 The pigeonhole filter of :mod:`codeweft.llm.segments` is spread over a cluster in three steps.
 
@@ -13,11 +13,13 @@ The pigeonhole filter of :mod:`codeweft.llm.segments` is spread over a cluster i
    their own tokens rule out a link: texts that are mostly one passage are never paired up.
 
 Steps 1 and 3 miss no link. Step 2 only saves work: without it, a large group of near copies
-would be compared pair by pair.
+would be compared pair by pair. It is left out when the pairs themselves are wanted.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from codeweft.llm.batches import Batches, add_columns, from_lists, map_slices, offsets_of, to_lists
 from codeweft.llm.frames import join_narrow
-from codeweft.llm.segments import Segments, connect_sets, shingle_sets
+from codeweft.llm.segments import Segments, TileJoin, shingle_sets
 from codeweft.llm.sharing import Holdings, count_shared
 from codeweft.llm.tiles import BOTH_SIDES, into_tiles, map_tiles
 from codeweft.operators.graph import connected_components
@@ -38,6 +40,47 @@ from codeweft.storage.scratch import materialize, materialize_measuring, release
 BLOCK_TOKENS, SET_OVERHEAD = 1 << 17, 64
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus, without a pair for every two copies.
+
+    Attributes:
+        members: per row, ``doc_id``, ``n_shingles``, the ``original`` (the smallest id with an
+            equal set) and ``n_links``, the number of other ids that it links with.
+        pairs: every two originals that link, ``a`` below ``b``, with their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, block_tokens: int = BLOCK_TOKENS
+) -> JaccardJoin:
+    """The links of ``docs`` (doc_id, text), as :func:`jaccard_components` defines them.
+
+    A group of unequal near copies has pairs by the square of its size, which are found in tiles.
+    Where classes are enough, :func:`jaccard_components` is much cheaper.
+
+    A null or wordless text is its own original, and a row without an id has none; neither has
+    links. A repeated row counts once. An id with several texts stands for all of them, in pairs
+    with their highest similarity. Other columns are ignored.
+    """
+    ratio = _as_ratio(threshold)
+    profiles, originals, sets = _screen(docs, ratio, width, block_tokens)
+    found = _across_labels(sets.withColumn("label", F.col("doc_id")), ratio, block_tokens, _pairs)
+    pairs = materialize(found.groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
+    release(sets, found)
+
+    members = skew_join(profiles, originals.select("digest", "original"), "digest", "left")
+    original = F.when(F.isnotnull("doc_id"), F.coalesce("original", "doc_id"))
+    members = materialize(members.select("doc_id", "size", original.alias("original")))
+    release(profiles, originals)
+    counted = skew_join(members, _link_counts(members, pairs), "original", "left").selectExpr(
+        "doc_id", "size AS n_shingles", "original", "if(size > 0, nvl(links, 0), 0) AS n_links"
+    )
+    return JaccardJoin(counted, pairs)
+
+
 def jaccard_components(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -50,26 +93,15 @@ def jaccard_components(
     A null or wordless text has no shingles and links with nothing. So does a row without an id,
     whose component is null. Rows that share an id share its component. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles, tokens = materialize_measuring(_profiles(texts, ratio, width), F.sum("size"))
-    overlaps = materialize(_overlaps(texts, ratio, width, tokens or 0))
-    contested = skew_join(profiles, overlaps, "doc_id").where(
-        "size > 0 AND (shared_home > spare_home OR shared_guest > spare_guest)"
-    )
-    originals = contested.groupBy("digest", "size").agg(F.min("doc_id").alias("original"))
-    originals = materialize(_with_families(originals, overlaps, block_tokens))
-    copies = skew_join(contested, originals.select("digest", "original"), "digest")
-
-    sets = materialize(_sets(texts, originals, width))
+    ratio = _as_ratio(threshold)
+    profiles, originals, sets = _screen(docs, ratio, width, block_tokens)
     near = materialize(_links(_family_tiles(sets), ratio))
     labelled = materialize(_with_labels(sets, originals, near))
     release(sets)
-    far = _remaining_links(labelled, ratio, block_tokens)
+    far = _across_labels(labelled, ratio, block_tokens, _links)
     release(labelled)
 
+    copies = skew_join(profiles, originals.select("digest", "original"), "digest")
     links = stack(near, far, copies.selectExpr("doc_id AS a", "original AS b"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return skew_join(profiles, components, "doc_id", "left").selectExpr(
@@ -88,6 +120,28 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return join_narrow(numbered, later.select("doc_id").toDF(name), name, "left_anti").drop(name)
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _screen(
+    docs: DataFrame, ratio: Fraction, width: int, block_tokens: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables: all rows' profiles, the originals that may have a partner, and their sets."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    profiles, tokens = materialize_measuring(_profiles(texts, ratio, width), F.sum("size"))
+    overlaps = materialize(_overlaps(texts, ratio, width, tokens or 0))
+    contested = skew_join(profiles, overlaps, "doc_id").where(
+        "size > 0 AND (shared_home > spare_home OR shared_guest > spare_guest)"
+    )
+    originals = contested.groupBy("digest", "size").agg(F.min("doc_id").alias("original"))
+    originals = materialize(_with_families(originals, overlaps, block_tokens))
+    release(overlaps)
+    return profiles, originals, materialize(_sets(texts, originals, width))
+
+
 def _profiles(texts: DataFrame, ratio: Fraction, width: int) -> DataFrame:
     """Per row: the ``size`` and ``digest`` of its set, and how many filled segments it has beyond
     its units, at home and as a guest."""
@@ -180,8 +234,13 @@ def _with_labels(sets: DataFrame, originals: DataFrame, links: DataFrame) -> Dat
     return sets.withColumn("label", F.xxhash64(large, group)).drop("blocks", "component")
 
 
-def _remaining_links(sets: DataFrame, ratio: Fraction, block_tokens: int) -> DataFrame:
-    """Links that complete the components, between sets with different labels.
+def _across_labels(
+    sets: DataFrame,
+    ratio: Fraction,
+    block_tokens: int,
+    compare: Callable[[DataFrame, Fraction], DataFrame],
+) -> DataFrame:
+    """What ``compare`` finds in tiles that hold every two similar sets with different labels.
 
     Sets that chose the same segment meet in a ``cell``. Cells are named after a family, so that
     the many segments which the same sets share lead to the same cell.
@@ -192,7 +251,7 @@ def _remaining_links(sets: DataFrame, ratio: Fraction, block_tokens: int) -> Dat
     members = materialize(members.select("cell", "node", "label", "size").distinct())
     hopeful = materialize(_hopeful(members, sets, ratio))
     tiles = join_narrow(sets, _cell_tiles(hopeful, block_tokens), "node")
-    links = materialize(_links(tiles, ratio))
+    links = materialize(compare(tiles, ratio))
     release(choices, members, hopeful)
     return links
 
@@ -284,11 +343,44 @@ def _cell_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
 def _links(tiles: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of ids ``a`` and ``b`` that span the components within each tile."""
 
-    def connect(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def connect(join: TileJoin, ids: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+        roots = ids[join.roots()]
+        return pa.record_batch({"a": ids, "b": roots}).filter(pa.array(ids != roots))
+
+    return _join_tiles(tiles, ratio, connect, "a long, b long")
+
+
+def _pairs(tiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """All similar pairs of ids ``a`` and ``b`` within each tile, with their ``similarity``."""
+
+    def pair_up(join: TileJoin, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        first, second, common = join.pairs()
+        a, b = np.sort([ids[first], ids[second]], axis=0)
+        union = sizes[first] + sizes[second] - common
+        return pa.record_batch({"a": a, "b": b, "similarity": common / union})
+
+    return _join_tiles(tiles, ratio, pair_up, "a long, b long, similarity double")
+
+
+def _join_tiles(
+    tiles: DataFrame, ratio: Fraction, report: Callable[..., pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``report`` makes of each batch of tiles, given its join and its sets' ids and sizes."""
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, sizes = from_lists(batch["tokens"])
         tile, side, label, ids = (column.to_numpy() for column in batch.columns[:4])
-        roots = ids[connect_sets(tokens.view(np.uint64), sizes, tile, side, label, ratio)]
-        return pa.record_batch({"a": ids, "b": roots}).filter(pa.array(ids != roots))
+        return report(TileJoin(tokens.view(np.uint64), sizes, tile, side, label, ratio), ids, sizes)
 
     members = tiles.select("tile", "side", "label", "doc_id", "tokens")
-    return map_tiles(members, "tokens", connect, "a long, b long")
+    return map_tiles(members, "tokens", compare, schema)
+
+
+def _link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per ``original``, its ``links``: its other copies, and all copies of its partners."""
+    copies = members.where("size > 0").groupBy(F.col("original").alias("partner"))
+    copies = copies.agg(F.count_distinct("doc_id").alias("links"))
+    partners = pairs.selectExpr("stack(2, a, b, b, a) AS (original, partner)")
+    own = copies.selectExpr("partner AS original", "links - 1 AS links")
+    links = stack(own, skew_join(partners, copies, "partner"))
+    return links.groupBy("original").agg(F.sum("links").alias("links"))

@@ -138,42 +138,66 @@ def _allocate(segments: Segments, first_cost: np.ndarray, second_cost: np.ndarra
     return given.reshape(2, -1)
 
 
-def connect_sets(
-    tokens: np.ndarray,
-    sizes: np.ndarray,
-    tiles: np.ndarray,
-    sides: np.ndarray,
-    labels: np.ndarray,
-    threshold: Fraction,
-) -> np.ndarray:
-    """For each set, the one set that stands for all it reaches by verified links.
-
-    Two sets are compared if they are on opposite sides of one tile and have different labels.
-    Sets that are connected already are not verified, so near copies cost one check each.
-    """
-    index = SegmentIndex(Segments(tokens, sizes, threshold), tiles)
-    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
-    offsets, in_probe = offsets_of(sizes), np.zeros(len(tokens), bool)
-    roots = np.arange(len(sizes))
-    rank = sizes << 32 | roots
-    for probe in index.probes():
-        others = np.flatnonzero(np.bincount(index.candidates(probe)))
-        others = others[
-            (rank[others] < rank[probe])
-            & (sizes[others] * threshold.denominator >= sizes[probe] * threshold.numerator)
-            & (roots[others] != roots[probe])
-            & (labels[others] != labels[probe])
-            & ((sides[others] != sides[probe]) | (sides[probe] == BOTH_SIDES))
+class TileJoin:
+    """Compares the sets that are on opposite sides of one tile and have different labels."""
+
+    def __init__(
+        self,
+        tokens: np.ndarray,
+        sizes: np.ndarray,
+        tiles: np.ndarray,
+        sides: np.ndarray,
+        labels: np.ndarray,
+        threshold: Fraction,
+    ):
+        self._index = SegmentIndex(Segments(tokens, sizes, threshold), tiles)
+        self._sizes, self._sides, self._labels = sizes, sides, labels
+        self._top, self._bottom = threshold.numerator, threshold.denominator
+        self._codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
+        self._offsets, self._in_probe = offsets_of(sizes), np.zeros(len(tokens), bool)
+        self._rank = sizes << 32 | np.arange(len(sizes))
+
+    def pairs(self) -> np.ndarray:
+        """Every similar pair once, as three rows: the two sets, and the tokens that they share."""
+        found = [np.zeros((3, 0), np.int64)]
+        for probe in self._index.probes():
+            linked, common = self._verify(probe, self._candidates(probe))
+            found.append([np.full(len(linked), probe), linked, common])
+        return np.hstack(found)
+
+    def roots(self) -> np.ndarray:
+        """For each set, the one set that stands for all it reaches by verified links.
+
+        Sets that are connected already are not verified, so near copies cost one check each.
+        """
+        roots = np.arange(len(self._sizes))
+        for probe in self._index.probes():
+            others = self._candidates(probe)
+            linked, _ = self._verify(probe, others[roots[others] != roots[probe]])
+            if len(linked):
+                roots[np.isin(roots, roots[linked])] = roots[probe]
+        return roots
+
+    def _candidates(self, probe: int) -> np.ndarray:
+        """The sets before ``probe`` in order of size that the index and their size let through."""
+        others = np.flatnonzero(np.bincount(self._index.candidates(probe)))
+        side = self._sides[probe]
+        return others[
+            (self._rank[others] < self._rank[probe])
+            & (self._sizes[others] * self._bottom >= self._sizes[probe] * self._top)
+            & (self._labels[others] != self._labels[probe])
+            & ((self._sides[others] != side) | (side == BOTH_SIDES))
         ]
+
+    def _verify(self, probe: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``others`` that are similar to ``probe``, and how many tokens each shares."""
         if not len(others):
-            continue
-        own = codes[offsets[probe] : offsets[probe + 1]]
-        in_probe[own] = True
-        hits = in_probe[codes[ranges(offsets[others], sizes[others])]]
-        in_probe[own] = False
-        common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        union = sizes[probe] + sizes[others] - common
-        linked = others[common * threshold.denominator >= union * threshold.numerator]
-        if len(linked):
-            roots[np.isin(roots, roots[linked])] = roots[probe]
-    return roots
+            return others, others
+        sizes = self._sizes[others]
+        own = self._codes[self._offsets[probe] : self._offsets[probe + 1]]
+        self._in_probe[own] = True
+        hits = self._in_probe[self._codes[ranges(self._offsets[others], sizes)]]
+        self._in_probe[own] = False
+        common = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
+        similar = common * self._bottom >= (len(own) + sizes - common) * self._top
+        return others[similar], common[similar]

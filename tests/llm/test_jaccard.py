@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from codeweft.llm import frames, jaccard, queries, queries_sql
-from codeweft.llm.jaccard import drop_near_duplicates, jaccard_components
-from codeweft.llm.segments import SegmentIndex, Segments, connect_sets, shingle_sets
+from codeweft.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
+from codeweft.llm.segments import SegmentIndex, Segments, TileJoin, shingle_sets
 from tests.llm.support import (
     assert_extras_intact,
     in_order,
@@ -71,8 +71,9 @@ def test_the_filter_proposes_every_similar_pair(threshold, width):
         smaller, larger = sorted(pair, key=sizes.__getitem__)
         assert smaller in index.candidates(larger)
 
-    roots = connect_sets(tokens, sizes, zeros, zeros, np.arange(len(texts)), ratio)
-    nodes = range(len(texts))
+    join = TileJoin(tokens, sizes, zeros, zeros, np.arange(len(texts)), ratio)
+    assert sorted(zip(*np.sort(join.pairs()[:2], axis=0))) == pairs
+    nodes, roots = range(len(texts)), join.roots()
     assert pairs and smallest_reachable(nodes, enumerate(roots)) == smallest_reachable(nodes, pairs)
 
 
@@ -107,6 +108,45 @@ def test_components_equal_those_of_all_pairs(spark, many_partitions, threshold,
     assert bag(found) == Counter((n, len(own), expected.get(n)) for n, own in zip(ids, sets))
 
 
+@pytest.mark.parametrize(("threshold", "block_tokens"), [("0.75", 600), ("0.45", 100_000)])
+def test_the_join_finds_all_pairs_and_counts_all_links(spark, threshold, block_tokens):
+    dice = random.Random(6)
+    texts = edited_texts(8, families=50, copies=6) + edited_texts(7, families=2, copies=60)
+    long = made_up_words(dice, 40_000)
+    texts += [" ".join(long), " ".join(long[:31_000]), *[texts[310]] * 40, "", " ", None, None]
+    docs = sorted(zip(dice.sample(range(-5000, 5000), len(texts)), texts))
+    ids, sets = [doc_id for doc_id, _ in docs], [shingles(text, 5) for _, text in docs]
+    first = [sets.index(own) if own else place for place, own in enumerate(sets)]
+    links = similar_pairs(sets, Fraction(threshold))
+    counts = Counter(end for ends in links for end in ends)
+
+    members, pairs = jaccard_join(
+        with_extras(table(spark, DOCS, docs)), float(threshold), block_tokens=block_tokens
+    )
+    assert [tuple(row.values()) for row in in_order(members)] == [
+        (ids[place], len(own), ids[first[place]], counts[place]) for place, own in enumerate(sets)
+    ]
+    assert [tuple(row.values()) for row in in_order(pairs, "a", "b")] == [
+        (ids[i], ids[j], len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in links
+        if (first[i], first[j]) == (i, j)
+    ]
+
+
+def test_the_join_counts_a_repeated_id_once_and_a_missing_one_never(spark):
+    three, four = "a b c d e f g", "a b c d e f g h"
+    docs = [(1, three), (1, three), (2, three.upper()), (3, four), (3, None), (None, four)]
+    members, pairs = jaccard_join(table(spark, DOCS, docs))
+    assert bag(pairs) == Counter([(1, 3, 0.75)])
+    assert bag(members, "doc_id", "original", "n_links") == Counter(
+        [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 2), (3, 3, 0), (None, None, 0)]
+    )
+
+
+def test_no_documents_have_no_links(spark):
+    assert all(part.isEmpty() for part in jaccard_join(table(spark, DOCS, [])))
+
+
 @pytest.mark.parametrize("kind", ["boilerplate", "near copies"])
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
     dice = random.Random(5)
