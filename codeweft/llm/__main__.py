@@ -11,6 +11,8 @@ from codeweft.storage.output import Output
 QUERIES = (
     queries.url_verdicts,
     queries.near_duplicate_documents,
+    queries.near_duplicate_pairs,
+    queries.document_fingerprints,
     queries.source_mix,
     queries.personal_data,
     queries.pseudo_likelihoods,

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft.llm import bpe, embeddings, jaccard, language_model, mixing, pii, toxicity, urls
+from codeweft.llm.fingerprints import fingerprint_texts
 from codeweft.llm.words import word_count
+from codeweft.operators.joins import stack
 from codeweft.storage.scratch import materialize
 
 # Decisions about particular sites. They outrank the patterns.
@@ -83,6 +85,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.jaccard_components(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked documents with their similarity. A copy is paired with its original only."""
+    members, pairs = jaccard.jaccard_join(read_table(spark, folder, "documents"))
+    copies = members.where("original < doc_id")
+    return stack(pairs, copies.selectExpr("original AS a", "doc_id AS b", "1D AS similarity"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's Lempel-Ziv phrase fingerprint."""
+    return fingerprint_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a reweighted mix as large as the corpus."""
     docs = read_table(spark, folder, "documents")

@@ -1,5 +1,5 @@
 from codeweft.llm.__main__ import main
-from tests.llm.support import table
+from tests.llm.support import documents, table
 from tests.support import rows
 
 
@@ -8,3 +8,10 @@ def test_a_query_is_run_and_saved(spark, tmp_path, out):
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     main(["url_verdicts", f"--tables={tmp_path}", f"--output={out}"])
     assert rows(spark.read.parquet(f"{out}/url_verdicts"), "verdict") == [("block",)]
+
+
+def test_fingerprints_are_saved_for_every_document(spark, tmp_path, out):
+    documents(spark, ["abc", "abc", None, ""]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document_fingerprints", f"--tables={tmp_path}", f"--output={out}"])
+    saved = dict(rows(spark.read.parquet(f"{out}/document_fingerprints")))
+    assert saved[0] == saved[1] != saved[2] == saved[3]

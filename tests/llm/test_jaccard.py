@@ -143,6 +143,15 @@ def test_the_join_counts_a_repeated_id_once_and_a_missing_one_never(spark):
     )
 
 
+def test_a_stored_copy_is_paired_with_its_original_only(spark, tmp_path):
+    three, four = "a b c d e f g", "a b c d e f g h"
+    docs = table(spark, DOCS, enumerate([three, four, three, three, four, "other"]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.near_duplicate_pairs(spark, tmp_path)) == Counter(
+        [(0, 1, 0.75), (0, 2, 1.0), (0, 3, 1.0), (1, 4, 1.0)]
+    )
+
+
 def test_no_documents_have_no_links(spark):
     assert all(part.isEmpty() for part in jaccard_join(table(spark, DOCS, [])))
 
