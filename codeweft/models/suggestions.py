@@ -4,6 +4,9 @@ Collaborative filtering by MinHash, after Das et al., "Google News Personalizati
 Each hash function puts a list in the cluster of its lowest-hashing code, so two lists meet as
 often as their Jaccard similarity says. The model holds every code of every cluster. Crowded
 clusters are split further, which keeps the work linear in the lines.
+
+Every code goes to all clusters of its list, and from there to all their lists, so codes travel
+in packs. Those are smallest if lists and codes are given as numbers, and members in list order.
 """
 
 from itertools import pairwise
@@ -11,7 +14,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeweft.operators.joins import skew_join, with_group_size
+from codeweft.operators.compact import aggregate_packs, pack
+from codeweft.operators.joins import skew_join, stack, with_group_size
 from codeweft.storage.scratch import materialize
 
 HASH_FUNCTIONS = 16
@@ -37,25 +41,31 @@ def clusters(members: DataFrame) -> DataFrame:
 
 def train(members: DataFrame, placed: DataFrame) -> DataFrame:
     """The model: per cluster of several lists, the ``share`` of them that hold each code."""
-    shared = with_group_size(placed, "cluster", "lists").where("lists > 1")
-    return (
-        skew_join(members, shared, "list_path")
-        .groupBy("cluster", "code")
-        .agg((F.count("*") / F.max("lists")).alias("share"))
-    )
+    shared = materialize(with_group_size(placed, "cluster", "lists").where("lists > 1"))
+    held = skew_join(_packed_lists(members), shared, "list_path")
+    share = (F.count("*") / F.max("lists")).alias("share")
+    model = aggregate_packs(held, "cluster", "code", share)
+    return model.sortWithinPartitions("cluster", "share", "code")
 
 
 def suggest(model: DataFrame, members: DataFrame, placed: DataFrame, count: int) -> DataFrame:
     """Each list's best ``count`` further codes. ``score`` is the mean share in its clusters."""
-    scored = (
-        skew_join(placed, model, "cluster")
-        .groupBy("list_path", "code")
-        .agg(F.round(F.sum("share") / HASH_FUNCTIONS, 9).alias("score"))
+    offered = skew_join(placed, pack(model, "code"), "cluster")
+    scored = aggregate_packs(
+        stack(offered, _packed_lists(members)),
+        "list_path",
+        "code",
+        F.round(F.sum("share") / HASH_FUNCTIONS, 9).alias("score"),
+        F.bool_or(F.isnull("share")).alias("listed"),
     )
     rank = F.row_number().over(Window.partitionBy("list_path").orderBy(F.desc("score"), "code"))
     return (
-        scored.join(members, ["list_path", "code"], "left_anti")
+        scored.where(~F.col("listed"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= count)
         .select("list_path", F.col("rank").cast("long").alias("suggestion_rank"), "code", "score")
     )
+
+
+def _packed_lists(members: DataFrame) -> DataFrame:
+    return pack(members.select("list_path", "code"), "code")

@@ -7,6 +7,7 @@ from codeweft import libraries
 from codeweft.concurrency import run_together
 from codeweft.functions.text import or_null
 from codeweft.models import categories, disambiguation, product_matching, suggestions, topics
+from codeweft.operators.compact import Numbering
 from codeweft.operators.joins import skew_join, with_group_size
 from codeweft.operators.lists import drop_blank_keys, visible_coded_lines
 from codeweft.sources.inputs import SourceLike, open_inputs, open_job
@@ -102,9 +103,15 @@ def suggest_list_codes(
     member = ["list_path", "code"]
     members = materialize(codes.select(*member).join(withheld, member, "left_anti"))
 
-    placed = materialize(suggestions.clusters(members))
-    model = output.write_table("suggestion_model", suggestions.train(members, placed))
-    suggested = materialize(suggestions.suggest(model, members, placed, count))
+    paths, vocabulary = Numbering(members, "list_path"), Numbering(members, "code")
+    placed, numbered = materialize_all(
+        paths.encode(suggestions.clusters(members)),
+        vocabulary.encode(paths.encode(members)).sort(*member),
+    )
+    model = materialize(suggestions.train(numbered, placed))
+    output.write_table("suggestion_model", vocabulary.decode(model))
+    best = suggestions.suggest(model, numbered, placed, count)
+    suggested = materialize(paths.decode(vocabulary.decode(best)))
     report = withheld.join(suggested, member, "left").agg(
         F.count("*").alias("withheld"), _share(F.col("score").isNotNull()).alias("share_found")
     )

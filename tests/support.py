@@ -137,6 +137,31 @@ def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
         yield
 
 
+def shuffled_rows(work: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """The result of ``work``, and the rows shuffled for it and for all that it writes."""
+    counts = []
+
+    def below(step) -> int:
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    def measure(table: DataFrame) -> None:
+        if "Exchange" in physical_plan(table):
+            execution = table._jdf.queryExecution()
+            execution.toRdd().count()
+            counts.append(below(execution.executedPlan()))
+
+    with watching_writes(measure):
+        result = work()
+    measure(result)
+    return result, sum(counts)
+
+
 def write_tree(root: Path, files: dict[str, str | bytes]) -> str:
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

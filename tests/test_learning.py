@@ -9,7 +9,8 @@ from codeweft.plans import learning
 from codeweft.plans.quality_sql import READ_AMBIGUOUS_ROWS
 from codeweft.plans.scopes_sql import AURUM_LIST
 from codeweft.sources.inputs import open_inputs
-from tests.support import bag, lists_of, read_table, records, rows, run_sql
+from codeweft.storage.scratch import materialize
+from tests.support import bag, lists_of, read_table, records, rows, run_sql, shuffled_rows
 
 
 def test_categories_beat_the_commonest_guess(spark, sample, out):
@@ -210,6 +211,32 @@ def test_a_crowded_cluster_keeps_its_rare_codes_and_is_split(spark):
     assert max(bag(placed, "cluster").values()) <= 3 * suggestions.LISTS_PER_CLUSTER
 
 
+def test_suggestions_are_exact_without_shuffling_a_row_per_code(spark):
+    held = {f"list{n}": {f"c{code}" for code in range(20 * n, 20 * n + 800)} for n in range(24)}
+    lines = [(path, code) for path, codes in held.items() for code in codes]
+    members = spark.createDataFrame(lines, "list_path string, code string")
+    placed = materialize(suggestions.clusters(members))
+
+    def suggest():
+        model = materialize(suggestions.train(members, placed))
+        return suggestions.suggest(model, members, placed, 10)
+
+    suggested, shuffled = shuffled_rows(suggest)
+    clusters, shares = defaultdict(list), defaultdict(Counter)
+    for path, cluster in rows(placed):
+        clusters[cluster].append(path)
+    for paths in clusters.values():
+        counts = Counter(code for path in paths for code in held[path])
+        for path in paths:
+            shares[path].update({c: counts[c] / len(paths) for c in counts.keys() - held[path]})
+    expected = []
+    for path, sums in shares.items():
+        order = sorted((-round(s / suggestions.HASH_FUNCTIONS, 9), c) for c, s in sums.items())
+        expected += [(path, rank, code, -score) for rank, (score, code) in enumerate(order[:10], 1)]
+    assert rows(suggested) == sorted(expected) and len(expected) == 240
+    assert shuffled < len(lines)
+
+
 def test_a_pattern_stands_for_all_codes_below_it(spark, make_tables):
     concept = [(1, "SNOMED", "s1"), (2, "SNOMED", "s2"), (8, "ICD10", "J45.1"), (9, "ICD10", "K00")]
     folder = make_tables(
