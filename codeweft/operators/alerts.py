@@ -16,6 +16,11 @@ def listed_entries(lines: DataFrame) -> DataFrame:
     return coded.select("list_path", F.col("code").alias("medcodeid"), concept).distinct()
 
 
+def touched_entries(listed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``listed`` rows of the entries that ``changes`` name; no others can raise an alert."""
+    return skew_join(listed, changes.select("medcodeid").distinct(), "medcodeid", "left_semi")
+
+
 def watched_entries(listed: DataFrame) -> DataFrame:
     """Each list's entries once, with the number of ``concepts`` that it gives them."""
     return listed.groupBy(*ALERT_KEY).agg(F.count("*").cast("int").alias("concepts"))

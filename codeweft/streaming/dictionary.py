@@ -5,14 +5,17 @@ output root, it resumes where it stopped. Its tables are in the ``FolderStore``
 below that root, and the ``current_*`` functions read them as of the last batch, at any time.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweft.libraries import AURUM_LISTS
 from codeweft.operators import alerts, changes
+from codeweft.operators.compact import Numbering
 from codeweft.sources.inputs import SourceLike, open_job
 from codeweft.storage.output import OutputLike
-from codeweft.storage.scratch import materialize, materialize_measuring
+from codeweft.storage.scratch import materialize, temporary_table
 from codeweft.storage.store import FolderStore, Tables
 from codeweft.streaming.feeds import Feed, first_sightings, replay
 
@@ -63,19 +66,25 @@ def stream_list_alerts(
     inputs, output = open_job(spark, source, output_root)
     store = output.store("stream_list_alerts")
     feed = feed or replay(store, inputs.table("medcode_updates"))
-    listed = materialize(alerts.listed_entries(inputs.lines(AURUM_LISTS)))
-    watched, most_concepts = materialize_measuring(
-        alerts.watched_entries(listed), F.max("concepts")
-    )
+    lines = inputs.lines(AURUM_LISTS)
+    paths = Numbering(lines, "list_path")
+    listed = materialize(alerts.listed_entries(paths.encode(lines)))
+    most_concepts = alerts.watched_entries(listed).agg(F.max("concepts")).first()[0] or 0
     arriving = changes.changed_versions(feed.read(spark, "medcode_updates")).select(
         "update_id", "medcodeid", "snomedctconceptid", "issued_at", "deleted"
     )
-    feed.follow(
-        first_sightings(arriving),
-        store,
-        lambda batch: {"alerts": alerts.new_alerts(batch, listed, watched, most_concepts or 0)},
-        compact={"alerts": current_alerts},
-    )
+    batch_tables = ExitStack()
+
+    def alert(batch: DataFrame) -> Tables:
+        # The batch before is committed by now, so its table is no longer read.
+        batch_tables.close()
+        touched = alerts.touched_entries(listed, batch)
+        touched = batch_tables.enter_context(temporary_table(spark, touched))
+        raised = alerts.new_alerts(batch, touched, alerts.watched_entries(touched), most_concepts)
+        return {"alerts": paths.decode(raised)}
+
+    with batch_tables:
+        feed.follow(first_sightings(arriving), store, alert, compact={"alerts": current_alerts})
     return current_alerts(store)
 
 

@@ -17,7 +17,7 @@ from codeweft.jobs import JOBS
 from codeweft.streaming import dictionary_sql, feeds, lists, lists_sql
 from codeweft.streaming.feeds import Feed
 from tests.plain_readers import newest_changes
-from tests.support import bag, lists_of, read_table, rows, run_sql
+from tests.support import bag, day, lists_of, read_table, records, rows, run_sql, shuffled_rows
 
 STREAMS = {
     "stream_read_to_aurum": ("list_rows", lists_sql.STREAM_READ_TO_AURUM),
@@ -92,6 +92,20 @@ def test_a_stream_resumes_after_crashes(spark, awkward, tmp_path, out, monkeypat
     assert expected and bag(JOBS[job](spark, awkward, out, feed)) == expected
 
 
+def test_a_batch_of_alerts_shuffles_the_library_only_once(spark, make_tables, out, many_partitions):
+    lines = [{"code": f"m{n}", "snomedctconceptid": "old"} for n in range(5000)]
+    updates = records(
+        "update_id change_type medcodeid snomedctconceptid issued_at",
+        (1, "delete", "m1", None, day(1)),
+        (2, "upsert", "m1", "new", day(2)),
+        (3, "upsert", "m2", "old", day(3)),
+    )
+    folder = make_tables(**lists_of({"snomed/a.txt": lines}), medcode_updates=updates)
+    alerts, shuffled = shuffled_rows(lambda: JOBS["stream_list_alerts"](spark, folder, out))
+    assert rows(alerts) == [("snomed/a.txt", "m1", 1, 1, day(1), day(2))]
+    assert shuffled < (4 + feeds.REPLAY_BATCHES) * len(lines)
+
+
 def test_a_report_can_be_read_while_its_stream_runs(spark, make_tables, tmp_path, out):
     tables = make_tables(**lists_of({"readcode/a.txt": ["H33", None]}))
     (tmp_path / "feed").mkdir()
