@@ -56,7 +56,7 @@ def list_concepts(
     matched = match_code_patterns(patterns, in_vocabulary(concept, *ICD_VOCABULARIES))
     codes = stack(codes, matched.selectExpr("list_path", "'ICD10' coding", "concept_code code"))
     meanings = _meanings(aurum_medcode, concept, relationships)
-    mapped = skew_join(codes.distinct(), meanings, ["coding", "code"])
+    mapped = skew_join(codes, meanings, ["coding", "code"])
     return mapped.select("list_path", "concept_id").distinct()
 
 
@@ -71,6 +71,8 @@ def assign_topics(members: DataFrame, concept: DataFrame, relationships: DataFra
     upwards = with_group_size(upwards.selectExpr("origin", "node AS topic_id"), "topic_id", "below")
     covered = (
         skew_join(with_group_size(members, "list_path", "size"), upwards, "origin")
+        # A list covers no more concepts than lie below a topic, so small topics need no count.
+        .where(F.expr("below / size") >= MIN_FOCUS)
         .groupBy("list_path", "size", "topic_id", "below")
         .agg(F.count("*").alias("covered"))
         .withColumn("focus", F.expr("covered / size"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweft.operators.joins import skew_join, stack, tiled_join
-from codeweft.storage.scratch import materialize, materialize_measuring, release
+from codeweft.storage.scratch import materialize, materialize_all, materialize_measuring, release
 
 # No hierarchy is deeper. A search that goes on after this is on a long chain, and starts to jump.
 SINGLE_STEPS = 30
@@ -23,21 +23,36 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``origin`` with every ``node`` that it reaches, itself included, and the ``distance``.
 
     ``edges`` has ``source`` and ``target``. A frontier spreads from the origins and only new pairs
-    are stored, so edges that no origin reaches add no pairs, and cycles do no harm.
+    are stored, so edges that no origin reaches add no pairs, and cycles do no harm. Origins
+    whose search has ended are set aside, so a few deep ones do not keep all pairs moving.
     """
     steps = edges.where("source != target").selectExpr("source AS node", "target").distinct()
     steps = materialize(steps)
     start = origins.selectExpr("origin", "origin AS node", "0L AS distance").distinct()
     has_hubs = not steps.groupBy("node").count().where(F.col("count") > SMALL_DEGREE).isEmpty()
     join = tiled_join if has_hubs else skew_join
-    levels = [materialize(start)]
+    finished, levels = [], [materialize(start)]
     for _ in range(SINGLE_STEPS):
         frontier, farthest = _new_pairs(join(levels[-1], steps, "node"), 1, stack(*levels))
         if farthest is None:
             release(steps, frontier)
-            return stack(*levels)
-        levels = [*_merged(levels), frontier]
-    return _follow_chains(levels, steps)
+            return stack(*finished, *levels)
+        if len(levels) >= LEVELS_PER_MERGE:
+            ended, going = _split_finished(levels, frontier)
+            finished, levels = [*finished, ended], [going]
+        levels = [*levels, frontier]
+    return stack(*finished, _follow_chains(levels, steps))
+
+
+def _split_finished(levels: list[DataFrame], frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge levels into the pairs of origins that the ``frontier`` lacks, and the other pairs."""
+    going = frontier.select("origin", F.lit(True).alias("going")).distinct()
+    pairs = materialize(skew_join(stack(*levels), going, "origin", "left"))
+    parts = materialize_all(
+        pairs.where("going IS NULL").drop("going"), pairs.where("going").drop("going")
+    )
+    release(pairs, *levels)
+    return tuple(parts)
 
 
 def _merged(levels: list[DataFrame]) -> list[DataFrame]:

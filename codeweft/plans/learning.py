@@ -138,8 +138,12 @@ def cluster_lists_by_topic(spark: SparkSession, source: SourceLike) -> DataFrame
     inputs = open_inputs(spark, source)
     graph = inputs.tables("concept", "concept_relationship")
     lines = visible_coded_lines(inputs.table("list_rows"))
-    members = topics.list_concepts(lines, inputs.table("aurum_medcode"), *graph)
-    placed = with_group_size(topics.assign_topics(members, *graph), "topic_id", "topic_lists")
+    lines = lines.where(F.col("library").isin(*topics.CODINGS))
+    lists = materialize(lines.select("list_path", "library").distinct())
+    paths = Numbering(lists, "list_path")
+    members = topics.list_concepts(paths.encode(lines), inputs.table("aurum_medcode"), *graph)
+    assigned = materialize(topics.assign_topics(members, *graph))
+    placed = with_group_size(assigned, "topic_id", "topic_lists")
 
     label = F.lower(F.concat_ws(" ", "concept_name", "concept_code"))
     names = inputs.table("concept").select(
@@ -147,11 +151,9 @@ def cluster_lists_by_topic(spark: SparkSession, source: SourceLike) -> DataFrame
         F.col("concept_name").alias("topic_name"),
         F.regexp_replace(label, r"[^\p{L}\p{Nd}]+", "_").alias("proposed_group"),
     )
-    lists = lines.where(F.col("library").isin(*topics.CODINGS)).select("list_path", "library")
-    return (
-        lists.distinct()
-        .join(skew_join(placed, names, "topic_id"), "list_path", "left")
-        .select(*lists.columns, *names.columns, "topic_lists", "focus")
+    named = paths.decode(skew_join(placed, names, "topic_id"))
+    return lists.join(named, "list_path", "left").select(
+        *lists.columns, *names.columns, "topic_lists", "focus"
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from codeweft.operators import graph
 from codeweft.operators.graph import connected_components, shortest_paths
 from codeweft.plans import concepts
-from tests.support import bag, lists_of, records, rows, watching_writes
+from tests.support import bag, lists_of, records, rows, shuffled_rows, watching_writes
 
 
 @pytest.fixture
@@ -60,6 +60,16 @@ def test_a_hub_that_no_origin_reaches_adds_no_pairs(spark, early_jumps):
     assert max(sizes) <= len(chain + hub)
 
 
+def test_one_deep_origin_does_not_keep_the_others_moving(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 2)
+    monkeypatch.setattr(graph, "SINGLE_STEPS", 5)
+    ring = spark.range(7).selectExpr("-id AS source", "-((id + 1) % 7) AS target")
+    found, shuffled = shuffled_rows(lambda: shortest_paths(spark.range(5000).toDF("origin"), ring))
+    expected = [(0, -n, n) for n in range(1, 7)] + [(n, n, 0) for n in range(5000)]
+    assert rows(found) == sorted(expected)
+    assert shuffled < 5 * 5000
+
+
 def test_components_equal_breadth_first_search(spark, many_partitions):
     edges = tangled_graph()
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]

@@ -254,3 +254,22 @@ def test_a_pattern_stands_for_all_codes_below_it(spark, make_tables):
         ("icd_patterns/all.csv", 1),
         ("icd_patterns/all.csv", 2),
     ]
+
+
+def test_topics_too_small_for_a_list_are_not_counted_for_it(spark, make_tables):
+    edges = [("Is a", n, n + 20 if n <= 60 else 0) for n in range(1, 81)]
+    folder = make_tables(
+        concept=records("concept_id vocabulary_id", *[(n, "SNOMED") for n in range(81)]),
+        concept_relationship=records("relationship_id concept_id_1 concept_id_2", *edges),
+    )
+    graph = open_inputs(spark, folder).tables("concept", "concept_relationship")
+    members = spark.range(10_000).selectExpr("id div 20 AS list_path", "id % 20 + 1 AS concept_id")
+    assigned, shuffled = shuffled_rows(lambda: topics.assign_topics(members, *graph))
+    assert rows(assigned) == [(n, 0, 1.0) for n in range(500)]
+    assert shuffled < 30_000
+
+
+def test_a_topic_that_is_just_large_enough_is_kept(spark, make_tables):
+    graph = open_inputs(spark, make_tables()).tables("concept", "concept_relationship")
+    members = spark.range(11).selectExpr("if(id < 5, 'five', 'six') list_path", "id concept_id")
+    assert rows(topics.assign_topics(members, *graph)) == [("five", 4, 0.2)]
